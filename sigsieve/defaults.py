@@ -15,3 +15,6 @@ TRAIN_PERCENT = 80
 
 # Feature values are clamped to this distance from zero before a linear baseline sees them.
 CLIP_LIMIT = 10.0
+
+# A penalised linear model pays half of this for every unit of its squared weights.
+L2_PENALTY = 1e-4

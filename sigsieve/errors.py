@@ -19,3 +19,7 @@ class TooLargeError(SigsieveError):
 
 class UnfinishedStageError(SigsieveError):
     """A stage was asked to read the store of an earlier stage that never finished."""
+
+
+class NoSharedFolderError(SigsieveError):
+    """The cluster names no folder that the executors can all write to."""

@@ -5,7 +5,7 @@ infinities. Unless stated otherwise, a null gives a null.
 """
 
 from sigsieve.defaults import CLIP_LIMIT
-from sigsieve.functions.sql import INFINITY, double
+from sigsieve.functions.sql import INFINITY, NAN, double
 
 
 def is_finite(value: str) -> str:
@@ -16,6 +16,11 @@ def finite_or_null(value: str) -> str:
     return f"if({is_finite(value)}, {value}, NULL)"
 
 
+def canonical(value: str) -> str:
+    """The value with one bit pattern for both zeros, and one for all NaNs."""
+    return f"nanvl({value} + 0D, {NAN})"
+
+
 def zero_non_finite(value: str) -> str:
     """0 in place of NaN and of both infinities."""
     return f"if(abs({value}) >= {INFINITY}, 0D, {value})"

@@ -31,6 +31,8 @@ def is_complete(vector: str, width: int) -> str:
     return f"({has_width(vector, width)} AND {all_finite(vector)})"
 
 
-def weighted_sum(vector: str, weights: Sequence[float]) -> str:
+def linear_margin(vector: str, intercept: float, weights: Sequence[float]) -> str:
+    """The intercept plus the weighted sum of the elements."""
     values = elements(vector, len(weights))
-    return add_up([f"{double(weight)} * {value}" for weight, value in zip(weights, values)])
+    products = [f"{double(weight)} * {value}" for weight, value in zip(weights, values)]
+    return f"({double(intercept)} + {add_up(products)})"

@@ -49,13 +49,23 @@ def with_places(summary: DataFrame, order: str) -> DataFrame:
     return summary.selectExpr("*", f"row_number() {over([], order)} AS place")
 
 
-def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str
+) -> DataFrame:
     """A DataFrame of a few rows held in Python, built without starting Python workers."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = {name: [row[index] for row in rows] for index, name in enumerate(struct.names)}
     return spark.createDataFrame(pa.table(columns), struct)
 
 
+def complete(expected: DataFrame, summary: DataFrame, key: str, counts: Sequence[str]) -> DataFrame:
+    """Every row of a ``small_table`` with its summary, or else with counts of 0 and nulls.
+
+    The summary has at most one row per expected key, which bounds what is broadcast.
+    """
+    return expected.join(F.broadcast(summary), key, "left").fillna(0, list(counts))
+
+
 @contextmanager
 def cached(
     df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER

@@ -21,6 +21,9 @@ from sigsieve.operators.roc import class_counts, exact_auc
 # Areas are compared at this many decimals, so that noise in the last bits never decides a place.
 AUC_DECIMALS = 12
 
+# The columns of ``evaluate`` by which models are usually compared.
+HEADLINE = ("roc_auc", "accuracy", "weighted_f1", "weighted_precision", "weighted_recall")
+
 
 def decided(scored: DataFrame, label: str = LABEL, prediction: str = "prediction") -> DataFrame:
     """The rows whose label and prediction are both 0 or 1."""

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from sigsieve.defaults import CLIP_LIMIT, FEATURES, LABEL, VECTOR
 from sigsieve.functions.numeric import finite_or_null, sanitize
 from sigsieve.functions.sql import INFINITY, array, double, quote, quote_all, string
-from sigsieve.functions.vectors import elements
+from sigsieve.functions.vectors import all_finite, elements
 from sigsieve.operators.features import full_width_vectors
-from sigsieve.operators.frames import aggregate, small_table
+from sigsieve.operators.frames import aggregate, complete, small_table
 
 _COUNTS = ("n_rows", "n_null", "n_nan", "n_infinite", "n_finite")
 
@@ -37,7 +37,7 @@ def with_every_position(
     """Complete a summary with one row per ``position``: absent ones get counts of 0, else null."""
     schema = f"position int, {quote(name_column)} string"
     positions = small_table(summary.sparkSession, list(enumerate(names)), schema)
-    return positions.join(F.broadcast(summary), "position", "left").fillna(0, list(counts))
+    return complete(positions, summary, "position", counts)
 
 
 def summarize(df: DataFrame, values: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -94,6 +94,26 @@ def count_labels(df: DataFrame, keys: Sequence[str] = (), label: str = LABEL) ->
     return aggregate(df, [*keys, label], n_rows="count(*)")
 
 
+def count_nulls(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """``n_rows`` and ``n_null`` per group and ``column_name``. NaN is not null."""
+    filled = array(f"count({name})" for name in quote_all(columns))
+    counts = aggregate(df, keys, n_rows="count(*)", filled=filled)
+    return unpivot(counts, "filled", [*keys, "n_rows"]).selectExpr(
+        *quote_all(keys),
+        f"{name_at_position(columns)} AS column_name",
+        "n_rows",
+        "n_rows - value AS n_null",
+    )
+
+
+def count_complete(
+    df: DataFrame, keys: Sequence[str] = (), features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """Per group ``n_rows``, and ``n_complete`` for those whose features are all finite."""
+    is_complete = all_finite(array(quote_all(features)))
+    return aggregate(df, keys, n_rows="count(*)", n_complete=f"count_if({is_complete})")
+
+
 def check_labels(df: DataFrame, keys: Sequence[str] = (), label: str = LABEL) -> DataFrame:
     """Per group, how many labels are 1, 0, null or anything else, and whether both classes occur."""
     value = quote(label)
@@ -177,7 +197,5 @@ def compare_sides(
         train_std="max(std_sample) FILTER (WHERE trains)",
         test_std="max(std_sample) FILTER (WHERE NOT trains)",
     ).selectExpr("*", "try_divide(test_mean - train_mean, train_std) AS mean_shift")
-    complete = with_every_position(
-        side_by_side, [label, *names], ["n_train", "n_test"], "column_name"
-    )
-    return complete.drop("position")
+    sizes = ["n_train", "n_test"]
+    return with_every_position(side_by_side, [label, *names], sizes, "column_name").drop("position")

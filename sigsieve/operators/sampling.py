@@ -14,6 +14,13 @@ from sigsieve.functions.sql import double, quote
 SIDES = ("train", "test")
 
 
+def ensure_key(df: DataFrame, key: str | None) -> tuple[DataFrame, str]:
+    """The rows and the name of their key. Rows without a key get a hash of their content."""
+    if key is not None:
+        return df, key
+    return df.selectExpr("*", "xxhash64(*) AS content_hash"), "content_hash"
+
+
 def split_by_key(
     df: DataFrame, key: str, train_percent: int = TRAIN_PERCENT, seed: int = SEED
 ) -> DataFrame:

@@ -1,0 +1,47 @@
+"""A store that each batch replaces as a whole, without a moment in which it is incomplete."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sigsieve.errors import UnfinishedStageError
+from sigsieve.sources import files
+from sigsieve.sources.stores import read_store, write_store
+
+_SLOTS = ("a", "b")
+_MARKER = "_batch_"
+
+
+@dataclass(frozen=True)
+class Snapshots:
+    """Two folders that take turns. A marker with the batch's number is written last.
+
+    The newest marked folder is never written to, so a stop halfway leaves it as it was.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def _newest(self) -> tuple[int, str | None]:
+        marked = [
+            (int(batch_id), slot)
+            for slot in _SLOTS
+            for batch_id in files.find(self.spark, files.join(self.folder, slot), _MARKER)
+        ]
+        return max(marked, default=(-1, None))
+
+    def last_batch(self) -> int:
+        """The batch that wrote the newest snapshot, or -1 if there is none."""
+        return self._newest()[0]
+
+    def read(self, schema: str | None = None) -> DataFrame:
+        _, slot = self._newest()
+        if slot is None:
+            raise UnfinishedStageError(f"No batch has been written to {self.folder} yet")
+        return read_store(self.spark, files.join(self.folder, slot), schema)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        _, in_use = self._newest()
+        free = next(slot for slot in _SLOTS if slot != in_use)
+        write_store(df, files.join(self.folder, free))
+        files.write_text(self.spark, files.join(self.folder, free, f"{_MARKER}{batch_id}"))
