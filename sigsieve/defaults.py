@@ -1,8 +1,13 @@
 """Column names and constants that the jobs agree on. Operators take them as parameters."""
 
+
+def feature_names(width: int) -> tuple[str, ...]:
+    return tuple(f"f{number}" for number in range(1, width + 1))
+
+
 # A record is a label (1 signal, 0 background) followed by 28 numeric features.
 LABEL = "label"
-FEATURES = tuple(f"f{number}" for number in range(1, 29))
+FEATURES = feature_names(28)
 
 # The standardised features of a record, as one array in the order of FEATURES.
 VECTOR = "scaled_features"

@@ -39,3 +39,11 @@ def random_forest(
     return RandomForestClassifier(
         numTrees=num_trees, maxDepth=max_depth, seed=seed, cacheNodeIds=True
     )
+
+
+ESTIMATORS = {
+    "lr": logistic_regression,
+    "svc": linear_svc,
+    "gbt": boosted_trees,
+    "rf": random_forest,
+}
