@@ -1,11 +1,10 @@
 """The command line: one subcommand per job. Cluster settings are left to spark-submit."""
 
 import argparse
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from sigsieve.defaults import FEATURES, TRAIN_PERCENT, feature_names
 from sigsieve.errors import SigsieveError
@@ -14,46 +13,30 @@ from sigsieve.jobs.campaigns import scoring_stages, training_stages
 from sigsieve.jobs.export import export_columns, score_export
 from sigsieve.jobs.features import build_features
 from sigsieve.jobs.ingest import ingest
+from sigsieve.jobs.publish import publish
 from sigsieve.jobs.stages import run_stages
 from sigsieve.jobs.train import train
 from sigsieve.jobs.tune import SAMPLE_FRACTIONS, tune
 from sigsieve.jobs.validate import validate
 from sigsieve.models.catalog import Catalog
-from sigsieve.models.estimators import ESTIMATORS
-from sigsieve.plans import (
-    diagnostics,
-    fitting,
-    metrics,
-    preparation,
-    profiling,
-    sampling,
-    saved_models,
-    storage,
-)
+from sigsieve.models.estimators import ESTIMATORS, USUAL_FAMILIES, by_model_name
+from sigsieve.plans.index import REPORTS
 from sigsieve.reporting import log_table
 from sigsieve.sources.csv_files import read_lines, stream_lines
+from sigsieve.sources.scalings import read_scaling
 from sigsieve.sources.stores import read_store, write_and_read
 from sigsieve.sources.tables import stream_table
 from sigsieve.streaming.ingest import LineIngest
 from sigsieve.streaming.latest import LatestPredictions
 from sigsieve.streaming.learning import LogisticUpdates
 from sigsieve.streaming.monitors import DailyFeatureProfile, DailyMetrics, RunningAuc
-from sigsieve.streaming.scoring import EventScoring, count_unscorable
+from sigsieve.streaming.scoring import EventScoring
 
 logger = logging.getLogger(__name__)
 
 Options = argparse.Namespace
 Handler = Callable[[SparkSession, Options], None]
 
-REPORTS = {
-    name: report
-    for module in (
-        diagnostics, fitting, metrics, preparation, profiling, sampling, saved_models, storage
-    )
-    for name, report in inspect.getmembers(module, inspect.isfunction)
-    if report.__module__ == module.__name__ and not name.startswith("_")
-}
-
 # Streaming jobs that need only a folder, and the table whose rows each of them takes.
 WATCHERS = {
     "feature-profile": (DailyFeatureProfile, "collisions"),
@@ -76,13 +59,25 @@ ARGUMENTS = {
     "output": {"help": "the folder to write to"},
     "report": {"choices": sorted(REPORTS), "metavar": "report", "help": "one of: %(choices)s"},
     "job": {"choices": sorted(WATCHERS)},
+    "job_folder": {"help": "the output folder of the watching job"},
     "--width": {"type": int, "default": len(FEATURES), "help": "the number of features"},
     "--with-ids": {**_FLAG, "help": "every line starts with a field that holds its id"},
-    "--key": {"default": "line_id", "help": "the column that identifies a row; empty for none"},
+    "--key": {
+        "type": lambda name: name or None,
+        "default": "line_id",
+        "help": "the column that identifies a row; empty for none",
+    },
     "--train-percent": {"type": int, "default": TRAIN_PERCENT, "help": "the train side's share"},
     "--random-split": {**_FLAG, "help": "draw the sides at random, not from the key"},
     "--scale-on-all": {**_FLAG, "help": "take the moments from both sides"},
-    "--families": {"nargs": "+", "choices": ESTIMATORS, "default": ["lr", "gbt"], "help": "to fit"},
+    "--families": {
+        "nargs": "+",
+        "choices": ESTIMATORS,
+        "default": USUAL_FAMILIES,
+        "help": "the kinds of model to fit",
+    },
+    "--models": {"help": "a folder in which to save the winners"},
+    "--scaling": {"help": "the scaling.json of the training vectors, needed to score raw events"},
     **{
         f"--{grid.family}-fraction": {"type": float, "default": share, "help": "the sampled share"}
         for grid, share in SAMPLE_FRACTIONS.items()
@@ -140,7 +135,7 @@ def _features(spark: SparkSession, args: Options) -> None:
         spark,
         args.store,
         args.output,
-        key=args.key or None,
+        key=args.key,
         features=feature_names(args.width),
         train_percent=args.train_percent,
         random_split=args.random_split,
@@ -151,28 +146,43 @@ def _features(spark: SparkSession, args: Options) -> None:
 @command("train", "train_store", "test_store", "models", "--width", "--families")
 def _train(spark: SparkSession, args: Options) -> None:
     """Fit, save, test and rank models."""
-    estimators = {f"{family}_model": ESTIMATORS[family]() for family in args.families}
+    estimators = by_model_name(args.families)
     train(spark, args.train_store, args.test_store, args.models, estimators, args.width)
 
 
-@command("tune", "train_store", "test_store", "--width", "--key", "--rf-fraction", "--gbt-fraction")
+@command(
+    "tune",
+    "train_store",
+    "test_store",
+    "--width",
+    "--key",
+    "--rf-fraction",
+    "--gbt-fraction",
+    "--models",
+)
 def _tune(spark: SparkSession, args: Options) -> None:
     """Search the forest and boosting grids on samples."""
     fractions = {grid: getattr(args, f"{grid.family}_fraction") for grid in SAMPLE_FRACTIONS}
-    tune(spark, args.train_store, args.test_store, fractions, args.key or None, args.width)
+    tune(spark, args.train_store, args.test_store, fractions, args.key, args.width, args.models)
 
 
 @command("baseline", "train_store", "test_store", "--width", "--key", "--fraction")
 def _baseline(spark: SparkSession, args: Options) -> None:
     """Fit and test the linear baseline on samples."""
-    baseline(spark, args.train_store, args.test_store, args.fraction, args.key or None, args.width)
+    baseline(spark, args.train_store, args.test_store, args.fraction, args.key, args.width)
 
 
 @command("score", "store", "models", "output", "--width", "--model", "--single-file")
 def _score(spark: SparkSession, args: Options) -> None:
     """Score stored vectors with a saved model and export them as CSV."""
-    features = feature_names(args.width)
-    score_export(spark, args.store, args.models, args.output, args.model, features, args.single_file)
+    names = feature_names(args.width)
+    score_export(spark, args.store, args.models, args.output, args.model, names, args.single_file)
+
+
+@command("publish", "models", "data_dir", "--scaling")
+def _publish(spark: SparkSession, args: Options) -> None:
+    """Replace the catalog of a data folder by the models that were saved in training."""
+    publish(spark, args.models, args.data_dir, args.scaling and read_scaling(spark, args.scaling))
 
 
 @command("export", "store", "output", "--leading", "--prefix", "--single-file")
@@ -211,9 +221,7 @@ def _watch_lines(spark: SparkSession, args: Options) -> None:
 def _watch_events(spark: SparkSession, args: Options) -> None:
     """Score raw events as they arrive, with a model of the data folder's catalog."""
     job = EventScoring(spark, args.output, Catalog.open(spark, args.data_dir).load(args.model))
-    query = job.start(stream_table(spark, args.inbox, "collisions"), args.every)
-    query.awaitTermination()
-    count_unscorable(query)
+    job.start(stream_table(spark, args.inbox, "collisions"), args.every).awaitTermination()
 
 
 @command("watch", "job", "inbox", "output", "--every")
@@ -224,11 +232,21 @@ def _watch(spark: SparkSession, args: Options) -> None:
     job.start(stream_table(spark, args.inbox, table), args.every).awaitTermination()
 
 
+def _show(title: str, result: DataFrame, store: str | None) -> None:
+    log_table(logger, title, write_and_read(result, store) if store else result)
+
+
+@command("table", "job", "job_folder", "--output")
+def _table(spark: SparkSession, args: Options) -> None:
+    """Show the table that a watching job keeps, as it stands after the last finished batch."""
+    kind, _ = WATCHERS[args.job]
+    _show(args.job, kind(spark, args.job_folder).table(), args.output)
+
+
 @command("report", "report", "data_dir", "--output")
 def _report(spark: SparkSession, args: Options) -> None:
     """Run a ready-made report on the tables of a data folder."""
-    result = REPORTS[args.report](spark, args.data_dir)
-    log_table(logger, args.report, write_and_read(result, args.output) if args.output else result)
+    _show(args.report, REPORTS[args.report](spark, args.data_dir), args.output)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -1,5 +1,8 @@
 """Confusion counts of a binary classifier and the metrics that follow from them."""
 
+from sigsieve.defaults import LABEL
+from sigsieve.functions.sql import quote
+
 # Name of each count, with the label and the prediction that it counts.
 CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 
@@ -14,10 +17,18 @@ def is_probability(value: str) -> str:
     return f"({value} >= 0D AND {value} <= 1D)"
 
 
-def confusion_counts(label: str, prediction: str) -> dict[str, str]:
-    """The aggregates tn, fp, fn and tp by name."""
+def class_counts(label: str = LABEL, among: str = "true") -> dict[str, str]:
+    """The aggregates n_positive and n_negative of the named column, where ``among`` holds."""
+    return {
+        "n_positive": f"count_if({quote(label)} = 1 AND ({among}))",
+        "n_negative": f"count_if({quote(label)} = 0 AND ({among}))",
+    }
+
+
+def confusion_counts(label: str = LABEL, prediction: str = "prediction") -> dict[str, str]:
+    """The aggregates tn, fp, fn and tp of the two named columns."""
     return {
-        name: f"count_if({label} = {actual} AND {prediction} = {predicted})"
+        name: f"count_if({quote(label)} = {actual} AND {quote(prediction)} = {predicted})"
         for name, (actual, predicted) in CELLS.items()
     }
 

@@ -1,7 +1,7 @@
 """Render names and Python values as Spark SQL text."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 INFINITY = "double('inf')"
 NAN = "double('nan')"
@@ -31,6 +31,10 @@ def array(elements: Iterable[str]) -> str:
     return f"array({', '.join(elements)})"
 
 
+def struct(fields: Mapping[str, str]) -> str:
+    return f"struct({', '.join(f'{value} AS {quote(name)}' for name, value in fields.items())})"
+
+
 def add_up(terms: Sequence[str]) -> str:
     """The sum of the terms. Long sums are halved, so that the expression tree stays shallow."""
     if len(terms) <= 64:

@@ -3,6 +3,7 @@
 import logging
 import time
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from sigsieve.functions.confusion import CELLS
 from sigsieve.models.baseline import Baseline, baseline_rows, fit_baseline
 from sigsieve.models.scoring import score_with_each
 from sigsieve.models.training import side_by_side
-from sigsieve.operators.frames import small_table
+from sigsieve.operators.frames import cached, small_table
 from sigsieve.operators.metrics import evaluate
 from sigsieve.operators.sampling import ensure_key, sample_by_key
 from sigsieve.reporting import log_table
@@ -41,7 +42,10 @@ def compare_sample_sizes(
 
     def fit(percent: int) -> Baseline:
         started = time.perf_counter()
-        fitted = fit_baseline(baseline_rows(sample_by_key(train, key, percent), width))
+        sample = baseline_rows(sample_by_key(train, key, percent), width).select(LABEL, VECTOR)
+        # A fit reads its rows several times, and each reading would draw a sample from all rows.
+        with cached(sample) if percent < 100 else nullcontext():
+            fitted = fit_baseline(sample)
         seconds = time.perf_counter() - started
         logger.info("Trained the baseline on %d rows in %.2f seconds", fitted.n_train, seconds)
         return fitted

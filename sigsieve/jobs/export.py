@@ -4,14 +4,14 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from sigsieve.defaults import FEATURES, LABEL, VECTOR
 from sigsieve.functions.sql import quote_all
 from sigsieve.functions.vectors import is_complete
 from sigsieve.models.saving import load_classifier
 from sigsieve.operators.features import columns_with_prefix, complete_vectors, expand
-from sigsieve.operators.frames import aggregate
 from sigsieve.sources.csv_files import read_export, write_export
 from sigsieve.sources.stores import read_vectors
 
@@ -55,14 +55,17 @@ def score_export(
     The model is loaded first, so an incomplete save fails the job before the export is touched.
     """
     model = load_classifier(spark, model_folder, model_name)
-    scorable = complete_vectors(read_vectors(spark, store, spread=True), len(features))
-    scored = model.score(scorable).select(*quote_all(scorable.columns), "prediction", "prob_class1")
-    flat = expand(scored, features)
+    tally = Observation()
+    stored = read_vectors(spark, store, spread=True).observe(
+        tally,
+        F.expr("count(*) AS n_rows"),
+        F.expr(f"count_if({is_complete(VECTOR, len(features))}) AS n_complete"),
+    )
+    scored = model.score(complete_vectors(stored, len(features)))
+    flat = expand(scored.select(*quote_all(stored.columns), "prediction", "prob_class1"), features)
     write_export(flat, export, single_file)
 
-    n_complete = f"count_if({is_complete(VECTOR, len(features))})"
-    counts = aggregate(
-        read_vectors(spark, store), [], scored=n_complete, left_out=f"count(*) - {n_complete}"
-    ).first()
-    logger.info("Exported %d rows; %d more could not be scored", *counts)
-    return ExportReport(*counts, read_export(spark, export, flat.schema))
+    n_exported = tally.get["n_complete"]
+    n_unscorable = tally.get["n_rows"] - n_exported
+    logger.info("Exported %d rows; %d more could not be scored", n_exported, n_unscorable)
+    return ExportReport(n_exported, n_unscorable, read_export(spark, export, flat.schema))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sigsieve.defaults import FEATURES
 from sigsieve.functions.confusion import CELLS
-from sigsieve.models.estimators import boosted_trees, logistic_regression
+from sigsieve.models.estimators import by_model_name
 from sigsieve.models.evaluation import rank_models
 from sigsieve.models.saving import save_model
 from sigsieve.models.scoring import Classifier, from_mllib
@@ -48,10 +48,8 @@ def train(
 
     By default the models are logistic regression (lr_model) and boosted trees (gbt_model).
     """
-    estimators = estimators or {"lr_model": logistic_regression(), "gbt_model": boosted_trees()}
-    usable = usable_vectors(read_vectors(spark, train_store), width)
-    with training_set(usable) as training:
-        models = fit_and_save(training, estimators, model_folder)
+    training = training_set(usable_vectors(read_vectors(spark, train_store), width))
+    models = fit_and_save(training, estimators or by_model_name(), model_folder)
 
     test = usable_vectors(read_vectors(spark, test_store, spread=True), width)
     ranked = rank_models(test, models).selectExpr(

@@ -3,15 +3,18 @@
 import logging
 from collections.abc import Mapping
 
+from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 
 from sigsieve.defaults import FEATURES
+from sigsieve.models.saving import save_model
 from sigsieve.models.training import side_by_side
-from sigsieve.models.tuning import BOOSTING_GRID, FOREST_GRID, Grid, grid_search
+from sigsieve.models.tuning import BOOSTING_GRID, FOREST_GRID, Grid, Search, grid_search
 from sigsieve.operators.features import usable_vectors
 from sigsieve.operators.frames import cached, small_table
 from sigsieve.operators.sampling import ensure_key, sample_at_random
 from sigsieve.reporting import log_table
+from sigsieve.sources.files import join
 from sigsieve.sources.stores import read_vectors
 
 logger = logging.getLogger(__name__)
@@ -24,8 +27,27 @@ _SCHEMA = """
     cv_auc double, is_best boolean, test_auc double"""
 
 
-def _search(grid: Grid, train: DataFrame, test: DataFrame, key: str) -> list[tuple]:
-    search = grid_search(train, grid, key)
+def search_samples(
+    usable: DataFrame, key: str | None = None, fractions: Mapping[Grid, float] = SAMPLE_FRACTIONS
+) -> dict[Grid, Search]:
+    """Search each grid on its own random sample of the usable training rows, all side by side.
+
+    Folds are hashed from the key, or from a row's content if there is none.
+    """
+    keyed, key = ensure_key(usable, key)
+
+    def search(grid: Grid) -> Search:
+        return grid_search(sample_at_random(keyed, fractions[grid]), grid, key)
+
+    return dict(zip(fractions, side_by_side(usable.sparkSession, search, fractions)))
+
+
+def tuned_models(searches: Mapping[Grid, Search]) -> dict[str, Model]:
+    """The refitted winner of each search that has one, under a name such as ``rf_tuned``."""
+    return {f"{grid.family}_tuned": found.model for grid, found in searches.items() if found.model}
+
+
+def _candidate_rows(grid: Grid, search: Search, test: DataFrame) -> list[tuple]:
     with cached(test):
         sizes = (sum(search.fold_sizes), test.count())
         test_auc = search.test_auc(test)
@@ -44,19 +66,22 @@ def tune(
     fractions: Mapping[Grid, float] = SAMPLE_FRACTIONS,
     key: str | None = None,
     width: int = len(FEATURES),
+    model_folder: str | None = None,
 ) -> DataFrame:
     """One row per candidate with its ``cv_auc``; each family's winner also has a ``test_auc``.
 
-    Folds are hashed from the key, or from a row's content if there is none.
+    The winners are saved if a folder is given.
     """
-    train, key = ensure_key(usable_vectors(read_vectors(spark, train_store), width), key)
+    searches = search_samples(usable_vectors(read_vectors(spark, train_store), width), key, fractions)
+    if model_folder:
+        for name, model in tuned_models(searches).items():
+            save_model(model, join(model_folder, name))
     test = usable_vectors(read_vectors(spark, test_store), width)
 
-    def search(grid: Grid) -> list[tuple]:
-        samples = (sample_at_random(side, fractions[grid]) for side in (train, test))
-        return _search(grid, *samples, key)
+    def report(grid: Grid) -> list[tuple]:
+        return _candidate_rows(grid, searches[grid], sample_at_random(test, fractions[grid]))
 
-    families = side_by_side(spark, search, fractions)
+    families = side_by_side(spark, report, searches)
     summary = small_table(spark, [row for rows in families for row in rows], _SCHEMA)
     log_table(logger, "Candidates", summary)
     return summary

@@ -26,7 +26,7 @@ def validate(lines: DataFrame, output: str, features: Sequence[str] = FEATURES)
             "outcome": "if(verdict = 'ok', 'accepted', 'quarantined')",
         },
     )
-    stores.write_partitioned(routed, output, "outcome")
+    stores.write_partitioned(routed, output, "outcome", ["accepted", "quarantined"])
     stored = stores.read_store(lines.sparkSession, output, routed.schema)
     return aggregate(
         stored, ["file_name", "verdict"], n_lines="count(*)", first_line_id="min(line_id)"

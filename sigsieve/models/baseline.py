@@ -32,10 +32,10 @@ def baseline_rows(vectors: DataFrame, width: int = len(FEATURES)) -> DataFrame:
 
 def fit_baseline(cleaned: DataFrame) -> Baseline:
     """Standardise by the population moments of the given rows alone, and fit to convergence."""
-    with training_set(cleaned) as training:
-        if not training.has_both_classes:
-            return Baseline(training.n_rows)
-        scaling = fit_population_scaling(training.rows)
-        scaled = replace(training, rows=scaling.scale_vectors(training.rows))
-        standardised = from_mllib(scaled.fit(penalised_logistic_regression()))
+    training = training_set(cleaned)
+    if not training.has_both_classes:
+        return Baseline(training.n_rows)
+    scaling = fit_population_scaling(cleaned)
+    scaled = replace(training, rows=scaling.scale_vectors(cleaned))
+    standardised = from_mllib(scaled.fit(penalised_logistic_regression()))
     return Baseline(training.n_rows, standardised.absorb(scaling), standardised)

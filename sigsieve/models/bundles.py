@@ -18,14 +18,11 @@ def fit_bundle(
     usable: DataFrame, estimator: Estimator, features: Sequence[str] = FEATURES
 ) -> PipelineModel:
     """Fit the scaling and then the estimator on usable records. The result saves as one model."""
+    instances = training_set(assemble(usable, features, "keep", VECTOR)).instances_for(estimator)
     scaler = StandardScaler(inputCol="features", outputCol="standardised", withMean=True)
-    with training_set(assemble(usable, features, "keep", VECTOR)) as training:
-        training.require_both_classes()
-        enable_checkpoints(usable.sparkSession)
-        scaling = scaler.fit(training.instances())
-        classifier = estimator.fit(
-            scaling.transform(training.instances()), {estimator.featuresCol: "standardised"}
-        )
+    scaling = scaler.fit(instances)
+    enable_checkpoints(usable.sparkSession)
+    classifier = estimator.fit(scaling.transform(instances), {estimator.featuresCol: "standardised"})
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     return PipelineModel([assembler, scaling, classifier])
 

@@ -1,5 +1,8 @@
 """The four model families, as MLlib estimators with the settings that the jobs use."""
 
+from collections.abc import Iterable
+
+from pyspark.ml import Estimator
 from pyspark.ml.classification import (
     GBTClassifier,
     LinearSVC,
@@ -47,3 +50,11 @@ ESTIMATORS = {
     "gbt": boosted_trees,
     "rf": random_forest,
 }
+
+# The families that the training job fits unless it is told otherwise.
+USUAL_FAMILIES = ("lr", "gbt")
+
+
+def by_model_name(families: Iterable[str] = USUAL_FAMILIES) -> dict[str, Estimator]:
+    """An estimator for each family, under the name by which its model is saved."""
+    return {f"{family}_model": ESTIMATORS[family]() for family in families}

@@ -4,13 +4,21 @@ import json
 from typing import Any
 
 from pyspark.ml import Model, PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from sigsieve.errors import IncompleteModelError
 from sigsieve.models.catalog import Catalog
-from sigsieve.models.scoring import MLLIB_FAMILIES, TREE_FAMILIES, Classifier, from_mllib
+from sigsieve.models.scoring import (
+    MLLIB_FAMILIES,
+    TREE_FAMILIES,
+    Classifier,
+    StoredTrees,
+    from_mllib,
+)
+from sigsieve.models.trees import Tree
 from sigsieve.sources import files
 from sigsieve.sources.tables import table_path
+from sigsieve.sources.workspace import new_folder
 
 _LOADABLE = {kind.__name__: kind for kind in (*MLLIB_FAMILIES, PipelineModel)}
 
@@ -23,6 +31,13 @@ _WEIGHT_FOLDERS = {
     },
 }
 
+# The fields of MLlib's saved nodes that scoring needs.
+_SAVED_NODES = """
+    treeID int,
+    nodeData struct<
+        id: int, prediction: double, impurityStats: array<double>, leftChild: int, rightChild: int,
+        split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
+
 
 def parameters_of(model: Model) -> dict[str, Any]:
     """Every parameter of a fitted model by name, defaults included."""
@@ -34,13 +49,18 @@ def save_model(model: Model, path: str) -> None:
     model.write().overwrite().save(path)
 
 
-def _whole_save_class(spark: SparkSession, path: str) -> str:
-    """The name of the saved model's class, once all parts of the save have been found."""
+def read_metadata(spark: SparkSession, path: str) -> str:
+    """The JSON text that holds the class and the parameters of the save."""
     parts = files.find(spark, files.join(path, "metadata"), "part-")
     if not parts:
         raise IncompleteModelError(f"There is no saved model at {path}")
+    return files.read_text(spark, files.join(path, "metadata", f"part-{parts[0]}"))
+
+
+def _whole_save_class(spark: SparkSession, path: str) -> str:
+    """The name of the saved model's class, once all parts of the save have been found."""
     try:
-        metadata = json.loads(files.read_text(spark, f"{path}/metadata/part-{parts[0]}"))
+        metadata = json.loads(read_metadata(spark, path))
     except json.JSONDecodeError as error:
         raise IncompleteModelError(f"The metadata of the model at {path} is cut off") from error
     kind = metadata["class"].rpartition(".")[2]
@@ -68,3 +88,31 @@ def load_classifier(spark: SparkSession, folder: str, name: str) -> Classifier:
     if not files.exists(spark, path) and files.exists(spark, table_path(folder, "saved_models")):
         return Catalog.open(spark, folder).load(name).classifier
     return from_mllib(load_model(spark, path))
+
+
+def read_nodes(spark: SparkSession, path: str, family: str) -> DataFrame:
+    """One row per node of a saved tree model: ``tree_no``, ``position`` and the fields of a Tree.
+
+    Inner nodes have the value that they would give as a leaf.
+    """
+    share = "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0D)"
+    nodes = spark.read.schema(_SAVED_NODES).parquet(files.join(path, "data"))
+    return nodes.select("treeID", "nodeData.*").selectExpr(
+        "treeID AS tree_no",
+        "id AS position",
+        "split.featureIndex AS feature",
+        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
+        "leftChild AS left_child",
+        "rightChild AS right_child",
+        f"{share if family == 'rf' else 'prediction'} AS value",
+    )
+
+
+def stored_trees(spark: SparkSession, model: Model) -> StoredTrees:
+    """The nodes of a fitted tree model. MLlib shows them only in a save, so one is made."""
+    family, path = MLLIB_FAMILIES[type(model)], new_folder(spark, "trees")
+    save_model(model, path)
+    nodes = read_nodes(spark, path, family).toArrow().sort_by("position").to_pandas()
+    weights = model.treeWeights
+    trees = (Tree.of(tree, weights[number]) for number, tree in nodes.groupby("tree_no"))
+    return StoredTrees(family, tuple(trees))

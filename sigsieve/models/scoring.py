@@ -28,8 +28,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigsieve.defaults import VECTOR
+from sigsieve.errors import IncompleteModelError
 from sigsieve.functions.numeric import sigmoid
-from sigsieve.functions.sql import array, quote_all, string
+from sigsieve.functions.sql import array, quote_all, string, struct
 from sigsieve.functions.vectors import linear_margin
 from sigsieve.models.trees import Tree, leaf_sum
 from sigsieve.operators.frames import with_expressions
@@ -119,6 +120,15 @@ class StoredTrees(Classifier):
     def add_raw_score(self, df: DataFrame, output: str) -> DataFrame:
         return df.withColumn(output, leaf_sum(self.trees, F.col(VECTOR)))
 
+    def smaller(self, num_trees: int, max_depth: int) -> "StoredTrees":
+        """The model that a smaller fit would have given. Only a forest can be made shallower."""
+        trees = self.trees[:num_trees]
+        if self.family == "rf":
+            return StoredTrees("rf", tuple(tree.cut(max_depth) for tree in trees))
+        if any(len(tree.levels()) > max_depth for tree in trees):
+            raise ValueError("Boosted trees have to be fitted again for a lower depth")
+        return StoredTrees(self.family, trees)
+
 
 @dataclass(frozen=True)
 class FittedTrees(Classifier):
@@ -144,7 +154,10 @@ class FittedTrees(Classifier):
 
 
 def from_mllib(model: Model) -> Classifier:
-    family = MLLIB_FAMILIES[type(model)]
+    """A fitted MLlib classifier in the form that scores vectors."""
+    family = MLLIB_FAMILIES.get(type(model))
+    if family is None:
+        raise IncompleteModelError(f"A {type(model).__name__} cannot score scaled vectors")
     if family in TREE_FAMILIES:
         return FittedTrees(family, model)
     return LinearModel(family, model.intercept, tuple(model.coefficients.toArray().tolist()))
@@ -157,6 +170,5 @@ def score_with_each(df: DataFrame, models: Mapping[str, Classifier]) -> DataFram
     scored, entries = df, []
     for index, (name, model) in enumerate(models.items()):
         scored = model.add_raw_score(scored, f"_raw_{index}")
-        fields = {"model_name": string(name), **model.outputs(f"_raw_{index}")}
-        entries.append(f"struct({', '.join(f'{sql} AS {field}' for field, sql in fields.items())})")
+        entries.append(struct({"model_name": string(name), **model.outputs(f"_raw_{index}")}))
     return scored.selectExpr(*quote_all(df.columns), f"inline({array(entries)})")

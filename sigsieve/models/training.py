@@ -1,9 +1,12 @@
-"""Lay out training rows for the many passes of a fit, and run fits side by side."""
+"""Lay out training rows for the many passes of a fit, and run fits side by side.
+
+Nothing is cached here. MLlib keeps its own compact copy of the rows while it fits, and a second
+copy would halve the data that stays in memory.
+"""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -15,17 +18,21 @@ from pyspark.sql import functions as F
 
 from sigsieve.defaults import LABEL, VECTOR
 from sigsieve.errors import MissingClassError
-from sigsieve.operators.frames import aggregate, cached, sums
-from sigsieve.operators.roc import class_counts
+from sigsieve.functions.confusion import class_counts
+from sigsieve.functions.sql import array, struct
+from sigsieve.operators.frames import aggregate, sums, unpivot
 from sigsieve.sources.workspace import enable_checkpoints
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# A fit runs up to hundreds of stages over the same tasks. Below the first size a task is mostly
-# overhead; above the second its cached rows crowd an executor's memory.
-MIN_ROWS_PER_TASK = 5_000
-MAX_ROWS_PER_TASK = 1_000_000
+# A fit runs up to hundreds of stages over the same tasks, and below these sizes a task is mostly
+# overhead. A pass of a linear model does far less for each row than a level of a tree.
+MIN_ROWS_PER_TREE_TASK = 7_500
+MIN_ROWS_PER_LINEAR_TASK = 50_000
+
+# Above this size, MLlib's copy of a task's rows crowds an executor's memory.
+MAX_ROWS_PER_TASK = 2_000_000
 
 # Fits that share the cluster at one time. Each leaves it idle between its passes.
 PARALLEL_FITS = 4
@@ -36,11 +43,13 @@ _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows with label 0 or 1 and a complete vector, together with their class counts."""
+    """Rows with label 0 or 1 and a complete vector, counted by class and by the tasks they lie in."""
 
     rows: DataFrame
-    n_positive: int
-    n_negative: int
+    n_positive: int = 0
+    n_negative: int = 0
+    n_tasks: int = 0
+    largest_task: int = 0
 
     @property
     def n_rows(self) -> int:
@@ -50,55 +59,64 @@ class TrainingSet:
     def has_both_classes(self) -> bool:
         return self.n_positive > 0 and self.n_negative > 0
 
-    def require_both_classes(self) -> None:
+    def instances_for(self, estimator: Estimator) -> DataFrame:
+        """The rows as MLlib takes them, in the columns ``label`` and ``features``.
+
+        Raises MissingClassError rather than feed a model that could give only one answer.
+        """
         if not self.has_both_classes:
             raise MissingClassError(
                 "Training needs usable rows of both classes, but there are"
                 f" {self.n_positive} with label 1 and {self.n_negative} with label 0"
             )
-
-    def instances(self) -> DataFrame:
-        """The rows as MLlib takes them, in the columns ``label`` and ``features``."""
-        return self.rows.select(
+        grows_trees = estimator.hasParam("maxDepth")
+        rows = self._in_even_tasks(
+            MIN_ROWS_PER_TREE_TASK if grows_trees else MIN_ROWS_PER_LINEAR_TASK
+        )
+        return rows.select(
             F.col(LABEL).alias("label", metadata=_BINARY_LABEL),
             array_to_vector(VECTOR).alias("features"),
         )
 
     def fit(self, estimator: Estimator) -> Model:
-        """Raises MissingClassError rather than fit a model that can give only one answer."""
-        self.require_both_classes()
         enable_checkpoints(self.rows.sparkSession)
-        return estimator.fit(self.instances())
-
-
-def _task_count(n_rows: int, cores: int) -> int:
-    waves = math.ceil(n_rows / (cores * MAX_ROWS_PER_TASK))
-    return max(1, min(n_rows // MIN_ROWS_PER_TASK, waves * cores))
-
-
-@contextmanager
-def training_set(usable: DataFrame, keep: Sequence[str] = ()) -> Iterator[TrainingSet]:
-    """Count the usable rows by class, and hold them in evenly sized tasks within the block.
-
-    Rows that are spread well enough stay where they are. Others are dealt out and then sorted in
-    each task: tree models pair rows with their residuals and bagging weights by position, so a
-    task that is computed again after a lost executor must yield its rows in the same order.
-    """
-    rows = usable.select(LABEL, VECTOR, *keep)
-    tasks = aggregate(rows.withColumn("task", F.spark_partition_id()), ["task"], **class_counts())
-    layout = aggregate(
-        tasks,
-        [],
+        return estimator.fit(self.instances_for(estimator))
+
+    def _in_even_tasks(self, min_rows_per_task: int) -> DataFrame:
+        """The rows where they are if they are spread well enough, and otherwise dealt out anew.
+
+        Dealt rows are sorted in each task: tree models pair rows with their residuals and bagging
+        weights by position, so a task that runs again must yield its rows in the same order.
+        """
+        rows = self.rows.select(LABEL, VECTOR)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        most = max(1, self.n_rows // min_rows_per_task)
+        wanted = min(most, cores * math.ceil(self.n_rows / (cores * MAX_ROWS_PER_TASK)))
+        if self.largest_task <= 1.5 * self.n_rows / wanted and self.n_tasks <= 2 * most:
+            return rows
+        return rows.repartition(wanted).sortWithinPartitions(F.xxhash64(LABEL, VECTOR))
+
+
+def training_sets(usable: DataFrame, conditions: Sequence[str]) -> list[TrainingSet]:
+    """The usable rows that meet each SQL condition, all counted in one pass."""
+    counts = array(struct(class_counts(among=condition)) for condition in conditions)
+    tasks = aggregate(usable.withColumn("_task", F.spark_partition_id()), ["_task"], counts=counts)
+    layouts = aggregate(
+        unpivot(tasks, "counts").select("position", "value.*"),
+        ["position"],
         **sums(["n_positive", "n_negative"]),
         n_tasks="count(*)",
-        largest="coalesce(max(n_positive + n_negative), 0)",
-    ).first()
-    n_rows = layout.n_positive + layout.n_negative
-    n_tasks = _task_count(n_rows, usable.sparkSession.sparkContext.defaultParallelism)
-    if layout.largest > 1.5 * n_rows / n_tasks or layout.n_tasks > 4 * n_tasks:
-        rows = rows.repartition(n_tasks).sortWithinPartitions(F.xxhash64(*rows.columns))
-    with cached(rows):
-        yield TrainingSet(rows, layout.n_positive, layout.n_negative)
+        largest_task="max(n_positive + n_negative)",
+    )
+    sizes = {position: layout for position, *layout in layouts.collect()}
+    return [
+        TrainingSet(usable.where(condition), *sizes.get(position, ()))
+        for position, condition in enumerate(conditions)
+    ]
+
+
+def training_set(usable: DataFrame) -> TrainingSet:
+    return training_sets(usable, ["true"])[0]
 
 
 def side_by_side(

@@ -1,7 +1,7 @@
 """Apply decision trees that are stored as lists of nodes."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -34,14 +34,28 @@ class Tree:
             value=np.asarray(nodes["value"], float) * weight,
         )
 
-    def depth(self) -> int:
-        level = np.zeros(1, np.intp)
-        for depth in range(len(self.feature)):
-            splits = level[self.feature[level] >= 0]
-            if not splits.size:
-                return depth
-            level = np.union1d(self.left_child[splits], self.right_child[splits])
-        raise ValueError("The nodes form a cycle, not a tree")
+    def levels(self) -> list[np.ndarray]:
+        """The positions of the splitting nodes at each depth, from the root down."""
+        levels, nodes = [], np.zeros(1, np.intp)
+        while (splits := nodes[self.feature[nodes] >= 0]).size:
+            if len(levels) == len(self.feature):
+                raise ValueError("The nodes form a cycle, not a tree")
+            levels.append(splits)
+            nodes = np.union1d(self.left_child[splits], self.right_child[splits])
+        return levels
+
+    def cut(self, max_depth: int) -> "Tree":
+        """A forest's tree as if it had been grown only so deep. All nodes need their class 1 share.
+
+        Like MLlib, this undoes a split whose two leaves favour the same class.
+        """
+        feature, favours_signal = self.feature.copy(), self.value > 0.5
+        for depth, splits in reversed(list(enumerate(self.levels()))):
+            left, right = self.left_child[splits], self.right_child[splits]
+            has_leaves = (feature[left] < 0) & (feature[right] < 0)
+            is_idle = has_leaves & (favours_signal[left] == favours_signal[right])
+            feature[splits[is_idle | (depth >= max_depth)]] = -1
+        return replace(self, feature=feature)
 
     def moves(self) -> np.ndarray:
         """Where node n leads: left at 2n, right at 2n + 1. A leaf leads to itself."""
@@ -58,7 +72,7 @@ def leaf_sum(trees: Sequence[Tree], vector: Column, running: bool = False) -> Co
     """
     # The function takes only plain arrays along, so executors need not have this package.
     tables = [
-        (np.maximum(tree.feature, 0), tree.threshold, tree.moves(), tree.value, tree.depth())
+        (np.maximum(tree.feature, 0), tree.threshold, tree.moves(), tree.value, len(tree.levels()))
         for tree in trees
     ]
     n_read = 1 + max(int(tree.feature.max()) for tree in trees)

@@ -5,14 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from sigsieve.defaults import CLIP_LIMIT, FEATURES, LABEL
-from sigsieve.functions.confusion import confusion_counts
+from sigsieve.functions.confusion import class_counts, confusion_counts
 from sigsieve.functions.numeric import clip, is_finite
-from sigsieve.functions.sql import array, quote, quote_all
+from sigsieve.functions.sql import array, over, quote, quote_all
 from sigsieve.operators.features import labelled
-from sigsieve.operators.frames import aggregate, sums, with_places
+from sigsieve.operators.frames import (
+    aggregate,
+    name_at_position,
+    sums,
+    unpivot,
+    with_every_position,
+    with_places,
+)
 from sigsieve.operators.metrics import AUC_DECIMALS, decided
-from sigsieve.operators.profiling import name_at_position, unpivot, with_every_position
-from sigsieve.operators.roc import exact_auc
+from sigsieve.operators.roc import exact_auc, exact_auc_of_subsets
 from sigsieve.operators.sampling import sample_bucket
 
 
@@ -43,7 +49,7 @@ def errors_by_range(
     event (and group) before they are joined, so a much repeated event is no hot key, and the
     features travel as one byte each.
     """
-    cells = confusion_counts(quote(label), quote(prediction))
+    cells = confusion_counts(label, prediction)
     outcomes = aggregate(
         decided(scored, label, prediction),
         [*keys, event],
@@ -82,22 +88,14 @@ def auc_of_samples(
 
     An empty sample is reported too. All samples come from one pass.
     """
-    each_percent = f"explode({array(map(str, sorted({*percents, 100})))}) AS sample_percent"
-    members = (
-        scored.selectExpr("*", f"{sample_bucket(sample_key)} AS _bucket")
-        .selectExpr("*", each_percent)
-        .where("_bucket < sample_percent")
-    )
-    entry = "struct(sample_percent, struct(n_positive + n_negative AS n_rows, roc_auc))"
-    per_group = aggregate(
-        exact_auc(members, [*keys, "sample_percent"], score, label),
-        keys,
-        samples=f"map_from_entries(collect_list({entry}))",
-    )
-    return per_group.selectExpr("*", each_percent).selectExpr(
+    percents = sorted({*percents, 100})
+    bucketed = scored.selectExpr("*", f"{sample_bucket(sample_key)} AS _bucket")
+    samples = [class_counts(label, among=f"_bucket < {percent}") for percent in percents]
+    areas = exact_auc_of_subsets(bucketed, keys, samples, score, label)
+    return areas.selectExpr(
         *quote_all(keys),
-        "sample_percent",
-        "coalesce(samples[sample_percent].n_rows, 0) AS n_rows",
-        "samples[sample_percent].roc_auc AS sample_auc",
-        "samples[100].roc_auc AS full_auc",
+        f"{array(map(str, percents))}[position] AS sample_percent",
+        "n_positive + n_negative AS n_rows",
+        "roc_auc AS sample_auc",
+        f"max_by(roc_auc, position) {over(keys)} AS full_auc",
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sigsieve.functions.sql import over, quote, quote_all
+from sigsieve.functions.sql import array, over, quote, quote_all, string
 
 
 def aggregate(df: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
@@ -29,6 +29,16 @@ def with_expressions(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return df.selectExpr(*(f"{value} AS {quote(name)}" for name, value in merged.items()))
 
 
+def unpivot(df: DataFrame, values: str, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per element of the SQL array ``values``: the keys, ``position`` and ``value``."""
+    return df.selectExpr(*quote_all(keys), f"posexplode({values}) AS (position, value)")
+
+
+def name_at_position(names: Sequence[str]) -> str:
+    """SQL for the name that belongs to the ``position`` of an unpivoted value."""
+    return f"{array(map(string, names))}[position]"
+
+
 def top_rows(df: DataFrame, keys: Sequence[str], order: str, limit: int) -> DataFrame:
     """The first ``limit`` rows of every group in the given order, numbered from 1 as ``place``.
 
@@ -59,11 +69,17 @@ def small_table(
 
 
 def complete(expected: DataFrame, summary: DataFrame, key: str, counts: Sequence[str]) -> DataFrame:
-    """Every row of a ``small_table`` with its summary, or else with counts of 0 and nulls.
+    """Every expected row with its row of the summary, or else with counts of 0 and nulls."""
+    return expected.join(summary, key, "left").fillna(0, list(counts))
 
-    The summary has at most one row per expected key, which bounds what is broadcast.
-    """
-    return expected.join(F.broadcast(summary), key, "left").fillna(0, list(counts))
+
+def with_every_position(
+    summary: DataFrame, names: Sequence[str], counts: Sequence[str], name_column: str
+) -> DataFrame:
+    """Complete a summary with one row per ``position``: absent ones get counts of 0, else null."""
+    schema = f"position int, {quote(name_column)} string"
+    positions = small_table(summary.sparkSession, list(enumerate(names)), schema)
+    return complete(positions, summary, "position", counts)
 
 
 @contextmanager

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from sigsieve.defaults import LABEL
 from sigsieve.functions.confusion import (
     CELLS,
+    class_counts,
     confusion_counts,
     is_binary,
     is_probability,
@@ -16,7 +17,7 @@ from sigsieve.functions.numeric import unit_interval_bin
 from sigsieve.functions.sql import add_up, array, double, quote, quote_all
 from sigsieve.operators.features import labelled
 from sigsieve.operators.frames import aggregate, with_places
-from sigsieve.operators.roc import class_counts, exact_auc
+from sigsieve.operators.roc import exact_auc
 
 # Areas are compared at this many decimals, so that noise in the last bits never decides a place.
 AUC_DECIMALS = 12
@@ -41,7 +42,7 @@ def threshold_metrics(
     scored: DataFrame, keys: Sequence[str] = (), label: str = LABEL, prediction: str = "prediction"
 ) -> DataFrame:
     """Per group the confusion counts and every metric that follows from them. Works on streams."""
-    counts = confusion_counts(quote(label), quote(prediction))
+    counts = confusion_counts(label, prediction)
     return aggregate(decided(scored, label, prediction), keys, **counts).selectExpr("*", *metrics())
 
 
@@ -56,7 +57,7 @@ def evaluate(
 
     All are taken over the same rows: those with a score whose label and prediction are 0 or 1.
     """
-    cells = confusion_counts(quote(label), quote(prediction))
+    cells = confusion_counts(label, prediction)
     rows = decided(scored, label, prediction)
     summary = exact_auc(rows, keys, score, label, fp=cells["fp"], tp=cells["tp"])
     return summary.selectExpr(

@@ -5,14 +5,19 @@ The log has the columns score_id, model_name, event_id, scored_at, label, raw_sc
 
 from pyspark.sql import DataFrame
 
+from sigsieve.functions.confusion import class_counts
 from sigsieve.functions.numeric import is_finite
-from sigsieve.operators.frames import aggregate, first_rows, top_rows
+from sigsieve.functions.sql import over, struct
+from sigsieve.operators.frames import aggregate, first_rows, top_rows, with_places
 from sigsieve.operators.metrics import decided
-from sigsieve.operators.roc import exact_auc
+from sigsieve.operators.roc import exact_auc_of_subsets
 
 PREDICTION_KEY = ("model_name", "event_id")
 NEWEST_FIRST = "scored_at DESC, score_id DESC"
 
+# A verdict is measured against this many rivals at once, each in columns of its own.
+RIVALS_PER_BLOCK = 8
+
 
 def latest_predictions(log: DataFrame) -> DataFrame:
     """The newest row of every model and event; ties go to the highest score_id."""
@@ -26,44 +31,70 @@ def most_signal_like(log: DataFrame, limit: int = 10) -> DataFrame:
     return top_rows(best, ["model_name"], "raw_score DESC, event_id", limit)
 
 
+def _with_rivals(verdicts: DataFrame) -> DataFrame:
+    """Tell each verdict which models of a ``block`` also ``scored`` its event and ``were_right``.
+
+    Both are bit masks, with one bit for each model of the block.
+    """
+    placed = verdicts.repartition("event_id", "label").selectExpr(
+        "*",
+        f"model DIV {RIVALS_PER_BLOCK} AS block",
+        f"shiftleft(1, model % {RIVALS_PER_BLOCK}) AS bit",
+    )
+    in_block = over(["event_id", "label", "block"])
+    masks = {
+        "block": "block",
+        "scored": f"bit_or(bit) {in_block}",
+        "were_right": f"bit_or(if(is_right, bit, 0)) {in_block}",
+    }
+    return (
+        placed.selectExpr("*", f"{struct(masks)} AS masks")
+        .selectExpr("*", f"collect_set(masks) {over(['event_id', 'label'])} AS blocks")
+        .selectExpr("model", "label", "raw_score", "is_right", "inline(blocks)")
+    )
+
+
+def _counts_against(bit: int) -> dict[str, str]:
+    shared, rival_is_right = f"(scored & {bit} > 0)", f"(were_right & {bit} > 0)"
+    return class_counts(among=shared) | {
+        "n_right": f"count_if(is_right AND {shared})",
+        "both_right": f"count_if(is_right AND {rival_is_right})",
+    }
+
+
 def compare_models(log: DataFrame) -> DataFrame:
     """Compare every two models on the events that both scored last under the same label.
 
-    The log is never joined with itself. It first shrinks to one row per model and event, so an
-    event's entry holds at most one verdict per model, however often the event was scored. Each
-    verdict is then counted towards the other models in that entry. The work is linear in the
-    events, by a factor that depends only on how many models there are to compare.
+    Models are paired only in the finished summary, never event by event. The log first shrinks to
+    one verdict per model and event, so a much repeated event is no hot key. The events that a
+    model shares with each rival are then overlapping subsets of its verdicts, measured together.
     """
-    verdicts = decided(latest_predictions(log)).where("raw_score IS NOT NULL")
-    events = aggregate(
-        verdicts,
-        ["event_id", "label"],
-        verdicts="collect_list(struct(model_name, raw_score, prediction = label AS is_right))",
-    )
-    matchups = (
-        events.where("size(verdicts) > 1")
-        .selectExpr("label", "verdicts", "inline(verdicts)")
-        .selectExpr("*", "explode(verdicts) AS rival")
-        .where("rival.model_name <> model_name")
-        .selectExpr("*", "rival.model_name AS rival_name")
+    names = with_places(log.select("model_name").distinct(), "model_name")
+    names = names.selectExpr("model_name", "place - 1 AS model")
+    verdicts = (
+        decided(latest_predictions(log))
+        .where("raw_score IS NOT NULL")
+        .join(names, "model_name")
+        .selectExpr("model", "event_id", "label", "raw_score", "prediction = label AS is_right")
     )
-    one_sided = exact_auc(
-        matchups,
-        ["model_name", "rival_name"],
-        both_right="count_if(is_right AND rival.is_right)",
-        alone_right="count_if(is_right AND NOT rival.is_right)",
-    ).selectExpr(
-        "*",
-        "least(model_name, rival_name) AS model_a",
-        "greatest(model_name, rival_name) AS model_b",
+    subsets = [_counts_against(1 << position) for position in range(RIVALS_PER_BLOCK)]
+    one_sided = (
+        exact_auc_of_subsets(_with_rivals(verdicts), ["model", "block"], subsets)
+        .selectExpr("*", f"block * {RIVALS_PER_BLOCK} + position AS rival")
+        .where("rival <> model AND n_positive + n_negative > 0")
+        .join(names, "model")
+        .selectExpr("*", "least(model, rival) AS a", "greatest(model, rival) AS b")
     )
-    return aggregate(
+    pairs = aggregate(
         one_sided,
-        ["model_a", "model_b"],
+        ["a", "b"],
+        model_a="min(model_name)",
+        model_b="max(model_name)",
         n_events="max(n_positive + n_negative)",
         both_right="max(both_right)",
-        only_a_right="max(alone_right) FILTER (WHERE model_name = model_a)",
-        only_b_right="max(alone_right) FILTER (WHERE model_name = model_b)",
-        auc_a="max(roc_auc) FILTER (WHERE model_name = model_a)",
-        auc_b="max(roc_auc) FILTER (WHERE model_name = model_b)",
+        only_a_right="min_by(n_right - both_right, model)",
+        only_b_right="max_by(n_right - both_right, model)",
+        auc_a="min_by(roc_auc, model)",
+        auc_b="max_by(roc_auc, model)",
     )
+    return pairs.drop("a", "b")

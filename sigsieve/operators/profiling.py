@@ -13,33 +13,14 @@ from pyspark.sql import functions as F
 
 from sigsieve.defaults import CLIP_LIMIT, FEATURES, LABEL, VECTOR
 from sigsieve.functions.numeric import finite_or_null, sanitize
-from sigsieve.functions.sql import INFINITY, array, double, quote, quote_all, string
+from sigsieve.functions.sql import INFINITY, array, double, quote, quote_all
 from sigsieve.functions.vectors import all_finite, elements
 from sigsieve.operators.features import full_width_vectors
-from sigsieve.operators.frames import aggregate, complete, small_table
+from sigsieve.operators.frames import aggregate, name_at_position, unpivot, with_every_position
 
 _COUNTS = ("n_rows", "n_null", "n_nan", "n_infinite", "n_finite")
 
 
-def unpivot(df: DataFrame, values: str, keys: Sequence[str] = ()) -> DataFrame:
-    """One row per element of the SQL array ``values``: the keys, ``position`` and ``value``."""
-    return df.selectExpr(*quote_all(keys), f"posexplode({values}) AS (position, value)")
-
-
-def name_at_position(names: Sequence[str]) -> str:
-    """SQL for the name that belongs to the ``position`` of an unpivoted value."""
-    return f"{array(map(string, names))}[position]"
-
-
-def with_every_position(
-    summary: DataFrame, names: Sequence[str], counts: Sequence[str], name_column: str
-) -> DataFrame:
-    """Complete a summary with one row per ``position``: absent ones get counts of 0, else null."""
-    schema = f"position int, {quote(name_column)} string"
-    positions = small_table(summary.sparkSession, list(enumerate(names)), schema)
-    return complete(positions, summary, "position", counts)
-
-
 def summarize(df: DataFrame, values: str, keys: Sequence[str] = ()) -> DataFrame:
     """Counts by kind of value, range and moments per group and ``position`` of a SQL array.
 

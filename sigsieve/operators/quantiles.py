@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from sigsieve.defaults import FEATURES
 from sigsieve.functions.numeric import is_finite
 from sigsieve.functions.sql import array, double, over, quote, quote_all
-from sigsieve.operators.frames import aggregate
-from sigsieve.operators.profiling import name_at_position, unpivot
+from sigsieve.operators.frames import aggregate, name_at_position, unpivot
 
 # Every input task sends a sketch per group. Merging them in this many shards, instead of in one
 # task per group, keeps the merge short when there are hundreds of thousands of input tasks.

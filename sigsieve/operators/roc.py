@@ -5,51 +5,79 @@ counting half. Rows count if they have label 0 or 1 and a score; NaN and infinit
 No pair is ever formed: the rows of each score win against the running count of those below them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from sigsieve.defaults import LABEL
 from sigsieve.errors import MissingClassError
-from sigsieve.functions.sql import over, quote, quote_all
+from sigsieve.functions.confusion import class_counts
+from sigsieve.functions.sql import array, over, quote, quote_all, struct
 from sigsieve.operators.features import labelled
-from sigsieve.operators.frames import aggregate, sums
+from sigsieve.operators.frames import aggregate, sums, unpivot
 from sigsieve.operators.quantiles import quantile_points
 from sigsieve.operators.ranking import LEVELS, running_totals, with_cells, with_score
 
 _CLASS_COUNTS = ("n_positive", "n_negative")
 
-# Pairs are counted in doubles: their number outgrows 64-bit integers at a few billion rows.
-_TIED_WINS = "0.5D * n_positive * n_negative AS _wins"
-_AREA = "try_divide(_wins, double(n_positive) * n_negative) AS roc_auc"
 
+def _tied_wins(suffix: str = "") -> str:
+    """Pairs are counted in doubles: their number outgrows 64-bit integers at a few billion rows."""
+    return f"0.5D * n_positive{suffix} * n_negative{suffix} AS _wins{suffix}"
 
-def class_counts(label: str = LABEL) -> dict[str, str]:
-    """The aggregates ``n_positive`` and ``n_negative``."""
-    return {
-        "n_positive": f"count_if({quote(label)} = 1)",
-        "n_negative": f"count_if({quote(label)} = 0)",
-    }
+
+def _area(suffix: str = "") -> str:
+    return f"try_divide(_wins{suffix}, double(n_positive{suffix}) * n_negative{suffix})"
 
 
 def _count_by_score(
-    scored: DataFrame, keys: Sequence[str], score: str, label: str, **counts: str
+    scored: DataFrame, keys: Sequence[str], score: str, label: str, counts: Mapping[str, str]
 ) -> DataFrame:
-    rows = with_score(labelled(scored, label), score)
-    return aggregate(rows, [*keys, "score"], **class_counts(label), **counts)
+    return aggregate(with_score(labelled(scored, label), score), [*keys, "score"], **counts)
 
 
 def _merge_cell(
-    entries: DataFrame, cell: Sequence[str], order: str, counts: Sequence[str]
+    entries: DataFrame,
+    cell: Sequence[str],
+    order: str,
+    counts: Sequence[str],
+    suffixes: Sequence[str] = ("",),
 ) -> DataFrame:
-    """Merge the ordered entries of each cell into one, adding the pairs won across entries."""
-    below = f"sum(n_negative) {over(cell, quote(order), running=True)} - n_negative"
-    return aggregate(
-        entries.selectExpr("*", f"{below} AS _below"),
-        cell,
-        **sums(counts),
-        _wins="sum(_wins + double(n_positive) * _below)",
+    """Merge the ordered entries of each cell into one, adding the pairs won across entries.
+
+    Each suffix marks the class counts and wins of one subset of the rows.
+    """
+    running = over(cell, quote(order), running=True)
+    below = [f"sum(n_negative{s}) {running} - n_negative{s} AS _below{s}" for s in suffixes]
+    wins = {f"_wins{s}": f"sum(_wins{s} + double(n_positive{s}) * _below{s})" for s in suffixes}
+    return aggregate(entries.selectExpr("*", *below), cell, **sums(counts), **wins)
+
+
+def exact_auc_of_subsets(
+    scored: DataFrame,
+    keys: Sequence[str],
+    subsets: Sequence[Mapping[str, str]],
+    score: str = "raw_score",
+    label: str = LABEL,
+) -> DataFrame:
+    """Per group and ``position`` in the subsets, that subset's counts and its exact ``roc_auc``.
+
+    A subset is given by named SQL aggregates that can be added up: its ``class_counts`` and any
+    others, under the same names in all subsets. Subsets may overlap. They share one pass and one
+    ordering of the scores; see ``sigsieve.operators.ranking`` for how large groups are split.
+    """
+    by_suffix = {f"_{position}": subset for position, subset in enumerate(subsets)}
+    counts = {name + s: count for s, subset in by_suffix.items() for name, count in subset.items()}
+    entries = with_cells(_count_by_score(scored, keys, score, label, counts))
+    entries = entries.selectExpr("*", *map(_tied_wins, by_suffix))
+    for depth in reversed(range(len(LEVELS))):
+        cell = [*keys, *LEVELS[:depth]]
+        entries = _merge_cell(entries, cell, LEVELS[depth], list(counts), list(by_suffix))
+    results = array(
+        struct({name: quote(name + s) for name in subset} | {"roc_auc": _area(s)})
+        for s, subset in by_suffix.items()
     )
+    return unpivot(entries, results, keys).select(*quote_all(keys), "position", "value.*")
 
 
 def exact_auc(
@@ -62,14 +90,10 @@ def exact_auc(
     """Per group ``n_positive``, ``n_negative`` and the exact ``roc_auc``, null if one of them is 0.
 
     Further named counts (SQL aggregates that can be added up) are taken over the same rows in the
-    same pass. See ``sigsieve.operators.ranking`` for how large groups are split.
+    same pass.
     """
-    carried = [*_CLASS_COUNTS, *counts]
-    entries = with_cells(_count_by_score(scored, keys, score, label, **counts))
-    entries = entries.selectExpr("*", _TIED_WINS)
-    for depth in reversed(range(len(LEVELS))):
-        entries = _merge_cell(entries, [*keys, *LEVELS[:depth]], LEVELS[depth], carried)
-    return entries.selectExpr(*quote_all([*keys, *carried]), _AREA)
+    all_rows = class_counts(label) | counts
+    return exact_auc_of_subsets(scored, keys, [all_rows], score, label).drop("position")
 
 
 def auc_value(scored: DataFrame, score: str = "raw_score", label: str = LABEL) -> float:
@@ -85,9 +109,10 @@ def auc_of_bins(bins: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
     All bins of a group meet in one task, so their number has to be bounded.
     """
-    entries = bins.selectExpr("*", _TIED_WINS, "1 AS n_bins")
-    merged = _merge_cell(entries, keys, order, [*_CLASS_COUNTS, "n_bins"])
-    return merged.selectExpr(*quote_all(keys), *_CLASS_COUNTS, "int(n_bins) AS n_bins", _AREA)
+    entries = bins.selectExpr("*", _tied_wins(), "1 AS n_bins")
+    return _merge_cell(entries, keys, order, [*_CLASS_COUNTS, "n_bins"]).selectExpr(
+        *quote_all(keys), *_CLASS_COUNTS, "int(n_bins) AS n_bins", f"{_area()} AS roc_auc"
+    )
 
 
 def binned_auc(
@@ -118,7 +143,7 @@ def roc_points(
     scored: DataFrame, keys: Sequence[str] = (), score: str = "raw_score", label: str = LABEL
 ) -> DataFrame:
     """One point per group and distinct score: the rows at or above that ``threshold``, by class."""
-    counts = _count_by_score(scored, keys, score, label)
+    counts = _count_by_score(scored, keys, score, label, class_counts(label))
     return running_totals(counts, keys, _CLASS_COUNTS, descending=True).selectExpr(
         *quote_all(keys),
         "score AS threshold",

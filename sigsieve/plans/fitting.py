@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from sigsieve.defaults import FEATURES, LABEL
 from sigsieve.jobs.baseline import baseline, compare_sample_sizes
 from sigsieve.jobs.train import fit_and_save, train
-from sigsieve.jobs.tune import tune
+from sigsieve.jobs.tune import search_samples, tune, tuned_models
 from sigsieve.models import estimators
 from sigsieve.models.baseline import baseline_rows, fit_baseline
 from sigsieve.models.bundles import add_probability, fit_bundle
+from sigsieve.models.evaluation import rank_models
 from sigsieve.models.saving import load_model, save_model
+from sigsieve.models.scoring import from_mllib
 from sigsieve.models.training import training_set
 from sigsieve.models.tuning import BOOSTING_GRID, FOREST_GRID, Grid, grid_search
 from sigsieve.operators.features import usable_records, usable_vectors
 from sigsieve.operators.frames import small_table
+from sigsieve.operators.metrics import HEADLINE
 from sigsieve.operators.sampling import split_by_key
 from sigsieve.sources.tables import read_table, table_path
 from sigsieve.sources.workspace import new_folder
@@ -35,8 +38,8 @@ def _usable_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predictions(spark: SparkSession, data_dir: str, name: str, estimator: Estimator) -> DataFrame:
-    with training_set(_usable_train(spark, data_dir)) as training:
-        models = fit_and_save(training, {name: estimator}, new_folder(spark, "models"))
+    training = training_set(_usable_train(spark, data_dir))
+    models = fit_and_save(training, {name: estimator}, new_folder(spark, "models"))
     return models[name].score(_usable_test(spark, data_dir))
 
 
@@ -74,10 +77,9 @@ def l2_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training loss of logistic regression after each iteration, to see whether 20 suffice."""
-    losses = []
-    with training_set(_usable_train(spark, data_dir)) as training:
-        if training.has_both_classes:
-            losses = training.fit(estimators.logistic_regression()).summary.objectiveHistory
+    training, losses = training_set(_usable_train(spark, data_dir)), []
+    if training.has_both_classes:
+        losses = training.fit(estimators.logistic_regression()).summary.objectiveHistory
     rows = [
         (iteration, training.n_rows, loss, iteration == len(losses) - 1)
         for iteration, loss in enumerate(losses)
@@ -134,11 +136,25 @@ def job_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return train(spark, *_stores(data_dir), new_folder(spark, "models"))
 
 
+def train_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save a model of each of the four families, and rank them on the test rows."""
+    all_families = estimators.by_model_name(estimators.ESTIMATORS)
+    return train(spark, *_stores(data_dir), new_folder(spark, "models"), all_families)
+
+
 def job_tune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search the forest grid on a 5% sample and the boosting grid on a 2% sample."""
     return tune(spark, *_stores(data_dir), key="row_id")
 
 
+def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the winners of both sampled grid searches on all test rows, so that they compare."""
+    searches = search_samples(_usable_train(spark, data_dir), "row_id")
+    winners = {name: from_mllib(model) for name, model in tuned_models(searches).items()}
+    ranked = rank_models(_usable_test(spark, data_dir), winners)
+    return ranked.selectExpr("model_name", "place", "n_rows AS n_test", *HEADLINE)
+
+
 def job_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear baseline, fitted and measured on 2% samples."""
     return baseline(spark, *_stores(data_dir), key="row_id")

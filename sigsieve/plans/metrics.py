@@ -83,8 +83,8 @@ MODEL_LEADERBOARD_SQL = f"""
     WITH decided AS (SELECT * FROM model_scores WHERE {sql.DECIDED} AND {sql.RANKABLE})
     SELECT model_name,
            row_number() OVER (ORDER BY round(roc_auc, 12) DESC NULLS LAST, model_name)::INT AS place,
-           n_rows, roc_auc, {sql.ACCURACY}, {sql.WEIGHTED_METRICS}
-    FROM (SELECT model_name, count(*) AS n_rows, {sql.CONFUSION_COUNTS},
+           n_rows, roc_auc, {sql.ACCURACY}, weighted_f1, weighted_precision, weighted_recall
+    FROM (SELECT model_name, count(*) AS n_rows, {sql.CONFUSION_COUNTS}, {sql.WEIGHTED_METRICS},
                  {sql.rank_sum_auc()} AS roc_auc
           FROM {sql.ranked("decided", "model_name")} GROUP BY model_name)"""
 

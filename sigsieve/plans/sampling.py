@@ -9,8 +9,8 @@ from sigsieve.operators import sampling
 from sigsieve.operators.profiling import count_labels
 from sigsieve.plans import duckdb_sql as sql
 from sigsieve.reporting import log_table
-from sigsieve.sources.stores import read_store, write_sides
-from sigsieve.sources.tables import read_table
+from sigsieve.sources.stores import read_store, spread_out, write_sides
+from sigsieve.sources.tables import read_table, table_path
 from sigsieve.sources.workspace import new_folder
 
 logger = logging.getLogger(__name__)
@@ -25,8 +25,10 @@ def _stored_by_side(sided: DataFrame) -> DataFrame:
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store 80% of the events, drawn at random, as train and the others as test; list the sides."""
-    sided = sampling.split_at_random(read_table(spark, data_dir, "collisions", spread=True))
-    return _stored_by_side(sided).select("event_id", "run_id", LABEL, "side")
+    # Sides are drawn while the rows are in file order; after a shuffle, a rerun would draw others.
+    sided = sampling.split_at_random(read_table(spark, data_dir, "collisions"))
+    stored = _stored_by_side(spread_out(sided, table_path(data_dir, "collisions")))
+    return stored.select("event_id", "run_id", LABEL, "side")
 
 
 def hash_split(spark: SparkSession, data_dir: str) -> DataFrame:

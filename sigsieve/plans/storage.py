@@ -56,6 +56,17 @@ def flat_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 FLAT_STORE_ROUND_TRIP_SQL = "SELECT * FROM collisions"
 
 
+def label_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the events with one folder per label, and read them back with no schema given."""
+    events = read_table(spark, data_dir, "collisions", spread=True)
+    store = new_folder(spark, "by-label")
+    stores.write_by_label(events, store)
+    return stores.read_by_label(spark, store).select(events.columns)
+
+
+LABEL_STORE_ROUND_TRIP_SQL = "SELECT * FROM collisions"
+
+
 def partition_pruned_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events by label, and summarise the signal's features from its folder alone."""
     events = read_table(spark, data_dir, "collisions", spread=True)

@@ -1,5 +1,6 @@
 """Parquet stores, through which the jobs hand their rows on. Every write replaces the store."""
 
+from collections.abc import Sequence
 from itertools import islice
 
 from pyspark.ml.linalg import VectorUDT
@@ -24,15 +25,18 @@ MANY_ROW_GROUPS = 32
 def read_store(
     spark: SparkSession, path: str, schema: StructType | str | None = None, spread: bool = False
 ) -> DataFrame:
-    """The rows of a store.
+    """The rows of a store. Ask for ``spread`` ahead of costly work per row; see ``spread_out``."""
+    rows = (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    return spread_out(rows, path) if spread else rows
+
+
+def spread_out(rows: DataFrame, path: str) -> DataFrame:
+    """Deal rows that were just read from the store over the cores, if few tasks would read them.
 
-    A row group is read by one task, so a store with few of them leaves most cores idle. Ask for
-    ``spread`` ahead of costly work per row: such a store is then dealt out over the cores. A store
+    A row group is read by one task, so a store with few of them leaves most cores idle. A store
     with enough row groups is never shuffled.
     """
-    rows = (spark.read.schema(schema) if schema else spark.read).parquet(path)
-    if not spread:
-        return rows
+    spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     sizes = list(islice(files.row_group_sizes(spark, path), min(cores, MANY_ROW_GROUPS)))
     n_tasks = min(cores, sum(sizes) // MIN_ROWS_PER_TASK)
@@ -57,14 +61,18 @@ def write_even(df: DataFrame, path: str) -> None:
     write_store(df.hint("rebalance"), path)
 
 
-def write_partitioned(df: DataFrame, path: str, column: str) -> None:
-    """Write one folder per value of the column.
+def write_partitioned(df: DataFrame, path: str, column: str, expected: Sequence[str] = ()) -> None:
+    """Write one folder per value of the column, and an empty one for each absent expected value.
 
     Every task writes its own share of each folder, so a frequent value is no bottleneck. A store
     without rows still holds its schema.
     """
-    df.write.mode("overwrite").partitionBy(column).parquet(path)
-    if not files.find(df.sparkSession, path, f"{column}="):
+    writer = df.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=column)
+    found = files.find(df.sparkSession, path, f"{column}=")
+    for value in set(expected).difference(found):
+        write_store(df.drop(column).limit(0), files.join(path, f"{column}={value}"))
+    if not (found or expected):
         write_store(df.limit(0), path)
 
 
@@ -100,13 +108,9 @@ def write_sides(df: DataFrame, path: str) -> dict[str, int]:
     Both come from one pass, so no row can be lost or doubled between them, even if its side is
     drawn at random. The counts come from the files' footers.
     """
-    df.write.mode("overwrite").partitionBy("side").parquet(path)
+    write_partitioned(df, path, "side", SIDES)
     stored = read_store(df.sparkSession, path, df.schema)
-    counts = dict.fromkeys(SIDES, 0) | dict(stored.groupBy("side").count().collect())
-    for side in SIDES:
-        if not counts[side]:
-            write_store(df.drop("side").limit(0), side_path(path, side))
-    return counts
+    return dict.fromkeys(SIDES, 0) | dict(stored.groupBy("side").count().collect())
 
 
 def write_vectors(df: DataFrame, path: str, vector: str = VECTOR) -> None:

@@ -26,7 +26,8 @@ class LineIngest(StreamingJob):
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
         lines = arriving.select("line_id", "file_name", "line")
         records = with_folder_label(parse_records(lines, [LABEL, *self.features]))
-        return records.writeStream.format("parquet").partitionBy(LABEL).option("path", self.table_path)
+        writer = records.writeStream.format("parquet").partitionBy(LABEL)
+        return writer.option("path", self.table_path)
 
     def table(self) -> DataFrame:
         values = ", ".join(f"{name} double" for name in quote_all([*self.features, LABEL]))

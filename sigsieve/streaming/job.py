@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sigsieve.sources.files import join
+from sigsieve.streaming.ledger import Ledger
 
 
 @contextmanager
@@ -45,6 +46,10 @@ class StreamingJob(ABC):
     def table_path(self) -> str:
         return join(self.folder, "table")
 
+    @property
+    def ledger(self) -> Ledger:
+        return Ledger(self.spark, join(self.folder, "ledger"))
+
     def settings(self) -> dict[str, str]:
         """Spark settings that this job's query needs."""
         return {}

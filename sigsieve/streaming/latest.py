@@ -1,5 +1,6 @@
 """Keep a reporting table of the latest prediction per model and event."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,26 +9,21 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sigsieve.operators.frames import small_table
 from sigsieve.operators.predictions import latest_predictions
-from sigsieve.sources import files
-from sigsieve.sources.stores import read_store
+from sigsieve.sources.files import join
 from sigsieve.sources.tables import SCHEMAS
 from sigsieve.streaming.job import StreamingJob
-from sigsieve.streaming.snapshots import Snapshots
-
-_SCHEMA = f"{SCHEMAS['model_scores']}, bucket int"
 
 
 @dataclass(frozen=True)
 class LatestPredictions(StreamingJob):
-    """Upsert arriving rows of the prediction log into a plain partitioned Parquet table.
+    """Upsert arriving rows of the prediction log into a partitioned Parquet table.
 
     Blocks of consecutive event ids go round-robin into buckets, and a batch rewrites only the
     buckets that it touches: few, as long as events are scored roughly in the order of their ids.
-    A bucket is only a folder. Its merge is spread over all tasks, however large it is. The two
-    sizes must stay the same for the life of a table.
+    A bucket's merge is spread over all tasks, however large the bucket is.
 
-    Merged buckets are stored aside before they replace the table's. If the job stops between the
-    two steps or during the second, the replayed batch only repeats the second.
+    Bucket b alternates between the folders of slot 2b and slot 2b + 1, and the ledger lists the
+    live ones. A batch never writes to a live slot, so a stop halfway leaves the table as it was.
     """
 
     n_buckets: int = 256
@@ -37,23 +33,31 @@ class LatestPredictions(StreamingJob):
         return arriving.writeStream.foreachBatch(self.upsert)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        merged = Snapshots(self.spark, files.join(self.folder, "merged"))
-        if merged.last_batch() < batch_id:
-            merged.write(self._merge(batch), batch_id)
-        replacement = merged.read(_SCHEMA).write.option("partitionOverwriteMode", "dynamic")
-        replacement.mode("overwrite").partitionBy("bucket").parquet(self.table_path)
-
-    def _merge(self, batch: DataFrame) -> DataFrame:
-        bucket = f"int(pmod(event_id DIV {self.ids_per_block}, {self.n_buckets})) AS bucket"
-        changes = batch.selectExpr("*", bucket)
-        touched = [row.bucket for row in changes.select("bucket").distinct().collect()]
-        current = self._stored().where(F.col("bucket").isin(touched))
-        return latest_predictions(current.unionByName(changes))
-
-    def _stored(self) -> DataFrame:
-        if not files.exists(self.spark, self.table_path):
-            return small_table(self.spark, [], _SCHEMA)
-        return read_store(self.spark, self.table_path, _SCHEMA)
+        """Merge a batch, unless it is in the table already. A table keeps its first bucket sizes."""
+        last = self.ledger.last()
+        if last.batch_id >= batch_id:
+            return
+        n_buckets, ids_per_block = last.notes.get("sizes", (self.n_buckets, self.ids_per_block))
+        bucket = F.expr(f"pmod(event_id DIV {ids_per_block}, {n_buckets})")
+        touched = {number for (number,) in batch.select(bucket).distinct().collect()}
+        live = set(last.notes.get("slots", ()))
+        outdated = {slot for slot in live if slot // 2 in touched}
+
+        merged = latest_predictions(self._read(outdated).unionByName(batch))
+        free_slot = 2 * bucket + (2 * bucket).isin(outdated).cast("int")
+        writer = merged.withColumn("slot", free_slot).hint("rebalance", "slot").write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(
+            self.table_path, mode="overwrite", partitionBy="slot"
+        )
+        written = {2 * number + (2 * number in outdated) for number in touched}
+        slots = sorted((live - outdated) | written)
+        self.ledger.record(batch_id, slots=slots, sizes=(n_buckets, ids_per_block))
+
+    def _read(self, slots: Iterable[int]) -> DataFrame:
+        folders = [join(self.table_path, f"slot={slot}") for slot in slots]
+        if not folders:
+            return small_table(self.spark, [], SCHEMAS["model_scores"])
+        return self.spark.read.schema(SCHEMAS["model_scores"]).parquet(*folders)
 
     def table(self) -> DataFrame:
-        return self._stored().drop("bucket")
+        return self._read(self.ledger.last().notes.get("slots", ()))

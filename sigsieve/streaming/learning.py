@@ -13,48 +13,45 @@ from sigsieve.models.incremental import LossBound, learn
 from sigsieve.models.scoring import LinearModel
 from sigsieve.operators.frames import small_table
 from sigsieve.streaming.job import StreamingJob
-from sigsieve.streaming.snapshots import Snapshots
-
-_SCHEMA = """
-    position int, term string, weight double, n_seen bigint, pull double, curvature array<double>"""
 
 
 @dataclass(frozen=True)
 class LogisticUpdates(StreamingJob):
     """Update a penalised logistic model with every batch, and never go back to earlier ones.
 
-    The model is saved under the batch's number, so a replayed batch is not learned twice.
+    The model is saved in the ledger with the batch's number, so no batch is learned twice.
     """
 
     features: Sequence[str] = FEATURES
     penalty: float = L2_PENALTY
 
-    @property
-    def _saves(self) -> Snapshots:
-        return Snapshots(self.spark, self.table_path)
-
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
         return arriving.writeStream.foreachBatch(self.update)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        if self._saves.last_batch() >= batch_id:
+        if self.ledger.last().batch_id >= batch_id:
             return
-        bound = learn(self._bound(), baseline_rows(batch, len(self.features)), self.penalty)
-        rows = [
-            (index, term, weight, bound.n_rows, bound.pull[index], bound.curvature[index].tolist())
-            for index, (term, weight) in enumerate(bound.model(self.penalty).terms(self.features))
-        ]
-        self._saves.write(small_table(self.spark, rows, _SCHEMA).coalesce(1), batch_id)
-
-    def _bound(self) -> LossBound:
-        if self._saves.last_batch() < 0:
+        bound = learn(self._saved(), baseline_rows(batch, len(self.features)), self.penalty)
+        self.ledger.record(
+            batch_id,
+            weights=dict(bound.model(self.penalty).terms(self.features)),
+            n_seen=bound.n_rows,
+            pull=bound.pull.tolist(),
+            curvature=bound.curvature.tolist(),
+        )
+
+    def _saved(self) -> LossBound:
+        save = self.ledger.last().notes
+        if not save:
             return LossBound.empty(len(self.features))
-        *_, n_seen, pull, curvature = zip(*sorted(self._saves.read(_SCHEMA).collect()))
-        return LossBound(n_seen[0], np.array(pull), np.array(curvature))
+        return LossBound(save["n_seen"], np.array(save["pull"]), np.array(save["curvature"]))
 
     def model(self) -> LinearModel:
         """The model as last saved, ready to score cleaned vectors."""
-        return self._bound().model(self.penalty)
+        return self._saved().model(self.penalty)
 
     def table(self) -> DataFrame:
-        return self._saves.read(_SCHEMA).select("term", "n_seen", "weight")
+        bound = self._saved()
+        terms = bound.model(self.penalty).terms(self.features)
+        rows = [(term, bound.n_rows, weight) for term, weight in terms]
+        return small_table(self.spark, rows, "term string, n_seen bigint, weight double")

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from sigsieve.defaults import FEATURES
+from sigsieve.errors import UnfinishedStageError
 from sigsieve.operators.metrics import bin_probabilities, threshold_metrics
 from sigsieve.operators.profiling import profile_by
 from sigsieve.operators.roc import auc_of_bins
+from sigsieve.sources.files import join
+from sigsieve.sources.stores import read_store, write_store
 from sigsieve.streaming.job import StreamingJob
-from sigsieve.streaming.snapshots import Snapshots
 
 # Rows are aggregated before the shuffle, so one partition of state keeps up with many cores, and
 # each further partition costs a checkpoint file per batch.
@@ -21,7 +23,7 @@ CORES_PER_STATE_PARTITION = 16
 
 @dataclass(frozen=True)
 class Monitor(StreamingJob):
-    """A streaming aggregate that is stored as a whole after every batch."""
+    """A streaming aggregate that is stored as a whole after every batch, in two folders by turns."""
 
     @abstractmethod
     def summarise(self, arriving: DataFrame) -> DataFrame:
@@ -36,13 +38,18 @@ class Monitor(StreamingJob):
         return {"spark.sql.shuffle.partitions": str(1 + cores // CORES_PER_STATE_PARTITION)}
 
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
-        def store(state: DataFrame, batch_id: int) -> None:
-            Snapshots(self.spark, self.table_path).write(self.finish(state), batch_id)
+        return self.summarise(arriving).writeStream.outputMode("complete").foreachBatch(self._store)
 
-        return self.summarise(arriving).writeStream.outputMode("complete").foreachBatch(store)
+    def _store(self, state: DataFrame, batch_id: int) -> None:
+        free_slot = "b" if self.ledger.last().notes.get("slot") == "a" else "a"
+        write_store(self.finish(state), join(self.table_path, free_slot))
+        self.ledger.record(batch_id, slot=free_slot)
 
     def table(self) -> DataFrame:
-        return Snapshots(self.spark, self.table_path).read()
+        slot = self.ledger.last().notes.get("slot")
+        if slot is None:
+            raise UnfinishedStageError(f"The job in {self.folder} has not finished a batch yet")
+        return read_store(self.spark, join(self.table_path, slot))
 
 
 @dataclass(frozen=True)

@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from sigsieve.defaults import FEATURES, LABEL
 from sigsieve.models.catalog import SavedModel
-from sigsieve.operators.frames import aggregate, with_expressions
+from sigsieve.operators.frames import aggregate, cached, small_table, with_expressions
 from sigsieve.sources.files import join
 from sigsieve.sources.stores import read_store, write_store
 from sigsieve.streaming.job import StreamingJob
@@ -42,32 +41,42 @@ class EventScoring(StreamingJob):
         }
 
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
-        scored = self.model.score_records(arriving, self.features)
-        counted = scored.observe("scoring", F.expr("count_if(raw_score IS NULL) AS n_unscorable"))
-        # The current time is the batch's own, and stays the same when the batch is replayed.
+        # Rows that cannot be scored are counted together, under a null id. The current time is the
+        # batch's own, and stays the same when the batch is replayed.
+        arrivals = self.model.score_records(arriving, self.features).selectExpr(
+            "if(raw_score IS NULL, NULL, event_id) AS event_id",
+            LABEL,
+            "raw_score",
+            "current_timestamp() AS seen_at",
+        )
         events = aggregate(
-            counted.where("raw_score IS NOT NULL").withColumn("seen_at", F.current_timestamp()),
+            arrivals,
             ["event_id"],
             label=f"any_value({LABEL})",
             raw_score="any_value(raw_score)",
+            n_arrivals="count(*)",
             is_new="min(seen_at) = max(seen_at)",
         )
-        new_events = with_expressions(
-            events.where("is_new"), self.model.classifier.outputs("raw_score")
-        ).select(*_COLUMNS)
-        return new_events.writeStream.outputMode("update").foreachBatch(self._store)
+        return events.writeStream.outputMode("update").foreachBatch(self._store)
 
-    def _store(self, new_events: DataFrame, batch_id: int) -> None:
+    def _store(self, events: DataFrame, batch_id: int) -> None:
         """Each batch has a folder of its own, which a replay replaces."""
-        write_store(new_events, join(self.table_path, f"batch={batch_id}"))
+        with cached(events):
+            new = events.where("is_new AND event_id IS NOT NULL")
+            scores = with_expressions(new, self.model.classifier.outputs("raw_score"))
+            write_store(scores.select(*_COLUMNS), join(self.table_path, f"batch={batch_id}"))
+            unscorable = events.where("event_id IS NULL").collect()
+        n_unscorable = unscorable[0].n_arrivals if unscorable else self.n_unscorable()
+        self.ledger.record(batch_id, n_unscorable=n_unscorable)
+        logger.info("Up to batch %d, %d rows could not be scored", batch_id, n_unscorable)
+
+    def n_unscorable(self) -> int:
+        """How many rows of all finished batches lacked a finite feature; copies count each time."""
+        return self.ledger.last().notes.get("n_unscorable", 0)
 
     def table(self) -> DataFrame:
-        return read_store(self.spark, self.table_path, _SCHEMA).select(*_COLUMNS)
-
-
-def count_unscorable(query: StreamingQuery) -> int:
-    """How many rows in the recent batches of an ``EventScoring`` query lacked a finite feature."""
-    observed = (batch.observedMetrics.get("scoring") for batch in query.recentProgress)
-    n_unscorable = sum(metrics.n_unscorable for metrics in observed if metrics)
-    logger.info("%d rows could not be scored", n_unscorable)
-    return n_unscorable
+        last_batch = self.ledger.last().batch_id
+        if last_batch < 0:
+            return small_table(self.spark, [], _SCHEMA)
+        stored = read_store(self.spark, self.table_path, f"{_SCHEMA}, batch bigint")
+        return stored.where(f"batch <= {last_batch}").drop("batch")
