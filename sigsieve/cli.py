@@ -46,6 +46,12 @@ WATCHERS = {
     "logistic-updates": (LogisticUpdates, "train_vectors"),
 }
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # The JVM only interprets longer methods, which tables with many more features would cause.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 _FLAG = {"action": "store_true"}
 
 ARGUMENTS = {
@@ -269,7 +275,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("sigsieve").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("sigsieve").config("spark.ui.enabled", False).getOrCreate()
+    spark = SparkSession.builder.appName("sigsieve").config(map=SESSION_SETTINGS).getOrCreate()
     try:
         args.handler(spark, args)
     except SigsieveError as error:

@@ -4,14 +4,25 @@ Spark orders NaN above infinity, so one comparison of the absolute value covers
 infinities. Unless stated otherwise, a null gives a null.
 """
 
+from collections.abc import Sequence
+
 from sigsieve.defaults import CLIP_LIMIT
-from sigsieve.functions.sql import INFINITY, NAN, double
+from sigsieve.functions.sql import INFINITY, NAN, add_up, double
 
 
 def is_finite(value: str) -> str:
     return f"(abs({value}) < {INFINITY})"
 
 
+def are_finite(values: Sequence[str]) -> str:
+    """True if none of the values is null, NaN or infinite; otherwise false or null.
+
+    Zero stays zero only under finite factors. One product is far less code than a test per value.
+    """
+    groups = (values[start : start + 32] for start in range(0, len(values), 32))
+    return f"({add_up([' * '.join(['0D', *group]) for group in groups])} = 0D)"
+
+
 def finite_or_null(value: str) -> str:
     return f"if({is_finite(value)}, {value}, NULL)"
 

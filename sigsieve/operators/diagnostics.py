@@ -61,7 +61,7 @@ def errors_by_range(
     binned = events.selectExpr(
         quote(event), f"transform({array(quote_all(features))}, x -> {bin_of_x}) AS bins"
     )
-    joined = outcomes.join(aggregate(binned, [event], bins="any_value(bins)"), event, "left")
+    joined = outcomes.join(binned.distinct(), event, "left")
     counts = ["n_rows", "fp", "fn"]
     bins = f"coalesce(bins, array_repeat(tinyint(NULL), {len(features)}))"
     totals = aggregate(
@@ -94,8 +94,8 @@ def auc_of_samples(
     areas = exact_auc_of_subsets(bucketed, keys, samples, score, label)
     return areas.selectExpr(
         *quote_all(keys),
-        f"{array(map(str, percents))}[position] AS sample_percent",
+        f"{array(map(str, percents))}[subset] AS sample_percent",
         "n_positive + n_negative AS n_rows",
         "roc_auc AS sample_auc",
-        f"max_by(roc_auc, position) {over(keys)} AS full_auc",
+        f"max_by(roc_auc, subset) {over(keys)} AS full_auc",
     )

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from sigsieve.defaults import CLIP_LIMIT, FEATURES, LABEL, VECTOR
 from sigsieve.functions.confusion import is_binary
-from sigsieve.functions.numeric import sanitize, truncate_to_int
-from sigsieve.functions.sql import NAN, add_up, array, double, quote, quote_all
-from sigsieve.functions.vectors import all_finite, elements, has_width, is_complete
+from sigsieve.functions.numeric import are_finite, sanitize, truncate_to_int
+from sigsieve.functions.sql import NAN, array, double, quote, quote_all
+from sigsieve.functions.vectors import elements, has_width, is_complete
 from sigsieve.operators.frames import with_expressions
 
 InvalidPolicy = Literal["error", "skip", "keep"]
@@ -31,7 +31,7 @@ def usable_records(
     records: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL
 ) -> DataFrame:
     """The records that can train a model: label 0 or 1, and every feature finite."""
-    return labelled(records, label).where(all_finite(array(quote_all(features))))
+    return labelled(records, label).where(are_finite(quote_all(features)))
 
 
 def full_width_vectors(
@@ -95,8 +95,10 @@ def sanitize_columns(
     Nulls stay null.
     """
     cleaned = {name: sanitize(quote(name), limit) for name in features}
-    changes = [f"if(abs({name}) > {double(limit)}, 1, 0)" for name in quote_all(features)]
-    return with_expressions(df, cleaned | {"n_changed": add_up(changes)})
+    # Because of the lambda, Spark compiles this projection in pieces. As part of the scan's loop it
+    # would exceed the 8,000 bytes up to which the JVM turns a method into machine code.
+    n_changed = f"size(filter({array(quote_all(features))}, x -> abs(x) > {double(limit)}))"
+    return with_expressions(df, cleaned | {"n_changed": n_changed})
 
 
 def sanitize_vectors(

@@ -80,7 +80,7 @@ def compare_models(log: DataFrame) -> DataFrame:
     subsets = [_counts_against(1 << position) for position in range(RIVALS_PER_BLOCK)]
     one_sided = (
         exact_auc_of_subsets(_with_rivals(verdicts), ["model", "block"], subsets)
-        .selectExpr("*", f"block * {RIVALS_PER_BLOCK} + position AS rival")
+        .selectExpr("*", f"block * {RIVALS_PER_BLOCK} + subset AS rival")
         .where("rival <> model AND n_positive + n_negative > 0")
         .join(names, "model")
         .selectExpr("*", "least(model, rival) AS a", "greatest(model, rival) AS b")

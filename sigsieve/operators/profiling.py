@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigsieve.defaults import CLIP_LIMIT, FEATURES, LABEL, VECTOR
-from sigsieve.functions.numeric import finite_or_null, sanitize
+from sigsieve.functions.numeric import are_finite, finite_or_null, sanitize
 from sigsieve.functions.sql import INFINITY, array, double, quote, quote_all
-from sigsieve.functions.vectors import all_finite, elements
+from sigsieve.functions.vectors import elements
 from sigsieve.operators.features import full_width_vectors
 from sigsieve.operators.frames import aggregate, name_at_position, unpivot, with_every_position
 
@@ -91,7 +91,7 @@ def count_complete(
     df: DataFrame, keys: Sequence[str] = (), features: Sequence[str] = FEATURES
 ) -> DataFrame:
     """Per group ``n_rows``, and ``n_complete`` for those whose features are all finite."""
-    is_complete = all_finite(array(quote_all(features)))
+    is_complete = are_finite(quote_all(features))
     return aggregate(df, keys, n_rows="count(*)", n_complete=f"count_if({is_complete})")
 
 

@@ -92,30 +92,38 @@ def _accumulate(
     return accumulated.where(f"{own} IS NOT NULL")
 
 
+def _look_up(
+    rows: DataFrame, ranks: DataFrame, keys: Sequence[str], score: str, output: str
+) -> DataFrame:
+    """Add the rank that is listed for a row's keys, null ones included, and its score."""
+    listed_keys = {name: f"_key_{index}" for index, name in enumerate(quote_all(keys))}
+    listed = ranks.selectExpr(
+        *(f"{name} AS {alias}" for name, alias in listed_keys.items()),
+        "score AS _listed",
+        f"n_reached - (n - 1) / 2 AS {output}",
+    )
+    matches = [f"{score} = _listed", *(f"{name} <=> {alias}" for name, alias in listed_keys.items())]
+    joined = rows.join(listed, F.expr(" AND ".join(matches)), "left")
+    return joined.drop("_listed", *listed_keys.values())
+
+
 def average_ranks(df: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
     """Add ``score`` and its ``avg_rank`` from 1 within the group; ties share their mean rank.
 
     Rows without a score are left out. Ranks are computed per distinct score and joined back. The
     rows of a crowded score would meet in one task of that join, so they take their rank from a
-    broadcast of limited size instead and pass through the join spread over many tasks.
+    broadcast of limited size instead, and pass through the join under the number of their task.
     """
     rows = with_score(df, score)
-    counts = aggregate(rows, [*keys, "score"], n="count(*)")
-    # A struct equals another that is null in the same fields, so null keys join too.
-    tie = f"struct({', '.join(quote_all([*keys, 'score']))}) AS _tie"
-    ranks = running_totals(counts, keys, ["n"]).selectExpr(
-        tie, "n", "n_total", "n_reached - (n - 1) / 2 AS _rank"
-    )
+    ranks = running_totals(aggregate(rows, [*keys, "score"], n="count(*)"), keys, ["n"])
     crowded = (
         ranks.where(f"n >= {CROWDED_ROWS} AND n >= n_total * {CROWDED_SHARE}")
-        .orderBy(F.desc("n"), "_tie")
+        .orderBy(F.desc("n"), "score", *quote_all(keys))
         .limit(MAX_BROADCAST_SCORES)
-        .selectExpr("_tie", "_rank AS _crowded_rank")
     )
-    spread = (
-        rows.selectExpr("*", tie)
-        .join(F.broadcast(crowded), "_tie", "left")
-        .selectExpr("*", "if(_crowded_rank IS NULL, -1, spark_partition_id()) AS _lane")
+    routed = _look_up(rows, F.broadcast(crowded), keys, "score", "_crowded_rank").selectExpr(
+        "*", "if(_crowded_rank IS NULL, score, spark_partition_id()) AS _route"
+    )
+    return _look_up(routed, ranks, keys, "_route", "_rank").selectExpr(
+        *quote_all(rows.columns), "coalesce(_crowded_rank, _rank) AS avg_rank"
     )
-    ranked = spread.join(ranks.selectExpr("_tie", "-1 AS _lane", "_rank"), ["_tie", "_lane"], "left")
-    return ranked.selectExpr(*quote_all(rows.columns), "coalesce(_crowded_rank, _rank) AS avg_rank")

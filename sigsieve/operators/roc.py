@@ -14,7 +14,7 @@ from sigsieve.errors import MissingClassError
 from sigsieve.functions.confusion import class_counts
 from sigsieve.functions.sql import array, over, quote, quote_all, struct
 from sigsieve.operators.features import labelled
-from sigsieve.operators.frames import aggregate, sums, unpivot
+from sigsieve.operators.frames import aggregate, sums
 from sigsieve.operators.quantiles import quantile_points
 from sigsieve.operators.ranking import LEVELS, running_totals, with_cells, with_score
 
@@ -60,7 +60,7 @@ def exact_auc_of_subsets(
     score: str = "raw_score",
     label: str = LABEL,
 ) -> DataFrame:
-    """Per group and ``position`` in the subsets, that subset's counts and its exact ``roc_auc``.
+    """Per group and ``subset``, numbered from 0, that subset's counts and its exact ``roc_auc``.
 
     A subset is given by named SQL aggregates that can be added up: its ``class_counts`` and any
     others, under the same names in all subsets. Subsets may overlap. They share one pass and one
@@ -77,7 +77,8 @@ def exact_auc_of_subsets(
         struct({name: quote(name + s) for name in subset} | {"roc_auc": _area(s)})
         for s, subset in by_suffix.items()
     )
-    return unpivot(entries, results, keys).select(*quote_all(keys), "position", "value.*")
+    numbered = entries.selectExpr(*quote_all(keys), f"posexplode({results}) AS (subset, _result)")
+    return numbered.select(*quote_all(keys), "subset", "_result.*")
 
 
 def exact_auc(
@@ -93,7 +94,7 @@ def exact_auc(
     same pass.
     """
     all_rows = class_counts(label) | counts
-    return exact_auc_of_subsets(scored, keys, [all_rows], score, label).drop("position")
+    return exact_auc_of_subsets(scored, keys, [all_rows], score, label).drop("subset")
 
 
 def auc_value(scored: DataFrame, score: str = "raw_score", label: str = LABEL) -> float:

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 
 from sigsieve.defaults import FEATURES, VECTOR
+from sigsieve.functions.numeric import are_finite
 from sigsieve.functions.sql import array, double, quote, quote_all
-from sigsieve.functions.vectors import all_finite, elements
+from sigsieve.functions.vectors import elements
 from sigsieve.operators.frames import with_expressions
 from sigsieve.operators.profiling import summarize
 
@@ -30,7 +31,7 @@ class Scaling:
     ) -> DataFrame:
         """Replace the feature columns by their scaled vector; it is null unless all are finite."""
         values = quote_all(features)
-        vector = f"if({all_finite(array(values))}, {self._scaled(values)}, NULL)"
+        vector = f"if({are_finite(values)}, {self._scaled(values)}, NULL)"
         return with_expressions(records, {output: vector}).drop(*features)
 
     def scale_vectors(self, df: DataFrame, vector: str = VECTOR) -> DataFrame:

@@ -4,11 +4,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-# Tests run thousands of tiny jobs, on which the JVM's optimising compiler never pays for itself.
-_JVM_OPTIONS = (
-    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-    " -XX:+UseParallelGC -XX:+UseTransparentHugePages"
-)
+# Tests allocate quickly and do not mind pauses. A JVM that lacks an option ignores it.
+_JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
 
 def start_session(scratch: Path) -> SparkSession:
@@ -18,7 +15,7 @@ def start_session(scratch: Path) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-XX:+IgnoreUnrecognizedVMOptions {_JVM_OPTIONS}")
+        .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .getOrCreate()
