@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sigsieve.defaults import FEATURES, TRAIN_PERCENT, feature_names
@@ -14,6 +15,8 @@ from sigsieve.jobs.export import export_columns, score_export
 from sigsieve.jobs.features import build_features
 from sigsieve.jobs.ingest import ingest
 from sigsieve.jobs.publish import publish
+from sigsieve.jobs.scoring import score_events
+from sigsieve.jobs.split import split
 from sigsieve.jobs.stages import run_stages
 from sigsieve.jobs.train import train
 from sigsieve.jobs.tune import SAMPLE_FRACTIONS, tune
@@ -91,6 +94,7 @@ ARGUMENTS = {
     "--fraction": {"type": float, "default": 0.02, "help": "the sampled share"},
     "--model": {"default": "gbt_model", "help": "the name of the saved model"},
     "--prefix": {"default": "f", "help": "what the names of the exported columns start with"},
+    "--without": {"nargs": "*", "default": ["file_name"], "help": "columns never to export"},
     "--leading": {"nargs": "+", "default": ["label"], "help": "the columns to export first"},
     "--single-file": {**_FLAG, "help": "export one file rather than one per task"},
     "--start-at": {"help": "the stage to start at; if None, the first unfinished one"},
@@ -149,6 +153,12 @@ def _features(spark: SparkSession, args: Options) -> None:
     )
 
 
+@command("split", "store", "output", "--key", "--train-percent")
+def _split(spark: SparkSession, args: Options) -> None:
+    """Split a store, as it is, into a train and a test store."""
+    split(spark, args.store, args.output, args.key, args.train_percent)
+
+
 @command("train", "train_store", "test_store", "models", "--width", "--families")
 def _train(spark: SparkSession, args: Options) -> None:
     """Fit, save, test and rank models."""
@@ -191,10 +201,17 @@ def _publish(spark: SparkSession, args: Options) -> None:
     publish(spark, args.models, args.data_dir, args.scaling and read_scaling(spark, args.scaling))
 
 
-@command("export", "store", "output", "--leading", "--prefix", "--single-file")
+@command("score-events", "store", "data_dir", "output", "--width", "--model")
+def _score_events(spark: SparkSession, args: Options) -> None:
+    """Score a store of raw events with a published model and its scaling."""
+    names = feature_names(args.width)
+    score_events(spark, args.store, args.data_dir, args.output, args.model, names)
+
+
+@command("export", "store", "output", "--leading", "--prefix", "--without", "--single-file")
 def _export(spark: SparkSession, args: Options) -> None:
     """Export columns of a store as CSV."""
-    rows = read_store(spark, args.store, spread=True)
+    rows = read_store(spark, args.store, spread=True).drop(*args.without)
     export_columns(rows, args.output, args.leading, args.prefix, args.single_file)
 
 
@@ -278,5 +295,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName("sigsieve").config(map=SESSION_SETTINGS).getOrCreate()
     try:
         args.handler(spark, args)
-    except SigsieveError as error:
-        raise SystemExit(f"sigsieve: {error}") from error
+    except (SigsieveError, AnalysisException) as error:
+        # Spark follows its message about a missing path or column with the whole plan.
+        raise SystemExit(f"sigsieve: {str(error).splitlines()[0]}") from error

@@ -23,3 +23,11 @@ class UnfinishedStageError(SigsieveError):
 
 class NoSharedFolderError(SigsieveError):
     """The cluster names no folder that the executors can all write to."""
+
+
+class OccupiedPathError(SigsieveError):
+    """An output path holds something other than an earlier output, which a write would destroy."""
+
+
+class InvalidOptionError(SigsieveError, ValueError):
+    """An option has a value that the job cannot work with."""

@@ -8,6 +8,7 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 
 from sigsieve.defaults import FEATURES, LABEL, VECTOR
+from sigsieve.errors import InvalidOptionError
 from sigsieve.functions.confusion import CELLS
 from sigsieve.models.baseline import Baseline, baseline_rows, fit_baseline
 from sigsieve.models.scoring import score_with_each
@@ -77,7 +78,7 @@ def baseline(
     """
     percent = round(fraction * 100)
     if not 0 < percent <= 100 or abs(fraction * 100 - percent) > 1e-9:
-        raise ValueError(f"The fraction must be one of 0.01, 0.02 and so on to 1, not {fraction}")
+        raise InvalidOptionError(f"The fraction must be one of 0.01, 0.02 ... 1, not {fraction}")
     train, train_key = ensure_key(read_vectors(spark, train_store), key)
     test = sample_by_key(*ensure_key(read_vectors(spark, test_store), key), percent)
     summary = compare_sample_sizes(train, test, train_key, [percent], width).drop("sample_percent")

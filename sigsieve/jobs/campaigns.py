@@ -18,10 +18,15 @@ from sigsieve.operators.features import usable_records
 from sigsieve.operators.parsing import parse_records
 from sigsieve.operators.scaling import fit_sample_scaling
 from sigsieve.sources.csv_files import read_lines
-from sigsieve.sources.files import join
+from sigsieve.sources.files import extent, join
 from sigsieve.sources.stores import read_store, write_store
 
 
+def _delivery(spark: SparkSession, source: str, features: Sequence[str], with_ids: bool) -> tuple:
+    """What the ingest stage depends on. A run starts afresh once files are added or have grown."""
+    return (str(source), extent(spark, source), with_ids, *features)
+
+
 def training_stages(
     spark: SparkSession,
     source: str,
@@ -40,7 +45,7 @@ def training_stages(
     fit = partial(train, spark, train_store, test_store, models, width=len(features))
     score = partial(score_export, spark, test_store, models, export, features=features)
     return [
-        Stage("ingest", records, load, settings=(str(source), with_ids, *features)),
+        Stage("ingest", records, load, settings=_delivery(spark, source, features, with_ids)),
         Stage("features", vectors, scale),
         Stage("train", models, fit),
         Stage("export", export, score),
@@ -69,7 +74,7 @@ def scoring_stages(
 
     score = partial(score_export, spark, vectors, model_folder, export, model_name, features)
     return [
-        Stage("ingest", records, load, settings=(str(source), with_ids, *features)),
+        Stage("ingest", records, load, settings=_delivery(spark, source, features, with_ids)),
         Stage("features", vectors, scale),
         Stage("export", export, score, settings=(str(model_folder), model_name)),
     ]

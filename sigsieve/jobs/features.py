@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from sigsieve.defaults import FEATURES, LABEL, TRAIN_PERCENT, VECTOR
 from sigsieve.operators.features import usable_records
-from sigsieve.operators.sampling import split_at_random, split_by_key
+from sigsieve.operators.sampling import assign_sides
 from sigsieve.operators.scaling import Scaling, fit_sample_scaling
 from sigsieve.sources import stores
 from sigsieve.sources.files import join
@@ -48,12 +48,10 @@ def build_features(
     """
     records = stores.read_by_label(spark, label_store)
     usable = usable_records(records, features)
-    if random_split or key is None:
-        sided = split_at_random(usable, train_percent)
-    else:
-        sided = split_by_key(usable, key, train_percent)
+    sided = assign_sides(usable, None if random_split else key, train_percent)
 
-    scaling = fit_sample_scaling(usable if scale_on_all else sided.where("side = 'train'"), features)
+    basis = usable if scale_on_all else sided.where("side = 'train'")
+    scaling = fit_sample_scaling(basis, features)
     write_scaling(spark, scaling, join(output, SCALING))
     kept = [key] if key else []
     vectors = scaling.scale_records(sided, features).select(*kept, LABEL, VECTOR, "side")

@@ -12,7 +12,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from sigsieve.errors import UnfinishedStageError
+from sigsieve.errors import InvalidOptionError, UnfinishedStageError
 from sigsieve.sources import files
 
 logger = logging.getLogger(__name__)
@@ -53,7 +53,7 @@ def run_stages(
     progress = files.join(folder, PROGRESS)
     names = [stage.name for stage in stages]
     if start_at not in (None, *names):
-        raise ValueError(f"start_at must be one of {', '.join(names)}, not {start_at!r}")
+        raise InvalidOptionError(f"The stages are {', '.join(names)}, not {start_at!r}")
     n_finished = _count_finished(spark, stages, progress)
     first = n_finished if start_at is None else names.index(start_at)
     if first > n_finished:

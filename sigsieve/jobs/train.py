@@ -52,9 +52,8 @@ def train(
     models = fit_and_save(training, estimators or by_model_name(), model_folder)
 
     test = usable_vectors(read_vectors(spark, test_store, spread=True), width)
-    ranked = rank_models(test, models).selectExpr(
-        "model_name", f"{training.n_rows}L AS n_train", "n_rows AS n_test", *CELLS, *HEADLINE, "place"
-    )
+    sizes = (f"{training.n_rows}L AS n_train", "n_rows AS n_test")
+    ranked = rank_models(test, models).selectExpr("model_name", *sizes, *CELLS, *HEADLINE, "place")
     summary = small_table(spark, sorted(ranked.collect(), key=lambda row: row.place), ranked.schema)
     log_table(logger, "Confusion matrices", summary.select("model_name", *CELLS))
     log_table(logger, "Models by test AUC", summary.select("place", "model_name", *HEADLINE))

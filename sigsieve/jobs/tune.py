@@ -72,11 +72,12 @@ def tune(
 
     The winners are saved if a folder is given.
     """
-    searches = search_samples(usable_vectors(read_vectors(spark, train_store), width), key, fractions)
+    train = usable_vectors(read_vectors(spark, train_store), width)
+    test = usable_vectors(read_vectors(spark, test_store), width)
+    searches = search_samples(train, key, fractions)
     if model_folder:
         for name, model in tuned_models(searches).items():
             save_model(model, join(model_folder, name))
-    test = usable_vectors(read_vectors(spark, test_store), width)
 
     def report(grid: Grid) -> list[tuple]:
         return _candidate_rows(grid, searches[grid], sample_at_random(test, fractions[grid]))

@@ -22,7 +22,8 @@ def fit_bundle(
     scaler = StandardScaler(inputCol="features", outputCol="standardised", withMean=True)
     scaling = scaler.fit(instances)
     enable_checkpoints(usable.sparkSession)
-    classifier = estimator.fit(scaling.transform(instances), {estimator.featuresCol: "standardised"})
+    standardised = scaling.transform(instances)
+    classifier = estimator.fit(standardised, {estimator.featuresCol: "standardised"})
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     return PipelineModel([assembler, scaling, classifier])
 

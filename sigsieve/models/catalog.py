@@ -4,11 +4,10 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigsieve.errors import IncompleteModelError, TooLargeError
+from sigsieve.errors import IncompleteModelError
 from sigsieve.functions.sql import string
 from sigsieve.models.scoring import (
     LINEAR_FAMILIES,
@@ -18,6 +17,7 @@ from sigsieve.models.scoring import (
     StoredTrees,
 )
 from sigsieve.models.trees import Tree
+from sigsieve.operators.frames import fetch_small
 from sigsieve.operators.scaling import Scaling
 from sigsieve.sources.tables import read_table
 
@@ -46,13 +46,6 @@ class SavedModel:
         return self.classifier.score(self.require_scaling().scale_records(records, features))
 
 
-def _fetch(df: DataFrame, limit: int, what: str) -> pa.Table:
-    rows = df.limit(limit + 1).toArrow()
-    if rows.num_rows > limit:
-        raise TooLargeError(f"Cannot load more than {limit} {what} at once; load models by name")
-    return rows
-
-
 def _is_one_of(families: Sequence[str]) -> str:
     return f"family IN ({', '.join(map(string, families))})"
 
@@ -89,16 +82,17 @@ class Catalog:
         return {model.name: model.classifier for model in loaded}
 
     def _load(self, chosen: DataFrame) -> tuple[list[SavedModel], list[str]]:
-        saves = _fetch(chosen.drop("metadata"), MAX_MODELS, "models").sort_by("model_name")
+        saves = fetch_small(chosen.drop("metadata"), MAX_MODELS, "models").sort_by("model_name")
         saves = saves.to_pylist()
         trees = self._trees({s["model_name"]: s["family"] for s in saves})
         loaded, unfinished = [], []
         for save in saves:
             name, family = save["model_name"], save["family"]
+            intercept, coefficients = save["intercept"], save["coefficients"]
             if name in trees:
                 classifier = StoredTrees(family, tuple(trees[name]))
-            elif family in LINEAR_FAMILIES and None not in (save["intercept"], save["coefficients"]):
-                classifier = LinearModel(family, save["intercept"], tuple(save["coefficients"]))
+            elif family in LINEAR_FAMILIES and None not in (intercept, coefficients):
+                classifier = LinearModel(family, intercept, tuple(coefficients))
             else:
                 unfinished.append(name)
                 continue
@@ -117,7 +111,7 @@ class Catalog:
             .selectExpr("model_name", "tree_no", "weight", "posexplode(nodes) AS (position, node)")
             .select("model_name", "tree_no", "weight", "position", "node.*")
         )
-        ordered = _fetch(nodes, MAX_NODES, "tree nodes").sort_by("position").to_pandas()
+        ordered = fetch_small(nodes, MAX_NODES, "tree nodes").sort_by("position").to_pandas()
         trees = {}
         for (name, _), tree in ordered.groupby(["model_name", "tree_no"]):
             weight = tree["weight"].iloc[0] if families[name] == "gbt" else 1.0
@@ -127,7 +121,8 @@ class Catalog:
     def _with_settings(self) -> DataFrame:
         """Add the parsed metadata as ``settings``; null unless it is one complete JSON object."""
         # The brackets make the parser read on after the object, and so reject trailing text.
-        documents = "try_cast(try_parse_json('[' || metadata || ']') AS ARRAY<MAP<STRING, VARIANT>>)"
+        parsed = "try_parse_json('[' || metadata || ']')"
+        documents = f"try_cast({parsed} AS ARRAY<MAP<STRING, VARIANT>>)"
         return self.models.selectExpr("*", f"{documents} AS documents").selectExpr(
             "*", "if(size(documents) = 1, documents[0], NULL) AS settings"
         )

@@ -46,6 +46,7 @@ def parameters_of(model: Model) -> dict[str, Any]:
 
 def save_model(model: Model, path: str) -> None:
     """Save the weights and all parameters, replacing an older save."""
+    files.require_replaceable(SparkSession.active(), path, "metadata|data|treesMetadata|stages")
     model.write().overwrite().save(path)
 
 
@@ -109,7 +110,7 @@ def read_nodes(spark: SparkSession, path: str, family: str) -> DataFrame:
 
 
 def stored_trees(spark: SparkSession, model: Model) -> StoredTrees:
-    """The nodes of a fitted tree model. MLlib shows them only in a save, so one is made."""
+    """The nodes of a tree model that is in memory. MLlib shows them only in a save."""
     family, path = MLLIB_FAMILIES[type(model)], new_folder(spark, "trees")
     save_model(model, path)
     nodes = read_nodes(spark, path, family).toArrow().sort_by("position").to_pandas()

@@ -43,7 +43,7 @@ _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows with label 0 or 1 and a complete vector, counted by class and by the tasks they lie in."""
+    """Rows with label 0 or 1 and a complete vector, counted by class and by task."""
 
     rows: DataFrame
     n_positive: int = 0

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigsieve.defaults import CLIP_LIMIT, FEATURES, LABEL, VECTOR
+from sigsieve.errors import InvalidOptionError
 from sigsieve.functions.confusion import is_binary
 from sigsieve.functions.numeric import are_finite, sanitize, truncate_to_int
 from sigsieve.functions.sql import NAN, array, double, quote, quote_all
@@ -75,7 +76,7 @@ def assemble(
         case "error":
             message = "A feature is null or NaN; clean it, or assemble with skip or keep"
             return flagged.where(f"assert_true(is_valid, '{message}') IS NULL")
-    raise ValueError(f"on_invalid must be error, skip or keep, not {on_invalid!r}")
+    raise InvalidOptionError(f"on_invalid must be error, skip or keep, not {on_invalid!r}")
 
 
 def expand(df: DataFrame, names: Sequence[str] = FEATURES, vector: str = VECTOR) -> DataFrame:
@@ -104,7 +105,7 @@ def sanitize_columns(
 def sanitize_vectors(
     df: DataFrame, width: int = len(FEATURES), vector: str = VECTOR, limit: float = CLIP_LIMIT
 ) -> DataFrame:
-    """Keep the vectors of full width, zero their null, NaN and infinite elements, clamp the rest."""
+    """Keep the vectors of full width, zero their null and non-finite elements, clamp the rest."""
     cleaned = f"transform({quote(vector)}, x -> coalesce({sanitize('x', limit)}, 0D))"
     return with_expressions(full_width_vectors(df, width, vector), {vector: cleaned})
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sigsieve.errors import TooLargeError
 from sigsieve.functions.sql import array, over, quote, quote_all, string
 
 
@@ -68,6 +69,20 @@ def small_table(
     return spark.createDataFrame(pa.table(columns), struct)
 
 
+def fetch_small(df: DataFrame, limit: int, what: str) -> pa.Table:
+    """All rows of a table that should be small. Raises TooLargeError if it exceeds the limit."""
+    rows = df.limit(limit + 1).toArrow()
+    if rows.num_rows > limit:
+        raise TooLargeError(f"Cannot handle more than {limit} {what} at once")
+    return rows
+
+
+def input_bytes(df: DataFrame) -> int:
+    """The size of everything that the plan reads, without running it; huge where it is unknown."""
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+
+
 def complete(expected: DataFrame, summary: DataFrame, key: str, counts: Sequence[str]) -> DataFrame:
     """Every expected row with its row of the summary, or else with counts of 0 and nulls."""
     return expected.join(summary, key, "left").fillna(0, list(counts))

@@ -4,11 +4,12 @@ The log has the columns score_id, model_name, event_id, scored_at, label, raw_sc
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sigsieve.functions.confusion import class_counts
 from sigsieve.functions.numeric import is_finite
-from sigsieve.functions.sql import over, struct
-from sigsieve.operators.frames import aggregate, first_rows, top_rows, with_places
+from sigsieve.functions.sql import array, over, string, struct
+from sigsieve.operators.frames import aggregate, fetch_small, first_rows, small_table, top_rows
 from sigsieve.operators.metrics import decided
 from sigsieve.operators.roc import exact_auc_of_subsets
 
@@ -18,6 +19,9 @@ NEWEST_FIRST = "scored_at DESC, score_id DESC"
 # A verdict is measured against this many rivals at once, each in columns of its own.
 RIVALS_PER_BLOCK = 8
 
+# Models are numbered through a broadcast. So many of them could make five billion pairs.
+MAX_COMPARED_MODELS = 100_000
+
 
 def latest_predictions(log: DataFrame) -> DataFrame:
     """The newest row of every model and event; ties go to the highest score_id."""
@@ -69,27 +73,30 @@ def compare_models(log: DataFrame) -> DataFrame:
     one verdict per model and event, so a much repeated event is no hot key. The events that a
     model shares with each rival are then overlapping subsets of its verdicts, measured together.
     """
-    names = with_places(log.select("model_name").distinct(), "model_name")
-    names = names.selectExpr("model_name", "place - 1 AS model")
+    found = fetch_small(log.select("model_name").distinct(), MAX_COMPARED_MODELS, "models")
+    names = sorted(found["model_name"].to_pylist())
+    numbers = small_table(log.sparkSession, list(enumerate(names)), "model int, model_name string")
     verdicts = (
         decided(latest_predictions(log))
         .where("raw_score IS NOT NULL")
-        .join(names, "model_name")
+        .join(F.broadcast(numbers), "model_name")
         .selectExpr("model", "event_id", "label", "raw_score", "prediction = label AS is_right")
     )
     subsets = [_counts_against(1 << position) for position in range(RIVALS_PER_BLOCK)]
+    name_of = f"CAST({array(map(string, names))} AS ARRAY<STRING>)"
     one_sided = (
         exact_auc_of_subsets(_with_rivals(verdicts), ["model", "block"], subsets)
-        .selectExpr("*", f"block * {RIVALS_PER_BLOCK} + subset AS rival")
+        .selectExpr(
+            "*",
+            f"block * {RIVALS_PER_BLOCK} + subset AS rival",
+            f"{name_of}[least(model, rival)] AS model_a",
+            f"{name_of}[greatest(model, rival)] AS model_b",
+        )
         .where("rival <> model AND n_positive + n_negative > 0")
-        .join(names, "model")
-        .selectExpr("*", "least(model, rival) AS a", "greatest(model, rival) AS b")
     )
-    pairs = aggregate(
+    return aggregate(
         one_sided,
-        ["a", "b"],
-        model_a="min(model_name)",
-        model_b="max(model_name)",
+        ["model_a", "model_b"],
         n_events="max(n_positive + n_negative)",
         both_right="max(both_right)",
         only_a_right="min_by(n_right - both_right, model)",
@@ -97,4 +104,3 @@ def compare_models(log: DataFrame) -> DataFrame:
         auc_a="min_by(roc_auc, model)",
         auc_b="max_by(roc_auc, model)",
     )
-    return pairs.drop("a", "b")

@@ -96,7 +96,7 @@ def count_complete(
 
 
 def check_labels(df: DataFrame, keys: Sequence[str] = (), label: str = LABEL) -> DataFrame:
-    """Per group, how many labels are 1, 0, null or anything else, and whether both classes occur."""
+    """Per group, how many labels are 1, 0, null or anything else, and if both classes occur."""
     value = quote(label)
     counts = aggregate(
         df,
@@ -134,7 +134,7 @@ def null_patterns(
 def clipping_impact(
     df: DataFrame, names: Sequence[str] = FEATURES, vector: str = VECTOR, limit: float = CLIP_LIMIT
 ) -> DataFrame:
-    """Per ``feature``, how many elements sanitising would zero or clamp, and the spread it leaves."""
+    """Per ``feature``, how many elements sanitising zeroes or clamps, and the spread it leaves."""
     values = unpivot(full_width_vectors(df, len(names), vector), quote(vector)).selectExpr(
         "position",
         f"{finite_or_null('value')} AS before",
@@ -146,9 +146,8 @@ def clipping_impact(
         "n_clipped_low": f"count_if(before < {double(-limit)})",
         "n_clipped_high": f"count_if(before > {double(limit)})",
     }
-    summary = aggregate(
-        values, ["position"], **counts, std_before="stddev_pop(before)", std_after="stddev_pop(after)"
-    )
+    spreads = {"std_before": "stddev_pop(before)", "std_after": "stddev_pop(after)"}
+    summary = aggregate(values, ["position"], **counts, **spreads)
     return with_every_position(summary, names, list(counts), "feature").drop("position")
 
 

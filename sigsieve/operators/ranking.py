@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from sigsieve.functions.numeric import zero_non_finite
 from sigsieve.functions.sql import over, quote, quote_all
-from sigsieve.operators.frames import aggregate, sums
+from sigsieve.operators.frames import aggregate, input_bytes, sums
 
-# From the outside in: each is ordered within the ones before it.
-LEVELS = ("_coarse", "_fine", "score")
+# Input that one task could read alone needs no fine cells, which would only double the work.
+SMALL_INPUT_BYTES = 128 * 2**20
 
 # The logarithm of every positive double is above -746. A fine cell spans a factor of
 # 1 + 2 ** -30, which is 2 ** 23 doubles at most; a coarse cell spans 2 ** 20 fine ones.
@@ -41,8 +41,15 @@ def with_score(df: DataFrame, score: str) -> DataFrame:
     return df.where(f"{quote(score)} IS NOT NULL").selectExpr(*others, comparable)
 
 
+def levels_for(counts: DataFrame) -> tuple[str, ...]:
+    """The score and its cells from the inside out: each is ordered within the ones after it."""
+    if input_bytes(counts) < SMALL_INPUT_BYTES:
+        return ("score", "_coarse")
+    return ("score", "_fine", "_coarse")
+
+
 def with_cells(counts: DataFrame) -> DataFrame:
-    """Add the cells of ``LEVELS`` to rows with a finite ``score``."""
+    """Add the fine and the coarse cell to rows with a finite ``score``."""
     return counts.selectExpr("*", f"{_FINE_CELL} AS _fine", f"{_COARSE_CELL} AS _coarse")
 
 
@@ -55,7 +62,7 @@ def running_totals(
     second over the whole group.
     """
     direction = "DESC" if descending else "ASC"
-    totals = _accumulate(with_cells(counts), keys, LEVELS, measures, direction)
+    totals = _accumulate(with_cells(counts), keys, levels_for(counts), measures, direction)
     return totals.drop("_coarse", "_fine")
 
 
@@ -66,9 +73,9 @@ def _accumulate(
     measures: Sequence[str],
     direction: str,
 ) -> DataFrame:
-    """Running totals along the last level, starting from the totals of the levels around it."""
-    *outer, own = levels
-    cell = [*keys, *outer]
+    """Running totals along the first level, starting from the totals of the levels around it."""
+    own, *outer = levels
+    cell = [*outer, *keys]
     running = over(cell, f"{own} {direction} NULLS FIRST", running=True)
     if not outer:
         return entries.selectExpr(
@@ -78,8 +85,8 @@ def _accumulate(
         )
     # One opening row per cell brings in everything before that cell. It sorts first, as it is
     # null at this level. Unlike a join, this also works for groups with a null key.
-    cells = _accumulate(aggregate(entries, cell, **sums(measures)), keys, outer, measures, direction)
-    openings = cells.selectExpr(
+    cells = aggregate(entries, cell, **sums(measures))
+    openings = _accumulate(cells, keys, outer, measures, direction).selectExpr(
         *quote_all(cell),
         *(f"{name}_reached - {name} AS {name}" for name in measures),
         *(f"{name}_total" for name in measures),
@@ -102,8 +109,8 @@ def _look_up(
         "score AS _listed",
         f"n_reached - (n - 1) / 2 AS {output}",
     )
-    matches = [f"{score} = _listed", *(f"{name} <=> {alias}" for name, alias in listed_keys.items())]
-    joined = rows.join(listed, F.expr(" AND ".join(matches)), "left")
+    same_keys = [f"{name} <=> {alias}" for name, alias in listed_keys.items()]
+    joined = rows.join(listed, F.expr(" AND ".join([f"{score} = _listed", *same_keys])), "left")
     return joined.drop("_listed", *listed_keys.values())
 
 

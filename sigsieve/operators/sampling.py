@@ -37,6 +37,13 @@ def split_at_random(
     return df.selectExpr("*", f"if(rand({seed}) < {share}, 'train', 'test') AS side")
 
 
+def assign_sides(df: DataFrame, key: str | None, train_percent: int = TRAIN_PERCENT) -> DataFrame:
+    """Add a ``side``: by the key if there is one, and otherwise at random."""
+    if key is None:
+        return split_at_random(df, train_percent)
+    return split_by_key(df, key, train_percent)
+
+
 def sample_bucket(key: str, seed: int = SEED) -> str:
     """SQL for a key's number from 0 to 99; the p% sample holds the numbers below p."""
     return hash_bucket(quote(key), f"{seed}-sample-", 100)

@@ -128,11 +128,14 @@ SAMPLED_AUC_ERROR_SQL = f"""
         SELECT *, unnest([2, 5, 100]) AS sample_percent,
                {sql.bucket("42-sample-", "event_id", 100)} AS bucket
         FROM model_scores WHERE {sql.RANKABLE}),
+    drawn AS (SELECT * FROM offered WHERE bucket < sample_percent),
     areas AS (
-        SELECT model_name, sample_percent, count(label) AS n_rows, {sql.rank_sum_auc()} AS sample_auc
+        SELECT model_name, sample_percent, count(label) AS n_rows,
+               {sql.rank_sum_auc()} AS sample_auc
         FROM (SELECT DISTINCT model_name, sample_percent FROM offered)
-        LEFT JOIN {sql.ranked("offered WHERE bucket < sample_percent", "model_name, sample_percent")}
+        LEFT JOIN {sql.ranked("drawn", "model_name, sample_percent")}
         USING (model_name, sample_percent)
         GROUP BY ALL)
-    SELECT *, max(sample_auc) FILTER (sample_percent = 100) OVER (PARTITION BY model_name) AS full_auc
+    SELECT *,
+           max(sample_auc) FILTER (sample_percent = 100) OVER (PARTITION BY model_name) AS full_auc
     FROM areas"""

@@ -13,7 +13,10 @@ RANKABLE = "label IN (0, 1) AND raw_score IS NOT NULL"
 DECIDED = "label IN (0, 1) AND prediction IN (0, 1)"
 HAS_PROBABILITY = "label IN (0, 1) AND probability BETWEEN 0 AND 1"
 
-CLASS_COUNTS = "count(*) FILTER (label = 1) AS n_positive, count(*) FILTER (label = 0) AS n_negative"
+PLACE = "row_number() OVER (ORDER BY round(roc_auc, 12) DESC NULLS LAST, model_name)::INT AS place"
+CLASS_COUNTS = """
+    count(*) FILTER (label = 1) AS n_positive,
+    count(*) FILTER (label = 0) AS n_negative"""
 CONFUSION_COUNTS = """
     count(*) FILTER (label = 0 AND prediction = 0) AS tn,
     count(*) FILTER (label = 0 AND prediction = 1) AS fp,

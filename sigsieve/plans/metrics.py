@@ -81,8 +81,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MODEL_LEADERBOARD_SQL = f"""
     WITH decided AS (SELECT * FROM model_scores WHERE {sql.DECIDED} AND {sql.RANKABLE})
-    SELECT model_name,
-           row_number() OVER (ORDER BY round(roc_auc, 12) DESC NULLS LAST, model_name)::INT AS place,
+    SELECT model_name, {sql.PLACE},
            n_rows, roc_auc, {sql.ACCURACY}, weighted_f1, weighted_precision, weighted_recall
     FROM (SELECT model_name, count(*) AS n_rows, {sql.CONFUSION_COUNTS}, {sql.WEIGHTED_METRICS},
                  {sql.rank_sum_auc()} AS roc_auc
@@ -113,7 +112,8 @@ def cv_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CV_RESULTS_SQL = f"""
     WITH scored AS (SELECT * FROM fold_scores WHERE {sql.RANKABLE})
-    SELECT *, avg(fold_auc) OVER candidate AS mean_auc, stddev_pop(fold_auc) OVER candidate AS std_auc
+    SELECT *, avg(fold_auc) OVER candidate AS mean_auc,
+           stddev_pop(fold_auc) OVER candidate AS std_auc
     FROM (SELECT family, num_trees, max_depth, fold, count(*) AS n_rows,
                  {sql.rank_sum_auc()} AS fold_auc
           FROM {sql.ranked("scored", "family, num_trees, max_depth, fold")} GROUP BY ALL)
@@ -130,5 +130,6 @@ BEST_PARAMS_SQL = f"""
            lead(mean_auc) OVER best_first AS runner_up_auc
     FROM (SELECT family, num_trees, max_depth, avg(fold_auc) AS mean_auc, count(*)::INT AS n_folds
           FROM ({CV_RESULTS_SQL}) WHERE fold_auc IS NOT NULL GROUP BY ALL)
-    WINDOW best_first AS (PARTITION BY family ORDER BY round(mean_auc, 12) DESC, num_trees, max_depth)
+    WINDOW best_first AS (
+        PARTITION BY family ORDER BY round(mean_auc, 12) DESC, num_trees, max_depth)
     QUALIFY row_number() OVER best_first = 1"""

@@ -81,8 +81,9 @@ MISSING_VALUE_PATTERNS_SQL = f"""
 def feature_moments_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and spread of every feature's finite values, for signal and for background."""
     events = labelled(read_table(spark, data_dir, "collisions"))
+    moments = ("mean", "std_sample", "std_population")
     return profiling.profile_by(events, [LABEL], FEATURES).selectExpr(
-        LABEL, "column_name AS feature", "n_finite AS n_values", "mean", "std_sample", "std_population"
+        LABEL, "column_name AS feature", "n_finite AS n_values", *moments
     )
 
 

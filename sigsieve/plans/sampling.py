@@ -5,37 +5,29 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from sigsieve.defaults import FEATURES, LABEL
+from sigsieve.jobs.split import split
 from sigsieve.operators import sampling
 from sigsieve.operators.profiling import count_labels
 from sigsieve.plans import duckdb_sql as sql
 from sigsieve.reporting import log_table
-from sigsieve.sources.stores import read_store, spread_out, write_sides
 from sigsieve.sources.tables import read_table, table_path
 from sigsieve.sources.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
 
-def _stored_by_side(sided: DataFrame) -> DataFrame:
-    folder = new_folder(sided.sparkSession, "split")
-    sizes = write_sides(sided, folder)
-    logger.info("Stored %d train rows and %d test rows in %s", *sizes.values(), folder)
-    return read_store(sided.sparkSession, folder, sided.schema)
+def _split_events(spark: SparkSession, data_dir: str, key: str | None) -> DataFrame:
+    return split(spark, table_path(data_dir, "collisions"), new_folder(spark, "split"), key)
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store 80% of the events, drawn at random, as train and the others as test; list the sides."""
-    # Sides are drawn while the rows are in file order; after a shuffle, a rerun would draw others.
-    sided = sampling.split_at_random(read_table(spark, data_dir, "collisions"))
-    stored = _stored_by_side(spread_out(sided, table_path(data_dir, "collisions")))
-    return stored.select("event_id", "run_id", LABEL, "side")
+    return _split_events(spark, data_dir, None).select("event_id", "run_id", LABEL, "side")
 
 
 def hash_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events as train or test by a hash of their id, 80 to 20; list the sides."""
-    events = read_table(spark, data_dir, "collisions", spread=True)
-    sided = sampling.split_by_key(events, "event_id")
-    return _stored_by_side(sided).select("event_id", LABEL, "bucket", "side")
+    return _split_events(spark, data_dir, "event_id").select("event_id", LABEL, "bucket", "side")
 
 
 HASH_SPLIT_SQL = f"""

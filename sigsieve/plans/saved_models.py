@@ -4,15 +4,15 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sigsieve.defaults import FEATURES, LABEL
+from sigsieve.defaults import LABEL
 from sigsieve.functions.confusion import CELLS
 from sigsieve.jobs.export import score_export
+from sigsieve.jobs.scoring import score_events
 from sigsieve.models.catalog import MAX_MODELS, Catalog
 from sigsieve.models.evaluation import boosting_stages, rank_models
 from sigsieve.models.scoring import LINEAR_FAMILIES, score_with_each
 from sigsieve.operators.features import complete_vectors, labelled
 from sigsieve.plans import duckdb_sql as sql
-from sigsieve.sources.stores import write_and_read
 from sigsieve.sources.tables import read_table, table_path
 from sigsieve.sources.workspace import new_folder
 
@@ -85,10 +85,9 @@ SCORE_SAVED_FOREST_SQL = f"""
 
 def score_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every event's score under the saved boosted model and the scaling saved with it."""
-    model = Catalog.open(spark, data_dir).load("gbt_model")
-    scored = model.score_records(read_table(spark, data_dir, "collisions", spread=True), FEATURES)
-    rows = scored.select("event_id", LABEL, "margin", "prob_class1", "prediction")
-    return write_and_read(rows, new_folder(spark, "scores"))
+    store = table_path(data_dir, "collisions")
+    scored = score_events(spark, store, data_dir, new_folder(spark, "scores"))
+    return scored.select("event_id", LABEL, "margin", "prob_class1", "prediction")
 
 
 _SCALED_EVENTS = f"""
@@ -126,8 +125,7 @@ EVALUATE_SAVED_MODELS_SQL = f"""
     scored AS (
         SELECT model_name, label, round(margin, 9) AS raw_score, (raw_score > 0)::INT AS prediction
         FROM margins JOIN test_vectors USING (row_id) WHERE label IN (0, 1))
-    SELECT model_name,
-           row_number() OVER (ORDER BY round(roc_auc, 12) DESC NULLS LAST, model_name)::INT AS place,
+    SELECT model_name, {sql.PLACE},
            tn, fp, fn, tp, {sql.ACCURACY}, roc_auc
     FROM (SELECT model_name, {sql.CONFUSION_COUNTS}, {sql.rank_sum_auc()} AS roc_auc
           FROM loadable LEFT JOIN {sql.ranked("scored", "model_name")} USING (model_name)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sigsieve.errors import TooLargeError
+from sigsieve.sources.files import require_replaceable
 
 # One task has to write a single file, so larger exports stay a folder of many files.
 MAX_SINGLE_FILE_ROWS = 5_000_000
@@ -43,6 +44,7 @@ def write_export(df: DataFrame, path: str, single_file: bool = False) -> None:
     For a ``single_file``, the rows are still computed in parallel and only written by one task.
     Too many rows for that raise TooLargeError before the older export is touched.
     """
+    require_replaceable(df.sparkSession, path)
     if single_file:
         n_rows = df.count()
         if n_rows > MAX_SINGLE_FILE_ROWS:

@@ -1,11 +1,21 @@
 """Look at folders and keep small marker files, on whatever file system a path names."""
 
+import re
 from collections.abc import Iterator
 from contextlib import closing
+from itertools import islice
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from sigsieve.errors import OccupiedPathError
+
+# What Spark leaves in a folder of rows: data files, bookkeeping, and one folder per value.
+ROW_FILES = r"part-.*|_.*|\..*\.crc|\.spark-staging-.*|.+=.*"
+
+# A folder whose first so many entries are all expected is taken to be an earlier output.
+_INSPECTED_ENTRIES = 100
+
 
 def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -17,6 +27,11 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _each(entries: JavaObject) -> Iterator[JavaObject]:
+    while entries.hasNext():
+        yield entries.next()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.exists(location)
@@ -30,6 +45,28 @@ def find(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return sorted(entry.getPath().getName().removeprefix(prefix) for entry in entries)
 
 
+def extent(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files and of bytes under a path, which may hold wildcards."""
+    file_system, pattern = locate(spark, path)
+    matches = file_system.globStatus(pattern) or []
+    summaries = [file_system.getContentSummary(match.getPath()) for match in matches]
+    return sum(s.getFileCount() for s in summaries), sum(s.getLength() for s in summaries)
+
+
+def require_replaceable(spark: SparkSession, path: str, expected: str = ROW_FILES) -> None:
+    """Raise OccupiedPathError if the path holds an entry that an earlier output would not.
+
+    Overwriting takes everything under a path along, so a mistyped one could cost the input.
+    """
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return
+    for entry in islice(_each(file_system.listStatusIterator(location)), _INSPECTED_ENTRIES):
+        name = entry.getPath().getName()
+        if not re.fullmatch(expected, name):
+            raise OccupiedPathError(f"Will not replace {path}, since it holds {name}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = locate(spark, path)
     with closing(file_system.open(location)) as stream:
@@ -47,9 +84,9 @@ def row_group_sizes(spark: SparkSession, path: str) -> Iterator[int]:
     file_system, location = locate(spark, path)
     input_file = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    entries = file_system.listFiles(location, True)
-    while entries.hasNext():
-        entry = entries.next()
+    if not file_system.exists(location):
+        return
+    for entry in _each(file_system.listFiles(location, True)):
         name = entry.getPath().getName()
         if name.endswith(".parquet") and not name.startswith(("_", ".")) and entry.getLen():
             with closing(reader.open(input_file.fromStatus(entry, file_system.getConf()))) as file:

@@ -47,6 +47,7 @@ def spread_out(rows: DataFrame, path: str) -> DataFrame:
 
 def write_store(df: DataFrame, path: str) -> None:
     """Write one file per task, without a shuffle."""
+    files.require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
 
 
@@ -67,6 +68,7 @@ def write_partitioned(df: DataFrame, path: str, column: str, expected: Sequence[
     Every task writes its own share of each folder, so a frequent value is no bottleneck. A store
     without rows still holds its schema.
     """
+    files.require_replaceable(df.sparkSession, path)
     writer = df.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=column)
     found = files.find(df.sparkSession, path, f"{column}=")

@@ -11,6 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from sigsieve.sources.files import join
 from sigsieve.streaming.ledger import Ledger
 
+# Spark reads this setting when a query first starts, and keeps it for the life of the checkpoint.
+STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @contextmanager
 def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

@@ -33,7 +33,7 @@ class LatestPredictions(StreamingJob):
         return arriving.writeStream.foreachBatch(self.upsert)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge a batch, unless it is in the table already. A table keeps its first bucket sizes."""
+        """Merge a batch, unless it is merged already. A table keeps its first bucket sizes."""
         last = self.ledger.last()
         if last.batch_id >= batch_id:
             return

@@ -14,7 +14,7 @@ from sigsieve.operators.profiling import profile_by
 from sigsieve.operators.roc import auc_of_bins
 from sigsieve.sources.files import join
 from sigsieve.sources.stores import read_store, write_store
-from sigsieve.streaming.job import StreamingJob
+from sigsieve.streaming.job import STATE_PARTITIONS, StreamingJob
 
 # Rows are aggregated before the shuffle, so one partition of state keeps up with many cores, and
 # each further partition costs a checkpoint file per batch.
@@ -23,7 +23,7 @@ CORES_PER_STATE_PARTITION = 16
 
 @dataclass(frozen=True)
 class Monitor(StreamingJob):
-    """A streaming aggregate that is stored as a whole after every batch, in two folders by turns."""
+    """A streaming aggregate, stored as a whole after every batch in one of two folders."""
 
     @abstractmethod
     def summarise(self, arriving: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ class Monitor(StreamingJob):
 
     def settings(self) -> dict[str, str]:
         cores = self.spark.sparkContext.defaultParallelism
-        return {"spark.sql.shuffle.partitions": str(1 + cores // CORES_PER_STATE_PARTITION)}
+        return {STATE_PARTITIONS: str(1 + cores // CORES_PER_STATE_PARTITION)}
 
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
         return self.summarise(arriving).writeStream.outputMode("complete").foreachBatch(self._store)

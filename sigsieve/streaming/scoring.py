@@ -12,7 +12,7 @@ from sigsieve.models.catalog import SavedModel
 from sigsieve.operators.frames import aggregate, cached, small_table, with_expressions
 from sigsieve.sources.files import join
 from sigsieve.sources.stores import read_store, write_store
-from sigsieve.streaming.job import StreamingJob
+from sigsieve.streaming.job import STATE_PARTITIONS, StreamingJob
 
 logger = logging.getLogger(__name__)
 
@@ -35,7 +35,10 @@ class EventScoring(StreamingJob):
     features: Sequence[str] = FEATURES
 
     def settings(self) -> dict[str, str]:
+        """Unless the session names a number of partitions, the state gets one per core."""
+        cores = str(self.spark.sparkContext.defaultParallelism)
         return {
+            STATE_PARTITIONS: self.spark.conf.get(STATE_PARTITIONS, cores),
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         }

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from sigsieve.operators import ranking
 from tests.support import odd_tables
 from tests.support.session import start_session
 
@@ -41,3 +42,15 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(params=["small_dir", "odd_dir", "empty_dir"])
 def any_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def with_fine_cells(monkeypatch):
+    """Rank the few rows of a test as large input would be ranked."""
+    monkeypatch.setattr(ranking, "SMALL_INPUT_BYTES", 0)
+
+
+@pytest.fixture(params=["coarse cells", "fine cells"])
+def with_either_cells(request):
+    if request.param == "fine cells":
+        request.getfixturevalue("with_fine_cells")

@@ -3,7 +3,6 @@ from math import nan
 
 import numpy as np
 import pytest
-from pytest import approx
 
 from sigsieve.errors import IncompleteModelError
 from sigsieve.jobs import features, ingest, validate
@@ -67,7 +66,7 @@ def test_validation_puts_every_line_into_one_of_two_stores(spark, delivery, tmp_
     assert read_store(spark, str(tmp_path / validate.QUARANTINED)).count() == 0
 
 
-@pytest.mark.parametrize("at_random", [False, True], ids=["by key, train moments", "at random, all"])
+@pytest.mark.parametrize("at_random", [False, True], ids=["by key", "at random"])
 def test_the_two_sides_hold_exactly_the_full_store(spark, ingested, tmp_path, at_random):
     report = features.build_features(
         spark,
@@ -118,6 +117,17 @@ def test_a_run_that_stopped_in_a_torn_store_exports_what_an_unbroken_one_would(
     assert_same_rows(exported, enumerate(brute_force.sigmoid(margins)))
 
 
+def test_a_new_file_outdates_the_ingest_stage(spark, tmp_path):
+    def ingest_settings() -> tuple:
+        return scoring_stages(spark, f"{tmp_path}/*.csv", "run", "models")[0].settings
+
+    (tmp_path / "first.csv").write_text("1,2\n")
+    before = ingest_settings()
+    assert ingest_settings() == before
+    (tmp_path / "second.csv").write_text("0,3\n")
+    assert ingest_settings() != before
+
+
 def test_the_export_counts_what_it_cannot_score_and_outlives_a_bad_model(spark, odd_dir, tmp_path):
     store = f"{odd_dir}/test_vectors.parquet"
     report = score_export(spark, store, odd_dir, str(tmp_path), single_file=True)

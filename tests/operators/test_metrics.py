@@ -28,7 +28,8 @@ def test_metrics_agree_with_mllib(spark, counts):
 
 def test_columns_may_have_any_name(spark):
     rows = [("m", 1, 0.9, 1), ("m", 0, 0.4, 1), ("m", 0, 0.2, 0), ("m", 2, 0.0, 0)]
-    scored = small_table(spark, rows, "`the model` string, `is signal` int, score double, `y.hat` int")
+    schema = "`the model` string, `is signal` int, score double, `y.hat` int"
+    scored = small_table(spark, rows, schema)
     summary = metrics.evaluate(scored, ["the model"], "score", "is signal", "y.hat").first()
     assert (summary.n_rows, summary.roc_auc, summary.fp) == (3, 1.0, 1)
 

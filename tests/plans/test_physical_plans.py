@@ -26,6 +26,7 @@ def test_no_report_crosses_tables_or_leaves_the_jvm(spark, tiny_dir, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
 
 
+@pytest.mark.usefixtures("with_fine_cells")
 @pytest.mark.parametrize(
     ("name", "n_shuffles"),
     [
@@ -54,6 +55,7 @@ def test_columns_and_filters_reach_the_scan(spark, tiny_dir):
     assert re.search(r"PushedFilters: .*In\(label, \[0.0,1.0\]\)", plan)
 
 
+@pytest.mark.usefixtures("with_fine_cells")
 @pytest.mark.parametrize("name", ["auc_roc_exact", "average_rank", "roc_curve", "metrics_by_run"])
 def test_scores_are_ordered_only_within_their_fine_cell(spark, tiny_dir, name):
     windows = re.findall(r"windowspecdefinition\(([^(]*)", plan_of(REPORTS[name](spark, tiny_dir)))

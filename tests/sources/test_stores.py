@@ -1,12 +1,15 @@
 import re
 from math import inf, nan
 
+import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import VectorUDT
 
+from sigsieve.errors import OccupiedPathError
 from sigsieve.operators.frames import small_table
 from sigsieve.operators.sampling import split_at_random
 from sigsieve.sources import stores
+from sigsieve.sources.csv_files import write_export
 from tests.support.compare import assert_same_rows
 from tests.support.frames import failing_once, learnable_vectors, plan_of, task_sizes
 
@@ -38,6 +41,15 @@ def test_a_store_is_replaced_as_a_whole_whatever_the_session_prefers(spark, tmp_
         assert_same_rows(stores.read_by_label(session, str(tmp_path)), rows)
 
 
+@pytest.mark.parametrize("name", ["notes.txt", ".git"])
+@pytest.mark.parametrize("write", [stores.write_store, stores.write_by_label, write_export])
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path, write, name):
+    (tmp_path / name).write_text("keep")
+    with pytest.raises(OccupiedPathError, match=name):
+        write(spark.range(1).selectExpr("id", "1D AS label"), str(tmp_path))
+    assert (tmp_path / name).read_text() == "keep"
+
+
 def test_a_side_without_rows_still_has_a_store(spark, tmp_path):
     sided = spark.range(3).selectExpr("id", "'train' AS side")
     assert stores.write_sides(sided, str(tmp_path)) == {"train": 3, "test": 0}

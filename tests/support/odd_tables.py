@@ -1,4 +1,4 @@
-"""A small data folder with every fault that the tables may have. All of it is made up for the tests.
+"""A small data folder with every fault that the tables may have, all made up for the tests.
 
 A third of the events and of the logged scores are copies of one row.
 """
@@ -45,7 +45,8 @@ COLUMNS = {
     "train_vectors": _VECTORS,
     "test_vectors": _VECTORS,
     "model_scores": {
-        **{"score_id": _ID, "model_name": _TEXT, "event_id": _ID, "run_id": _ID, "scored_at": _TIME},
+        **{"score_id": _ID, "model_name": _TEXT, "event_id": _ID, "run_id": _ID},
+        "scored_at": _TIME,
         **dict.fromkeys(["label", "raw_score", "probability", "prediction"], _NUMBER),
     },
     "fold_scores": {
@@ -163,7 +164,7 @@ def random_tree(random: Random, depth: int, low: float = -1.0) -> list[dict]:
 
 def catalog() -> dict[str, list[tuple]]:
     random = Random(2)
-    chosen = {"maxIter": 20, "MaxIter": 1.5, "leafCol": "", "flag": False, "unset": None, "list": [1]}
+    chosen = {"maxIter": 20, "MaxIter": 1.5, "leafCol": "", "on": False, "unset": None, "list": [1]}
     defaults = {"maxIter": 9, "tol": 1e-6, "seed": 2**62 + 1, "text": "7", "unset": 3, "a.b": True}
     metadata = json.dumps({"class": "Model", "paramMap": chosen, "defaultParamMap": defaults})
     scaling = ([0.25] * WIDTH, [0.0, *[2.0] * (WIDTH - 1)])

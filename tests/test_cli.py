@@ -9,6 +9,7 @@ from sigsieve import cli
 from sigsieve.models import estimators
 from tests.support import odd_tables
 from tests.support.brute_force import md5_bucket, pairwise_auc
+from tests.support.compare import assert_same_rows
 from tests.support.frames import as_line, learnable_rows
 
 ROWS = learnable_rows(500)
@@ -72,11 +73,20 @@ def test_tuning_saves_the_winners_that_it_finds(sides, tmp_path):
 
 
 def test_published_models_rescore_a_delivery(source, campaign, tmp_path):
-    run("publish", campaign / "train", tmp_path, "--scaling", campaign / "features/scaling.json")
+    run("publish", campaign / "train", tmp_path)
     run("rescore", source, tmp_path, tmp_path / "run", "--width", 3, "--with-ids")
     assert len(read_export(tmp_path / "run" / "export")) == len(ROWS)
 
 
+def test_raw_events_get_the_scores_that_the_run_exported(campaign, tmp_path):
+    run("publish", campaign / "train", tmp_path, "--scaling", campaign / "features/scaling.json")
+    run("split", campaign / "ingest" / "by_label", tmp_path / "sides")
+    run("score-events", tmp_path / "sides/side=test", tmp_path, tmp_path / "out", "--width", 3)
+    scored, exported = pd.read_parquet(tmp_path / "out"), read_export(campaign / "export")
+    columns = ["line_id", "prob_class1"]
+    assert_same_rows(scored[columns].to_numpy(), exported[columns].to_numpy())
+
+
 def test_clean_records_pass_validation(source, tmp_path):
     run("validate", source, tmp_path, "--width", 3, "--with-ids")
     assert len(pd.read_parquet(tmp_path / "outcome=accepted")) == len(ROWS)
@@ -112,3 +122,11 @@ def test_a_report_is_logged_and_stored(source, tiny_dir, tmp_path, caplog):
 def test_a_known_failure_ends_with_its_message_alone(sides, tmp_path):
     with pytest.raises(SystemExit, match="sigsieve: There is no saved model"):
         run("score", sides[1], tmp_path, tmp_path / "out")
+    with pytest.raises(SystemExit, match="sigsieve: .*`no_such_id` cannot be resolved"):
+        run("split", sides[1], tmp_path, "--key", "no_such_id")
+
+
+def test_an_output_path_that_holds_the_input_is_refused(source):
+    with pytest.raises(SystemExit, match="since it holds a.csv"):
+        run("validate", source / "a.csv", source)
+    assert (source / "a.csv").exists()
