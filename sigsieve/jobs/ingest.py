@@ -46,6 +46,7 @@ def ingest(
     """
     columns = [LABEL, *features]
     records = parse_records(read_lines(spark, source, with_ids), columns)
+    logger.info("Reading records as %s", records.schema.simpleString())
     if flat:
         stores.write_even(records, join(output, FLAT))
         records = stores.read_store(spark, join(output, FLAT), records.schema)

@@ -34,40 +34,47 @@ class Stage:
         return f"{self.name} {self.settings!r}\n"
 
 
-def _count_finished(spark: SparkSession, stages: Sequence[Stage], progress: str) -> int:
+def _finished_entries(
+    spark: SparkSession, stages: Sequence[Stage], progress: str, any_settings: bool
+) -> list[str]:
+    """The entries of the first stages, as far as they are listed in full and still have a store."""
     listed = files.read_text(spark, progress) if files.exists(spark, progress) else ""
-    for index, stage in enumerate(stages):
-        if not (listed.startswith(stage.entry) and files.exists(spark, stage.output)):
-            return index
-        listed = listed.removeprefix(stage.entry)
-    return len(stages)
+    finished = []
+    for stage, entry in zip(stages, listed.splitlines(keepends=True)):
+        has_run = entry.startswith(f"{stage.name} ") and entry.endswith("\n")
+        is_current = any_settings or entry == stage.entry
+        if not (has_run and is_current and files.exists(spark, stage.output)):
+            break
+        finished.append(entry)
+    return finished
 
 
 def run_stages(
     spark: SparkSession, stages: Sequence[Stage], folder: str, start_at: str | None = None
 ) -> dict[str, Any]:
-    """Run from the named stage, or else the first unfinished one; return the results by name.
+    """Run from the first stage that is unfinished or outdated, and return the results by name.
 
-    Raises UnfinishedStageError if a stage before the named one never finished.
+    With ``start_at``, run from that stage and keep the earlier ones, whatever settings they had.
+    Raises UnfinishedStageError if one of those never finished.
     """
     progress = files.join(folder, PROGRESS)
     names = [stage.name for stage in stages]
     if start_at not in (None, *names):
         raise InvalidOptionError(f"The stages are {', '.join(names)}, not {start_at!r}")
-    n_finished = _count_finished(spark, stages, progress)
-    first = n_finished if start_at is None else names.index(start_at)
-    if first > n_finished:
-        raise UnfinishedStageError(f"Cannot start at {start_at}: {names[n_finished]} is unfinished")
+    entries = _finished_entries(spark, stages, progress, any_settings=start_at is not None)
+    first = len(entries) if start_at is None else names.index(start_at)
+    if first > len(entries):
+        missing = names[len(entries)]
+        raise UnfinishedStageError(f"Cannot start at {start_at}: {missing} is unfinished")
     if first:
         logger.info("Keeping the finished stages: %s", ", ".join(names[:first]))
 
-    def record(n_stages: int) -> None:
-        files.write_text(spark, progress, "".join(stage.entry for stage in stages[:n_stages]))
-
-    record(first)
+    del entries[first:]
+    files.write_text(spark, progress, "".join(entries))
     results = {}
     for number, stage in enumerate(stages[first:], first + 1):
         logger.info("Running stage %d of %d: %s", number, len(stages), stage.name)
         results[stage.name] = stage.run()
-        record(number)
+        entries.append(stage.entry)
+        files.write_text(spark, progress, "".join(entries))
     return results

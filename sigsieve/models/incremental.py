@@ -6,14 +6,14 @@ the weights that minimise their sum follow from a linear system. Since an upper
 no step size is needed and no batch, however small or one-sided, can make the weights diverge.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sigsieve.defaults import L2_PENALTY, LABEL, VECTOR
-from sigsieve.functions.sql import array
-from sigsieve.functions.vectors import elements, linear_margin
 from sigsieve.models.scoring import LinearModel
 from sigsieve.operators.frames import aggregate
 
@@ -57,24 +57,27 @@ class LossBound:
 
 def bound_at(rows: DataFrame, weights: np.ndarray) -> LossBound:
     """The bound that touches the rows' loss at the weights. Tasks send only their sums."""
-    width = len(weights) - 1
-    terms = rows.selectExpr(
-        f"{LABEL} - 0.5D AS side",
-        f"concat(array(1D), {VECTOR}) AS x",
-        f"abs({linear_margin(VECTOR, weights[0], weights[1:])}) AS distance",
-        "if(distance < 1e-6, 0.25D, tanh(distance / 2) / (2 * distance)) AS bend",
-    ).selectExpr("side", "x", "bend", "posexplode(x) AS (position, value)")
-    sums = aggregate(
-        terms,
-        ["position"],
-        n_rows="count(*)",
-        pull="sum(side * value)",
-        curvature=array(f"sum(bend * value * {other})" for other in elements("x", width + 1)),
-    ).collect()
-    if not sums:
-        return LossBound.empty(width)
-    _, n_rows, pull, curvature = zip(*sorted(sums))
-    return LossBound(n_rows[0], np.array(pull), np.array(curvature))
+    n_terms = len(weights)
+    n_sums = 1 + n_terms + n_terms**2
+
+    def add_up_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(n_sums)
+        for batch in batches:
+            labels, vectors = batch.columns
+            x = np.ones((len(batch), n_terms))
+            x[:, 1:] = vectors.flatten().to_numpy().reshape(len(batch), n_terms - 1)
+            distance = np.abs(x @ weights).clip(min=1e-6)
+            bend = np.tanh(distance / 2) / (2 * distance)
+            pull, curvature = (labels.to_numpy() - 0.5) @ x, (x.T * bend) @ x
+            sums += np.concatenate([[len(batch)], pull, curvature.ravel()])
+        yield pa.record_batch({"position": np.arange(n_sums), "part": sums})
+
+    parts = rows.select(LABEL, VECTOR).mapInArrow(add_up_task, "position bigint, part double")
+    totals = np.zeros(n_sums)
+    for position, total in aggregate(parts, ["position"], total="sum(part)").collect():
+        totals[position] = total
+    (n_rows,), pull, curvature = np.split(totals, [1, 1 + n_terms])
+    return LossBound(int(n_rows), pull, curvature.reshape(n_terms, n_terms))
 
 
 def learn(earlier: LossBound, rows: DataFrame, penalty: float = L2_PENALTY) -> LossBound:

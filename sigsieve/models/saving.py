@@ -18,7 +18,7 @@ from sigsieve.models.scoring import (
 from sigsieve.models.trees import Tree
 from sigsieve.sources import files
 from sigsieve.sources.tables import table_path
-from sigsieve.sources.workspace import new_folder
+from sigsieve.sources.workspace import scratch_folder
 
 _LOADABLE = {kind.__name__: kind for kind in (*MLLIB_FAMILIES, PipelineModel)}
 
@@ -111,9 +111,9 @@ def read_nodes(spark: SparkSession, path: str, family: str) -> DataFrame:
 
 def stored_trees(spark: SparkSession, model: Model) -> StoredTrees:
     """The nodes of a tree model that is in memory. MLlib shows them only in a save."""
-    family, path = MLLIB_FAMILIES[type(model)], new_folder(spark, "trees")
-    save_model(model, path)
-    nodes = read_nodes(spark, path, family).toArrow().sort_by("position").to_pandas()
-    weights = model.treeWeights
+    family, weights = MLLIB_FAMILIES[type(model)], model.treeWeights
+    with scratch_folder(spark, "trees") as path:
+        save_model(model, path)
+        nodes = read_nodes(spark, path, family).toArrow().sort_by("position").to_pandas()
     trees = (Tree.of(tree, weights[number]) for number, tree in nodes.groupby("tree_no"))
     return StoredTrees(family, tuple(trees))

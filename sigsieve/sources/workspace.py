@@ -3,11 +3,13 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from sigsieve.errors import NoSharedFolderError
-from sigsieve.sources.files import join
+from sigsieve.sources.files import join, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -40,3 +42,14 @@ def enable_checkpoints(spark: SparkSession) -> None:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, so that no run replaces what another still reads."""
     return join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A ``new_folder`` that is removed again when the block ends."""
+    path = new_folder(spark, purpose)
+    try:
+        yield path
+    finally:
+        file_system, location = locate(spark, path)
+        file_system.delete(location, True)

@@ -50,6 +50,13 @@ def test_new_settings_or_a_lost_store_repeat_a_stage(run, stages, tmp_path):
     assert run(stages) == ["second", "third"]
 
 
+def test_a_named_start_keeps_outdated_stages_but_does_not_call_them_current(run, stages):
+    run(stages)
+    stages[0] = replace(stages[0], settings=("the input has been archived",))
+    assert run(stages, start_at="third") == ["third"]
+    assert run(stages) == NAMES
+
+
 def test_a_run_cannot_start_after_an_unfinished_or_at_an_unknown_stage(run, stages):
     with pytest.raises(UnfinishedStageError, match="first is unfinished"):
         run(stages, start_at="third")

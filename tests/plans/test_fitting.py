@@ -1,6 +1,6 @@
 """The fitted models, measured against exact solvers and on held-out rows."""
 
-from functools import cache
+import inspect
 from itertools import groupby, pairwise
 from statistics import fmean
 
@@ -9,7 +9,9 @@ import pytest
 from pytest import approx
 
 from sigsieve.errors import MissingClassError
+from sigsieve.models.training import side_by_side
 from sigsieve.plans import fitting, preparation
+from sigsieve.plans.index import REPORTS
 from tests.support import brute_force
 from tests.support.brute_force import Vectors, is_plausible_draw, md5_bucket, pairwise_auc
 from tests.support.compare import assert_same_rows, sql_rows
@@ -17,8 +19,10 @@ from tests.support.compare import assert_same_rows, sql_rows
 
 @pytest.fixture(scope="module")
 def result(spark, small_dir):
-    """A report's rows as a pandas frame. Each report runs once."""
-    return cache(lambda report: report(spark, small_dir).toPandas())
+    """Gives a report's rows as a pandas frame. All run once, side by side, as fits mostly wait."""
+    reports = [report for report in REPORTS.values() if inspect.getmodule(report) is fitting]
+    frames = side_by_side(spark, lambda report: report(spark, small_dir).toPandas(), reports)
+    return dict(zip(reports, frames)).get
 
 
 @pytest.fixture(scope="module")

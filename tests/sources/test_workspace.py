@@ -4,7 +4,8 @@ from types import SimpleNamespace
 import pytest
 
 from sigsieve.errors import NoSharedFolderError
-from sigsieve.sources.workspace import new_folder, shared_folder
+from sigsieve.sources import files
+from sigsieve.sources.workspace import new_folder, scratch_folder, shared_folder
 
 
 def _session(master: str, settings: dict[str, str]):
@@ -25,3 +26,9 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 
 def test_a_single_machine_gets_a_folder_of_its_own():
     assert Path(shared_folder(_session("local[2]", {}))).is_dir()
+
+
+def test_a_scratch_folder_goes_and_the_shared_folder_stays(spark):
+    with scratch_folder(spark, "trial") as path:
+        files.write_text(spark, files.join(path, "note"))
+    assert not files.exists(spark, path) and files.exists(spark, shared_folder(spark))
