@@ -3,6 +3,8 @@ from math import nan
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
 
 from sigsieve.errors import IncompleteModelError
 from sigsieve.jobs import features, ingest, validate
@@ -15,7 +17,7 @@ from sigsieve.sources.scalings import read_scaling
 from sigsieve.sources.stores import read_store
 from tests.support import brute_force, odd_tables
 from tests.support.compare import assert_same_rows, sql_rows
-from tests.support.frames import THREE_FEATURES, as_line, learnable_rows
+from tests.support.frames import THREE_FEATURES, as_line, learnable_rows, learnable_vectors
 
 CLEAN = [(key, label, *values) for key, label, values in learnable_rows(200)]
 
@@ -139,6 +141,23 @@ def test_the_export_counts_what_it_cannot_score_and_outlives_a_bad_model(spark,
     assert 0 < report.n_unscorable == n_rows - report.n_exported
 
 
+def test_a_store_and_a_model_made_with_plain_mllib_are_exported(spark, tmp_path):
+    vectors = learnable_vectors(spark, 100).select(
+        "label", array_to_vector("scaled_features").alias("theirs")
+    )
+    vectors.write.parquet(str(tmp_path / "store"))
+    model = GBTClassifier(featuresCol="theirs", maxIter=2, maxDepth=2).fit(vectors)
+    model.save(str(tmp_path / "gbt_model"))
+
+    paths = (str(tmp_path / name) for name in ("store", "", "export"))
+    exported = score_export(spark, *paths, features=THREE_FEATURES).rows
+    expected = [
+        (row.label, *row.theirs.toArray(), row.prediction, row.probability[1])
+        for row in model.transform(vectors).collect()
+    ]
+    assert_same_rows(exported, expected)
+
+
 @pytest.mark.parametrize("fraction", [0.0, 0.025, 1.5])
 def test_the_baseline_takes_whole_percents_only(spark, fraction):
     with pytest.raises(ValueError, match="fraction"):
