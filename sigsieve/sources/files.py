@@ -27,6 +27,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system named, so that it means the same in every process."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def _each(entries: JavaObject) -> Iterator[JavaObject]:
     while entries.hasNext():
         yield entries.next()
@@ -73,10 +79,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
+
+
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    write_bytes(spark, path, text.encode())
 
 
 def row_group_sizes(spark: SparkSession, path: str) -> Iterator[int]:
