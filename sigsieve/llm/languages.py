@@ -156,10 +156,12 @@ class LanguageIdentifier:
         schema = "number int, entropy double, " + ", ".join(f"{name} double" for name in losses)
         limit = F.percentile(F.ceil(F.col("entropy") * 1000) / 1000, 1 - rejected_share)
         measured = map_batches(held_out, self._measure, schema)
-        limits, total_loss = self.limits.copy(), np.zeros(len(losses))
-        for row in measured.groupBy("number").agg(limit, *map(F.sum, losses)).collect():
-            limits[row[0]] = row[1]
-            total_loss += row[2:]
+        found = measured.groupBy("number").agg(limit, *map(F.sum, losses)).collect()
+        limits = np.full(len(self.limits), max((row[1] for row in found), default=math.inf))
+        total_loss = np.zeros(len(losses))
+        for number, own_limit, *own_losses in found:
+            limits[number] = own_limit
+            total_loss += own_losses
         temperature = float(_TEMPERATURES[total_loss.argmin()])
         return dataclasses.replace(self, limits=limits, temperature=temperature)
 
@@ -190,8 +192,9 @@ def train_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from all texts whose language is not null, and store the models in a shared folder.
 
-    A tenth of the texts, copies together, is kept out of the counts. Each language's limit rejects
-    ``rejected_share`` of these; a language with too few texts has no limit. Repeats count each time.
+    Repeats count each time. A tenth of the texts, copies together, is kept out of the counts, and
+    each language's limit rejects ``rejected_share`` of these. A language with too few texts to
+    spare gets the loosest limit of the others.
     """
     if order < 1 or not 0 <= rejected_share < 1:
         raise InvalidOptionError("The order is at least 1, and the rejected share is below 1")
