@@ -69,7 +69,11 @@ RULES = (
         good="""n_letters > 0.85 * word_chars AND n_symbols < 0.1 * n_words
                 AND n_distinct_words > pow(n_words, 0.8)""",
     ),
-    Rule("stop_words", bad="n_words >= 50 AND n_stop_words < 2", good="n_stop_words >= 4"),
+    Rule(
+        "stop_words",
+        bad="n_words >= 50 AND n_stop_words < 0.02 * n_words",
+        good="n_stop_words > 0.1 * n_words",
+    ),
     Rule("sentence_ends", bad="n_sentence_lines < 0.2 * n_lines"),
 )
 
@@ -110,7 +114,7 @@ SIGNALS = {
     "n_exclamations": "octet_length(text) - octet_length(replace(text, '!'))",
     "n_other_chars": f"regexp_count(text, {string(r'[^a-z\x20\pL\pM\x09-\x0D]')})",
     "n_distinct_words": "size(vocabulary)",
-    "n_stop_words": f"size(array_intersect(vocabulary, {array(map(string, STOP_WORDS))}))",
+    "n_stop_words": f"size(filter(words, word -> word IN ({', '.join(map(string, STOP_WORDS))})))",
     "n_capital_words": f"size(filter(vocabulary, word -> word RLIKE {string(r'^\p{Lu}{2}')}))",
 }
 
