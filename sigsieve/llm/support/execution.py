@@ -1,6 +1,7 @@
 """Run batch functions over texts on the executors, in slices of bounded size."""
 
 import io
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -26,6 +27,7 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 Batches = Iterator[pa.RecordBatch]
 
 _contexts_with_package = weakref.WeakSet()
+_shipping = threading.Lock()
 
 
 def _sources(folder: Traversable, name: str) -> Iterator[tuple[str, bytes]]:
@@ -36,18 +38,22 @@ def _sources(folder: Traversable, name: str) -> Iterator[tuple[str, bytes]]:
             yield f"{name}/{entry.name}", entry.read_bytes()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on the executors, once per application."""
-    if spark.sparkContext in _contexts_with_package:
-        return
+def _zipped_package() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _sources(resources.files("sigsieve"), "sigsieve"):
             archive.writestr(name, source)
-    path = new_folder(spark, "sigsieve") + ".zip"
-    files.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(files.qualified(spark, path))
-    _contexts_with_package.add(spark.sparkContext)
+    return content.getvalue()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the library importable on the executors, once per application."""
+    with _shipping:
+        if spark.sparkContext not in _contexts_with_package:
+            path = new_folder(spark, "sigsieve") + ".zip"
+            files.write_bytes(spark, path, _zipped_package())
+            spark.sparkContext.addPyFile(files.qualified(spark, path))
+            _contexts_with_package.add(spark.sparkContext)
 
 
 def column(name: str) -> Column:
