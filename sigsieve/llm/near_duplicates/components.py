@@ -13,9 +13,9 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Link the larger neighbours of each node to its least one."""
-    least = _least_neighbours(edges).withColumnRenamed("node", "root")
+    least = scratch.lookup(_least_neighbours(edges).withColumnRenamed("node", "root"), "least")
     return edges.join(least, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
 
 
@@ -33,9 +33,14 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """For edges between ``node`` and ``root``: each linked node with the least of its component."""
+    """For edges between ``node`` and ``root``: each component's least node as the others' root."""
     edges = edges.selectExpr("greatest(node, root) AS node", "least(node, root) AS root")
     edges = scratch.store(edges.where("node != root").distinct(), "edges")
     while not _are_stars(edges):
-        edges = scratch.store(_small_star(_large_star(edges)).distinct(), "edges")
-    return edges.union(edges.selectExpr("root AS node", "root").distinct())
+        edges = scratch.store(_small_star(_large_star(edges, scratch)).distinct(), "edges")
+    return edges
+
+
+def with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add the ``root`` of each row's ``node``, which is the node itself if it has no other."""
+    return rows.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sigsieve.llm.near_duplicates.components import connected_components
+from sigsieve.llm.near_duplicates.components import connected_components, with_roots
 from sigsieve.llm.near_duplicates.linking import link_groups
 from sigsieve.llm.near_duplicates.sketches import Similarity, min_hashes, odd_sketches, shingle_sets
 from sigsieve.llm.support.arrays import as_lists, matrix_as_lists
@@ -36,6 +36,7 @@ from sigsieve.llm.support.tables import (
     row_key,
     scratch_tables,
 )
+from sigsieve.operators.frames import aggregate
 
 # A block holds about so many sketches; or so many full sets, and fewer if they are large.
 SKETCHES_PER_BLOCK = 256
@@ -43,7 +44,7 @@ SETS_PER_BLOCK = 100
 SHINGLES_PER_BLOCK = 1_000_000
 
 # The row that stands for several: the one with the smallest id, where null is the largest.
-_LEADER = "min(struct({0}.id IS NULL, {0})).{0}".format
+_LEADER = "min(struct(row_key.id IS NULL, row_key)).row_key"
 
 
 def _fingerprint(similarity: Similarity, batches: Batches) -> Iterator[Columns]:
@@ -62,49 +63,54 @@ def _full_sets(similarity: Similarity, batches: Batches) -> Iterator[Columns]:
 
 
 def _distinct_sets(fingerprints: DataFrame) -> DataFrame:
-    """One numbered node per shingle set. Its ``weight`` is the share of a block that it fills."""
+    """One numbered node per shingle set. Its ``weight`` is what it takes up of a block."""
     sets = fingerprints.where("n_shingles > 0").groupBy("set_key")
     shared = [F.first(name).alias(name) for name in ("n_shingles", "bands", "sketch")]
-    weight = f"greatest(1D / {SETS_PER_BLOCK}, n_shingles / {SHINGLES_PER_BLOCK}) AS weight"
-    merged = sets.agg(F.expr(_LEADER("row_key")).alias("row_key"), *shared)
+    weight = f"greatest({SHINGLES_PER_BLOCK // SETS_PER_BLOCK}, n_shingles) AS weight"
+    merged = sets.agg(F.expr(_LEADER).alias("row_key"), *shared)
     return merged.selectExpr("*", weight, "monotonically_increasing_id() AS node")
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
+def _shared_buckets(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """Each node with every band bucket that it is not alone in, and the bucket's size and load."""
     entries = nodes.select("node", "weight", F.explode("bands").alias("group"))
-    sizes = entries.groupBy("group").agg(F.count("*").alias("size"), F.sum("weight").alias("load"))
-    return entries.join(sizes.where("size > 1"), "group")
+    sizes = aggregate(entries, ["group"], size="count(*)", load="sum(weight)")
+    return entries.join(scratch.lookup(sizes.where("size > 1"), "sizes"), "group")
 
 
-def _groups_to_verify(buckets: DataFrame, clusters: DataFrame) -> DataFrame:
+def _groups_to_verify(buckets: DataFrame, clusters: DataFrame, scratch: Scratch) -> DataFrame:
     """The groups in which to compare full sets: a whole cluster, or else each of its buckets.
 
     Both find every link among the candidates. A cluster takes whichever copies its sets less
     often at worst; that is its buckets if it is a long chain rather than a crowd.
     """
-    placed = buckets.join(clusters, "node").withColumn("n_blocks", F.ceil("load"))
+    placed = with_roots(buckets, clusters)
+    placed = placed.withColumn("n_blocks", F.ceil(F.col("load") / SHINGLES_PER_BLOCK))
     nodes = placed.groupBy("node", "root", "weight").agg(
         F.collect_list(F.struct("group", "n_blocks")).alias("buckets"),
         F.sum("n_blocks").alias("copies"),
     )
+    nodes = scratch.store(nodes, "clustered")
     costs = nodes.groupBy("root").agg(
-        F.ceil(F.sum("weight")).alias("n_blocks"), F.avg("copies").alias("by_bucket")
+        F.count("*").alias("size"),
+        F.ceil(F.sum("weight") / SHINGLES_PER_BLOCK).alias("n_blocks"),
+        F.avg("copies").alias("by_bucket"),
     )
     groups = "if(n_blocks <= by_bucket, array(struct(root AS group, n_blocks)), buckets) AS groups"
+    costs = scratch.lookup(costs.where("size > 1"), "costs")
     return nodes.join(costs, "root").selectExpr("node", groups)
 
 
 def _components(
     texts: DataFrame, nodes: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
-    """Each node that has an exact link, with the root of its component."""
-    buckets = scratch.store(_shared_buckets(nodes), "buckets")
+    """The connected components of the exact links between the nodes."""
+    buckets = scratch.store(_shared_buckets(nodes, scratch), "buckets")
     members = buckets.selectExpr("node", "group", f"ceil(size / {SKETCHES_PER_BLOCK}) AS n_blocks")
     members = members.join(nodes.select("node", "sketch"), "node")
     clusters = connected_components(link_groups(members, similarity.sketch_test, scratch), scratch)
 
-    wanted = _groups_to_verify(buckets, clusters).join(nodes, "node")
+    wanted = _groups_to_verify(buckets, clusters, scratch).join(nodes, "node")
     wanted = scratch.store(wanted.select("node", "row_key", "sketch", "groups"), "candidates")
     reread = join_row_keys(texts.selectExpr("*", "row_key.id"), wanted, "id", "text", "semi")
     schema = f"row_key {ROW_KEY_TYPE}, shingles array<bigint>"
@@ -114,6 +120,13 @@ def _components(
     return connected_components(link_groups(members, similarity.exact_test, scratch), scratch)
 
 
+def _leaders(rooted: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``set_key`` with the ``leader`` of its component."""
+    groups = aggregate(rooted, ["root"], leader=_LEADER, size="count(*)")
+    led = rooted.join(scratch.lookup(groups.where("size > 1"), "leaders"), "root", "left")
+    return led.selectExpr("set_key", "coalesce(leader, row_key) AS leader")
+
+
 def group_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -132,11 +145,8 @@ def group_near_duplicates(
         rows = scratch.store(rows, "fingerprints")
         nodes = scratch.store(_distinct_sets(rows), "nodes")
 
-        rooted = nodes.join(_components(texts, nodes, similarity, scratch), "node", "left")
-        rooted = rooted.selectExpr("set_key", "row_key", "coalesce(root, node) AS root")
-        leaders = rooted.groupBy("root").agg(F.expr(_LEADER("row_key")).alias("leader"))
-        leaders = rooted.join(leaders, "root").select("set_key", "leader")
-        led = rows.join(leaders, "set_key", "left")
+        rooted = with_roots(nodes, _components(texts, nodes, similarity, scratch))
+        led = rows.join(_leaders(rooted, scratch), "set_key", "left")
         led = led.withColumn("leader", F.coalesce("leader", "row_key"))
         grouped = led.select(
             F.col("row_key.id").alias(key),

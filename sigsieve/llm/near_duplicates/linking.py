@@ -87,7 +87,7 @@ def _tiles_outside_core(members: DataFrame, edges: DataFrame, scratch: Scratch)
     """Tiles for all pairs of a group except those within its largest known component."""
     sizes = edges.groupBy("group", "root").count()
     largest = sizes.groupBy("group").agg(F.expr("max(struct(count, root)).root AS root"))
-    core = edges.join(largest, ["group", "root"])
+    core = edges.join(scratch.lookup(largest, "cores"), ["group", "root"])
     core = core.selectExpr("group", "explode(array(node, root)) AS node", "true AS in_core")
     marked = members.join(core.distinct(), ["group", "node"], "left").fillna({"in_core": False})
     marked = scratch.store(marked, "crowded")
@@ -99,7 +99,7 @@ def _tiles_outside_core(members: DataFrame, edges: DataFrame, scratch: Scratch)
     )
     own = "if(in_core, n_rest + pmod(xxhash64(node), n_core), pmod(xxhash64(node), n_rest))"
     others = "sequence(0, n_rest - 1 + if(in_core, 0, n_core))"
-    paired = marked.join(counts.where("n_rest > 0"), "group")
+    paired = marked.join(scratch.lookup(counts.where("n_rest > 0"), "blocks"), "group")
     paired = paired.selectExpr("*", f"{own} AS own", f"explode({others}) AS other")
     return paired.selectExpr(
         *marked.columns,

@@ -33,6 +33,14 @@ class Scratch:
         df.write.parquet(path, compression="zstd")
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
+    def lookup(self, summary: DataFrame, name: str) -> DataFrame:
+        """Store a summary that is to be joined back to rows of which many may share one key.
+
+        If it is too large to broadcast, adaptive execution splits the hot keys of the join. It
+        could not do so if the summary were aggregated in the very stage that joins it.
+        """
+        return broadcast_if_small(self.store(summary, name))
+
 
 @contextmanager
 def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Scratch]:

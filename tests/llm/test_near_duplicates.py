@@ -8,7 +8,7 @@ import pytest
 from pytest import approx
 
 from sigsieve.llm.near_duplicates import grouping, sketches
-from sigsieve.llm.near_duplicates.components import connected_components
+from sigsieve.llm.near_duplicates.components import connected_components, with_roots
 from sigsieve.llm.near_duplicates.linking import link_groups
 from sigsieve.llm.near_duplicates.sketches import Similarity
 from sigsieve.llm.support.tables import scratch_tables
@@ -62,6 +62,7 @@ def test_components_of_a_long_chain_and_a_star(spark):
     links = [*zip(order[:39], order[1:40]), *((order[40], leaf) for leaf in order[40:])]
     with scratch_tables(spark, "test") as scratch:
         found = connected_components(small_table(spark, links, "node long, root long"), scratch)
+        found = with_roots(spark.range(60).toDF("node"), found)
         assert sorted(found.collect()) == list(enumerate(_least_reachable(60, links)))
 
 
@@ -74,7 +75,8 @@ def test_a_crowd_is_linked_by_about_one_edge_per_member(spark):
 
     with scratch_tables(spark, "test") as scratch:
         edges = scratch.store(link_groups(crowd, all_but_a_few, scratch), "edges")
-        roots = Counter(row.root for row in connected_components(edges, scratch).collect())
+        rooted = with_roots(crowd, connected_components(edges, scratch))
+        roots = Counter(row.root for row in rooted.collect())
         assert edges.count() < 24_000 and roots == {0: 3, 3: 3, 6: 3, 9: 3, 12: 19_988}
 
 
