@@ -43,6 +43,9 @@ SKETCHES_PER_BLOCK = 256
 SETS_PER_BLOCK = 100
 SHINGLES_PER_BLOCK = 1_000_000
 
+# So many documents make about a million rows in the largest intermediate table.
+_DOCUMENTS_PER_FILE = 20_000
+
 # The row that stands for several: the one with the smallest id, where null is the largest.
 _LEADER = "min(struct(row_key.id IS NULL, row_key)).row_key"
 
@@ -143,6 +146,8 @@ def group_near_duplicates(
     with scratch_tables(docs.sparkSession, "near-duplicates") as scratch:
         rows = map_batches(texts, functools.partial(_fingerprint, similarity), schema)
         rows = scratch.store(rows, "fingerprints")
+        n_cores = docs.sparkSession.sparkContext.defaultParallelism
+        scratch.max_files = max(n_cores, rows.count() // _DOCUMENTS_PER_FILE)
         nodes = scratch.store(_distinct_sets(rows), "nodes")
 
         rooted = with_roots(nodes, _components(texts, nodes, similarity, scratch))

@@ -18,9 +18,14 @@ ROW_KEY_TYPE = "struct<id: bigint, text_hash: bigint>"
 
 
 class Scratch:
-    """Tables in the shared folder that are needed only while one operator runs."""
+    """Tables in the shared folder that are needed only while one operator runs.
+
+    An operator that knows its size can set ``max_files``, so that a session with many shuffle
+    partitions does not scatter small tables over as many files.
+    """
 
     def __init__(self, folder: str):
+        self.max_files: int | None = None
         self._folder = folder
         self._numbers = itertools.count()
 
@@ -30,7 +35,8 @@ class Scratch:
     def store(self, df: DataFrame, name: str) -> DataFrame:
         """Compute the rows once, and return them as stored."""
         path = self.path(name)
-        df.write.parquet(path, compression="zstd")
+        packed = df.coalesce(self.max_files) if self.max_files else df
+        packed.write.parquet(path, compression="zstd")
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
     def lookup(self, summary: DataFrame, name: str) -> DataFrame:
