@@ -28,6 +28,7 @@ from sigsieve.llm.archives.zip_directory import (
 )
 from sigsieve.llm.support.execution import MEGABYTE, Batches, Columns, map_batches
 from sigsieve.llm.support.shared_files import open_file
+from sigsieve.llm.support.tables import checkpointed
 
 RANGE_SCHEMA = "package string, member string, method int, start bigint, length bigint"
 RECORD_SCHEMA = """
@@ -38,6 +39,7 @@ RECORD_SCHEMA = """
 _ARCHIVE_ENDINGS = (".warc", ".warc.gz")
 _INDEX_ENDINGS = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
 _GZIP_MAGIC = b"\x1f\x8b"
+_SIGNS_OF_DAMAGE = (CorruptArchiveError, gzip.BadGzipFile, zlib.error, EOFError, ValueError)
 
 _ROWS_PER_BATCH, _BYTES_PER_BATCH = 10_000, 8 * MEGABYTE
 
@@ -98,7 +100,7 @@ def _per_package(read: Callable[[pa.NativeFile, dict], Iterator[tuple]], batches
         with open_file(package) as file:
             try:
                 yield from ((package, *row) for request in group for row in read(file, request))
-            except (CorruptArchiveError, gzip.BadGzipFile, zlib.error, EOFError, ValueError) as error:
+            except _SIGNS_OF_DAMAGE as error:
                 raise CorruptArchiveError(f"Cannot read {package}: {error}") from error
 
 
@@ -119,8 +121,8 @@ def _from_packages(requests: DataFrame, read: Callable, schema: str) -> DataFram
 
 def find_packages(spark: SparkSession, folder: str, pattern: str = "*.{wacz,zip}") -> DataFrame:
     """The ``package`` paths under a folder. No file is opened."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return reader.load(folder).select(F.col("path").alias("package"))
+    found = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    return found.select(F.col("path").alias("package"))
 
 
 def read_indexes(packages: DataFrame) -> DataFrame:
@@ -165,5 +167,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits, others = records.where(is_revisit).drop(*inherited), records.where(~is_revisit)
     originals = others.selectExpr("record_id AS refers_to_id", "page_id AS refers_to", *inherited)
-    resolved = revisits.join(originals.dropDuplicates(["refers_to_id"]), "refers_to_id", "left")
+    referred = originals.join(revisits.select("refers_to_id").distinct(), "refers_to_id")
+
+    # Stored first, so that adaptive execution can split the revisits of a much copied page.
+    stored = checkpointed(referred.dropDuplicates(["refers_to_id"]))
+    resolved = revisits.join(stored, "refers_to_id", "left")
     return others.unionByName(resolved, allowMissingColumns=True)

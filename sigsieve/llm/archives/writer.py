@@ -11,6 +11,7 @@ import uuid
 import zipfile
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from posixpath import basename
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -27,7 +28,9 @@ from sigsieve.sources import files
 _ARCHIVE, _INDEX, _MANIFEST = "archive/data.warc.gz", "indexes/index.cdxj", "datapackage.json"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _GZIP_LEVEL = 4
 
 # A package's index is sorted in memory, so it is closed after so many records at the latest.
@@ -78,8 +81,9 @@ def _fill(package: zipfile.ZipFile, pages: Iterator[_Page], captured: datetime,
     with package.open(_ARCHIVE, "w", force_zip64=True) as archive:
         for page in itertools.islice(pages, _RECORDS_PER_PACKAGE):
             record, entry = _as_record(page, captured)
-            entry |= {"filename": _ARCHIVE.partition("/")[2], "offset": size, "length": len(record)}
-            lines.append(f"{_index_key(entry['url'])} {captured:%Y%m%d%H%M%S} {json.dumps(entry)}\n")
+            entry |= {"filename": basename(_ARCHIVE), "offset": size, "length": len(record)}
+            key = _index_key(entry["url"])
+            lines.append(f"{key} {captured:%Y%m%d%H%M%S} {json.dumps(entry)}\n")
             checksum.update(record)
             size += archive.write(record)
             if size >= limit:
@@ -88,8 +92,8 @@ def _fill(package: zipfile.ZipFile, pages: Iterator[_Page], captured: datetime,
     package.writestr(_INDEX, index, zipfile.ZIP_DEFLATED)
     contents = (_ARCHIVE, size, checksum), (_INDEX, len(index), hashlib.sha256(index))
     resources = [
-        {"name": path.partition("/")[2], "path": path, "bytes": n, "hash": f"sha256:{h.hexdigest()}"}
-        for path, n, h in contents
+        {"name": basename(path), "path": path, "bytes": n, "hash": f"sha256:{summed.hexdigest()}"}
+        for path, n, summed in contents
     ]
     manifest = {"profile": "data-package", "wacz_version": "1.1.1", "resources": resources}
     package.writestr(_MANIFEST, json.dumps(manifest))
@@ -122,7 +126,7 @@ def write_packages(
     responses and the others revisit it. A null id is never the smallest of several, null html is
     empty, and a missing URL becomes ``about:blank``. Other columns are ignored.
 
-    The returned list is the archive: a task that was lost may have left a package that is not in it.
+    The returned list is the archive: a lost task may have left a package that is not in it.
     """
     spark = pages.sparkSession
     payload = F.coalesce(column(html).cast("binary"), F.lit(b"")).alias("payload")

@@ -10,7 +10,7 @@ n-grams to look at, so neither the benchmark is broadcast nor the corpus shuffle
 """
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,9 +49,16 @@ SEGMENT_WORDS = 128
 _MARGIN = 3 * SEGMENT_WORDS // 2
 
 _MIN_BITMAP_BITS, _MAX_BITMAP_BITS = 20, 28
+_SLICE_BYTES = 2 * MEGABYTE
 _START_BITS = 12
 _ALIGNMENTS_AT_ONCE = 256
 
+_PASSAGE_SCHEMA = f"""
+    row_key {ROW_KEY_TYPE}, cell bigint, start bigint, passage array<bigint>, seeds array<bigint>"""
+_ALIGNMENT_SCHEMA = f"""
+    row_key {ROW_KEY_TYPE}, segment bigint, n_words int,
+    score int, start_word bigint, end_word bigint"""
+
 
 @dataclass(frozen=True)
 class Criteria:
@@ -107,7 +114,7 @@ def _stretches(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> p
 def _cut_segments(seed_words: int, batches: Batches) -> Iterator[Columns]:
     """Half-overlapping segments of each item, of which the last ends where the item does."""
     stride = SEGMENT_WORDS // 2
-    for batch in text_slices(batches, MEGABYTE):
+    for batch in text_slices(batches, _SLICE_BYTES):
         words = plain_words(batch["text"])
         excess = np.maximum(words.lengths - SEGMENT_WORDS, 0)
         n_segments = (1 + (excess + stride - 1) // stride) * (words.lengths >= seed_words)
@@ -122,14 +129,14 @@ def _cut_segments(seed_words: int, batches: Batches) -> Iterator[Columns]:
 
 
 def _count_seeds(bitmap: _Bitmap, seed_words: int, batches: Batches) -> Iterator[Columns]:
-    for batch in text_slices(batches, 4 * MEGABYTE):
+    for batch in text_slices(batches, _SLICE_BYTES):
         words = plain_words(batch["text"])
         seeds = ngram_hashes(words.hashes(), words.offsets, seed_words)[0].view(np.int64)
         yield np.unique(seeds[bitmap.may_hold(seeds)], return_counts=True)
 
 
 def _cut_passages(bitmap: _Bitmap, seed_words: int, batches: Batches) -> Iterator[Columns]:
-    for batch in text_slices(batches, 4 * MEGABYTE):
+    for batch in text_slices(batches, _SLICE_BYTES):
         words = plain_words(batch["text"])
         hashes = words.hashes()
         seeds, places = ngram_hashes(hashes, words.offsets, seed_words)
@@ -197,6 +204,19 @@ def _rare_seeds(seeds: DataFrame, corpus_counts: DataFrame, criteria: Criteria)
     return ranked.where(is_seed).select("seed", "segment")
 
 
+def _copies(
+    passages: DataFrame, seeds: DataFrame, segments: DataFrame, criteria: Criteria
+) -> DataFrame:
+    """The alignments that meet the criteria, of each passage with the segments that seed it."""
+    hits = passages.select("row_key", "cell", F.explode("seeds").alias("seed"))
+    candidates = hits.join(seeds, "seed").drop("seed").distinct().join(segments, "segment")
+    pairs = candidates.join(passages.drop("seeds"), ["row_key", "cell"])
+    by_similarity = f"{criteria.min_similarity} * n_words"
+    needed = f"greatest(least(n_words, {criteria.min_words}), {by_similarity})"
+    aligned = map_batches(pairs, _align_pairs, _ALIGNMENT_SCHEMA)
+    return aligned.where(f"score >= {MATCH} * least({needed}, {criteria.enough_words})")
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -208,45 +228,43 @@ def find_contamination(
 ) -> DataFrame:
     """One row per document and item that it holds, with the best alignment of the two.
 
-    The columns are both ids, ``score``, ``similarity`` (1 for a whole copy), the span ``start_word``
-    to ``end_word`` (from 0, end excluded; the first of equally good ones), and the ``row_key``.
-    Null and empty texts, and items shorter than a seed, match nothing. Null ids are reported like
-    others, repeated rows once. Other columns are ignored.
+    The columns are both ids, ``score``, ``similarity`` (1 for a whole item or segment), the span
+    ``start_word`` to ``end_word`` (from 0, end excluded; the first of equally good ones), and the
+    ``row_key``. Null and empty texts, and items shorter than a seed, match nothing. Null ids are
+    reported like others, repeated rows once. Other columns are ignored.
     """
     texts = docs.select(row_key(key, text).alias("row_key"), text_of(text).alias("text"))
     items = benchmark.select(column(item_key).alias("item_id"), text_of(item_text).alias("text"))
 
-    def scan(seeds: DataFrame, function, rows: DataFrame, schema: str) -> DataFrame:
+    def scan(seeds: DataFrame, function: Callable, rows: DataFrame, schema: str) -> DataFrame:
         bound = functools.partial(function, _Bitmap.of(seeds), criteria.seed_words)
         return map_batches(rows, bound, schema)
 
     with scratch_tables(docs.sparkSession, "decontamination") as scratch:
         schema = f"item_id {items.dtypes[0][1]}, words array<bigint>, seeds array<bigint>"
         cut = map_batches(items, functools.partial(_cut_segments, criteria.seed_words), schema)
-        cut = scratch.store(cut.withColumn("segment", F.xxhash64("words")), "segments")
-        segments = cut.select("segment", "words").distinct()
+        cut = scratch.store(cut.distinct().withColumn("segment", F.xxhash64("words")), "items")
+        segments = scratch.store(cut.select("segment", "words").distinct(), "segments")
         seeds = cut.select("segment", F.explode("seeds").alias("seed")).distinct()
         seeds = scratch.store(seeds, "seeds")
 
         counts = scan(seeds, _count_seeds, texts.select("text"), "seed bigint, n bigint")
         seeds = scratch.store(_rare_seeds(seeds, counts, criteria), "rare-seeds")
-
-        schema = "cell bigint, start bigint, passage array<bigint>, seeds array<bigint>"
-        passages = scan(seeds, _cut_passages, texts, f"row_key {ROW_KEY_TYPE}, {schema}")
-        passages = scratch.store(passages, "passages")
-        hits = passages.select("row_key", "cell", F.explode("seeds").alias("seed"))
-        candidates = hits.join(seeds, "seed").drop("seed").distinct()
-        pairs = candidates.join(segments, "segment").join(passages.drop("seeds"), ["row_key", "cell"])
-
-        schema = "segment bigint, n_words int, score int, start_word bigint, end_word bigint"
-        aligned = map_batches(pairs, _align_pairs, f"row_key {ROW_KEY_TYPE}, {schema}")
-        floor = f"greatest(least(n_words, {criteria.min_words}), {criteria.min_similarity} * n_words)"
-        copies = aligned.where(f"score >= {MATCH} * least({floor}, {criteria.enough_words})")
-        copies = copies.join(cut.select("segment", "item_id").distinct(), "segment")
-        best = first_rows(copies, ["row_key", "item_id"], "score DESC, start_word, end_word, n_words")
-        similarity = (F.col("score") / (MATCH * F.col("n_words"))).alias("similarity")
-        ids = F.col("row_key.id").alias(key), F.col("item_id").alias(item_key)
-        return checkpointed(best.select(*ids, "score", similarity, "start_word", "end_word", "row_key"))
+        passages = scratch.store(scan(seeds, _cut_passages, texts, _PASSAGE_SCHEMA), "passages")
+
+        copies = _copies(passages, seeds, segments, criteria)
+        named = copies.join(cut.select("segment", "item_id"), "segment")
+        best_first = "score DESC, start_word, end_word, n_words"
+        matches = first_rows(named, ["row_key", "item_id"], best_first).select(
+            F.col("row_key.id").alias(key),
+            F.col("item_id").alias(item_key),
+            "score",
+            F.expr(f"score / ({MATCH} * n_words) AS similarity"),
+            "start_word",
+            "end_word",
+            "row_key",
+        )
+        return checkpointed(matches)
 
 
 def drop_contaminated(

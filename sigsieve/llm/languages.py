@@ -199,8 +199,8 @@ def train_language_identifier(
     if order < 1 or not 0 <= rejected_share < 1:
         raise InvalidOptionError("The order is at least 1, and the rejected share is below 1")
     spark = docs.sparkSession
-    labelled = docs.select(column(language).cast("string").alias("lang"), text_of(text).alias("text"))
-    labelled = labelled.where("lang IS NOT NULL")
+    label = column(language).cast("string").alias("lang")
+    labelled = docs.select(label, text_of(text).alias("text")).where("lang IS NOT NULL")
     set_aside = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_ONE_IN)) == 0
     sizes = labelled.groupBy("lang").agg(F.count_if(~set_aside).alias("n"))
     sizes = dict(zip(*fetch_small(sizes, MAX_LANGUAGES, "languages").to_pydict().values()))

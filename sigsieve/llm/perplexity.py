@@ -121,7 +121,8 @@ def _store_tokens(vocabulary: HashArrays, shard: int, blocks: Iterator[bytes | N
     frequencies = counts.measures[0].astype(np.int64)
     ranks = np.argsort(np.argsort(-frequencies, kind="stable"))
     ids = ranks * vocabulary.n_shards + shard + 1
-    vocabulary.write_shard(shard, hash_columns(counts.grams), narrowed(np.stack([ids, frequencies])))
+    values = narrowed(np.stack([ids, frequencies]))
+    vocabulary.write_shard(shard, hash_columns(counts.grams), values)
     return ()
 
 

@@ -20,14 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from sigsieve.errors import InvalidOptionError
-from sigsieve.llm.support.arrays import as_lists, offsets_of, row_numbers, run_starts
+from sigsieve.llm.support.arrays import as_lists, offsets_of
 from sigsieve.llm.support.execution import MEGABYTE, Columns, annotate, column, text_of
 from sigsieve.llm.support.pieces import Kind, PieceModel, automaton, read_model_file
 from sigsieve.llm.support.words import python_strings
 
-_SLICE_BYTES = 6 * MEGABYTE
-_SLICE_IDS = 2_000_000
-_REMEMBERED_PAIRS = 300_000
+_SLICE_BYTES = 3 * MEGABYTE
+_SLICE_IDS = 1_000_000
+_REMEMBERED_PAIRS = 100_000
 
 # SentencePiece shows every byte of a broken character as a replacement character of its own.
 _EACH_BYTE = "sigsieve.replace_each_byte"
@@ -143,11 +143,12 @@ class _Decoder:
         ids = np.where((ids >= 0) & (ids < n_pieces), ids, self.unknown_id)
 
         # The first piece of a text loses the space that encoding has put before it.
-        controls, shown = np.flatnonzero(self.is_control[ids]), np.flatnonzero(~self.is_control[ids])
-        ids[shown[run_starts(row_numbers(offsets)[shown])]] += n_pieces
+        is_control = self.is_control[ids]
+        shown = np.flatnonzero(~is_control)
+        ids[shown[np.unique(np.searchsorted(shown, offsets))[:-1]]] += n_pieces
 
         # Bytes on the two sides of a control piece never form one character.
-        cuts = np.union1d(offsets, controls)
+        cuts = np.union1d(offsets, np.flatnonzero(is_control))
         stretches = pc.binary_join(as_lists(self.surfaces.take(ids), cuts), b"")
         parts = [stretch.decode(errors=_EACH_BYTE) for stretch in python_strings(stretches)]
         return ["".join(parts[a:b]) for a, b in itertools.pairwise(np.searchsorted(cuts, offsets))]

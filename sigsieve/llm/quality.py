@@ -34,6 +34,8 @@ STOP_WORDS = """
 
 _WORD = string(r"[^\x20\x09-\x0D]+")
 _SYMBOL = string(r"[#*$%&|<>]")
+_NO_LETTER = string(r"[^\pL\pM\x20\x09-\x0D]")
+_IN_CAPITALS = string(r"^\p{Lu}{2}")
 _ENDS_SENTENCE = string(r"""[.?!…。]["')»”]?\s*$""")
 
 # Before any evidence, a rule counts as right in 8 of 10 votes. Estimates stay within the bounds.
@@ -93,14 +95,14 @@ def _repeat_words(words: str) -> str:
     hashes = f"transform({starts}, start -> xxhash64({window('start')}))"
     windows = f"""sort_array(transform(hashes, (hash, i) ->
         struct(hash, array_join({window('i + 1')}, ' ') AS words, i AS start)))"""
-    repeated = """sort_array(transform(filter(windows, (w, i) ->
-        w.words = get(windows, i - 1).words OR w.words = get(windows, i + 1).words), w -> w.start))"""
+    repeated = """sort_array(filter(windows, (w, i) ->
+        w.words = get(windows, i - 1).words OR w.words = get(windows, i + 1).words).start)"""
     covered = f"""aggregate(
         transform(repeated, (start, i) -> least({REPEAT_WINDOW}, get(repeated, i + 1) - start)),
         0, (total, n) -> total + n)"""
     exact = _let(windows, "windows", _let(repeated, "repeated", covered))
-    screened = _let(hashes, "hashes", f"if(size(array_distinct(hashes)) = size(hashes), 0, {exact})")
-    return f"if(size({words}) > {REPEAT_WINDOW}, {screened}, 0)"
+    screened = f"if(size(array_distinct(hashes)) = size(hashes), 0, {exact})"
+    return f"if(size({words}) > {REPEAT_WINDOW}, {_let(hashes, 'hashes', screened)}, 0)"
 
 
 SIGNALS = {
@@ -110,12 +112,12 @@ SIGNALS = {
     "n_dup_lines": "size(lines) - size(array_distinct(lines))",
     "n_repeat_words": _repeat_words("words"),
     "n_lines": "size(lines)",
-    "n_sentence_lines": f"size(filter(lines, line -> right(rtrim(line), 4) RLIKE {_ENDS_SENTENCE}))",
+    "n_sentence_lines": f"size(filter(lines, x -> right(rtrim(x), 4) RLIKE {_ENDS_SENTENCE}))",
     "n_exclamations": "octet_length(text) - octet_length(replace(text, '!'))",
-    "n_other_chars": f"regexp_count(text, {string(r'[^a-z\x20\pL\pM\x09-\x0D]')})",
+    "n_other_chars": f"regexp_count(text, {_NO_LETTER})",
     "n_distinct_words": "size(vocabulary)",
     "n_stop_words": f"size(filter(words, word -> word IN ({', '.join(map(string, STOP_WORDS))})))",
-    "n_capital_words": f"size(filter(vocabulary, word -> word RLIKE {string(r'^\p{Lu}{2}')}))",
+    "n_capital_words": f"size(filter(vocabulary, word -> word RLIKE {_IN_CAPITALS}))",
 }
 
 

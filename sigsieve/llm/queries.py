@@ -64,7 +64,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = find_contamination(docs, read_corpus_table(spark, data_dir, "benchmark"))
     best = F.max(F.struct("similarity", "item_id", "start_word", "end_word")).alias("best")
     found = matches.groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("n_items"), best)
-    judged = docs.select("doc_id").join(found, F.expr("doc_id <=> id"), "left").fillna({"n_items": 0})
+    judged = docs.select("doc_id").join(found, F.expr("doc_id <=> id"), "left")
+    judged = judged.fillna({"n_items": 0})
     return judged.selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "best.*")
 
 
@@ -192,7 +193,8 @@ NEAR_DUPLICATE_GROUPS_SQL = f"""
         SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
         FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
     links AS MATERIALIZED (
-        SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+        SELECT one, other
+        FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
         WHERE 100 * n >= 80 * (a.n_shingles + b.n_shingles - n)),
     reached(doc_id, target) AS (
         SELECT doc_id, doc_id FROM sizes

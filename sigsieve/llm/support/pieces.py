@@ -101,8 +101,10 @@ class PieceModel:
         if any(re.search("[^ ] ", text) for text in self.scores):
             raise InvalidOptionError("Models whose pieces span several words are not supported")
 
-        rewrites = self.squeezes_spaces or normalizer.get(_NORMALIZER_RULES)
-        self._rules = sentencepiece.SentencePieceProcessor(model_proto=content) if rewrites else None
+        # Compiled normalisation rules, such as NFKC, are left to the library that compiled them.
+        self._rules = None
+        if self.squeezes_spaces or normalizer.get(_NORMALIZER_RULES):
+            self._rules = sentencepiece.SentencePieceProcessor(model_proto=content)
 
     def _normalize(self, texts: pa.Array) -> pa.Array:
         if self._rules is not None:
@@ -125,7 +127,7 @@ class PieceModel:
 
 
 class MatchState:
-    """A state of an Aho-Corasick automaton. ``matches`` are the words ending here, longest first."""
+    """A state of an Aho-Corasick automaton. ``matches`` end here, and come longest first."""
 
     __slots__ = ("children", "fallback", "matches")
 

@@ -88,7 +88,7 @@ def plain_words(texts: pa.Array) -> Words:
 def ngram_hashes(
     hashes: np.ndarray, offsets: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every run of ``width`` words within a text, and the flat position it starts at."""
+    """The hash of every run of ``width`` words within a text, and its flat position."""
     starts = ranges(offsets[:-1], np.maximum(np.diff(offsets) - width + 1, 0))
     n_runs = max(len(hashes) - width + 1, 0)
     runs = hash_columns([hashes[shift : shift + n_runs] for shift in range(width)])

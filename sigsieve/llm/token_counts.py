@@ -22,6 +22,8 @@ from sigsieve.llm.support.words import python_strings
 # SentencePiece scores an unknown character so much lower than its least likely piece.
 UNKNOWN_PENALTY = 10.0
 
+_SLICE_BYTES = 12 * MEGABYTE
+
 # Sorted pre-tokens go into a new trie after so many bytes, which keeps every trie small.
 _TRIE_BYTES = 20_000
 
@@ -105,5 +107,9 @@ def count_tokens(docs: DataFrame, model_path: str, text: str = "text") -> DataFr
     """
     content = read_model_file(model_path)
     _counter(content)
+
+    def counted(texts: pa.Array) -> Columns:
+        return _counter(content).count(texts)
+
     schema = "n_pre_tokens bigint, n_tokens bigint, log_probability double"
-    return annotate(docs, text_of(text), lambda t: _counter(content).count(t), schema, 12 * MEGABYTE)
+    return annotate(docs, text_of(text), counted, schema, _SLICE_BYTES)

@@ -42,7 +42,7 @@ log = logging.getLogger(__name__)
 _N_FOLDS = 8
 _N_CALIBRATION_FOLDS = 2
 _ROWS_PER_FITTING_TASK = 10_000
-_SLICE_BYTES = 6 * MEGABYTE
+_SLICE_BYTES = 3 * MEGABYTE
 
 
 def _as_vectors(rows: DataFrame) -> DataFrame:

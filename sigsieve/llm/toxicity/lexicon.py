@@ -107,14 +107,16 @@ def _count_given_terms(terms: pa.Array, batches: Batches) -> Iterator[Columns]:
 
 
 def learn_lexicon(sample: DataFrame, n_folds: int, max_terms: int) -> Lexicon:
-    """Count, in a sample with ``text``, ``label`` and ``fold``, the commonest terms of toxic texts."""
+    """Count the commonest terms of toxic texts in a sample of ``text``, ``label`` and ``fold``."""
     toxic = sample.where("label = 1").select("text")
     frequent = map_batches(toxic, _count_all_terms, "term string, n bigint").groupBy("term")
     frequent = frequent.agg(F.sum("n").alias("n")).where(F.col("n") >= _MIN_TOXIC_TEXTS)
-    terms = frequent.orderBy(F.desc("n"), "term").limit(max_terms).toArrow()["term"].combine_chunks()
+    commonest = frequent.orderBy(F.desc("n"), "term").limit(max_terms)
+    terms = commonest.toArrow()["term"].combine_chunks()
 
     parts = sample.selectExpr("text", "2 * fold + label AS part")
-    cells = map_batches(parts, functools.partial(_count_given_terms, terms), "cell bigint, n bigint")
+    count = functools.partial(_count_given_terms, terms)
+    cells = map_batches(parts, count, "cell bigint, n bigint")
     cells = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     n_texts = np.zeros((n_folds, 2, len(terms)), np.int32)
     n_texts.put(cells["cell"].to_numpy(), cells["n"].to_numpy())

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigsieve.errors import InvalidOptionError
+from sigsieve.functions.sql import array
 from sigsieve.llm.support.execution import text_of
 from sigsieve.llm.support.tables import checkpointed, scratch_tables
 
@@ -21,7 +22,7 @@ RULE_SCHEMA = "verdict string, host string, path string"
 _URL = r"://([^/?#]*)([^?#]*)"
 _SAMPLES_PER_RANGE = 30
 
-# UTF-8 never holds these bytes. The first sets a key off from its salt; the second ends an interval.
+# UTF-8 never holds these bytes. One sets a key off from its salt; the other ends an interval.
 _BEFORE_SALT, _AFTER_ALL = b"\xfe", b"\xff"
 
 
@@ -48,7 +49,7 @@ def _range_bounds(points: DataFrame) -> list[bytes]:
 
 def _range_of(position: Column, bounds: list[bytes]) -> Column:
     """The number of bounds up to the position, by binary search."""
-    listed = F.expr(f"CAST(array({', '.join(f"X'{b.hex()}'" for b in bounds)}) AS ARRAY<BINARY>)")
+    listed = F.expr(array(f"X'{bound.hex()}'" for bound in bounds)).cast("array<binary>")
     steps = F.lit([1 << power for power in range(len(bounds).bit_length(), -1, -1)])
 
     def advance(found: Column, step: Column) -> Column:
@@ -133,7 +134,7 @@ def judge_urls(
 
         hosts = rules.selectExpr("host_key AS prefix", "host_key AS value").distinct()
         under = enclosing_prefixes(targets.withColumn("key", _host_key(F.col("host"))), hosts)
-        under = scratch.store(under.select("host", "path", F.explode("stack").alias("above")), "hosts")
+        under = scratch.store(under.selectExpr("host", "path", "explode(stack) AS above"), "hosts")
 
         name = F.concat("host", "path")
         ranked = F.struct(F.length(name), F.length("host"), name.alias("rule"), "verdict")

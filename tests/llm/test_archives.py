@@ -41,12 +41,12 @@ def _zip(members: dict[str, bytes], method: int = zipfile.ZIP_STORED) -> bytes:
 def test_members_are_read_in_place(monkeypatch, method, zip64):
     if zip64:
         monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 100)
-    members = {"a": Random(0).randbytes(3_000_000), "dir/é": b"short", "empty": b"", "z": bytes(9**7)}
+    members = {"a": Random(0).randbytes(9**7), "dir/é": b"short", "empty": b"", "z": bytes(9**7)}
     content = _zip(members, method)
     assert (b"PK\x06\x06" in content[-300:]) == zip64
     file = pa.BufferReader(content)
-    found = {m.name: open_range(file, m.start, m.length, m.method).read() for m in list_members(file)}
-    assert found == members
+    streams = {m.name: open_range(file, m.start, m.length, m.method) for m in list_members(file)}
+    assert {name: stream.read() for name, stream in streams.items()} == members
 
 
 def test_damage_is_reported():

@@ -28,7 +28,7 @@ CASES = {
     "verbatim": (_around(ITEMS[0], 110), 0),
     "restyled": (",\n".join(ITEMS[0]).upper(), 0),
     "every fifth word changed": (_around([w if i % 5 else "x" for i, w in enumerate(ITEMS[1])]), 1),
-    "words added and lost": (_around([*ITEMS[1][:9], "a", "b", *ITEMS[1][9:19], *ITEMS[1][22:30]]), 1),
+    "added and lost": (_around([*ITEMS[1][:9], "a", "b", *ITEMS[1][9:19], *ITEMS[1][22:30]]), 1),
     "end of a very long text": (_around(ITEMS[1], 200_000), 1),
     "middle of a long item": (_around(ITEMS[3][300:330]), 3),
     "whole short item": (_around(ITEMS[4]), 4),

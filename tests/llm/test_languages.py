@@ -31,7 +31,8 @@ def test_cross_entropies_follow_the_definition(spark, tmp_path):
     train = {"x": "Abra cadabra, abra-bar 42 bar", "y": "Été cèdre; barbe à papa"}
     texts = ["ABRA barbe!", "d'été 7cab", "qq", "a" * 1_100_000 + "b"]
     docs = small_table(spark, list(train.items()), SCHEMA)
-    rows = by_id(train_language_identifier(docs, str(tmp_path), 3).identify(documents(spark, texts)))
+    identifier = train_language_identifier(docs, str(tmp_path), order=3)
+    rows = by_id(identifier.identify(documents(spark, texts)))
 
     def runs(text: str) -> list[str]:
         return re.findall(r"[^\W\d]+", text.lower())

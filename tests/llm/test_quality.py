@@ -44,7 +44,8 @@ def test_accuracies_are_recovered_without_labels(spark):
     rows = small_table(spark, [(row,) for row in votes.tolist()], "votes array<bigint>")
     model = quality.fit_label_model(rows, 5)
     assert [model.good_share, *model.accuracies] == approx([0.7, *accuracies], abs=0.02)
-    for pattern, posterior in rows.distinct().selectExpr("*", model.posterior_sql("votes")).collect():
+    posteriors = rows.distinct().selectExpr("*", model.posterior_sql("votes"))
+    for pattern, posterior in posteriors.collect():
         assert posterior == approx(model.posterior(pattern))
     with pytest.raises(InvalidOptionError):
         quality.fit_label_model(rows, quality.MAX_RULES + 1)

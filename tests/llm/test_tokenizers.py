@@ -40,6 +40,10 @@ def _model_file(scores: dict[str, float], model_type: int, with_bytes: bool = Fa
     return listed + _field(2, trainer) + _field(3, b"\x20\x00")
 
 
+def _encode(content: bytes, texts: list[str]) -> list[list[int]]:
+    return piece_codec._encoder(content).encode(pa.array(texts)).to_pylist()
+
+
 def _library(content: bytes) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_proto=content)
 
@@ -57,13 +61,13 @@ def library(content):
 @settings(deadline=None, max_examples=300)
 @given(texts=st.lists(ANY_TEXT, min_size=1, max_size=5))
 def test_any_text_gets_the_ids_of_the_library(content, library, texts):
-    assert piece_codec._encoder(content).encode(pa.array(texts)).to_pylist() == library.encode(texts)
+    assert _encode(content, texts) == library.encode(texts)
 
 
 def test_every_piece_and_random_pairs_get_the_ids_of_the_library(content, library):
     pieces, random = list(PieceModel(content).scores), Random(0)
     texts = [*pieces, *("".join(random.choices(pieces, k=3)).replace(" ", "") for _ in range(5000))]
-    assert piece_codec._encoder(content).encode(pa.array(texts)).to_pylist() == library.encode(texts)
+    assert _encode(content, texts) == library.encode(texts)
 
 
 @settings(deadline=None, max_examples=300)
@@ -72,7 +76,7 @@ def test_every_piece_and_random_pairs_get_the_ids_of_the_library(content, librar
 )
 def test_any_ids_get_the_text_of_the_library(content, library, ids):
     lists = pa.array([ids, [], ids], pa.list_(pa.int32()))
-    assert piece_codec._decoder(content).decode(lists) == [library.decode(ids), "", library.decode(ids)]
+    assert piece_codec._decoder(content).decode(lists) == list(map(library.decode, [ids, [], ids]))
 
 
 @settings(deadline=None, max_examples=300)
@@ -83,8 +87,7 @@ def test_any_ids_get_the_text_of_the_library(content, library, ids):
 )
 def test_vocabularies_with_ties_and_gaps_agree_with_the_library(scores, texts, with_bytes):
     merges, unigram = (_model_file(scores | {" ": -3}, t, with_bytes) for t in (MERGES, UNIGRAM))
-    ids = piece_codec._encoder(merges).encode(pa.array(texts))
-    assert ids.to_pylist() == _library(merges).encode(texts)
+    assert _encode(merges, texts) == _library(merges).encode(texts)
     _, counts, _ = token_counts._counter(unigram).count(pa.array(texts))
     assert list(counts) == [len(each) for each in _library(unigram).encode(texts)]
 
@@ -109,7 +112,8 @@ def test_documents_are_counted_as_the_library_counts_with_the_same_scores(spark,
     docs = with_clashes(documents(spark, TEXTS).coalesce(1), "n_tokens")
     rows = by_id(token_counts.count_tokens(docs, piece_model_path()))
     # The library adds up in single precision, which can tip near ties in a long text.
-    assert [row.n_tokens for row in rows] == approx([len(unigram.encode(t or "")) for t in TEXTS], 2e-3)
+    expected = [len(unigram.encode(text or "")) for text in TEXTS]
+    assert [row.n_tokens for row in rows] == approx(expected, rel=2e-3)
     assert rows[3].log_probability == approx(scores[" one"]) and rows[4].n_pre_tokens == 5
 
 

@@ -47,7 +47,8 @@ def test_the_longest_fitting_rule_decides(spark):
     rules = [(random.choice(["allow", "block"]), *place(0)) for _ in range(200)]
     rules += [("block", "a.org", ""), ("allow", "b.or", "/x"), ("block", "b.or", "/x")]
     urls = [*ODD_URLS, *ODD_URLS, *("https://{}{}".format(*place(1)) for _ in range(1500))]
-    pages = with_clashes(small_table(spark, list(zip(urls)), "url string"), "host", "verdict", "key")
+    pages = small_table(spark, list(zip(urls)), "url string")
+    pages = with_clashes(pages, "host", "verdict", "key")
     ignored = [("block", None, "/"), (None, "org", "/"), ("maybe", "org", "/")]
     judged = judge_urls(pages, small_table(spark, rules + ignored, RULE_SCHEMA), bare_hosts=False)
     expected = [(url, *_judge(url, rules), "kept") for url in urls]
