@@ -1,4 +1,4 @@
-"""From raw documents to token ids: drop what is toxic, poor, repeated or leaked, and encode the rest.
+"""From documents to token ids: drop what is toxic, poor, repeated or leaked, and encode the rest.
 
 Every stage takes the session, the documents that the stage before has kept, and the data folder.
 The filters return rows unchanged, extra columns included. In all stages a null text is an empty
