@@ -1,63 +1,87 @@
 """Keep a reporting table of the latest prediction per model and event."""
 
-from collections.abc import Iterable
+import itertools
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sigsieve.operators.frames import small_table
 from sigsieve.operators.predictions import latest_predictions
 from sigsieve.sources.files import join
+from sigsieve.sources.stores import write_and_read
 from sigsieve.sources.tables import SCHEMAS
 from sigsieve.streaming.job import StreamingJob
+from sigsieve.streaming.ledger import Entry
+
+
+class _Layer(NamedTuple):
+    """A folder with at most one row per model and event. The first layer is the base."""
+
+    slot: int
+    n_rows: int
+
+
+def _layers(entry: Entry) -> list[_Layer]:
+    return [_Layer(*layer) for layer in entry.notes.get("layers", ())]
 
 
 @dataclass(frozen=True)
 class LatestPredictions(StreamingJob):
-    """Upsert arriving rows of the prediction log into a partitioned Parquet table.
+    """Upsert arriving rows of the prediction log into a Parquet table, at the cost of the batch.
 
-    Blocks of consecutive event ids go round-robin into buckets, and a batch rewrites only the
-    buckets that it touches: few, as long as events are scored roughly in the order of their ids.
-    A bucket's merge is spread over all tasks, however large the bucket is.
+    A batch appends its own latest rows as a delta, and a reader picks the latest of all layers.
+    Once the deltas reach ``delta_share`` of the base, all are compacted into a new base. Beyond
+    ``max_deltas``, the newest small deltas are merged with each other.
 
-    Bucket b alternates between the folders of slot 2b and slot 2b + 1, and the ledger lists the
-    live ones. A batch never writes to a live slot, so a stop halfway leaves the table as it was.
+    The ledger lists the live layers. A batch writes to a slot that is neither live nor was so
+    before the last batch, so neither a stop halfway nor a running reader sees a torn table.
     """
 
-    n_buckets: int = 256
-    ids_per_block: int = 2**26
+    delta_share: float = 0.25
+    max_deltas: int = 16
 
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
         return arriving.writeStream.foreachBatch(self.upsert)
 
+    def _n_kept(self, layers: Sequence[_Layer], n_arriving: int) -> int:
+        """How many of the first layers stay as they are. The others are merged with the batch."""
+        sizes = [layer.n_rows for layer in layers]
+        if not sizes or sum(sizes[1:]) + n_arriving >= self.delta_share * sizes[0]:
+            return 0
+        if len(sizes) <= self.max_deltas:
+            return len(sizes)
+        n_kept = len(sizes) - 1
+        while n_kept > 1 and sizes[n_kept - 1] <= 2 * (sum(sizes[n_kept:]) + n_arriving):
+            n_kept -= 1
+        return n_kept
+
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge a batch, unless it is merged already. A table keeps its first bucket sizes."""
+        """Merge a batch, unless it is merged already."""
         last = self.ledger.last()
         if last.batch_id >= batch_id:
             return
-        n_buckets, ids_per_block = last.notes.get("sizes", (self.n_buckets, self.ids_per_block))
-        bucket = F.expr(f"pmod(event_id DIV {ids_per_block}, {n_buckets})")
-        touched = {number for (number,) in batch.select(bucket).distinct().collect()}
-        live = set(last.notes.get("slots", ()))
-        outdated = {slot for slot in live if slot // 2 in touched}
-
-        merged = latest_predictions(self._read(outdated).unionByName(batch))
-        free_slot = 2 * bucket + (2 * bucket).isin(outdated).cast("int")
-        writer = merged.withColumn("slot", free_slot).hint("rebalance", "slot").write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            self.table_path, mode="overwrite", partitionBy="slot"
-        )
-        written = {2 * number + (2 * number in outdated) for number in touched}
-        slots = sorted((live - outdated) | written)
-        self.ledger.record(batch_id, slots=slots, sizes=(n_buckets, ids_per_block))
-
-    def _read(self, slots: Iterable[int]) -> DataFrame:
-        folders = [join(self.table_path, f"slot={slot}") for slot in slots]
-        if not folders:
+        layers = _layers(last)
+        n_kept = self._n_kept(layers, batch.count())
+        taken = {*(layer.slot for layer in layers), *last.notes.get("retired", ())}
+        slot = next(number for number in itertools.count() if number not in taken)
+
+        merged = latest_predictions(self._read(layers[n_kept:]).unionByName(batch))
+        written = _Layer(slot, write_and_read(merged, self._folder(slot)).count())
+        retired = [layer.slot for layer in layers[n_kept:]]
+        self.ledger.record(batch_id, layers=[*layers[:n_kept], written], retired=retired)
+
+    def _folder(self, slot: int) -> str:
+        return join(self.table_path, f"layer-{slot}")
+
+    def _read(self, layers: Sequence[_Layer]) -> DataFrame:
+        if not layers:
             return small_table(self.spark, [], SCHEMAS["model_scores"])
+        folders = [self._folder(layer.slot) for layer in layers]
         return self.spark.read.schema(SCHEMAS["model_scores"]).parquet(*folders)
 
     def table(self) -> DataFrame:
-        return self._read(self.ledger.last().notes.get("slots", ()))
+        layers = _layers(self.ledger.last())
+        return latest_predictions(self._read(layers)) if len(layers) > 1 else self._read(layers)

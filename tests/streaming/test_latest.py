@@ -1,7 +1,7 @@
-from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from sigsieve.operators.frames import small_table
 from sigsieve.sources.tables import SCHEMAS
@@ -10,9 +10,9 @@ from sigsieve.streaming.ledger import Ledger
 from tests.support.odd_tables import START
 
 
-@pytest.fixture
-def job(spark, tmp_path):
-    job = LatestPredictions(spark, str(tmp_path), n_buckets=4, ids_per_block=10)
+@pytest.fixture(params=[0.25, 100], ids=["compacted", "with deltas"])
+def job(spark, tmp_path, request):
+    job = LatestPredictions(spark, str(tmp_path), delta_share=request.param, max_deltas=2)
     job.upsert(_batch(spark, (1, 5, 60), (2, 15, 60), (3, -25, 60)), 0)
     return job
 
@@ -35,14 +35,34 @@ def test_only_a_newer_row_replaces_an_older_one(spark, job):
     assert _scores(job) == [(-25, 0), (5, 1), (15, 8), (45, 7)]
 
 
-def test_untouched_buckets_keep_their_files_even_under_other_sizes(spark, job):
-    before = set(job.table().inputFiles())
-    resized = replace(job, n_buckets=7, ids_per_block=3)
-    for batch_id in (1, 2):
-        resized.upsert(_batch(spark, (10 + batch_id, 5, 60)), batch_id)
-    resized.upsert(_batch(spark), 3)
-    assert len(before & set(job.table().inputFiles())) == 2
-    assert _scores(job) == [(-25, 3), (5, 12), (15, 2)]
+def _layer_sizes(job) -> list[int]:
+    return [n_rows for _, n_rows in job.ledger.last().notes["layers"]]
+
+
+def test_a_small_batch_writes_only_its_own_rows_until_the_deltas_are_compacted(spark, tmp_path):
+    def scores(score_id: int, n_events: int):
+        row = _batch(spark, (score_id, 0, 60))
+        return row.withColumn("event_id", F.expr(f"explode(sequence(1L, {n_events}))"))
+
+    job = LatestPredictions(spark, str(tmp_path))
+    job.upsert(scores(1, 100_000), 0)
+    base = set(job.table().inputFiles())
+    job.upsert(scores(2, 10), 1)
+    assert spark.read.parquet(*set(job.table().inputFiles()) ^ base).count() == 10
+    assert sorted(job.table().groupBy("score_id").count().collect()) == [(1, 99_990), (2, 10)]
+
+    job.upsert(scores(0, 25_000), 2)
+    assert _layer_sizes(job) == [100_000]
+    assert sorted(job.table().groupBy("score_id").count().collect()) == [(1, 99_990), (2, 10)]
+
+
+def test_many_batches_leave_few_folders(spark, job, tmp_path):
+    for batch_id in range(1, 8):
+        job.upsert(_batch(spark, (10 + batch_id, 5, 60)), batch_id)
+        assert len(_layer_sizes(job)) <= 3
+    job.upsert(_batch(spark), 8)
+    assert len(list((tmp_path / "table").iterdir())) <= 6
+    assert _scores(job) == [(-25, 3), (5, 17), (15, 2)]
 
 
 def test_a_stop_before_the_ledger_entry_leaves_the_table_as_it_was(spark, job, monkeypatch):
