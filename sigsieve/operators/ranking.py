@@ -15,19 +15,21 @@ from pyspark.sql import functions as F
 
 from sigsieve.functions.numeric import zero_non_finite
 from sigsieve.functions.sql import over, quote, quote_all
-from sigsieve.operators.frames import aggregate, input_bytes, sums
+from sigsieve.operators.frames import aggregate, sums
 
-# Input that one task could read alone needs no fine cells, which would only double the work.
-SMALL_INPUT_BYTES = 128 * 2**20
+# The score and its cells from the inside out: each is ordered within the ones after it.
+LEVELS = ("score", "_fine", "_coarse")
 
 # The logarithm of every positive double is above -746. A fine cell spans a factor of
 # 1 + 2 ** -30, which is 2 ** 23 doubles at most; a coarse cell spans 2 ** 20 fine ones.
 _FINE_CELL = f"if(score = 0, 0, bigint(signum(score)) * floor((ln(abs(score)) + 746) * {2**30}))"
 _COARSE_CELL = "shiftright(_fine, 20)"
 
-# A score is crowded if at least this many rows share it, and at least this part of their group.
+# The rows of a score are joined in one more portion for every so many of them, up to a limit.
 CROWDED_ROWS = 1000
-CROWDED_SHARE = 1e-4
+MAX_PORTIONS = 100_000
+
+# Scores after the most crowded so many hold at most a 100,000th of the rows each, and stay whole.
 MAX_BROADCAST_SCORES = 100_000
 
 
@@ -41,13 +43,6 @@ def with_score(df: DataFrame, score: str) -> DataFrame:
     return df.where(f"{quote(score)} IS NOT NULL").selectExpr(*others, comparable)
 
 
-def levels_for(counts: DataFrame) -> tuple[str, ...]:
-    """The score and its cells from the inside out: each is ordered within the ones after it."""
-    if input_bytes(counts) < SMALL_INPUT_BYTES:
-        return ("score", "_coarse")
-    return ("score", "_fine", "_coarse")
-
-
 def with_cells(counts: DataFrame) -> DataFrame:
     """Add the fine and the coarse cell to rows with a finite ``score``."""
     return counts.selectExpr("*", f"{_FINE_CELL} AS _fine", f"{_COARSE_CELL} AS _coarse")
@@ -62,7 +57,7 @@ def running_totals(
     second over the whole group.
     """
     direction = "DESC" if descending else "ASC"
-    totals = _accumulate(with_cells(counts), keys, levels_for(counts), measures, direction)
+    totals = _accumulate(with_cells(counts), keys, LEVELS, measures, direction)
     return totals.drop("_coarse", "_fine")
 
 
@@ -99,38 +94,36 @@ def _accumulate(
     return accumulated.where(f"{own} IS NOT NULL")
 
 
-def _look_up(
-    rows: DataFrame, ranks: DataFrame, keys: Sequence[str], score: str, output: str
-) -> DataFrame:
-    """Add the rank that is listed for a row's keys, null ones included, and its score."""
-    listed_keys = {name: f"_key_{index}" for index, name in enumerate(quote_all(keys))}
-    listed = ranks.selectExpr(
-        *(f"{name} AS {alias}" for name, alias in listed_keys.items()),
-        "score AS _listed",
-        f"n_reached - (n - 1) / 2 AS {output}",
-    )
-    same_keys = [f"{name} <=> {alias}" for name, alias in listed_keys.items()]
-    joined = rows.join(listed, F.expr(" AND ".join([f"{score} = _listed", *same_keys])), "left")
-    return joined.drop("_listed", *listed_keys.values())
+def _look_up(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add what is listed for a row's keys, null ones included."""
+    aliases = {name: f"_key_{index}" for index, name in enumerate(keys)}
+    same_keys = " AND ".join(f"{quote(name)} <=> {alias}" for name, alias in aliases.items())
+    joined = rows.join(listed.withColumnsRenamed(aliases), F.expr(same_keys), "left")
+    return joined.drop(*aliases.values())
 
 
 def average_ranks(df: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
     """Add ``score`` and its ``avg_rank`` from 1 within the group; ties share their mean rank.
 
-    Rows without a score are left out. Ranks are computed per distinct score and joined back. The
-    rows of a crowded score would meet in one task of that join, so they take their rank from a
-    broadcast of limited size instead, and pass through the join under the number of their task.
+    Rows without a score are left out. Ranks are computed once per distinct score and joined back.
+    The rows of a crowded score would meet in one task of that join, so they go in portions, by the
+    number of their task, and their rank is repeated for each portion.
     """
-    rows = with_score(df, score)
-    ranks = running_totals(aggregate(rows, [*keys, "score"], n="count(*)"), keys, ["n"])
+    rows, scores = with_score(df, score), [*keys, "score"]
+    counts = aggregate(rows, scores, n="count(*)")
+    n_portions = f"least(1 + n DIV {CROWDED_ROWS}, {MAX_PORTIONS})"
     crowded = (
-        ranks.where(f"n >= {CROWDED_ROWS} AND n >= n_total * {CROWDED_SHARE}")
-        .orderBy(F.desc("n"), "score", *quote_all(keys))
+        counts.where(f"n >= {CROWDED_ROWS}")
+        .orderBy(F.desc("n"), *quote_all(scores))
         .limit(MAX_BROADCAST_SCORES)
+        .selectExpr(*quote_all(scores), f"{n_portions} AS _n_portions")
     )
-    routed = _look_up(rows, F.broadcast(crowded), keys, "score", "_crowded_rank").selectExpr(
-        "*", "if(_crowded_rank IS NULL, score, spark_partition_id()) AS _route"
+    portioned = _look_up(rows, F.broadcast(crowded), scores).selectExpr(
+        "*", "coalesce(spark_partition_id() % _n_portions, 0) AS _portion"
     )
-    return _look_up(routed, ranks, keys, "_route", "_rank").selectExpr(
-        *quote_all(rows.columns), "coalesce(_crowded_rank, _rank) AS avg_rank"
+    ranks = running_totals(counts, keys, ["n"]).selectExpr(
+        *quote_all(scores),
+        f"explode(sequence(0, {n_portions} - 1)) AS _portion",
+        "n_reached - (n - 1) / 2 AS avg_rank",
     )
+    return _look_up(portioned, ranks, [*scores, "_portion"]).drop("_n_portions", "_portion")

@@ -16,7 +16,7 @@ from sigsieve.functions.sql import array, over, quote, quote_all, struct
 from sigsieve.operators.features import labelled
 from sigsieve.operators.frames import aggregate, sums
 from sigsieve.operators.quantiles import quantile_points
-from sigsieve.operators.ranking import levels_for, running_totals, with_cells, with_score
+from sigsieve.operators.ranking import LEVELS, running_totals, with_cells, with_score
 
 _CLASS_COUNTS = ("n_positive", "n_negative")
 
@@ -70,9 +70,8 @@ def exact_auc_of_subsets(
     counts = {name + s: count for s, subset in by_suffix.items() for name, count in subset.items()}
     entries = with_cells(_count_by_score(scored, keys, score, label, counts))
     entries = entries.selectExpr("*", *map(_tied_wins, by_suffix))
-    levels = levels_for(entries)
-    for n_merged, level in enumerate(levels, 1):
-        cell = [*levels[n_merged:], *keys]
+    for n_merged, level in enumerate(LEVELS, 1):
+        cell = [*LEVELS[n_merged:], *keys]
         entries = _merge_cell(entries, cell, level, list(counts), list(by_suffix))
     results = array(
         struct({name: quote(name + s) for name in subset} | {"roc_auc": _area(s)})

@@ -13,8 +13,9 @@ BY_MODEL = ("model_name",)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logged rows per model, label and prediction, with odd values counted too."""
-    return metrics.count_outcomes(read_table(spark, data_dir, "model_scores"), BY_MODEL)
+    """Logged rows per model, label and prediction, in that order, with odd values counted too."""
+    cells = metrics.count_outcomes(read_table(spark, data_dir, "model_scores"), BY_MODEL)
+    return cells.orderBy(*BY_MODEL, LABEL, "prediction")
 
 
 CONFUSION_MATRIX_SQL = """

@@ -5,11 +5,16 @@ from pathlib import Path
 
 import pytest
 
-from sigsieve.operators import ranking
 from tests.support import odd_tables
 from tests.support.session import start_session
 
 
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = start_session(tmp_path_factory.mktemp("spark"))
@@ -19,12 +24,17 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -42,15 +52,3 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(params=["small_dir", "odd_dir", "empty_dir"])
 def any_dir(request):
     return request.getfixturevalue(request.param)
-
-
-@pytest.fixture
-def with_fine_cells(monkeypatch):
-    """Rank the few rows of a test as large input would be ranked."""
-    monkeypatch.setattr(ranking, "SMALL_INPUT_BYTES", 0)
-
-
-@pytest.fixture(params=["coarse cells", "fine cells"])
-def with_either_cells(request):
-    if request.param == "fine cells":
-        request.getfixturevalue("with_fine_cells")

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from sigsieve.operators.frames import small_table
-from sigsieve.operators.ranking import average_ranks, levels_for, running_totals, with_cells
+from sigsieve.operators.ranking import average_ranks, running_totals, with_cells
 from tests.support.frames import task_sizes
 
 N_ROWS = 30_000
@@ -36,14 +36,6 @@ def test_cells_keep_the_order_of_any_doubles_and_hold_a_bounded_number(spark):
     assert (first != far).all()
 
 
-def test_only_input_that_is_known_to_be_small_goes_without_fine_cells(spark):
-    unknown = spark.createDataFrame(spark.sparkContext.emptyRDD(), "score double")
-    assert "_fine" not in levels_for(spark.range(1000))
-    assert "_fine" in levels_for(spark.range(10**9).where("id < 5"))
-    assert "_fine" in levels_for(unknown.union(unknown))
-
-
-@pytest.mark.usefixtures("with_either_cells")
 def test_ranks_of_crowded_and_of_rare_scores_agree_with_pandas(spark):
     ranked = average_ranks(_half_tied(spark), ["model"], "value").toPandas()
     assert len(ranked) == N_ROWS
@@ -55,7 +47,6 @@ def test_the_rows_of_a_crowded_score_do_not_meet_in_one_task(as_on_large_data):
     assert task_sizes(ranked)[0] < N_ROWS / 4
 
 
-@pytest.mark.usefixtures("with_fine_cells")
 def test_distinct_scores_in_a_narrow_range_do_not_meet_in_one_task(as_on_large_data):
     saturated = as_on_large_data.range(N_ROWS).selectExpr("1 - id * 1e-11 AS score", "1L AS n")
     assert task_sizes(running_totals(saturated, [], ["n"]))[0] < N_ROWS / 4

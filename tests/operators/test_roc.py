@@ -43,7 +43,6 @@ def _pairwise(groups) -> list[tuple]:
     ]
 
 
-@pytest.mark.usefixtures("with_either_cells")
 def test_exact_area_equals_a_count_of_all_pairs(scored, groups):
     assert_same_rows(roc.exact_auc(scored, ["model"]), _pairwise(groups), tolerance=1e-14)
 
@@ -54,7 +53,6 @@ def test_binned_area_is_within_a_thousandth(scored, groups):
     assert_same_rows(areas, _pairwise(groups), tolerance=1e-3)
 
 
-@pytest.mark.usefixtures("with_either_cells")
 def test_overlapping_subsets_are_measured_on_their_own(scored, groups):
     labels, scores = groups["plain"]
     limits = [-9, 0.5, 9]
@@ -64,7 +62,6 @@ def test_overlapping_subsets_are_measured_on_their_own(scored, groups):
     assert_same_rows(areas.select("subset", "roc_auc"), enumerate(expected))
 
 
-@pytest.mark.usefixtures("with_either_cells")
 def test_the_area_under_the_curve_is_the_exact_area(scored, groups):
     curves = roc.roc_points(scored, ["model"]).toPandas().sort_values("threshold", ascending=False)
     for name, (labels, scores) in groups.items():
