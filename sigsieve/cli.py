@@ -1,34 +1,43 @@
 """The command line: one subcommand per job. Cluster settings are left to spark-submit."""
 
 import argparse
+import inspect
+import json
 import logging
+import tempfile
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from sigsieve.defaults import FEATURES, TRAIN_PERCENT, feature_names
-from sigsieve.errors import SigsieveError
+from sigsieve.defaults import FEATURES, L2_PENALTY, SEED, TRAIN_PERCENT, feature_names
+from sigsieve.errors import InvalidOptionError, SigsieveError
 from sigsieve.jobs.baseline import baseline
 from sigsieve.jobs.campaigns import scoring_stages, training_stages
 from sigsieve.jobs.export import export_columns, score_export
 from sigsieve.jobs.features import build_features
 from sigsieve.jobs.ingest import ingest
 from sigsieve.jobs.publish import publish
-from sigsieve.jobs.scoring import score_events
+from sigsieve.jobs.retrain import retrain
+from sigsieve.jobs.scoring import score_delivery, score_events
 from sigsieve.jobs.split import split
 from sigsieve.jobs.stages import run_stages
 from sigsieve.jobs.train import train
-from sigsieve.jobs.tune import SAMPLE_FRACTIONS, tune
-from sigsieve.jobs.validate import validate
+from sigsieve.jobs.tune import SAMPLE_FRACTIONS, train_tuned, tune
+from sigsieve.jobs.validate import VERDICTS, validate
 from sigsieve.models.catalog import Catalog
 from sigsieve.models.estimators import ESTIMATORS, USUAL_FAMILIES, by_model_name
+from sigsieve.models.training import PARALLEL_FITS
+from sigsieve.models.tuning import Grid
 from sigsieve.plans.index import REPORTS
-from sigsieve.reporting import log_table
+from sigsieve.reporting import log_preview, log_table
 from sigsieve.sources.csv_files import read_lines, stream_lines
+from sigsieve.sources.files import join
 from sigsieve.sources.scalings import read_scaling
-from sigsieve.sources.stores import read_store, write_and_read
+from sigsieve.sources.stores import read_store, write_and_read, write_store
 from sigsieve.sources.tables import stream_table
+from sigsieve.sources.workspace import use_on_one_machine
 from sigsieve.streaming.ingest import LineIngest
 from sigsieve.streaming.latest import LatestPredictions
 from sigsieve.streaming.learning import LogisticUpdates
@@ -57,6 +66,34 @@ SESSION_SETTINGS = {
 
 _FLAG = {"action": "store_true"}
 
+
+def _setting(text: str) -> tuple[str, object]:
+    """A name and a value from ``name=value``. The value is JSON, or else plain text."""
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
+def _grid_arguments(grid: Grid, share: float) -> dict[str, dict]:
+    numbers = {"type": int, "nargs": "+"}
+    options = {
+        "fraction": {"type": float, "default": share, "help": "the sampled share"},
+        "trees": {**numbers, "default": grid.num_trees, "help": "the numbers of trees to try"},
+        "depths": {**numbers, "default": grid.max_depths, "help": "the depths to try"},
+        "folds": {"type": int, "default": grid.n_folds, "help": "the number of folds"},
+    }
+    return {f"--{grid.family}-{name}": option for name, option in options.items()}
+
+
+_GRID_ARGUMENTS = {
+    name: option
+    for grid, share in SAMPLE_FRACTIONS.items()
+    for name, option in _grid_arguments(grid, share).items()
+}
+_SEARCH_ARGUMENTS = ("--width", "--key", *_GRID_ARGUMENTS, "--seed", "--parallelism", "--output")
+
 ARGUMENTS = {
     "source": {"help": "a headerless CSV file, or a folder of them"},
     "inbox": {"help": "the folder in which new files arrive"},
@@ -87,10 +124,20 @@ ARGUMENTS = {
     },
     "--models": {"help": "a folder in which to save the winners"},
     "--scaling": {"help": "the scaling.json of the training vectors, needed to score raw events"},
-    **{
-        f"--{grid.family}-fraction": {"type": float, "default": share, "help": "the sampled share"}
-        for grid, share in SAMPLE_FRACTIONS.items()
+    **_GRID_ARGUMENTS,
+    "--set": {
+        "type": _setting,
+        "nargs": "+",
+        "default": [],
+        "metavar": "NAME=VALUE",
+        "help": "MLlib parameters: maxIter=50 for every family that has it, gbt.maxDepth=4 for one",
     },
+    "--seed": {"type": int, "default": SEED, "help": "the seed of all random draws"},
+    "--parallelism": {"type": int, "default": PARALLEL_FITS, "help": "the fits to run at a time"},
+    "--penalty": {"type": float, "default": L2_PENALTY, "help": "the weight of the L2 penalty"},
+    "--mllib-column": {"help": "store MLlib vectors under this name, such as 'features'"},
+    "--own-moments": {**_FLAG, "help": "scale by the delivery's moments, not by the saved ones"},
+    "--files": {"help": "the folder for the stores and models that the report writes"},
     "--fraction": {"type": float, "default": 0.02, "help": "the sampled share"},
     "--model": {"default": "gbt_model", "help": "the name of the saved model"},
     "--prefix": {"default": "f", "help": "what the names of the exported columns start with"},
@@ -120,7 +167,8 @@ def _validate(spark: SparkSession, args: Options) -> None:
     """Store the clean records of CSV files and quarantine the other lines."""
     lines = read_lines(spark, args.source, args.with_ids)
     verdicts = validate(lines, args.output, feature_names(args.width))
-    log_table(logger, "Verdicts", verdicts.orderBy("file_name", "verdict"))
+    ordered = verdicts.orderBy("file_name", "verdict")
+    log_preview(logger, "Verdicts", ordered, join(args.output, VERDICTS))
 
 
 @command("ingest", "source", "output", "--width", "--with-ids")
@@ -138,6 +186,8 @@ def _ingest(spark: SparkSession, args: Options) -> None:
     "--train-percent",
     "--random-split",
     "--scale-on-all",
+    "--mllib-column",
+    "--seed",
 )
 def _features(spark: SparkSession, args: Options) -> None:
     """Standardise the label-partitioned store into full, train and test stores."""
@@ -150,6 +200,8 @@ def _features(spark: SparkSession, args: Options) -> None:
         train_percent=args.train_percent,
         random_split=args.random_split,
         scale_on_all=args.scale_on_all,
+        mllib_column=args.mllib_column,
+        seed=args.seed,
     )
 
 
@@ -159,33 +211,72 @@ def _split(spark: SparkSession, args: Options) -> None:
     split(spark, args.store, args.output, args.key, args.train_percent)
 
 
-@command("train", "train_store", "test_store", "models", "--width", "--families")
-def _train(spark: SparkSession, args: Options) -> None:
-    """Fit, save, test and rank models."""
-    estimators = by_model_name(args.families)
-    train(spark, args.train_store, args.test_store, args.models, estimators, args.width)
-
-
 @command(
-    "tune",
+    "train",
     "train_store",
     "test_store",
+    "models",
     "--width",
-    "--key",
-    "--rf-fraction",
-    "--gbt-fraction",
-    "--models",
+    "--families",
+    "--set",
+    "--scaling",
+    "--parallelism",
 )
+def _train(spark: SparkSession, args: Options) -> None:
+    """Fit, save, test and rank models."""
+    estimators = by_model_name(args.families, dict(args.set))
+    paths = args.train_store, args.test_store, args.models
+    scaling = args.scaling and read_scaling(spark, args.scaling)
+    train(spark, *paths, estimators, args.width, scaling, args.parallelism)
+
+
+def _fractions(args: Options) -> dict[Grid, float]:
+    """The grids that the options describe, each with its sampled share."""
+    fractions = {}
+    for grid in SAMPLE_FRACTIONS:
+        names = "trees", "depths", "folds", "fraction"
+        trees, depths, folds, share = (getattr(args, f"{grid.family}_{name}") for name in names)
+        sizes = {"num_trees": tuple(trees), "max_depths": tuple(depths)}
+        fractions[replace(grid, **sizes, n_folds=folds, seed=args.seed)] = share
+    return fractions
+
+
+def _show_parameters(parameters: DataFrame, store: str | None) -> None:
+    log_table(logger, "Parameters of the winners", parameters)
+    if store:
+        write_store(parameters, store)
+
+
+@command("tune", "train_store", "test_store", "--models", *_SEARCH_ARGUMENTS)
 def _tune(spark: SparkSession, args: Options) -> None:
     """Search the forest and boosting grids on samples."""
-    fractions = {grid: getattr(args, f"{grid.family}_fraction") for grid in SAMPLE_FRACTIONS}
-    tune(spark, args.train_store, args.test_store, fractions, args.key, args.width, args.models)
+    sides, search = (args.train_store, args.test_store), (_fractions(args), args.key, args.width)
+    report = tune(spark, *sides, *search, args.models, args.parallelism)
+    _show_parameters(report.parameters, args.output)
+
+
+@command("train-tuned", "train_store", "test_store", "models", *_SEARCH_ARGUMENTS)
+def _train_tuned(spark: SparkSession, args: Options) -> None:
+    """Search the grids on samples, then fit the winners on all training rows and save them."""
+    paths = args.train_store, args.test_store, args.models
+    report = train_tuned(spark, *paths, _fractions(args), args.key, args.width, args.parallelism)
+    _show_parameters(report.parameters, args.output)
+
 
+@command(
+    "retrain", "store", "data_dir", "output", "models", "--width", "--key", "--set", "--parallelism"
+)
+def _retrain(spark: SparkSession, args: Options) -> None:
+    """Rebuild a data folder's models on a store of raw events, from their recorded settings."""
+    paths = args.store, args.data_dir, args.output, args.models
+    retrain(spark, *paths, dict(args.set), args.key, feature_names(args.width), args.parallelism)
 
-@command("baseline", "train_store", "test_store", "--width", "--key", "--fraction")
+
+@command("baseline", "train_store", "test_store", "--width", "--key", "--fraction", "--penalty")
 def _baseline(spark: SparkSession, args: Options) -> None:
     """Fit and test the linear baseline on samples."""
-    baseline(spark, args.train_store, args.test_store, args.fraction, args.key, args.width)
+    sides = args.train_store, args.test_store
+    baseline(spark, *sides, args.fraction, args.key, args.width, args.penalty)
 
 
 @command("score", "store", "models", "output", "--width", "--model", "--single-file")
@@ -208,6 +299,13 @@ def _score_events(spark: SparkSession, args: Options) -> None:
     score_events(spark, args.store, args.data_dir, args.output, args.model, names)
 
 
+@command("score-delivery", "source", "models", "output", "--width", "--with-ids", "--model")
+def _score_delivery(spark: SparkSession, args: Options) -> None:
+    """Score CSV files, labelled or not, and export them with their scores as one CSV file."""
+    names = feature_names(args.width)
+    score_delivery(spark, args.source, args.models, args.output, args.model, names, args.with_ids)
+
+
 @command("export", "store", "output", "--leading", "--prefix", "--without", "--single-file")
 def _export(spark: SparkSession, args: Options) -> None:
     """Export columns of a store as CSV."""
@@ -223,13 +321,21 @@ def _run(spark: SparkSession, args: Options) -> None:
     run_stages(spark, stages, args.output, args.start_at)
 
 
-@command("rescore", "source", "models", "output", "--width", "--with-ids", "--model", "--start-at")
+@command(
+    "rescore",
+    "source",
+    "models",
+    "output",
+    "--width",
+    "--with-ids",
+    "--model",
+    "--own-moments",
+    "--start-at",
+)
 def _rescore(spark: SparkSession, args: Options) -> None:
     """Score CSV files with a saved model, in the stages ingest, features and export."""
-    features = feature_names(args.width)
-    stages = scoring_stages(
-        spark, args.source, args.output, args.models, args.model, features, args.with_ids
-    )
+    paths, features = (args.source, args.output, args.models), feature_names(args.width)
+    stages = scoring_stages(spark, *paths, args.model, features, args.with_ids, args.own_moments)
     run_stages(spark, stages, args.output, args.start_at)
 
 
@@ -256,7 +362,8 @@ def _watch(spark: SparkSession, args: Options) -> None:
 
 
 def _show(title: str, result: DataFrame, store: str | None) -> None:
-    log_table(logger, title, write_and_read(result, store) if store else result)
+    rows = write_and_read(result, store) if store else result
+    log_preview(logger, title, rows, store or "the option --output")
 
 
 @command("table", "job", "job_folder", "--output")
@@ -266,10 +373,14 @@ def _table(spark: SparkSession, args: Options) -> None:
     _show(args.job, kind(spark, args.job_folder).table(), args.output)
 
 
-@command("report", "report", "data_dir", "--output")
+@command("report", "report", "data_dir", "--output", "--files")
 def _report(spark: SparkSession, args: Options) -> None:
     """Run a ready-made report on the tables of a data folder."""
-    _show(args.report, REPORTS[args.report](spark, args.data_dir), args.output)
+    report = REPORTS[args.report]
+    if args.files and "output" not in inspect.signature(report).parameters:
+        raise InvalidOptionError(f"The report {args.report} writes no files")
+    folders = [args.data_dir, args.files] if args.files else [args.data_dir]
+    _show(args.report, report(spark, *folders), args.output)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -294,7 +405,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("sigsieve").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("sigsieve").config(map=SESSION_SETTINGS).getOrCreate()
     try:
-        args.handler(spark, args)
+        with tempfile.TemporaryDirectory(prefix="sigsieve-") as folder:
+            use_on_one_machine(folder)
+            args.handler(spark, args)
     except (SigsieveError, AnalysisException) as error:
         # Spark follows its message about a missing path or column with the whole plan.
         raise SystemExit(f"sigsieve: {str(error).splitlines()[0]}") from error

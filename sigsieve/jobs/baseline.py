@@ -7,7 +7,7 @@ from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sigsieve.defaults import FEATURES, LABEL, VECTOR
+from sigsieve.defaults import FEATURES, L2_PENALTY, LABEL, VECTOR
 from sigsieve.errors import InvalidOptionError
 from sigsieve.functions.confusion import CELLS
 from sigsieve.models.baseline import Baseline, baseline_rows, fit_baseline
@@ -23,16 +23,18 @@ logger = logging.getLogger(__name__)
 
 _MEASURES = (*CELLS, "roc_auc", "accuracy", "binary_f1")
 _SCHEMA = """
-    sample_percent int, n_train bigint, n_test bigint, tn bigint, fp bigint, fn bigint, tp bigint,
-    roc_auc double, accuracy double, binary_f1 double"""
+    sample_percent double, n_train bigint, n_test bigint,
+    tn bigint, fp bigint, fn bigint, tp bigint,
+    roc_auc double, accuracy double, binary_f1 double, training_seconds double"""
 
 
 def compare_sample_sizes(
     train: DataFrame,
     test: DataFrame,
     key: str,
-    percents: Sequence[int],
+    percents: Sequence[float],
     width: int = len(FEATURES),
+    penalty: float = L2_PENALTY,
 ) -> DataFrame:
     """Fit the baseline on each hashed ``sample_percent`` of the train rows, and test each fit.
 
@@ -40,14 +42,15 @@ def compare_sample_sizes(
     sample or the test rows lack a class.
     """
     spark = train.sparkSession
+    times = {}
 
-    def fit(percent: int) -> Baseline:
+    def fit(percent: float) -> Baseline:
         started = time.perf_counter()
         sample = baseline_rows(sample_by_key(train, key, percent), width).select(LABEL, VECTOR)
         # A fit reads its rows several times, and each reading would draw a sample from all rows.
         with cached(sample) if percent < 100 else nullcontext():
-            fitted = fit_baseline(sample)
-        seconds = time.perf_counter() - started
+            fitted = fit_baseline(sample, penalty)
+        seconds = times[percent] = time.perf_counter() - started
         logger.info("Trained the baseline on %d rows in %.2f seconds", fitted.n_train, seconds)
         return fitted
 
@@ -56,11 +59,11 @@ def compare_sample_sizes(
     cleaned = baseline_rows(test, width).select(LABEL, VECTOR)
     results = evaluate(score_with_each(cleaned, models), ["model_name"], "margin").collect()
     n_test = results[0].n_rows if results else cleaned.count()
-    measured = {int(row.model_name): row.asDict() for row in results if row.roc_auc is not None}
-    rows = [
-        (percent, fitted.n_train, n_test, *map(measured.get(percent, {}).get, _MEASURES))
-        for percent, fitted in fits.items()
-    ]
+    measured = {row.model_name: row.asDict() for row in results if row.roc_auc is not None}
+    rows = []
+    for percent, fitted in fits.items():
+        measures = map(measured.get(str(percent), {}).get, _MEASURES)
+        rows.append((float(percent), fitted.n_train, n_test, *measures, times[percent]))
     return small_table(spark, rows, _SCHEMA)
 
 
@@ -71,16 +74,18 @@ def baseline(
     fraction: float = 0.02,
     key: str | None = None,
     width: int = len(FEATURES),
+    penalty: float = L2_PENALTY,
 ) -> DataFrame:
     """One row: the baseline fitted on a sample of the train store, on a sample of the test store.
 
     Samples are hashed from the key, or from a row's content if there is none.
     """
-    percent = round(fraction * 100)
-    if not 0 < percent <= 100 or abs(fraction * 100 - percent) > 1e-9:
-        raise InvalidOptionError(f"The fraction must be one of 0.01, 0.02 ... 1, not {fraction}")
+    if not 0 < fraction <= 1:
+        raise InvalidOptionError(f"The fraction must be above 0 and at most 1, not {fraction}")
+    percent = round(fraction * 100, 12)
     train, train_key = ensure_key(read_vectors(spark, train_store), key)
     test = sample_by_key(*ensure_key(read_vectors(spark, test_store), key), percent)
-    summary = compare_sample_sizes(train, test, train_key, [percent], width).drop("sample_percent")
+    summary = compare_sample_sizes(train, test, train_key, [percent], width, penalty)
+    summary = summary.drop("sample_percent")
     log_table(logger, "Baseline on the test sample", summary)
     return summary

@@ -6,19 +6,21 @@ Every stage reads the files of the one before it, in a folder of its own name.
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from sigsieve.defaults import FEATURES, LABEL, VECTOR
 from sigsieve.jobs.export import score_export
-from sigsieve.jobs.features import TEST, TRAIN, build_features
+from sigsieve.jobs.features import SCALING, TEST, TRAIN, build_features
 from sigsieve.jobs.ingest import BY_LABEL, ingest
 from sigsieve.jobs.stages import Stage
 from sigsieve.jobs.train import train
+from sigsieve.models.saving import load_saved_model
 from sigsieve.operators.features import usable_records
 from sigsieve.operators.parsing import parse_records
 from sigsieve.operators.scaling import fit_sample_scaling
 from sigsieve.sources.csv_files import read_lines
 from sigsieve.sources.files import extent, join
+from sigsieve.sources.scalings import read_scaling
 from sigsieve.sources.stores import read_store, write_store
 
 
@@ -42,8 +44,12 @@ def training_stages(
     train_store, test_store = join(vectors, TRAIN), join(vectors, TEST)
     load = partial(ingest, spark, source, records, features, with_ids, flat=False)
     scale = partial(build_features, spark, label_store, vectors, features=features, full=False)
-    fit = partial(train, spark, train_store, test_store, models, width=len(features))
     score = partial(score_export, spark, test_store, models, export, features=features)
+
+    def fit() -> DataFrame:
+        scaling = read_scaling(spark, join(vectors, SCALING))
+        return train(spark, train_store, test_store, models, width=len(features), scaling=scaling)
+
     return [
         Stage("ingest", records, load, settings=_delivery(spark, source, features, with_ids)),
         Stage("features", vectors, scale),
@@ -60,21 +66,31 @@ def scoring_stages(
     model_name: str = "lr_model",
     features: Sequence[str] = FEATURES,
     with_ids: bool = False,
+    own_moments: bool = False,
 ) -> list[Stage]:
-    """Ingest, scale the usable records by their own moments, and export a saved model's scores."""
+    """Ingest, scale all records as the model's training rows were, and export the model's scores.
+
+    With ``own_moments``, only the labelled records are kept, and scaled by their own moments. That
+    suits only a delivery with the same mix of events as the training rows.
+    """
+    saved = None
+    if not own_moments:
+        saved = load_saved_model(spark, model_folder, model_name).require_scaling()
     records, vectors, export = (join(folder, name) for name in ("ingest", "features", "export"))
 
     def load() -> None:
         write_store(parse_records(read_lines(spark, source, with_ids), [LABEL, *features]), records)
 
     def scale() -> None:
-        usable = usable_records(read_store(spark, records), features)
-        scaled = fit_sample_scaling(usable, features).scale_records(usable, features)
+        rows = read_store(spark, records)
+        if own_moments:
+            rows = usable_records(rows, features)
+        scaled = (saved or fit_sample_scaling(rows, features)).scale_records(rows, features)
         write_store(scaled.select("line_id", LABEL, VECTOR), vectors)
 
     score = partial(score_export, spark, vectors, model_folder, export, model_name, features)
     return [
         Stage("ingest", records, load, settings=_delivery(spark, source, features, with_ids)),
-        Stage("features", vectors, scale),
+        Stage("features", vectors, scale, settings=(saved,)),
         Stage("export", export, score, settings=(str(model_folder), model_name)),
     ]

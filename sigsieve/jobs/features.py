@@ -6,18 +6,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from sigsieve.defaults import FEATURES, LABEL, TRAIN_PERCENT, VECTOR
-from sigsieve.operators.features import usable_records
+from sigsieve.defaults import FEATURES, LABEL, SEED, TRAIN_PERCENT, VECTOR
+from sigsieve.operators.features import to_ml_vectors, usable_records
 from sigsieve.operators.sampling import assign_sides
 from sigsieve.operators.scaling import Scaling, fit_sample_scaling
 from sigsieve.sources import stores
 from sigsieve.sources.files import join
-from sigsieve.sources.scalings import write_scaling
+from sigsieve.sources.scalings import SCALING_FILE, write_scaling
 
 logger = logging.getLogger(__name__)
 
 # What the job leaves in its output folder.
-FULL, SIDES, SCALING = "full", "sides", "scaling.json"
+FULL, SIDES, SCALING = "full", "sides", SCALING_FILE
 TRAIN, TEST = stores.side_path(SIDES, "train"), stores.side_path(SIDES, "test")
 
 
@@ -39,25 +39,32 @@ def build_features(
     random_split: bool = False,
     scale_on_all: bool = False,
     full: bool = True,
+    mllib_column: str | None = None,
+    seed: int = SEED,
 ) -> FeatureReport:
     """Store the key, label and scaled vector of every usable record, and the scaling itself.
 
     The key decides the side, unless there is none or ``random_split`` is set. The moments come from
     the train side, so that nothing leaks from the test side, unless ``scale_on_all`` is set. With
     ``full``, a store of all rows is written first and the two sides are cut from it.
+
+    The vectors are plain arrays, or with an ``mllib_column`` MLlib vectors under that name, which a
+    loaded MLlib model can score as they are.
     """
     records = stores.read_by_label(spark, label_store)
     usable = usable_records(records, features)
-    sided = assign_sides(usable, None if random_split else key, train_percent)
+    sided = assign_sides(usable, None if random_split else key, train_percent, seed)
 
     basis = usable if scale_on_all else sided.where("side = 'train'")
     scaling = fit_sample_scaling(basis, features)
-    write_scaling(spark, scaling, join(output, SCALING))
     kept = [key] if key else []
     vectors = scaling.scale_records(sided, features).select(*kept, LABEL, VECTOR, "side")
+    if mllib_column:
+        vectors = to_ml_vectors(vectors).withColumnRenamed(VECTOR, mllib_column)
     if full:
         vectors = stores.write_and_read(vectors, join(output, FULL))
     sizes = stores.write_sides(vectors, join(output, SIDES))
+    write_scaling(spark, scaling, join(output, SCALING))
 
     n_unusable = records.count() - sum(sizes.values())
     logger.info("Stored %(train)d train rows and %(test)d test rows", sizes)

@@ -11,7 +11,7 @@ from sigsieve.defaults import FEATURES, LABEL
 from sigsieve.operators.frames import aggregate, sums
 from sigsieve.operators.parsing import parse_records
 from sigsieve.operators.profiling import count_nulls
-from sigsieve.reporting import log_table
+from sigsieve.reporting import log_preview
 from sigsieve.sources import stores
 from sigsieve.sources.csv_files import read_lines
 from sigsieve.sources.files import join
@@ -60,5 +60,6 @@ def ingest(
 
     logger.info("Stored %d records; nulls per column: %s", report.n_rows, report.nulls)
     labels = profile.where(F.col("column_name") == LABEL).select(LABEL, "n_rows")
-    log_table(logger, "Records per label", labels.orderBy(F.desc("n_rows")))
+    commonest_first = labels.orderBy(F.desc("n_rows"))
+    log_preview(logger, "Records per label", commonest_first, join(output, PROFILE))
     return report

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sigsieve.errors import IncompleteModelError
 from sigsieve.functions.sql import array, double, string
 from sigsieve.models.catalog import Catalog
-from sigsieve.models.saving import load_model, read_metadata, read_nodes
+from sigsieve.models.saving import load_model, read_metadata, read_nodes, saved_scaling
 from sigsieve.models.scoring import MLLIB_FAMILIES, TREE_FAMILIES
 from sigsieve.operators.frames import aggregate, small_table
 from sigsieve.operators.scaling import Scaling
@@ -50,10 +50,9 @@ def publish(
 ) -> Catalog:
     """Replace the data folder's catalog by the classifiers that are saved in the model folder.
 
-    With the ``scaling`` of their training vectors, they can score raw events. An unfinished save
-    is listed with its metadata alone.
+    To score raw events they need the ``scaling`` of their training vectors, unless it was saved
+    with them. An unfinished save is listed with its metadata alone.
     """
-    moments = (scaling.means, scaling.stds) if scaling else (None, None)
     models, trees = [], small_table(spark, [], SCHEMAS["model_trees"])
     for name, family, metadata in _saves(spark, model_folder):
         path, weights = files.join(model_folder, name), (None, None)
@@ -67,6 +66,8 @@ def publish(
                 trees = trees.union(_tree_rows(nodes, name, model.treeWeights))
             else:
                 weights = (model.intercept, model.coefficients.toArray().tolist())
+        own = scaling or saved_scaling(spark, path)
+        moments = (own.means, own.stds) if own else (None, None)
         models.append((name, family, metadata, *moments, *weights))
 
     # Models are found through the second table, so their trees are in place before it is.

@@ -1,13 +1,32 @@
-"""Score a store of raw events with a model of a catalog."""
+"""Score raw events, stored or just delivered, with a saved model and the scaling saved with it."""
 
+import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from sigsieve.defaults import FEATURES, VECTOR
-from sigsieve.models.catalog import Catalog
+from sigsieve.defaults import FEATURES, LABEL, VECTOR
+from sigsieve.functions.confusion import is_binary
+from sigsieve.functions.sql import quote_all
+from sigsieve.models.saving import load_saved_model
+from sigsieve.operators.parsing import parse_records
+from sigsieve.sources.csv_files import read_export, read_lines, write_export
 from sigsieve.sources.stores import read_store, write_and_read
 
+logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class DeliveryReport:
+    """Counts of all records, those without label 0 or 1, and those without scores; and the rows."""
+
+    n_records: int
+    n_unlabelled: int
+    n_unscorable: int
+    rows: DataFrame
+
 
 def score_events(
     spark: SparkSession,
@@ -22,6 +41,39 @@ def score_events(
     The features are scaled as the model's training rows were; a row with one that is not finite
     gets null scores. A model without its weights or its scaling fails before anything is written.
     """
-    model = Catalog.open(spark, data_dir).load(model_name)
+    model = load_saved_model(spark, data_dir, model_name)
     scored = model.score_records(read_store(spark, store, spread=True), features)
     return write_and_read(scored.drop(VECTOR, "raw_score"), output)
+
+
+def score_delivery(
+    spark: SparkSession,
+    source: str,
+    model_folder: str,
+    export: str,
+    model_name: str = "gbt_model",
+    features: Sequence[str] = FEATURES,
+    with_ids: bool = False,
+) -> DeliveryReport:
+    """Export every delivered record, with its unscaled features and its scores, as one CSV file.
+
+    Labels play no part, so they may be missing. A record with a feature that is not finite gets
+    null scores. The text is read once, and nothing is shuffled.
+    """
+    model = load_saved_model(spark, model_folder, model_name)
+    records = parse_records(read_lines(spark, source, with_ids), [LABEL, *features])
+    scored = model.score_records(records.withColumn("raw", F.struct(quote_all(features))), features)
+    flat = scored.select("line_id", LABEL, "raw.*", "prediction", "prob_class1")
+    tally = Observation()
+    counts = (
+        "count(*) AS n_records",
+        f"count(*) - count_if({is_binary(LABEL)}) AS n_unlabelled",
+        "count(*) - count(prediction) AS n_unscorable",
+    )
+    write_export(flat.observe(tally, *map(F.expr, counts)), export, single_file=True)
+    logger.info(
+        "Exported %(n_records)d records; %(n_unlabelled)d have no label of 0 or 1,"
+        " and %(n_unscorable)d could not be scored",
+        tally.get,
+    )
+    return DeliveryReport(**tally.get, rows=read_export(spark, export, flat.schema))

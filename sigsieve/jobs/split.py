@@ -22,7 +22,6 @@ def split(
 
     The key decides the side; without one, it is drawn at random.
     """
-    # Sides are drawn while the rows are in file order; after a shuffle, a rerun would draw others.
     sided = assign_sides(read_store(spark, store), key, train_percent)
     sizes = write_sides(spread_out(sided, store), output)
     logger.info("Stored %d train rows and %d test rows in %s", *sizes.values(), output)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from contextlib import nullcontext
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,17 @@ from sigsieve.models.estimators import by_model_name
 from sigsieve.models.evaluation import rank_models
 from sigsieve.models.saving import save_model
 from sigsieve.models.scoring import Classifier, from_mllib
-from sigsieve.models.training import TrainingSet, side_by_side, training_set
+from sigsieve.models.training import (
+    PARALLEL_FITS,
+    TrainingSet,
+    grows_trees,
+    side_by_side,
+    training_set,
+)
 from sigsieve.operators.features import usable_vectors
 from sigsieve.operators.frames import small_table
 from sigsieve.operators.metrics import HEADLINE
+from sigsieve.operators.scaling import Scaling
 from sigsieve.reporting import log_table
 from sigsieve.sources.files import join
 from sigsieve.sources.stores import read_vectors
@@ -24,16 +32,23 @@ logger = logging.getLogger(__name__)
 
 
 def fit_and_save(
-    training: TrainingSet, estimators: Mapping[str, Estimator], model_folder: str
+    training: TrainingSet,
+    estimators: Mapping[str, Estimator],
+    model_folder: str,
+    scaling: Scaling | None = None,
+    parallelism: int = PARALLEL_FITS,
 ) -> dict[str, Classifier]:
     """Fit the estimators side by side, and save each model under its name in the folder."""
 
     def fit(name: str) -> Classifier:
         model = training.fit(estimators[name])
-        save_model(model, join(model_folder, name))
+        save_model(model, join(model_folder, name), scaling)
+        logger.info("Saved %s", join(model_folder, name))
         return from_mllib(model)
 
-    return dict(zip(estimators, side_by_side(training.rows.sparkSession, fit, estimators)))
+    with training.shared() if sum(map(grows_trees, estimators.values())) > 1 else nullcontext():
+        models = side_by_side(training.rows.sparkSession, fit, estimators, parallelism)
+    return dict(zip(estimators, models))
 
 
 def train(
@@ -43,13 +58,17 @@ def train(
     model_folder: str,
     estimators: Mapping[str, Estimator] | None = None,
     width: int = len(FEATURES),
+    scaling: Scaling | None = None,
+    parallelism: int = PARALLEL_FITS,
 ) -> DataFrame:
     """One row per model, best first: sizes, confusion counts, metrics and ``place``.
 
-    By default the models are logistic regression (lr_model) and boosted trees (gbt_model).
+    By default the models are logistic regression (lr_model) and boosted trees (gbt_model). Saved
+    with the ``scaling`` of the stores, they can later score raw records.
     """
     training = training_set(usable_vectors(read_vectors(spark, train_store), width))
-    models = fit_and_save(training, estimators or by_model_name(), model_folder)
+    estimators = estimators or by_model_name()
+    models = fit_and_save(training, estimators, model_folder, scaling, parallelism)
 
     test = usable_vectors(read_vectors(spark, test_store, spread=True), width)
     sizes = (f"{training.n_rows}L AS n_train", "n_rows AS n_test")

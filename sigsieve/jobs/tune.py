@@ -1,18 +1,31 @@
-"""Choose tree model sizes cheaply, by grid searches on random samples."""
+"""Choose tree model sizes cheaply, by grid searches on random samples, and train the winners."""
 
+import json
 import logging
-from collections.abc import Mapping
+import time
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 
-from sigsieve.defaults import FEATURES
-from sigsieve.models.saving import save_model
-from sigsieve.models.training import side_by_side
+from sigsieve.defaults import FEATURES, SEED
+from sigsieve.functions.sql import double
+from sigsieve.models.evaluation import rank_models
+from sigsieve.models.saving import (
+    load_classifier,
+    parameters_of,
+    read_metadata,
+    recorded_settings,
+    save_model,
+)
+from sigsieve.models.training import PARALLEL_FITS, side_by_side, training_set
 from sigsieve.models.tuning import BOOSTING_GRID, FOREST_GRID, Grid, Search, grid_search
 from sigsieve.operators.features import usable_vectors
 from sigsieve.operators.frames import cached, small_table
-from sigsieve.operators.sampling import ensure_key, sample_at_random
+from sigsieve.operators.sampling import ensure_key, stored_row_draw
 from sigsieve.reporting import log_table
 from sigsieve.sources.files import join
 from sigsieve.sources.stores import read_vectors
@@ -22,35 +35,79 @@ logger = logging.getLogger(__name__)
 # The share of both stores that each grid is searched and tested on.
 SAMPLE_FRACTIONS = {FOREST_GRID: 0.05, BOOSTING_GRID: 0.02}
 
-_SCHEMA = """
+# MLlib's names for what a grid varies.
+_SEARCHED = {"rf": ("numTrees", "maxDepth"), "gbt": ("maxIter", "maxDepth")}
+
+_CANDIDATE_SCHEMA = """
     family string, num_trees int, max_depth int, n_train bigint, n_test bigint,
     cv_auc double, is_best boolean, test_auc double"""
+_PARAMETER_SCHEMA = """
+    family string, param string, number_value double, text_value string, in_grid boolean"""
+
+
+@dataclass(frozen=True)
+class TuningReport:
+    """One row per candidate with its ``cv_auc``, and one per parameter of each family's winner."""
+
+    candidates: DataFrame
+    parameters: DataFrame
+
+
+@dataclass(frozen=True)
+class TunedModels:
+    """One row per parameter of each saved winner, and the seconds that its fit took, by family."""
+
+    parameters: DataFrame
+    training_seconds: dict[str, float]
+
+
+@contextmanager
+def _samples(
+    spark: SparkSession, store: str, fractions: Mapping[Grid, float], width: int
+) -> Iterator[dict[Grid, DataFrame]]:
+    """Each grid's random sample of the usable rows. All come from one pass and one draw."""
+    usable = usable_vectors(read_vectors(spark, store), width)
+    draw = stored_row_draw(usable.columns[:1], min((grid.seed for grid in fractions), default=SEED))
+    drawn = usable.selectExpr("*", f"{draw} AS _draw")
+    with cached(drawn.where(f"_draw < {double(max(fractions.values(), default=0))}")) as largest:
+        yield {
+            grid: largest.where(f"_draw < {double(fraction)}").drop("_draw")
+            for grid, fraction in fractions.items()
+        }
 
 
 def search_samples(
-    usable: DataFrame, key: str | None = None, fractions: Mapping[Grid, float] = SAMPLE_FRACTIONS
+    spark: SparkSession,
+    train_store: str,
+    fractions: Mapping[Grid, float] = SAMPLE_FRACTIONS,
+    key: str | None = None,
+    width: int = len(FEATURES),
+    parallelism: int = PARALLEL_FITS,
 ) -> dict[Grid, Search]:
-    """Search each grid on its own random sample of the usable training rows, all side by side.
+    """Search each grid on its random sample of the train store, ``parallelism`` fits at a time.
 
     Folds are hashed from the key, or from a row's content if there is none.
     """
-    keyed, key = ensure_key(usable, key)
+    with _samples(spark, train_store, fractions, width) as samples:
+
+        def search(grid: Grid) -> Search:
+            keyed, fold_key = ensure_key(samples[grid], key)
+            return grid_search(keyed, grid, fold_key, parallelism)
+
+        return dict(zip(fractions, side_by_side(spark, search, fractions, parallelism)))
 
-    def search(grid: Grid) -> Search:
-        return grid_search(sample_at_random(keyed, fractions[grid]), grid, key)
 
-    return dict(zip(fractions, side_by_side(usable.sparkSession, search, fractions)))
+def _name_of(grid: Grid) -> str:
+    return f"{grid.family}_tuned"
 
 
 def tuned_models(searches: Mapping[Grid, Search]) -> dict[str, Model]:
     """The refitted winner of each search that has one, under a name such as ``rf_tuned``."""
-    return {f"{grid.family}_tuned": found.model for grid, found in searches.items() if found.model}
+    return {_name_of(grid): found.model for grid, found in searches.items() if found.model}
 
 
 def _candidate_rows(grid: Grid, search: Search, test: DataFrame) -> list[tuple]:
-    with cached(test):
-        sizes = (sum(search.fold_sizes), test.count())
-        test_auc = search.test_auc(test)
+    sizes, test_auc = (sum(search.fold_sizes), test.count()), search.test_auc(test)
     logger.info("Tuned %s on %d train rows and tested it on %d rows", grid.family, *sizes)
     rows = []
     for trial in search.trials:
@@ -59,6 +116,15 @@ def _candidate_rows(grid: Grid, search: Search, test: DataFrame) -> list[tuple]:
     return rows
 
 
+def _parameter_rows(family: str, parameters: Mapping[str, Any]) -> Iterator[tuple]:
+    for name, value in sorted(parameters.items()):
+        if isinstance(value, int | float) and not isinstance(value, bool):
+            values = float(value), None
+        else:
+            values = None, value if isinstance(value, str) else json.dumps(value)
+        yield family, name, *values, name in _SEARCHED[family]
+
+
 def tune(
     spark: SparkSession,
     train_store: str,
@@ -67,22 +133,69 @@ def tune(
     key: str | None = None,
     width: int = len(FEATURES),
     model_folder: str | None = None,
-) -> DataFrame:
-    """One row per candidate with its ``cv_auc``; each family's winner also has a ``test_auc``.
+    parallelism: int = PARALLEL_FITS,
+) -> TuningReport:
+    """Search the grids, and measure each family's winner on a like sample of the test store.
 
-    The winners are saved if a folder is given.
+    The winners, as refitted on their samples, are saved if a folder is given.
     """
-    train = usable_vectors(read_vectors(spark, train_store), width)
-    test = usable_vectors(read_vectors(spark, test_store), width)
-    searches = search_samples(train, key, fractions)
+    searches = search_samples(spark, train_store, fractions, key, width, parallelism)
     if model_folder:
         for name, model in tuned_models(searches).items():
             save_model(model, join(model_folder, name))
 
-    def report(grid: Grid) -> list[tuple]:
-        return _candidate_rows(grid, searches[grid], sample_at_random(test, fractions[grid]))
+    with _samples(spark, test_store, fractions, width) as tests:
+        families = side_by_side(
+            spark, lambda grid: _candidate_rows(grid, searches[grid], tests[grid]), searches
+        )
+    candidates = small_table(spark, [row for rows in families for row in rows], _CANDIDATE_SCHEMA)
+    log_table(logger, "Candidates", candidates)
+    parameters = [
+        row
+        for grid, search in searches.items()
+        if search.model
+        for row in _parameter_rows(grid.family, parameters_of(search.model))
+    ]
+    return TuningReport(candidates, small_table(spark, parameters, _PARAMETER_SCHEMA))
+
+
+def train_tuned(
+    spark: SparkSession,
+    train_store: str,
+    test_store: str,
+    model_folder: str,
+    fractions: Mapping[Grid, float] = SAMPLE_FRACTIONS,
+    key: str | None = None,
+    width: int = len(FEATURES),
+    parallelism: int = PARALLEL_FITS,
+) -> TunedModels:
+    """Search as ``tune`` does, then fit each winner on all training rows and save it.
 
-    families = side_by_side(spark, report, searches)
-    summary = small_table(spark, [row for rows in families for row in rows], _SCHEMA)
-    log_table(logger, "Candidates", summary)
-    return summary
+    The parameters, ``n_train`` and the ``test_auc`` on all test rows are those of the saves, as
+    they are read back. A family whose search has no winner has no rows.
+    """
+    searches = search_samples(spark, train_store, fractions, key, width, parallelism)
+    paths = {grid: join(model_folder, _name_of(grid)) for grid in searches if searches[grid].best}
+    training = training_set(usable_vectors(read_vectors(spark, train_store), width))
+
+    def fit(grid: Grid) -> tuple[str, float]:
+        started = time.perf_counter()
+        model = training.fit(grid.estimator_for(searches[grid].best))
+        seconds = time.perf_counter() - started
+        save_model(model, paths[grid])
+        logger.info("Trained %s on %d rows in %.2f seconds", paths[grid], training.n_rows, seconds)
+        return grid.family, seconds
+
+    with training.shared():
+        training_seconds = dict(side_by_side(spark, fit, paths, parallelism))
+
+    test = usable_vectors(read_vectors(spark, test_store, spread=True), width)
+    reloaded = {grid.family: load_classifier(spark, model_folder, _name_of(grid)) for grid in paths}
+    areas = dict(rank_models(test, reloaded).select("model_name", "roc_auc").collect())
+    rows = [
+        (*row, training.n_rows, areas[grid.family])
+        for grid, path in paths.items()
+        for row in _parameter_rows(grid.family, recorded_settings(read_metadata(spark, path)))
+    ]
+    schema = f"{_PARAMETER_SCHEMA}, n_train bigint, test_auc double"
+    return TunedModels(small_table(spark, rows, schema), training_seconds)

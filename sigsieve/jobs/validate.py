@@ -8,16 +8,17 @@ from sigsieve.defaults import FEATURES, LABEL
 from sigsieve.operators.frames import aggregate, with_expressions
 from sigsieve.operators.parsing import inspect_lines
 from sigsieve.sources import stores
+from sigsieve.sources.files import join
 
-# The stores that the job leaves in its output folder.
-ACCEPTED, QUARANTINED = "outcome=accepted", "outcome=quarantined"
+# The stores that the job leaves in its output folder. Reading that folder skips the last one.
+ACCEPTED, QUARANTINED, VERDICTS = "outcome=accepted", "outcome=quarantined", "_verdicts"
 
 
 def validate(lines: DataFrame, output: str, features: Sequence[str] = FEATURES) -> DataFrame:
     """Put every line into exactly one of two stores, and count them by file_name and verdict.
 
     Accepted records are stored typed. Quarantined lines also keep their original text. Both stores
-    are written in one pass, and the counts are taken from what was written.
+    are written in one pass, and the counts are taken from what was written and are stored as well.
     """
     routed = with_expressions(
         inspect_lines(lines, [LABEL, *features]),
@@ -28,6 +29,7 @@ def validate(lines: DataFrame, output: str, features: Sequence[str] = FEATURES)
     )
     stores.write_partitioned(routed, output, "outcome", ["accepted", "quarantined"])
     stored = stores.read_store(lines.sparkSession, output, routed.schema)
-    return aggregate(
+    counts = aggregate(
         stored, ["file_name", "verdict"], n_lines="count(*)", first_line_id="min(line_id)"
     )
+    return stores.write_and_read(counts, join(output, VERDICTS))

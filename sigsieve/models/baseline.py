@@ -4,7 +4,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from sigsieve.defaults import FEATURES
+from sigsieve.defaults import FEATURES, L2_PENALTY
 from sigsieve.models.estimators import penalised_logistic_regression
 from sigsieve.models.scoring import LinearModel, from_mllib
 from sigsieve.models.training import training_set
@@ -30,12 +30,12 @@ def baseline_rows(vectors: DataFrame, width: int = len(FEATURES)) -> DataFrame:
     return sanitize_vectors(labelled(vectors), width)
 
 
-def fit_baseline(cleaned: DataFrame) -> Baseline:
+def fit_baseline(cleaned: DataFrame, penalty: float = L2_PENALTY) -> Baseline:
     """Standardise by the population moments of the given rows alone, and fit to convergence."""
     training = training_set(cleaned)
     if not training.has_both_classes:
         return Baseline(training.n_rows)
     scaling = fit_population_scaling(cleaned)
     scaled = replace(training, rows=scaling.scale_vectors(cleaned))
-    standardised = from_mllib(scaled.fit(penalised_logistic_regression()))
+    standardised = from_mllib(scaled.fit(penalised_logistic_regression(penalty)))
     return Baseline(training.n_rows, standardised.absorb(scaling), standardised)

@@ -18,12 +18,13 @@ def fit_bundle(
     usable: DataFrame, estimator: Estimator, features: Sequence[str] = FEATURES
 ) -> PipelineModel:
     """Fit the scaling and then the estimator on usable records. The result saves as one model."""
-    instances = training_set(assemble(usable, features, "keep", VECTOR)).instances_for(estimator)
     scaler = StandardScaler(inputCol="features", outputCol="standardised", withMean=True)
-    scaling = scaler.fit(instances)
     enable_checkpoints(usable.sparkSession)
-    standardised = scaling.transform(instances)
-    classifier = estimator.fit(standardised, {estimator.featuresCol: "standardised"})
+    with training_set(assemble(usable, features, "keep", VECTOR)).shared() as training:
+        instances = training.instances_for(estimator)
+        scaling = scaler.fit(instances)
+        standardised = scaling.transform(instances)
+        classifier = estimator.fit(standardised, {estimator.featuresCol: "standardised"})
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     return PipelineModel([assembler, scaling, classifier])
 

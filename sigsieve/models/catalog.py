@@ -1,13 +1,13 @@
 """Models that are kept in two tables: ``saved_models`` and, for their trees, ``model_trees``."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigsieve.errors import IncompleteModelError
+from sigsieve.errors import IncompleteModelError, TooLargeError
 from sigsieve.functions.sql import string
 from sigsieve.models.scoring import (
     LINEAR_FAMILIES,
@@ -23,10 +23,12 @@ from sigsieve.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
-# Loaded models are sent to every task. Five million nodes take about 200 MB there.
+# Models that are loaded together are sent to every task. Five million nodes take about 200 MB.
 MAX_MODELS = 1_000
 MAX_NODES = 5_000_000
 
+ALL_FAMILIES = (*LINEAR_FAMILIES, *TREE_FAMILIES)
+
 
 @dataclass(frozen=True)
 class SavedModel:
@@ -72,15 +74,28 @@ class Catalog:
             raise IncompleteModelError(f"There is no saved model named {name!r}")
         return loaded[0]
 
-    def classifiers(
-        self, families: Sequence[str] = (*LINEAR_FAMILIES, *TREE_FAMILIES)
-    ) -> dict[str, Classifier]:
+    def classifiers(self, families: Sequence[str] = ALL_FAMILIES) -> dict[str, Classifier]:
         """Every model of the families that can be loaded, by name. The others are logged."""
         loaded, unfinished = self._load(self.models.where(_is_one_of(families)))
         if unfinished:
             logger.warning("Skipped saves without weights or trees: %s", ", ".join(unfinished))
         return {model.name: model.classifier for model in loaded}
 
+    def groups(self, families: Sequence[str] = ALL_FAMILIES) -> Iterator[dict[str, Classifier]]:
+        """``classifiers`` for a catalog of any size, in groups that are small enough for a task."""
+        waiting = [(self.models.where(_is_one_of(families)), 0)]
+        while waiting:
+            chosen, bit = waiting.pop()
+            try:
+                group = Catalog(chosen, self.trees).classifiers(families)
+            except TooLargeError:
+                if chosen.select("model_name").distinct().count() == 1:
+                    raise
+                half = F.getbit(F.xxhash64("model_name"), F.lit(bit))
+                waiting += [(chosen.where(half == side), bit + 1) for side in (0, 1)]
+            else:
+                yield group
+
     def _load(self, chosen: DataFrame) -> tuple[list[SavedModel], list[str]]:
         saves = fetch_small(chosen.drop("metadata"), MAX_MODELS, "models").sort_by("model_name")
         saves = saves.to_pylist()
@@ -131,6 +146,16 @@ class Catalog:
         """The ``model_name`` of each save whose metadata is not a complete JSON object."""
         return self._with_settings().where("settings IS NULL").select("model_name")
 
+    def readable(self) -> DataFrame:
+        """The ``model_name``, ``family`` and ``metadata`` of all the other saves."""
+        saves = self._with_settings().where("settings IS NOT NULL")
+        return saves.select("model_name", "family", "metadata")
+
+    def report_unreadable(self) -> None:
+        """Log a warning for every save whose metadata cannot be read."""
+        for row in self.unreadable().toLocalIterator():
+            logger.warning("Cannot read the metadata of %s", row.model_name)
+
     def parameters(self) -> DataFrame:
         """The effective value of every ``param`` of every save whose metadata can be read.
 

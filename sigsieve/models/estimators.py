@@ -1,6 +1,7 @@
 """The four model families, as MLlib estimators with the settings that the jobs use."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from typing import Any
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import (
@@ -11,6 +12,7 @@ from pyspark.ml.classification import (
 )
 
 from sigsieve.defaults import L2_PENALTY, SEED
+from sigsieve.errors import InvalidOptionError
 
 
 def logistic_regression(max_iterations: int = 20) -> LogisticRegression:
@@ -55,6 +57,34 @@ ESTIMATORS = {
 USUAL_FAMILIES = ("lr", "gbt")
 
 
-def by_model_name(families: Iterable[str] = USUAL_FAMILIES) -> dict[str, Estimator]:
+def configured(estimator: Estimator, settings: Mapping[str, Any]) -> Estimator:
+    """The estimator with those of the settings that it has, by their names in MLlib."""
+    for name in filter(estimator.hasParam, settings):
+        try:
+            estimator.set(estimator.getParam(name), settings[name])
+        except (TypeError, ValueError) as error:
+            raise InvalidOptionError(f"Cannot set {name}: {error}") from error
+    return estimator
+
+
+def settings_for(family: str, settings: Mapping[str, Any]) -> dict[str, Any]:
+    """A family's share of settings such as ``maxIter``, for all, and ``gbt.maxIter``, for one."""
+    own = {}
+    for name in sorted(settings, key=lambda name: "." in name):
+        target, _, param = name.rpartition(".")
+        families = [each for each in ESTIMATORS if target in ("", each)]
+        if not any(ESTIMATORS[each]().hasParam(param) for each in families):
+            raise InvalidOptionError(f"No model has the setting {name}")
+        if family in families:
+            own[param] = settings[name]
+    return own
+
+
+def by_model_name(
+    families: Iterable[str] = USUAL_FAMILIES, settings: Mapping[str, Any] | None = None
+) -> dict[str, Estimator]:
     """An estimator for each family, under the name by which its model is saved."""
-    return {f"{family}_model": ESTIMATORS[family]() for family in families}
+    return {
+        f"{family}_model": configured(ESTIMATORS[family](), settings_for(family, settings or {}))
+        for family in families
+    }

@@ -7,18 +7,15 @@ from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from sigsieve.errors import IncompleteModelError
-from sigsieve.models.catalog import Catalog
-from sigsieve.models.scoring import (
-    MLLIB_FAMILIES,
-    TREE_FAMILIES,
-    Classifier,
-    StoredTrees,
-    from_mllib,
-)
-from sigsieve.models.trees import Tree
+from sigsieve.models.catalog import Catalog, SavedModel
+from sigsieve.models.scoring import MLLIB_FAMILIES, TREE_FAMILIES, Classifier, from_mllib
+from sigsieve.operators.scaling import Scaling
 from sigsieve.sources import files
+from sigsieve.sources.outputs import require_only
+from sigsieve.sources.scalings import SCALING_FILE, read_scaling, write_scaling
 from sigsieve.sources.tables import table_path
-from sigsieve.sources.workspace import scratch_folder
+
+_SAVE_ENTRIES = f"metadata|data|treesMetadata|stages|{SCALING_FILE}"
 
 _LOADABLE = {kind.__name__: kind for kind in (*MLLIB_FAMILIES, PipelineModel)}
 
@@ -44,10 +41,28 @@ def parameters_of(model: Model) -> dict[str, Any]:
     return dict(sorted((param.name, value) for param, value in model.extractParamMap().items()))
 
 
-def save_model(model: Model, path: str) -> None:
-    """Save the weights and all parameters, replacing an older save."""
-    files.require_replaceable(SparkSession.active(), path, "metadata|data|treesMetadata|stages")
+def recorded_settings(metadata: str) -> dict[str, Any]:
+    """The effective parameters in a save's metadata: the chosen values, and else the defaults."""
+    document = json.loads(metadata)
+    maps = (document.get(name) for name in ("defaultParamMap", "paramMap"))
+    return {name: value for each in maps if isinstance(each, dict) for name, value in each.items()}
+
+
+def save_model(model: Model, path: str, scaling: Scaling | None = None) -> None:
+    """Save the weights, all parameters and any scaling of the input, replacing an older save."""
+    spark = SparkSession.active()
+    require_only(spark, path, _SAVE_ENTRIES)
+    if not files.exists(spark, files.join(path, "metadata")):
+        require_only(spark, path, "")
     model.write().overwrite().save(path)
+    if scaling:
+        write_scaling(spark, scaling, files.join(path, SCALING_FILE))
+
+
+def saved_scaling(spark: SparkSession, path: str) -> Scaling | None:
+    """The scaling that was saved with the model at the path, if any."""
+    file = files.join(path, SCALING_FILE)
+    return read_scaling(spark, file) if files.exists(spark, file) else None
 
 
 def read_metadata(spark: SparkSession, path: str) -> str:
@@ -83,19 +98,20 @@ def load_model(spark: SparkSession, path: str) -> Model:
     return _LOADABLE[kind].load(path)
 
 
-def load_classifier(spark: SparkSession, folder: str, name: str) -> Classifier:
+def load_saved_model(spark: SparkSession, folder: str, name: str) -> SavedModel:
     """The named model from a folder of MLlib saves, or from one that holds a catalog's tables."""
     path = files.join(folder, name)
     if not files.exists(spark, path) and files.exists(spark, table_path(folder, "saved_models")):
-        return Catalog.open(spark, folder).load(name).classifier
-    return from_mllib(load_model(spark, path))
+        return Catalog.open(spark, folder).load(name)
+    return SavedModel(name, from_mllib(load_model(spark, path)), saved_scaling(spark, path))
 
 
-def read_nodes(spark: SparkSession, path: str, family: str) -> DataFrame:
-    """One row per node of a saved tree model: ``tree_no``, ``position`` and the fields of a Tree.
+def load_classifier(spark: SparkSession, folder: str, name: str) -> Classifier:
+    return load_saved_model(spark, folder, name).classifier
+
 
-    Inner nodes have the value that they would give as a leaf.
-    """
+def read_nodes(spark: SparkSession, path: str, family: str) -> DataFrame:
+    """One row per node of a saved tree model: ``tree_no``, ``position`` and a Tree's fields."""
     share = "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0D)"
     nodes = spark.read.schema(_SAVED_NODES).parquet(files.join(path, "data"))
     return nodes.select("treeID", "nodeData.*").selectExpr(
@@ -107,13 +123,3 @@ def read_nodes(spark: SparkSession, path: str, family: str) -> DataFrame:
         "rightChild AS right_child",
         f"{share if family == 'rf' else 'prediction'} AS value",
     )
-
-
-def stored_trees(spark: SparkSession, model: Model) -> StoredTrees:
-    """The nodes of a tree model that is in memory. MLlib shows them only in a save."""
-    family, weights = MLLIB_FAMILIES[type(model)], model.treeWeights
-    with scratch_folder(spark, "trees") as path:
-        save_model(model, path)
-        nodes = read_nodes(spark, path, family).toArrow().sort_by("position").to_pandas()
-    trees = (Tree.of(tree, weights[number]) for number, tree in nodes.groupby("tree_no"))
-    return StoredTrees(family, tuple(trees))

@@ -120,15 +120,6 @@ class StoredTrees(Classifier):
     def add_raw_score(self, df: DataFrame, output: str) -> DataFrame:
         return df.withColumn(output, leaf_sum(self.trees, F.col(VECTOR)))
 
-    def smaller(self, num_trees: int, max_depth: int) -> "StoredTrees":
-        """The model that a smaller fit would have given. Only a forest can be made shallower."""
-        trees = self.trees[:num_trees]
-        if self.family == "rf":
-            return StoredTrees("rf", tuple(tree.cut(max_depth) for tree in trees))
-        if any(len(tree.levels()) > max_depth for tree in trees):
-            raise ValueError("Boosted trees have to be fitted again for a lower depth")
-        return StoredTrees(self.family, trees)
-
 
 @dataclass(frozen=True)
 class FittedTrees(Classifier):

@@ -1,16 +1,18 @@
 """Lay out training rows for the many passes of a fit, and run fits side by side.
 
-Nothing is cached here. MLlib keeps its own compact copy of the rows while it fits, and a second
-copy would halve the data that stays in memory.
+MLlib's trees draw their bins and bags task by task, so the layout of the rows is part of the
+model. Here it follows from the rows alone, never from the files, the order or the number of cores.
 """
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import TypeVar
+from functools import cached_property
+from typing import Self, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -18,20 +20,16 @@ from pyspark.sql import functions as F
 
 from sigsieve.defaults import LABEL, VECTOR
 from sigsieve.errors import MissingClassError
-from sigsieve.functions.confusion import class_counts
-from sigsieve.functions.sql import array, struct
-from sigsieve.operators.frames import aggregate, sums, unpivot
+from sigsieve.functions.sql import array
+from sigsieve.operators.frames import aggregate, cached, unpivot
 from sigsieve.sources.workspace import enable_checkpoints
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# A fit runs up to hundreds of stages over the same tasks, and below these sizes a task is mostly
-# overhead. A pass of a linear model does far less for each row than a level of a tree.
-MIN_ROWS_PER_TREE_TASK = 7_500
-MIN_ROWS_PER_LINEAR_TASK = 50_000
-
-# Above this size, MLlib's copy of a task's rows crowds an executor's memory.
+# A fit runs hundreds of stages over the same tasks, so few rows should make few tasks. With n
+# tasks, each holds at least n times so many rows, up to what an executor's memory bears.
+ROWS_PER_TASK_AND_TASK = 1_250
 MAX_ROWS_PER_TASK = 2_000_000
 
 # Fits that share the cluster at one time. Each leaves it idle between its passes.
@@ -40,16 +38,21 @@ PARALLEL_FITS = 4
 # Declaring the two classes spares MLlib a pass to find them.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+_CONTENT = f"xxhash64({LABEL}, {VECTOR})"
+
+
+def grows_trees(estimator: Estimator) -> bool:
+    return estimator.hasParam("maxDepth")
+
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows with label 0 or 1 and a complete vector, counted by class and by task."""
+    """Rows with label 0 or 1 and a complete vector, counted by class and by content."""
 
     rows: DataFrame
     n_positive: int = 0
     n_negative: int = 0
-    n_tasks: int = 0
-    largest_task: int = 0
+    most_copies: int = 0
 
     @property
     def n_rows(self) -> int:
@@ -59,8 +62,38 @@ class TrainingSet:
     def has_both_classes(self) -> bool:
         return self.n_positive > 0 and self.n_negative > 0
 
+    @property
+    def n_tasks(self) -> int:
+        by_overhead = math.isqrt(self.n_rows // ROWS_PER_TASK_AND_TASK)
+        return max(1, by_overhead, math.ceil(self.n_rows / MAX_ROWS_PER_TASK))
+
+    @cached_property
+    def layout(self) -> DataFrame:
+        """The rows, each in the task and at the place that the hash of its content decides.
+
+        Copies move on to the next task after a twentieth of a task's rows. They are counted out
+        for that only if some row is repeated so often.
+        """
+        rows, task = self.rows.select(LABEL, VECTOR), f"pmod({_CONTENT}, {self.n_tasks})"
+        portion = math.ceil(self.n_rows / self.n_tasks / 20)
+        if self.most_copies <= portion:
+            dealt = rows.repartitionById(self.n_tasks, F.expr(f"int({task})"))
+            return dealt.sortWithinPartitions(F.expr(_CONTENT))
+        counted = aggregate(rows, [LABEL, VECTOR], n="count(*)")
+        portions = counted.selectExpr("*", f"explode(sequence(0, (n - 1) DIV {portion})) AS step")
+        dealt = portions.repartitionById(self.n_tasks, F.expr(f"int({task} + step)"))
+        copies = f"explode(sequence(1, least({portion}, n - step * {portion})))"
+        ordered = dealt.sortWithinPartitions(F.expr(_CONTENT))
+        return ordered.selectExpr(LABEL, VECTOR, copies).select(LABEL, VECTOR)
+
+    @contextmanager
+    def shared(self) -> Iterator[Self]:
+        """Lay the rows out once for all fits of the block. On disk: memory is for MLlib's copy."""
+        with cached(self.layout, StorageLevel.DISK_ONLY):
+            yield self
+
     def instances_for(self, estimator: Estimator) -> DataFrame:
-        """The rows as MLlib takes them, in the columns ``label`` and ``features``.
+        """The rows in the estimator's columns. A linear fit only adds up, so it needs no layout.
 
         Raises MissingClassError rather than feed a model that could give only one answer.
         """
@@ -69,46 +102,29 @@ class TrainingSet:
                 "Training needs usable rows of both classes, but there are"
                 f" {self.n_positive} with label 1 and {self.n_negative} with label 0"
             )
-        grows_trees = estimator.hasParam("maxDepth")
-        rows = self._in_even_tasks(
-            MIN_ROWS_PER_TREE_TASK if grows_trees else MIN_ROWS_PER_LINEAR_TASK
-        )
+        rows = self.layout if grows_trees(estimator) else self.rows.coalesce(self.n_tasks)
         return rows.select(
-            F.col(LABEL).alias("label", metadata=_BINARY_LABEL),
-            array_to_vector(VECTOR).alias("features"),
+            F.col(LABEL).alias(estimator.getLabelCol(), metadata=_BINARY_LABEL),
+            array_to_vector(VECTOR).alias(estimator.getFeaturesCol()),
         )
 
     def fit(self, estimator: Estimator) -> Model:
         enable_checkpoints(self.rows.sparkSession)
         return estimator.fit(self.instances_for(estimator))
 
-    def _in_even_tasks(self, min_rows_per_task: int) -> DataFrame:
-        """The rows where they are if they are spread well enough, and otherwise dealt out anew.
-
-        Dealt rows are sorted in each task: tree models pair rows with their residuals and bagging
-        weights by position, so a task that runs again must yield its rows in the same order.
-        """
-        rows = self.rows.select(LABEL, VECTOR)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        most = max(1, self.n_rows // min_rows_per_task)
-        wanted = min(most, cores * math.ceil(self.n_rows / (cores * MAX_ROWS_PER_TASK)))
-        if self.largest_task <= 1.5 * self.n_rows / wanted and self.n_tasks <= 2 * most:
-            return rows
-        return rows.repartition(wanted).sortWithinPartitions(F.xxhash64(LABEL, VECTOR))
-
 
 def training_sets(usable: DataFrame, conditions: Sequence[str]) -> list[TrainingSet]:
     """The usable rows that meet each SQL condition, all counted in one pass."""
-    counts = array(struct(class_counts(among=condition)) for condition in conditions)
-    tasks = aggregate(usable.withColumn("_task", F.spark_partition_id()), ["_task"], counts=counts)
-    layouts = aggregate(
-        unpivot(tasks, "counts").select("position", "value.*"),
+    counts = array(f"count_if({condition})" for condition in conditions)
+    hashed = usable.selectExpr("*", f"{_CONTENT} AS _content")
+    totals = aggregate(
+        unpivot(aggregate(hashed, ["_content", LABEL], counts=counts), "counts", [LABEL]),
         ["position"],
-        **sums(["n_positive", "n_negative"]),
-        n_tasks="count(*)",
-        largest_task="max(n_positive + n_negative)",
+        n_positive=f"sum(if({LABEL} = 1, value, 0))",
+        n_negative=f"sum(if({LABEL} = 0, value, 0))",
+        most_copies="max(value)",
     )
-    sizes = {position: layout for position, *layout in layouts.collect()}
+    sizes = {position: counted for position, *counted in totals.collect()}
     return [
         TrainingSet(usable.where(condition), *sizes.get(position, ()))
         for position, condition in enumerate(conditions)

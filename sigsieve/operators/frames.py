@@ -1,6 +1,7 @@
 """Small building blocks that the other operators share."""
 
-from collections.abc import Iterator, Mapping, Sequence
+import functools
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -77,10 +78,8 @@ def fetch_small(df: DataFrame, limit: int, what: str) -> pa.Table:
     return rows
 
 
-def input_bytes(df: DataFrame) -> int:
-    """The size of everything that the plan reads, without running it; huge where it is unknown."""
-    sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    return functools.reduce(DataFrame.union, parts)
 
 
 def complete(expected: DataFrame, summary: DataFrame, key: str, counts: Sequence[str]) -> DataFrame:

@@ -1,15 +1,18 @@
 """Splits, samples and folds. None of them shuffles.
 
 The hashed forms decide by a row's key, so they give the same answer under any file layout and
-after rows are added, and they keep the copies of a row together. The random forms need no key,
-but repeat their answer only on the same files read in the same way.
+after rows are added, and they keep the copies of a row together. The random forms need no key.
+With a ``stored_row_draw`` they repeat their answer on the same files, and without one only if the
+rows also come in the same tasks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from sigsieve.defaults import SEED, TRAIN_PERCENT
-from sigsieve.functions.hashing import hash_bucket
-from sigsieve.functions.sql import double, quote
+from sigsieve.functions.hashing import hash_bucket, key_hash
+from sigsieve.functions.sql import double, quote, quote_all
 
 SIDES = ("train", "test")
 
@@ -29,19 +32,31 @@ def split_by_key(
     return bucketed.selectExpr("*", f"if(bucket < {train_percent}, 'train', 'test') AS side")
 
 
+def stored_row_draw(columns: Sequence[str], seed: int = SEED) -> str:
+    """SQL for a number in [0, 1) that is drawn for each row of a Parquet store, copies included.
+
+    It is hashed from the columns and from the row's place: its index and the size of its file.
+    """
+    place = "_metadata.row_index", "_metadata.file_size"
+    hashed = f"xxhash64({', '.join([f'{seed}L', *quote_all(columns), *place])})"
+    return f"(shiftrightunsigned({hashed}, 11) * {double(2**-53)})"
+
+
 def split_at_random(
-    df: DataFrame, train_percent: int = TRAIN_PERCENT, seed: int = SEED
+    df: DataFrame, train_percent: int = TRAIN_PERCENT, draw: str = f"rand({SEED})"
 ) -> DataFrame:
     """Add a ``side``, train or test, drawn for every row on its own."""
     share = double(train_percent / 100)
-    return df.selectExpr("*", f"if(rand({seed}) < {share}, 'train', 'test') AS side")
+    return df.selectExpr("*", f"if({draw} < {share}, 'train', 'test') AS side")
 
 
-def assign_sides(df: DataFrame, key: str | None, train_percent: int = TRAIN_PERCENT) -> DataFrame:
-    """Add a ``side``: by the key if there is one, and otherwise at random."""
+def assign_sides(
+    stored: DataFrame, key: str | None, train_percent: int = TRAIN_PERCENT, seed: int = SEED
+) -> DataFrame:
+    """Add a ``side`` to the rows of a store: by the key if there is one, and else at random."""
     if key is None:
-        return split_at_random(df, train_percent)
-    return split_by_key(df, key, train_percent)
+        return split_at_random(stored, train_percent, stored_row_draw(stored.columns[:1], seed))
+    return split_by_key(stored, key, train_percent, seed)
 
 
 def sample_bucket(key: str, seed: int = SEED) -> str:
@@ -49,9 +64,16 @@ def sample_bucket(key: str, seed: int = SEED) -> str:
     return hash_bucket(quote(key), f"{seed}-sample-", 100)
 
 
-def sample_by_key(df: DataFrame, key: str, percent: int, seed: int = SEED) -> DataFrame:
-    """The rows of ``percent`` in a hundred keys. A smaller sample lies inside every larger one."""
-    return df if percent >= 100 else df.where(f"{sample_bucket(key, seed)} < {percent}")
+def sample_by_key(df: DataFrame, key: str, percent: float, seed: int = SEED) -> DataFrame:
+    """The rows of ``percent`` in a hundred keys. A smaller sample lies inside every larger one.
+
+    Whole percents go by ``sample_bucket``; the rest of the hash decides within the last bucket.
+    """
+    if percent >= 100:
+        return df
+    hashed = key_hash(quote(key), f"{seed}-sample-")
+    within_bucket = f" + {hashed} / {2**32}" if percent % 1 else ""
+    return df.where(f"{sample_bucket(key, seed)}{within_bucket} < {double(percent)}")
 
 
 def sample_at_random(df: DataFrame, fraction: float, seed: int = SEED) -> DataFrame:

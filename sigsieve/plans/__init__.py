@@ -2,5 +2,6 @@
 
 Where plain SQL can state a report's result, that SQL stands beside it in a constant. It is written
 for DuckDB, in the most direct way and with no thought for scale, and the tests compare the two.
-Reports that write a store put it in a new folder under ``spark.checkpoint.dir``.
+Reports that write stores or models take an ``output`` folder. Without one they use a place of their
+own under ``spark.checkpoint.dir``. Either way, a second run replaces the files of the first.
 """

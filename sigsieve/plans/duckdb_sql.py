@@ -102,3 +102,19 @@ def leaves(vectors: str) -> str:
             WHERE feature >= 0)
         SELECT id, model_name, tree_no, weight, value
         FROM walk JOIN nodes USING (model_name, tree_no, node) WHERE feature = -1)"""
+
+
+def boosted_scores(records: str, key: str) -> str:
+    """The key, label and scores of raw records under ``gbt_model`` and its saved scaling."""
+    scaled = f"""
+        SELECT DISTINCT {key} AS id, list_transform({FEATURE_LIST}, lambda x, i: coalesce(
+                   (x - feature_means[i]) / nullif(feature_stds[i], 0), 0)) AS x
+        FROM {records}, saved_models
+        WHERE model_name = 'gbt_model' AND {complete(FEATURE_LIST)}"""
+    return f"""
+        SELECT {key}, label, margin, 1 / (1 + exp(-2 * margin)) AS prob_class1,
+               (margin > 0)::DOUBLE AS prediction
+        FROM {records} LEFT JOIN (
+            SELECT id AS {key}, sum(weight * value) AS margin
+            FROM {leaves(scaled)} WHERE model_name = 'gbt_model' GROUP BY id
+        ) USING ({key})"""

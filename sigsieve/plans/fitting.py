@@ -2,13 +2,13 @@
 
 import math
 
-from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
 from sigsieve.defaults import FEATURES, LABEL
 from sigsieve.jobs.baseline import baseline, compare_sample_sizes
+from sigsieve.jobs.retrain import retrain
 from sigsieve.jobs.train import fit_and_save, train
-from sigsieve.jobs.tune import search_samples, tune, tuned_models
+from sigsieve.jobs.tune import search_samples, train_tuned, tune, tuned_models
 from sigsieve.models import estimators
 from sigsieve.models.baseline import baseline_rows, fit_baseline
 from sigsieve.models.bundles import add_probability, fit_bundle
@@ -21,8 +21,9 @@ from sigsieve.operators.features import usable_records, usable_vectors
 from sigsieve.operators.frames import small_table
 from sigsieve.operators.metrics import HEADLINE
 from sigsieve.operators.sampling import split_by_key
+from sigsieve.sources.files import join
 from sigsieve.sources.tables import read_table, table_path
-from sigsieve.sources.workspace import new_folder
+from sigsieve.sources.workspace import report_folder
 
 
 def _stores(data_dir: str) -> tuple[str, str]:
@@ -37,33 +38,36 @@ def _usable_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_vectors(read_table(spark, data_dir, "test_vectors", spread=True))
 
 
-def _predictions(spark: SparkSession, data_dir: str, name: str, estimator: Estimator) -> DataFrame:
+def _predictions(spark: SparkSession, data_dir: str, family: str, output: str | None) -> DataFrame:
     training = training_set(_usable_train(spark, data_dir))
-    models = fit_and_save(training, {name: estimator}, new_folder(spark, "models"))
-    return models[name].score(_usable_test(spark, data_dir))
+    folder = report_folder(spark, data_dir, f"fit_{family}", output)
+    (model,) = fit_and_save(training, estimators.by_model_name([family]), folder).values()
+    return model.score(_usable_test(spark, data_dir))
 
 
-def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_logistic_regression(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Fit and save unpenalised logistic regression, and predict every usable test row."""
-    scored = _predictions(spark, data_dir, "lr_model", estimators.logistic_regression())
+    scored = _predictions(spark, data_dir, "lr", output)
     return scored.select("row_id", LABEL, "margin", "prob_class1", "prediction")
 
 
-def fit_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_gbt(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save 30 boosted trees of depth 5, and predict every usable test row."""
-    scored = _predictions(spark, data_dir, "gbt_model", estimators.boosted_trees())
+    scored = _predictions(spark, data_dir, "gbt", output)
     return scored.select("row_id", LABEL, "margin", "prob_class1", "prediction")
 
 
-def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_random_forest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save a forest of 40 trees of depth 10, and predict every usable test row."""
-    scored = _predictions(spark, data_dir, "rf_model", estimators.random_forest())
+    scored = _predictions(spark, data_dir, "rf", output)
     return scored.select("row_id", LABEL, "prob_class1", "prediction")
 
 
-def fit_linear_svc(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_linear_svc(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save a linear support vector classifier, and predict every usable test row."""
-    scored = _predictions(spark, data_dir, "svc_model", estimators.linear_svc())
+    scored = _predictions(spark, data_dir, "svc", output)
     return scored.select("row_id", LABEL, "margin", "prediction")
 
 
@@ -115,41 +119,55 @@ def cross_validate_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_against_full_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What sampling costs: the baseline from 2%, 5% and all training rows, on one test set."""
     sides = (read_table(spark, data_dir, name) for name in ("train_vectors", "test_vectors"))
-    return compare_sample_sizes(*sides, "row_id", percents=[2, 5, 100]).select(
-        "sample_percent", "n_train", "n_test", "roc_auc", "accuracy", "binary_f1"
-    )
+    compared = compare_sample_sizes(*sides, "row_id", percents=[2, 5, 100])
+    measures = "n_train", "n_test", "roc_auc", "accuracy", "binary_f1"
+    return compared.selectExpr("int(sample_percent) AS sample_percent", *measures)
 
 
-def model_reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_reload_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit scaling and boosted trees as one model; score raw test events before and after a save."""
     sided = split_by_key(usable_records(read_table(spark, data_dir, "collisions")), "event_id")
     bundle = fit_bundle(sided.where("side = 'train'"), estimators.boosted_trees())
-    path = new_folder(spark, "bundle")
+    path = report_folder(spark, data_dir, "model_reload_check", output)
     save_model(bundle, path)
     before = add_probability(sided.where("side = 'test'"), bundle, "prob_before")
     after = add_probability(before, load_model(spark, path), "prob_after")
     return after.select("event_id", LABEL, "prob_before", "prob_after")
 
 
-def job_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_train(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save logistic regression and boosted trees, and rank them on the test rows."""
-    return train(spark, *_stores(data_dir), new_folder(spark, "models"))
+    return train(spark, *_stores(data_dir), report_folder(spark, data_dir, "job_train", output))
 
 
-def train_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_compare(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save a model of each of the four families, and rank them on the test rows."""
     all_families = estimators.by_model_name(estimators.ESTIMATORS)
-    return train(spark, *_stores(data_dir), new_folder(spark, "models"), all_families)
+    folder = report_folder(spark, data_dir, "train_and_compare", output)
+    return train(spark, *_stores(data_dir), folder, all_families)
 
 
 def job_tune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search the forest grid on a 5% sample and the boosting grid on a 2% sample."""
-    return tune(spark, *_stores(data_dir), key="row_id")
+    return tune(spark, *_stores(data_dir), key="row_id").candidates
+
+
+def job_train_tuned(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fit and save the winners of ``job_tune`` on all training rows, and list their parameters."""
+    folder = report_folder(spark, data_dir, "job_train_tuned", output)
+    return train_tuned(spark, *_stores(data_dir), folder, key="row_id").parameters
+
+
+def job_retrain_saved(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rebuild every saved model on the raw events from its recorded settings, and test it."""
+    folder = report_folder(spark, data_dir, "job_retrain_saved", output)
+    events = table_path(data_dir, "collisions")
+    return retrain(spark, events, data_dir, join(folder, "vectors"), join(folder, "models"))
 
 
 def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the winners of both sampled grid searches on all test rows, so that they compare."""
-    searches = search_samples(_usable_train(spark, data_dir), "row_id")
+    searches = search_samples(spark, table_path(data_dir, "train_vectors"), key="row_id")
     winners = {name: from_mllib(model) for name, model in tuned_models(searches).items()}
     ranked = rank_models(_usable_test(spark, data_dir), winners)
     return ranked.selectExpr("model_name", "place", "n_rows AS n_test", *HEADLINE)
@@ -157,4 +175,4 @@ def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear baseline, fitted and measured on 2% samples."""
-    return baseline(spark, *_stores(data_dir), key="row_id")
+    return baseline(spark, *_stores(data_dir), key="row_id").drop("training_seconds")

@@ -11,12 +11,23 @@ from sigsieve.plans import (
     metrics,
     preparation,
     profiling,
+    relevance,
     sampling,
     saved_models,
     storage,
 )
 
-_MODULES = (storage, profiling, sampling, preparation, fitting, saved_models, metrics, diagnostics)
+_MODULES = (
+    storage,
+    profiling,
+    sampling,
+    preparation,
+    fitting,
+    saved_models,
+    metrics,
+    diagnostics,
+    relevance,
+)
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: report

@@ -11,9 +11,9 @@ from sigsieve.operators.sampling import split_by_key
 from sigsieve.operators.scaling import fit_population_scaling, fit_sample_scaling
 from sigsieve.plans import duckdb_sql as sql
 from sigsieve.sources.files import join
-from sigsieve.sources.scalings import write_scaling
+from sigsieve.sources.scalings import SCALING_FILE, write_scaling
 from sigsieve.sources.tables import read_table
-from sigsieve.sources.workspace import new_folder
+from sigsieve.sources.workspace import report_folder
 
 logger = logging.getLogger(__name__)
 
@@ -83,12 +83,14 @@ STANDARD_SCALE_SQL = f"""
     FROM collisions WHERE {sql.usable(sql.FEATURE_LIST)}"""
 
 
-def standard_scale_train_only(spark: SparkSession, data_dir: str) -> DataFrame:
+def standard_scale_train_only(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The usable events, split by key and standardised by the moments of the train side alone."""
     usable = features.usable_records(read_table(spark, data_dir, "collisions"))
     sided = split_by_key(usable, "event_id")
     scaling = fit_sample_scaling(sided.where("side = 'train'"))
-    path = join(new_folder(spark, "scaling"), "scaling.json")
+    path = join(report_folder(spark, data_dir, "standard_scale_train_only", output), SCALING_FILE)
     write_scaling(spark, scaling, path)
     logger.info("Kept the fitted means and deviations in %s", path)
     return scaling.scale_records(sided).select("event_id", LABEL, "side", VECTOR)

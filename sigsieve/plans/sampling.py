@@ -9,25 +9,26 @@ from sigsieve.jobs.split import split
 from sigsieve.operators import sampling
 from sigsieve.operators.profiling import count_labels
 from sigsieve.plans import duckdb_sql as sql
-from sigsieve.reporting import log_table
+from sigsieve.reporting import log_preview
+from sigsieve.sources.stores import write_and_read
 from sigsieve.sources.tables import read_table, table_path
-from sigsieve.sources.workspace import new_folder
+from sigsieve.sources.workspace import report_folder
 
 logger = logging.getLogger(__name__)
 
 
-def _split_events(spark: SparkSession, data_dir: str, key: str | None) -> DataFrame:
-    return split(spark, table_path(data_dir, "collisions"), new_folder(spark, "split"), key)
-
-
-def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store 80% of the events, drawn at random, as train and the others as test; list the sides."""
-    return _split_events(spark, data_dir, None).select("event_id", "run_id", LABEL, "side")
+    folder = report_folder(spark, data_dir, "random_split", output)
+    sided = split(spark, table_path(data_dir, "collisions"), folder)
+    return sided.select("event_id", "run_id", LABEL, "side")
 
 
-def hash_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def hash_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the events as train or test by a hash of their id, 80 to 20; list the sides."""
-    return _split_events(spark, data_dir, "event_id").select("event_id", LABEL, "bucket", "side")
+    folder = report_folder(spark, data_dir, "hash_split", output)
+    sided = split(spark, table_path(data_dir, "collisions"), folder, "event_id")
+    return sided.select("event_id", LABEL, "bucket", "side")
 
 
 HASH_SPLIT_SQL = f"""
@@ -54,14 +55,15 @@ HASH_SAMPLE_SQL = f"""
     WHERE bucket < 5"""
 
 
-def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every training row's fold in three-fold and in two-fold cross-validation."""
+def kfold_assign(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every training row's fold among three and among two. The sizes of the folds are stored."""
     rows = read_table(spark, data_dir, "train_vectors").select("row_id", LABEL)
     for n_folds in (3, 2):
         rows = sampling.assign_folds(rows, "row_id", n_folds, f"fold_of_{n_folds}")
     folds = rows.selectExpr("stack(2, 3, fold_of_3, 2, fold_of_2) AS (n_folds, fold)", LABEL)
-    sizes = count_labels(folds, ["n_folds", "fold"]).orderBy("n_folds", "fold", LABEL)
-    log_table(logger, "Rows per fold and label", sizes)
+    store = report_folder(spark, data_dir, "kfold_assign", output)
+    sizes = write_and_read(count_labels(folds, ["n_folds", "fold"]), store)
+    log_preview(logger, "Rows per fold and label", sizes.orderBy("n_folds", "fold", LABEL), store)
     return rows
 
 

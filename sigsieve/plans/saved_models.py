@@ -1,22 +1,19 @@
 """The models of a data folder's catalog: their parameters, their scores and their quality."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from sigsieve.defaults import LABEL
 from sigsieve.functions.confusion import CELLS
 from sigsieve.jobs.export import score_export
 from sigsieve.jobs.scoring import score_events
-from sigsieve.models.catalog import MAX_MODELS, Catalog
+from sigsieve.models.catalog import Catalog
 from sigsieve.models.evaluation import boosting_stages, rank_models
 from sigsieve.models.scoring import LINEAR_FAMILIES, score_with_each
 from sigsieve.operators.features import complete_vectors, labelled
+from sigsieve.operators.frames import union_all
 from sigsieve.plans import duckdb_sql as sql
 from sigsieve.sources.tables import read_table, table_path
-from sigsieve.sources.workspace import new_folder
-
-logger = logging.getLogger(__name__)
+from sigsieve.sources.workspace import report_folder
 
 _SCORABLE = f"test_vectors WHERE {sql.complete('scaled_features')}"
 _TEST_LEAVES = sql.leaves(f"SELECT row_id AS id, scaled_features AS x FROM {_SCORABLE}")
@@ -29,9 +26,7 @@ def _scorable(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effective parameters of every saved model, and whether its weights were saved too."""
     catalog = Catalog.open(spark, data_dir)
-    unreadable = sorted(row.model_name for row in catalog.unreadable().take(MAX_MODELS))
-    if unreadable:
-        logger.warning("Cannot read the metadata of: %s", ", ".join(unreadable))
+    catalog.report_unreadable()
     return catalog.parameters()
 
 
@@ -53,8 +48,9 @@ SAVED_MODEL_PARAMS_SQL = """
 
 def score_saved_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """The margin, probability and class of every complete test row under each linear model."""
-    models = Catalog.open(spark, data_dir).classifiers(LINEAR_FAMILIES)
-    scored = score_with_each(complete_vectors(read_table(spark, data_dir, "test_vectors")), models)
+    test = complete_vectors(read_table(spark, data_dir, "test_vectors"))
+    groups = Catalog.open(spark, data_dir).groups(LINEAR_FAMILIES)
+    scored = union_all(score_with_each(test, models) for models in groups)
     return scored.select("model_name", "row_id", LABEL, "margin", "prob_class1", "prediction")
 
 
@@ -83,32 +79,21 @@ SCORE_SAVED_FOREST_SQL = f"""
     WHERE model_name = 'rf_model' GROUP BY row_id, label"""
 
 
-def score_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_raw_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every event's score under the saved boosted model and the scaling saved with it."""
     store = table_path(data_dir, "collisions")
-    scored = score_events(spark, store, data_dir, new_folder(spark, "scores"))
+    folder = report_folder(spark, data_dir, "score_raw_events", output)
+    scored = score_events(spark, store, data_dir, folder)
     return scored.select("event_id", LABEL, "margin", "prob_class1", "prediction")
 
 
-_SCALED_EVENTS = f"""
-    SELECT DISTINCT event_id AS id, list_transform({sql.FEATURE_LIST}, lambda x, i: coalesce(
-               (x - feature_means[i]) / nullif(feature_stds[i], 0), 0)) AS x
-    FROM collisions, saved_models
-    WHERE model_name = 'gbt_model' AND {sql.complete(sql.FEATURE_LIST)}"""
-
-SCORE_RAW_EVENTS_SQL = f"""
-    SELECT event_id, label, margin, 1 / (1 + exp(-2 * margin)) AS prob_class1,
-           (margin > 0)::DOUBLE AS prediction
-    FROM collisions LEFT JOIN (
-        SELECT id AS event_id, sum(weight * value) AS margin
-        FROM {sql.leaves(_SCALED_EVENTS)} WHERE model_name = 'gbt_model' GROUP BY id
-    ) USING (event_id)"""
+SCORE_RAW_EVENTS_SQL = sql.boosted_scores("collisions", "event_id")
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model that can be loaded, measured and ranked on one and the same test set."""
-    models = Catalog.open(spark, data_dir).classifiers()
-    ranked = rank_models(labelled(_scorable(spark, data_dir)), models, decimals=9)
+    groups = Catalog.open(spark, data_dir).groups()
+    ranked = rank_models(labelled(_scorable(spark, data_dir)), *groups, decimals=9)
     return ranked.select("model_name", "place", *CELLS, "accuracy", "roc_auc")
 
 
@@ -134,8 +119,9 @@ EVALUATE_SAVED_MODELS_SQL = f"""
 
 def boosting_stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test loss and accuracy after each further tree of the saved boosted models."""
-    models = Catalog.open(spark, data_dir).classifiers(["gbt"])
-    return boosting_stages(labelled(_scorable(spark, data_dir)), models)
+    test = labelled(_scorable(spark, data_dir))
+    groups = Catalog.open(spark, data_dir).groups(["gbt"])
+    return union_all(boosting_stages(test, models) for models in groups)
 
 
 BOOSTING_STAGE_METRICS_SQL = f"""
@@ -151,10 +137,11 @@ BOOSTING_STAGE_METRICS_SQL = f"""
     FROM stages GROUP BY ALL"""
 
 
-def job_score_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_score_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the test rows as flat CSV with the saved boosted model's predictions; read it back."""
     store = table_path(data_dir, "test_vectors")
-    return score_export(spark, store, data_dir, new_folder(spark, "export")).rows
+    export = report_folder(spark, data_dir, "job_score_export", output)
+    return score_export(spark, store, data_dir, export).rows
 
 
 JOB_SCORE_EXPORT_SQL = f"""

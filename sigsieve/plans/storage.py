@@ -10,7 +10,7 @@ from sigsieve.operators.profiling import profile
 from sigsieve.plans import duckdb_sql as sql
 from sigsieve.sources import stores
 from sigsieve.sources.tables import read_table
-from sigsieve.sources.workspace import new_folder
+from sigsieve.sources.workspace import report_folder
 
 
 def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,10 +25,10 @@ CSV_SCAN_TYPED_SQL = f"""
     FROM {sql.SPLIT_LINES} WHERE NOT is_blank"""
 
 
-def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_reject_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the clean records, quarantine the other lines, and count the verdicts per file."""
     lines = read_table(spark, data_dir, "raw_lines", spread=True)
-    return validate(lines, new_folder(spark, "validation"))
+    return validate(lines, report_folder(spark, data_dir, "csv_reject_report", output))
 
 
 CSV_REJECT_REPORT_SQL = f"""
@@ -45,10 +45,12 @@ CSV_REJECT_REPORT_SQL = f"""
     FROM {sql.SPLIT_LINES} GROUP BY ALL"""
 
 
-def flat_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def flat_store_round_trip(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Rewrite the events as evenly sized Parquet files, and read them back unchanged."""
     events = read_table(spark, data_dir, "collisions")
-    store = new_folder(spark, "flat")
+    store = report_folder(spark, data_dir, "flat_store_round_trip", output)
     stores.write_even(events, store)
     return stores.read_store(spark, store, events.schema)
 
@@ -56,10 +58,12 @@ def flat_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 FLAT_STORE_ROUND_TRIP_SQL = "SELECT * FROM collisions"
 
 
-def label_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_store_round_trip(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Rewrite the events with one folder per label, and read them back with no schema given."""
     events = read_table(spark, data_dir, "collisions", spread=True)
-    store = new_folder(spark, "by-label")
+    store = report_folder(spark, data_dir, "label_store_round_trip", output)
     stores.write_by_label(events, store)
     return stores.read_by_label(spark, store).select(events.columns)
 
@@ -67,10 +71,12 @@ def label_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 LABEL_STORE_ROUND_TRIP_SQL = "SELECT * FROM collisions"
 
 
-def partition_pruned_read(spark: SparkSession, data_dir: str) -> DataFrame:
+def partition_pruned_read(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the events by label, and summarise the signal's features from its folder alone."""
     events = read_table(spark, data_dir, "collisions", spread=True)
-    store = new_folder(spark, "by-label")
+    store = report_folder(spark, data_dir, "partition_pruned_read", output)
     stores.write_by_label(events, store)
     signal = stores.read_by_label(spark, store, events.schema).where(f"{LABEL} = 1")
     return profile(signal, FEATURES).selectExpr(
@@ -89,9 +95,11 @@ PARTITION_PRUNED_READ_SQL = f"""
     GROUP BY feature"""
 
 
-def vector_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def vector_store_round_trip(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the training arrays as MLlib vectors, and read them back as plain arrays."""
-    store = new_folder(spark, "vectors")
+    store = report_folder(spark, data_dir, "vector_store_round_trip", output)
     stores.write_vectors(read_table(spark, data_dir, "train_vectors", spread=True), store)
     return stores.read_vectors(spark, store).selectExpr(
         "row_id",
@@ -108,10 +116,13 @@ VECTOR_STORE_ROUND_TRIP_SQL = """
           FROM train_vectors)"""
 
 
-def export_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_feature_columns(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Export the id, label and features of every event as CSV, and read the export back."""
     events = read_table(spark, data_dir, "collisions", spread=True)
-    return export_columns(events, new_folder(spark, "export"), ["event_id", LABEL], prefix="f")
+    export = report_folder(spark, data_dir, "export_feature_columns", output)
+    return export_columns(events, export, ["event_id", LABEL], prefix="f")
 
 
 EXPORT_FEATURE_COLUMNS_SQL = f"SELECT event_id, label, {sql.FEATURE_COLUMNS} FROM collisions"

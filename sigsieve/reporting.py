@@ -1,18 +1,27 @@
-"""Show small summaries in the log."""
+"""Show summaries in the log."""
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-MAX_LOGGED_ROWS = 50
+PREVIEW_ROWS = 50
 
 
-def log_table(logger: logging.Logger, title: str, summary: DataFrame) -> None:
-    """Log the first rows of a summary as a table, and say so if there are more."""
-    rows = summary.take(MAX_LOGGED_ROWS + 1)
-    cells = [summary.columns, *([str(value) for value in row] for row in rows[:MAX_LOGGED_ROWS])]
+def _as_text(columns: list[str], rows: list[Row]) -> str:
+    cells = [columns, *([str(value) for value in row] for row in rows)]
     widths = [max(map(len, column)) for column in zip(*cells)]
-    lines = ["  ".join(map(str.rjust, line, widths)) for line in cells]
-    if len(rows) > MAX_LOGGED_ROWS:
-        lines.append(f"(only the first {MAX_LOGGED_ROWS} rows are shown)")
-    logger.info("%s\n%s", title, "\n".join(lines))
+    return "\n".join("  ".join(map(str.rjust, line, widths)) for line in cells)
+
+
+def log_table(logger: logging.Logger, title: str, summary: DataFrame) -> None:
+    """Log all rows of a summary that has one row per model or candidate."""
+    logger.info("%s\n%s", title, _as_text(summary.columns, summary.collect()))
+
+
+def log_preview(logger: logging.Logger, title: str, table: DataFrame, whole: str) -> None:
+    """Log the first rows of a table that may be long, and if it is, where the ``whole`` is."""
+    rows = table.take(PREVIEW_ROWS + 1)
+    text = _as_text(table.columns, rows[:PREVIEW_ROWS])
+    if len(rows) > PREVIEW_ROWS:
+        text += f"\n(only the first {PREVIEW_ROWS} rows are shown; for all, see {whole})"
+    logger.info("%s\n%s", title, text)

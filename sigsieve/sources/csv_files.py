@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sigsieve.errors import TooLargeError
-from sigsieve.sources.files import require_replaceable
+from sigsieve.operators.frames import small_table
+from sigsieve.sources import files
+from sigsieve.sources.outputs import claim, require_replaceable
+from sigsieve.sources.workspace import scratch_folder
 
-# One task has to write a single file, so larger exports stay a folder of many files.
-MAX_SINGLE_FILE_ROWS = 5_000_000
+SINGLE_FILE = "part-00000.csv"
+
+_KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def _identify(text: DataFrame, with_ids: bool) -> DataFrame:
@@ -38,24 +41,31 @@ def stream_lines(
     return _identify(reader.text(folder, recursiveFileLookup=True), with_ids)
 
 
+def _parts(spark: SparkSession, folder: str) -> list[str]:
+    """The data files that Spark has written to the folder, in the order of their tasks."""
+    names = [name for name in files.entries_of(spark, folder) if name.startswith("part-")]
+    names.sort(key=lambda name: (int(name.split("-")[1]), name))
+    return [files.join(folder, name) for name in names]
+
+
 def write_export(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace the folder by CSV files that each have a header. Doubles keep every bit.
 
-    For a ``single_file``, the rows are still computed in parallel and only written by one task.
-    Too many rows for that raise TooLargeError before the older export is touched.
+    A ``single_file`` may have any size. Its rows are computed and formatted in parallel, in the
+    shared folder, and then only their bytes are joined under one header.
     """
-    require_replaceable(df.sparkSession, path)
-    if single_file:
-        n_rows = df.count()
-        if n_rows > MAX_SINGLE_FILE_ROWS:
-            raise TooLargeError(
-                f"{n_rows} rows exceed the {MAX_SINGLE_FILE_ROWS} allowed in a single file;"
-                " export them as a folder of files"
-            )
-        df = df.repartition(1)
-    df.write.mode("overwrite").csv(
-        path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    spark = df.sparkSession
+    if not single_file:
+        claim(df, path, "export")
+        df.write.csv(path, mode="append", header=True, **_KEEP_SPACES)
+        return
+    require_replaceable(df, path, "export")
+    with scratch_folder(spark, "export") as scratch:
+        header, body = files.join(scratch, "header"), files.join(scratch, "body")
+        small_table(spark, [], df.schema).write.csv(header, header=True, **_KEEP_SPACES)
+        df.write.csv(body, **_KEEP_SPACES)
+        claim(df, path, "export")
+        files.concatenate(spark, _parts(spark, header) + _parts(spark, body), path, SINGLE_FILE)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -1,20 +1,12 @@
 """Look at folders and keep small marker files, on whatever file system a path names."""
 
-import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing
-from itertools import islice
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-from sigsieve.errors import OccupiedPathError
-
-# What Spark leaves in a folder of rows: data files, bookkeeping, and one folder per value.
-ROW_FILES = r"part-.*|_.*|\..*\.crc|\.spark-staging-.*|.+=.*"
-
-# A folder whose first so many entries are all expected is taken to be an earlier output.
-_INSPECTED_ENTRIES = 100
+_COPY_BUFFER_BYTES = 1 << 20
 
 
 def join(folder: str, *names: str) -> str:
@@ -59,18 +51,21 @@ def extent(spark: SparkSession, path: str) -> tuple[int, int]:
     return sum(s.getFileCount() for s in summaries), sum(s.getLength() for s in summaries)
 
 
-def require_replaceable(spark: SparkSession, path: str, expected: str = ROW_FILES) -> None:
-    """Raise OccupiedPathError if the path holds an entry that an earlier output would not.
+def strings(spark: SparkSession, java_array: JavaObject) -> list[str]:
+    """The elements of a Java array as text, in one call to the JVM however many there are."""
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    joined = sequences.unsafeWrapArray(java_array).mkString("\0")
+    return joined.split("\0") if joined else []
 
-    Overwriting takes everything under a path along, so a mistyped one could cost the input.
-    """
+
+def entries_of(spark: SparkSession, path: str) -> list[str]:
+    """The names of all that a folder holds; for a file its own name; none if the path is unused."""
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
-        return
-    for entry in islice(_each(file_system.listStatusIterator(location)), _INSPECTED_ENTRIES):
-        name = entry.getPath().getName()
-        if not re.fullmatch(expected, name):
-            raise OccupiedPathError(f"Will not replace {path}, since it holds {name}")
+        return []
+    file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    paths = strings(spark, file_util.stat2Paths(file_system.listStatus(location)))
+    return [entry.rpartition("/")[2] for entry in paths]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -89,6 +84,19 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     write_bytes(spark, path, text.encode())
 
 
+def concatenate(spark: SparkSession, sources: Iterable[str], folder: str, name: str) -> None:
+    """Join the bytes of files into a new one, which gets its name only once it is complete."""
+    file_system, unfinished = locate(spark, join(folder, f"_{name}"))
+    copy = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+    with closing(file_system.create(unfinished, False)) as target:
+        for source in sources:
+            source_system, location = locate(spark, source)
+            with closing(source_system.open(location)) as stream:
+                copy(stream, target, _COPY_BUFFER_BYTES)
+    if not file_system.rename(unfinished, locate(spark, join(folder, name))[1]):
+        raise OSError(f"Could not create {join(folder, name)}")
+
+
 def row_group_sizes(spark: SparkSession, path: str) -> Iterator[int]:
     """The row count of each row group in a Parquet store. Footers are read only on demand."""
     file_system, location = locate(spark, path)

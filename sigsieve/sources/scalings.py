@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 from sigsieve.operators.scaling import Scaling
 from sigsieve.sources import files
 
+SCALING_FILE = "scaling.json"
+
 
 def write_scaling(spark: SparkSession, scaling: Scaling, path: str) -> None:
     files.write_text(spark, path, json.dumps(asdict(scaling)))

@@ -14,6 +14,7 @@ from sigsieve.operators.features import from_ml_vectors, to_ml_vectors
 from sigsieve.operators.frames import with_expressions
 from sigsieve.operators.sampling import SIDES
 from sigsieve.sources import files
+from sigsieve.sources.outputs import claim
 
 # Fewer rows than this do not pay for a task of their own.
 MIN_ROWS_PER_TASK = 4_000
@@ -34,7 +35,7 @@ def spread_out(rows: DataFrame, path: str) -> DataFrame:
     """Deal rows that were just read from the store over the cores, if few tasks would read them.
 
     A row group is read by one task, so a store with few of them leaves most cores idle. A store
-    with enough row groups is never shuffled.
+    with enough row groups is never shuffled. No result may depend on how the rows are dealt.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -47,8 +48,8 @@ def spread_out(rows: DataFrame, path: str) -> DataFrame:
 
 def write_store(df: DataFrame, path: str) -> None:
     """Write one file per task, without a shuffle."""
-    files.require_replaceable(df.sparkSession, path)
-    df.write.mode("overwrite").parquet(path)
+    claim(df, path, "store")
+    df.write.parquet(path, mode="append")
 
 
 def write_and_read(df: DataFrame, path: str) -> DataFrame:
@@ -68,9 +69,8 @@ def write_partitioned(df: DataFrame, path: str, column: str, expected: Sequence[
     Every task writes its own share of each folder, so a frequent value is no bottleneck. A store
     without rows still holds its schema.
     """
-    files.require_replaceable(df.sparkSession, path)
-    writer = df.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=column)
+    claim(df, path, "store")
+    df.write.parquet(path, mode="append", partitionBy=column)
     found = files.find(df.sparkSession, path, f"{column}=")
     for value in set(expected).difference(found):
         write_store(df.drop(column).limit(0), files.join(path, f"{column}={value}"))

@@ -1,7 +1,7 @@
 """The shared folder that holds checkpoints, and stores that no caller has named a path for."""
 
-import functools
-import tempfile
+import hashlib
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,28 +9,29 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from sigsieve.errors import NoSharedFolderError
-from sigsieve.sources.files import join, locate
+from sigsieve.sources.files import join, locate, qualified
+
+logger = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_local_folder: str | None = None
 
-@functools.cache
-def _folder_of_this_process() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="sigsieve-", ignore_cleanup_errors=True)
 
+def use_on_one_machine(folder: str | None) -> None:
+    """Name the folder for local sessions that have no ``spark.checkpoint.dir``."""
+    global _local_folder
+    _local_folder = folder
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
-    """
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
+    local = _local_folder if context.master.partition("[")[0] == "local" else None
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir() or local
+    if not folder:
         raise NoSharedFolderError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return _folder_of_this_process().name
+    return folder
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
@@ -44,6 +45,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def report_folder(spark: SparkSession, data_dir: str, report: str, output: str | None) -> str:
+    """Where a report keeps its files: the given output, or else its own place in the shared folder.
+
+    That place is the same for every run on one data folder, so a second run replaces the first.
+    """
+    if output is None:
+        enable_checkpoints(spark)
+        source = hashlib.sha256(qualified(spark, data_dir).encode()).hexdigest()[:16]
+        output = join(shared_folder(spark), f"reports-{source}", report)
+    logger.info("The files of %s go to %s", report, output)
+    return output
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A ``new_folder`` that is removed again when the block ends."""

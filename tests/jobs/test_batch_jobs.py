@@ -3,18 +3,22 @@ from math import nan
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 
-from sigsieve.errors import IncompleteModelError
+from sigsieve.errors import IncompleteModelError, OccupiedPathError
 from sigsieve.jobs import features, ingest, validate
 from sigsieve.jobs.baseline import baseline
-from sigsieve.jobs.campaigns import scoring_stages
+from sigsieve.jobs.campaigns import scoring_stages, training_stages
 from sigsieve.jobs.export import score_export
+from sigsieve.jobs.scoring import score_delivery
 from sigsieve.jobs.stages import run_stages
+from sigsieve.jobs.train import train as train_models
+from sigsieve.models.estimators import boosted_trees
 from sigsieve.sources.csv_files import read_lines
+from sigsieve.sources.outputs import claim
 from sigsieve.sources.scalings import read_scaling
-from sigsieve.sources.stores import read_store
+from sigsieve.sources.stores import read_store, write_by_label
 from tests.support import brute_force, odd_tables
 from tests.support.compare import assert_same_rows, sql_rows
 from tests.support.frames import THREE_FEATURES, as_line, learnable_rows, learnable_vectors
@@ -100,11 +104,11 @@ def test_a_run_that_stopped_in_a_torn_store_exports_what_an_unbroken_one_would(
     models = odd_tables.write(tmp_path, {"saved_models": [model]})
     folder = tmp_path / "run"
     load, scale, export = scoring_stages(
-        spark, delivery, str(folder), models, features=THREE_FEATURES, with_ids=True
+        spark, delivery, str(folder), models, "lr_model", THREE_FEATURES, True, own_moments=True
     )
 
     def stop_halfway() -> None:
-        (folder / "features").mkdir()
+        claim(spark.range(0), scale.output, "store")
         (folder / "features" / "part-00000.parquet").write_text("PAR1")
         raise InterruptedError
 
@@ -121,7 +125,7 @@ def test_a_run_that_stopped_in_a_torn_store_exports_what_an_unbroken_one_would(
 
 def test_a_new_file_outdates_the_ingest_stage(spark, tmp_path):
     def ingest_settings() -> tuple:
-        return scoring_stages(spark, f"{tmp_path}/*.csv", "run", "models")[0].settings
+        return training_stages(spark, f"{tmp_path}/*.csv", "run")[0].settings
 
     (tmp_path / "first.csv").write_text("1,2\n")
     before = ingest_settings()
@@ -158,7 +162,76 @@ def test_a_store_and_a_model_made_with_plain_mllib_are_exported(spark, tmp_path)
     assert_same_rows(exported, expected)
 
 
-@pytest.mark.parametrize("fraction", [0.0, 0.025, 1.5])
-def test_the_baseline_takes_whole_percents_only(spark, fraction):
+def test_plain_mllib_scores_a_written_test_store_with_a_saved_model(spark, ingested, tmp_path):
+    label_store = str(ingested[0] / ingest.BY_LABEL)
+    options = {"features": THREE_FEATURES, "mllib_column": "features"}
+    features.build_features(spark, label_store, str(tmp_path), **options)
+    train, test = (str(tmp_path / store) for store in (features.TRAIN, features.TEST))
+    estimators = {"gbt": boosted_trees(2, 2)}
+    (summary,) = train_models(spark, train, test, str(tmp_path), estimators, width=3).collect()
+
+    scored = GBTClassificationModel.load(str(tmp_path / "gbt")).transform(spark.read.parquet(test))
+    assert scored.where("label = prediction").count() == summary.tn + summary.tp
+
+
+def test_random_sides_do_not_depend_on_the_tasks_and_part_a_repeated_event(spark, tmp_path):
+    events = spark.range(12_000, numPartitions=6).selectExpr("if(id % 3 = 0, 1, id) AS line_id")
+    store = str(tmp_path / "store")
+    write_by_label(events.selectExpr("*", "double(line_id % 2) AS label", "sin(line_id) f1"), store)
+    draws = []
+    for n_cores in (3, 4):
+        session = spark.newSession()
+        session.conf.set("spark.sql.leafNodeDefaultParallelism", n_cores)
+        output = tmp_path / str(n_cores)
+        features.build_features(session, store, str(output), features=["f1"], random_split=True)
+        sides = read_store(session, str(output / features.SIDES))
+        draws.append(sorted(sides.select("line_id", "label", "side").collect()))
+    assert draws[0] == draws[1]
+    for chosen in (lambda r: r.label == 0, lambda r: r.label == 1, lambda r: r.line_id == 1):
+        sides = [row.side for row in draws[0] if chosen(row)]
+        assert brute_force.is_plausible_draw(sides.count("train"), len(sides), 0.8)
+
+
+def test_a_delivery_is_scored_with_the_saved_scaling_into_one_file(spark, delivery, tmp_path):
+    model = ("lr_model", "lr", "{}", [1.0, 0.0, 0.0], [2.0, 0.0, 1.0], 0.5, [1.0, 9.0, -1.0])
+    models = odd_tables.write(tmp_path, {"saved_models": [model]})
+
+    def score(export):
+        paths = delivery, models, str(export)
+        return score_delivery(spark, *paths, "lr_model", THREE_FEATURES, with_ids=True)
+
+    score(tmp_path / "export")
+    report = score(tmp_path / "export")
+    assert (report.n_records, report.n_unlabelled, report.n_unscorable) == (203, 2, 3)
+    assert len(list((tmp_path / "export").glob("*.csv"))) == 1
+    margins = [0.5 + (f1 - 1) / 2 - f3 for *_, f1, _, f3 in CLEAN]
+    expected = [(*row, float(m > 0), brute_force.sigmoid(m)) for row, m in zip(CLEAN, margins)]
+    assert_same_rows(report.rows, expected + [(*row, None, None) for row in FAULTY.values()])
+    for taken in (delivery, delivery.rpartition("/")[0], models):
+        with pytest.raises(OccupiedPathError):
+            score(taken)
+
+
+def test_a_whole_run_on_delivered_lines_reaches_its_floor(spark, small_dir, tmp_path):
+    lines = sql_rows("SELECT line FROM raw_lines WHERE line IS NOT NULL", small_dir)
+    (tmp_path / "lines.csv").write_text("".join(f"{line}\n" for (line,) in lines))
+    folder = str(tmp_path / "run")
+    stages = training_stages(spark, str(tmp_path / "lines.csv"), folder)
+    export = run_stages(spark, stages, folder)["export"].rows.toPandas()
+    assert brute_force.pairwise_auc(export.label, export.prob_class1) >= 0.68
+
+
+def test_the_baseline_runs_on_a_thousandth(spark, tmp_path):
+    vectors = "array(sin(id) + id % 2) AS scaled_features"
+    rows = spark.range(200_000).selectExpr("id", "double(id % 2) AS label", vectors)
+    store = str(tmp_path / "store")
+    rows.write.parquet(store)
+    (row,) = baseline(spark, store, store, 0.001, "id", width=1).collect()
+    assert brute_force.is_plausible_draw(row.n_train, 200_000, 0.001)
+    assert row.roc_auc > 0.7 and row.training_seconds > 0
+
+
+@pytest.mark.parametrize("fraction", [0.0, -0.1, 1.5])
+def test_the_baseline_needs_a_fraction_of_the_rows(spark, fraction):
     with pytest.raises(ValueError, match="fraction"):
         baseline(spark, "train", "test", fraction)

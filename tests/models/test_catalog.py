@@ -3,6 +3,8 @@ import pytest
 from sigsieve.errors import IncompleteModelError, TooLargeError
 from sigsieve.models import catalog as catalog_module
 from sigsieve.models.catalog import Catalog
+from sigsieve.plans import saved_models
+from tests.support.compare import assert_matches_sql
 
 
 @pytest.fixture(scope="module")
@@ -39,3 +41,16 @@ def test_a_model_too_large_for_every_task_is_refused(catalog, monkeypatch):
     monkeypatch.setattr(catalog_module, "MAX_NODES", 10)
     with pytest.raises(TooLargeError):
         catalog.load("rf_model")
+
+
+def test_every_unreadable_save_is_reported(spark, caplog):
+    saves = spark.range(1200).selectExpr("string(id) AS model_name", "'{' AS metadata")
+    Catalog(saves, None).report_unreadable()
+    assert caplog.text.count("Cannot read the metadata") == 1200
+
+
+def test_a_catalog_too_large_for_one_pass_is_ranked_in_groups(spark, odd_dir, catalog, monkeypatch):
+    monkeypatch.setattr(catalog_module, "MAX_MODELS", 5)
+    assert len(list(catalog.groups())) > 1
+    ranked = saved_models.evaluate_saved_models(spark, odd_dir)
+    assert_matches_sql(ranked, saved_models.EVALUATE_SAVED_MODELS_SQL, odd_dir)

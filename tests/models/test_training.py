@@ -1,9 +1,18 @@
+from dataclasses import replace
+
 import pytest
 
 from sigsieve.errors import MissingClassError
-from sigsieve.models import training
-from sigsieve.models.estimators import boosted_trees, logistic_regression
-from sigsieve.models.training import side_by_side, training_set, training_sets
+from sigsieve.models.estimators import boosted_trees, logistic_regression, random_forest
+from sigsieve.models.scoring import from_mllib
+from sigsieve.models.training import (
+    MAX_ROWS_PER_TASK,
+    TrainingSet,
+    side_by_side,
+    training_set,
+    training_sets,
+)
+from tests.support.compare import assert_same_rows
 from tests.support.frames import learnable_vectors, plan_of, task_sizes
 
 
@@ -12,12 +21,12 @@ def _rows(spark, n_rows: int, n_tasks: int):
     return numbers.selectExpr("double(id % 3 = 0) AS label", "array(sin(id)) AS scaled_features")
 
 
-def test_several_sets_are_counted_by_class_and_task(spark):
-    conditions = ["true", "label = 1", "false"]
-    sets = training_sets(_rows(spark, 90, n_tasks=3), conditions)
-    assert [(one.n_positive, one.n_negative, one.largest_task) for one in sets] == [
-        (30, 60, 30),
-        (30, 0, 10),
+def test_several_sets_are_counted_by_class_and_content(spark):
+    rows = _rows(spark, 90, n_tasks=3)
+    sets = training_sets(rows.union(rows.where("label = 0")), ["true", "label = 1", "false"])
+    assert [(one.n_positive, one.n_negative, one.most_copies) for one in sets] == [
+        (30, 120, 2),
+        (30, 0, 1),
         (0, 0, 0),
     ]
 
@@ -28,19 +37,44 @@ def test_one_class_alone_cannot_train(spark):
         signal.fit(logistic_regression())
 
 
-def test_rows_that_are_spread_well_are_not_shuffled(spark):
-    cores = spark.sparkContext.defaultParallelism
-    rows = _rows(spark, 3 * cores * training.MIN_ROWS_PER_TREE_TASK, n_tasks=3 * cores)
-    assert "Exchange" not in plan_of(training_set(rows).instances_for(boosted_trees()))
+def test_a_linear_fit_needs_no_shuffle_and_tree_fits_share_one(spark):
+    rows = training_set(_rows(spark, 6000, n_tasks=3))
+    assert "Exchange" not in plan_of(rows.instances_for(logistic_regression()))
+    assert plan_of(rows.instances_for(boosted_trees()), "simple").count("Exchange") == 1
+    with rows.shared():
+        for estimator in (boosted_trees(), random_forest()):
+            plan = plan_of(rows.instances_for(estimator), "simple")
+            assert "Exchange" not in plan[: plan.index("InMemoryTableScan")]
 
 
 def test_copies_of_one_row_are_dealt_out_like_all_others(spark):
-    size = training.MIN_ROWS_PER_TREE_TASK
-    copies = spark.range(size, numPartitions=1).selectExpr("1D", "array(0.5D)")
-    rows = training_set(_rows(spark, size, n_tasks=50).union(copies))
-    trees, linear = (rows.instances_for(kind()) for kind in (boosted_trees, logistic_regression))
-    assert task_sizes(trees.select("label")) == pytest.approx([size, size], abs=50)
-    assert task_sizes(linear.select("label")) == [2 * size]
+    copies = spark.range(5000, numPartitions=1).selectExpr("1D", "array(0.5D)")
+    rows = training_set(_rows(spark, 5000, n_tasks=50).union(copies))
+    assert task_sizes(rows.layout.select("label")) == pytest.approx([5000, 5000], abs=150)
+    assert sorted(rows.layout.collect()) == sorted(rows.rows.collect())
+
+
+def test_counting_out_copies_places_other_rows_as_before(spark):
+    rows = training_set(_rows(spark, 6000, n_tasks=3))
+    assert replace(rows, most_copies=6000).layout.collect() == rows.layout.collect()
+
+
+@pytest.mark.parametrize("estimator", [boosted_trees, random_forest])
+def test_trees_are_the_same_however_many_tasks_read_the_rows(spark, tmp_path, estimator):
+    learnable_vectors(spark, 30_000).repartition(12).write.parquet(str(tmp_path / "rows"))
+    test, scores = learnable_vectors(spark, 2000, seed=1), []
+    for n_cores in (3, 4):
+        session = spark.newSession()
+        session.conf.set("spark.sql.leafNodeDefaultParallelism", n_cores)
+        rows = session.read.parquet(str(tmp_path / "rows"))
+        assert len(task_sizes(rows)) == n_cores
+        scores.append(from_mllib(training_set(rows).fit(estimator(3, 4))).score(test).collect())
+    assert_same_rows(*scores)
+
+
+def test_no_task_outgrows_an_executor():
+    for n_rows in (1, 10**4, 10**7, 10**12):
+        assert n_rows / TrainingSet(None, n_rows).n_tasks <= MAX_ROWS_PER_TASK
 
 
 def test_dealt_rows_have_one_order_however_they_arrive(spark):

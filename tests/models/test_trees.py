@@ -5,15 +5,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sigsieve.models.estimators import boosted_trees, random_forest
-from sigsieve.models.saving import stored_trees
-from sigsieve.models.scoring import from_mllib
-from sigsieve.models.training import training_set
 from sigsieve.models.trees import Tree, leaf_sum
 from sigsieve.operators.frames import small_table
 from tests.support.brute_force import leaf_value
 from tests.support.compare import assert_same_rows
-from tests.support.frames import learnable_vectors
 from tests.support.odd_tables import WIDTH, random_tree
 
 
@@ -41,17 +36,3 @@ def test_nodes_that_form_a_cycle_are_refused():
     loop = {"feature": [0], "threshold": [0], "left_child": [0], "right_child": [0], "value": [0]}
     with pytest.raises(ValueError, match="cycle"):
         Tree.of(loop).levels()
-
-
-@pytest.mark.parametrize(
-    ("estimator", "large", "small"),
-    [(random_forest, (6, 7), (6, 3)), (boosted_trees, (4, 2), (2, 2))],
-)
-def test_a_model_cut_from_a_larger_one_equals_its_own_fit(spark, estimator, large, small):
-    training, test = training_set(learnable_vectors(spark, 600)), learnable_vectors(spark, 300, 1)
-    cut = stored_trees(spark, training.fit(estimator(*large))).smaller(*small)
-    fitted = from_mllib(training.fit(estimator(*small)))
-    assert_same_rows(cut.score(test), fitted.score(test).collect())
-    if estimator is boosted_trees:
-        with pytest.raises(ValueError, match="fitted again"):
-            cut.smaller(2, 1)

@@ -9,9 +9,11 @@ import pytest
 from pytest import approx
 
 from sigsieve.errors import MissingClassError
+from sigsieve.jobs import tune
 from sigsieve.models.training import side_by_side
-from sigsieve.plans import fitting, preparation
+from sigsieve.plans import fitting, preparation, saved_models
 from sigsieve.plans.index import REPORTS
+from sigsieve.sources.stores import read_vectors
 from tests.support import brute_force
 from tests.support.brute_force import Vectors, is_plausible_draw, md5_bucket, pairwise_auc
 from tests.support.compare import assert_same_rows, sql_rows
@@ -172,6 +174,46 @@ def test_tuning_job_has_one_winner_per_sampled_family(result, train, held_out):
         assert is_plausible_draw(best.n_test, len(held_out.finite().y), fraction)
 
 
+def test_tuning_reaches_its_floor_on_enough_rows(spark, large_dir):
+    winners = fitting.job_tune(spark, large_dir).where("is_best").collect()
+    assert len(winners) == 2 and all(row.n_test >= 200 and row.test_auc > 0.6 for row in winners)
+
+
+def test_tuning_again_agrees_and_reads_each_store_once(spark, small_dir, result, monkeypatch):
+    reads = []
+    monkeypatch.setattr(tune, "read_vectors", lambda *a: reads.append(a) or read_vectors(*a))
+    assert fitting.job_tune(spark, small_dir).toPandas().equals(result(fitting.job_tune))
+    assert len(reads) == 2
+
+
+def test_the_winners_are_trained_on_all_rows_and_listed_with_all_parameters(result, train):
+    listed = result(fitting.job_train_tuned).set_index(["family", "param"])
+    for winner in result(fitting.job_tune).query("is_best").itertuples():
+        own = listed.loc[winner.family]
+        size = {"rf": "numTrees", "gbt": "maxIter"}[winner.family]
+        searched = own[own.in_grid].number_value.to_dict()
+        assert searched == {size: winner.num_trees, "maxDepth": winner.max_depth}
+        assert (own.number_value["seed"], own.number_value["maxBins"]) == (42, 32)
+    assert listed.text_value["gbt", "lossType"] == "logistic"
+    assert listed.text_value["rf", "bootstrap"] == "true"
+    assert (listed.number_value.isna() != listed.text_value.isna()).all()
+    assert set(listed.n_train) == {len(train.finite().y)} and listed.test_auc.min() >= 0.74
+
+
+def test_saved_models_are_rebuilt_with_their_recorded_settings(result, small_dir):
+    rebuilt = result(fitting.job_retrain_saved).set_index("model_name")
+    recorded = sql_rows(saved_models.SAVED_MODEL_PARAMS_SQL, small_dir)
+    assert set(rebuilt.index) == {name for name, *_ in recorded}
+    columns = ["max_iter", "num_trees", "max_depth", "reg_param"]
+    for column, wanted in zip(columns, ["maxIter", "numTrees", "maxDepth", "regParam"]):
+        values = {name: number for name, param, _, number, *_ in recorded if param == wanted}
+        assert rebuilt[column].dropna().to_dict() == values
+    sides = preparation.STANDARD_SCALE_TRAIN_ONLY_SQL
+    sizes = dict(sql_rows(f"SELECT side, count(*) FROM ({sides}) GROUP BY side", small_dir))
+    assert set(zip(rebuilt.n_train, rebuilt.n_test)) == {(sizes["train"], sizes["test"])}
+    assert (rebuilt.roc_auc >= np.where(rebuilt.max_depth.isna(), 0.68, 0.74)).all()
+
+
 def test_tuned_winners_are_ranked_on_all_test_rows(result, held_out):
     ranked = result(fitting.evaluate_holdout).sort_values("place")
     assert set(ranked.model_name) == {"rf_tuned", "gbt_tuned"}
@@ -210,6 +252,8 @@ def test_a_fit_without_both_classes_fails_clearly(spark, empty_dir, report):
         (fitting.l2_logistic_weights, 0, "weight"),
         (fitting.logistic_loss_history, 0, "log_loss"),
         (fitting.evaluate_holdout, 0, "roc_auc"),
+        (fitting.job_train_tuned, 0, "test_auc"),
+        (fitting.job_retrain_saved, 0, "roc_auc"),
         (fitting.baseline_against_full_fit, 3, "roc_auc"),
         (fitting.job_baseline, 1, "tp"),
         (fitting.cross_validate_forest, 12, "mean_auc"),

@@ -26,7 +26,6 @@ def test_no_report_crosses_tables_or_leaves_the_jvm(spark, tiny_dir, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
 
 
-@pytest.mark.usefixtures("with_fine_cells")
 @pytest.mark.parametrize(
     ("name", "n_shuffles"),
     [
@@ -42,6 +41,7 @@ def test_no_report_crosses_tables_or_leaves_the_jvm(spark, tiny_dir, name):
         ("boosting_stage_metrics", 1),
         ("auc_roc_exact", 4),
         ("sampled_auc_error", 4),
+        ("feature_correlation", 1),
     ],
 )
 def test_one_scan_and_no_needless_shuffle(spark, tiny_dir, name, n_shuffles):
@@ -49,13 +49,34 @@ def test_one_scan_and_no_needless_shuffle(spark, tiny_dir, name, n_shuffles):
     assert (_count("Scan parquet", plan), _count("Exchange", plan)) == (1, n_shuffles)
 
 
+def test_errors_by_range_join_on_the_shuffle_that_merged_the_events(spark, tiny_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(diagnostics.errors_by_feature_range(session, tiny_dir))
+    assert (_count("Scan parquet", plan), _count("Exchange", plan)) == (2, 4)
+
+
+def test_ranks_are_accumulated_once(spark, tiny_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    ranks = plan_of(metrics.average_rank(session, tiny_dir))
+    curve = plan_of(metrics.roc_curve(session, tiny_dir))
+    assert _count("Scan parquet", ranks) == 2 and _count("Window", ranks) == 3
+    assert _count("Exchange", ranks) == _count("Exchange", curve) + 2
+
+
+def test_the_confusion_matrix_is_ordered(spark, tiny_dir):
+    cells = metrics.confusion_matrix(spark, tiny_dir)
+    assert str(cells.collect()) == str(cells.repartition(3).sort(*cells.columns).collect())
+
+
 def test_columns_and_filters_reach_the_scan(spark, tiny_dir):
     plan = plan_of(metrics.auc_roc_exact(spark, tiny_dir))
     assert "ReadSchema: struct<model_name:string,label:double,raw_score:double>" in plan
     assert re.search(r"PushedFilters: .*In\(label, \[0.0,1.0\]\)", plan)
 
 
-@pytest.mark.usefixtures("with_fine_cells")
 @pytest.mark.parametrize("name", ["auc_roc_exact", "average_rank", "roc_curve", "metrics_by_run"])
 def test_scores_are_ordered_only_within_their_fine_cell(spark, tiny_dir, name):
     windows = re.findall(r"windowspecdefinition\(([^(]*)", plan_of(REPORTS[name](spark, tiny_dir)))

@@ -3,7 +3,6 @@ from math import inf, nan
 
 import pytest
 
-from sigsieve.errors import TooLargeError
 from sigsieve.operators.frames import small_table
 from sigsieve.sources import csv_files
 from tests.support.compare import assert_same_rows
@@ -42,10 +41,16 @@ def test_an_export_keeps_every_bit_and_replaces_an_older_one(spark, tmp_path, si
     assert_same_rows(csv_files.read_export(spark, str(tmp_path), SCHEMA), ROWS, tolerance=0)
 
 
-def test_too_many_rows_for_one_file_leave_the_older_export(spark, tmp_path, monkeypatch):
-    rows = small_table(spark, ROWS, SCHEMA)
-    csv_files.write_export(rows, str(tmp_path))
-    monkeypatch.setattr(csv_files, "MAX_SINGLE_FILE_ROWS", len(ROWS))
-    with pytest.raises(TooLargeError):
-        csv_files.write_export(rows.union(rows), str(tmp_path), single_file=True)
+def test_a_single_file_joins_parallel_parts_in_their_order(spark, tmp_path):
+    for n_rows in (1000, 0):
+        csv_files.write_export(spark.range(n_rows, numPartitions=12), str(tmp_path), True)
+        (file,) = tmp_path.glob("*.csv")
+        assert file.read_text().split() == ["id", *map(str, range(n_rows))]
+
+
+def test_a_single_file_that_fails_leaves_the_older_export(spark, tmp_path):
+    csv_files.write_export(small_table(spark, ROWS, SCHEMA), str(tmp_path))
+    failing = spark.range(3).selectExpr("if(id = 2, raise_error('bad row'), id) AS id")
+    with pytest.raises(Exception, match="bad row"):
+        csv_files.write_export(failing, str(tmp_path), single_file=True)
     assert_same_rows(csv_files.read_export(spark, str(tmp_path), SCHEMA), ROWS)

@@ -4,7 +4,8 @@ from types import SimpleNamespace
 import pytest
 
 from sigsieve.errors import NoSharedFolderError
-from sigsieve.sources import files
+from sigsieve.plans.saved_models import job_score_export
+from sigsieve.sources import files, workspace
 from sigsieve.sources.workspace import new_folder, scratch_folder, shared_folder
 
 
@@ -19,13 +20,27 @@ def test_new_folders_are_distinct_and_lie_in_the_configured_folder():
     assert first != second and first.startswith("hdfs:///shared/scores-")
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_on_a_local_folder(master, monkeypatch):
+    monkeypatch.setattr(workspace, "_local_folder", "/scratch")
     with pytest.raises(NoSharedFolderError, match="spark.checkpoint.dir"):
-        shared_folder(_session("yarn", {}))
+        shared_folder(_session(master, {}))
 
 
-def test_a_single_machine_gets_a_folder_of_its_own():
-    assert Path(shared_folder(_session("local[2]", {}))).is_dir()
+def test_a_single_machine_uses_only_a_folder_that_the_application_names(monkeypatch):
+    monkeypatch.setattr(workspace, "_local_folder", None)
+    with pytest.raises(NoSharedFolderError):
+        shared_folder(_session("local[2]", {}))
+    workspace.use_on_one_machine("/scratch")
+    assert shared_folder(_session("local[2]", {})) == "/scratch"
+
+
+@pytest.mark.parametrize("named", [False, True])
+def test_a_second_run_of_a_report_replaces_the_files_of_the_first(spark, tiny_dir, tmp_path, named):
+    output = str(tmp_path) if named else None
+    first, second = (job_score_export(spark, tiny_dir, output).inputFiles() for _ in range(2))
+    (folder,) = {Path(file).parent for file in (*first, *second)}
+    assert not files.exists(spark, first[0]) and str(folder).endswith(output or "job_score_export")
 
 
 def test_a_scratch_folder_goes_and_the_shared_folder_stays(spark):

@@ -7,6 +7,7 @@ import pytest
 
 from sigsieve import cli
 from sigsieve.models import estimators
+from sigsieve.models.saving import recorded_settings
 from tests.support import odd_tables
 from tests.support.brute_force import md5_bucket, pairwise_auc
 from tests.support.compare import assert_same_rows
@@ -68,14 +69,46 @@ def test_the_single_jobs_chain_without_ids(source, tmp_path, caplog):
 
 def test_tuning_saves_the_winners_that_it_finds(sides, tmp_path):
     fractions = ("--rf-fraction", 0.5, "--gbt-fraction", 0)
-    run("tune", *sides, "--width", 3, *fractions, "--models", tmp_path)
+    grid = ("--rf-trees", 2, 3, "--rf-depths", 2, "--rf-folds", 2)
+    run("tune", *sides, "--width", 3, *fractions, *grid, "--models", tmp_path)
     assert [save.name for save in tmp_path.iterdir()] == ["rf_tuned"]
 
 
-def test_published_models_rescore_a_delivery(source, campaign, tmp_path):
+def test_the_winner_of_a_chosen_grid_comes_back_as_rows(sides, tmp_path):
+    grid = ("--gbt-fraction", 1, "--gbt-trees", 2, "--gbt-depths", 3, "--rf-fraction", 0)
+    options = ("--width", 3, "--seed", 7, "--parallelism", 2, "--output", tmp_path / "rows")
+    run("train-tuned", *sides, tmp_path / "models", *grid, *options)
+    found = pd.read_parquet(tmp_path / "rows").set_index("param").number_value
+    assert [found[name] for name in ("maxIter", "maxDepth", "seed")] == [2, 3, 7]
+
+
+def test_settings_reach_the_saves_and_can_be_overridden_in_retraining(campaign, sides, tmp_path):
+    def settings(folder: str, family: str) -> list:
+        (metadata,) = (tmp_path / folder / f"{family}_model").glob("metadata/part-*")
+        return [recorded_settings(metadata.read_text()).get(p) for p in ("maxIter", "maxDepth")]
+
+    chosen = ("gbt.maxIter=2", "maxIter=4", "maxDepth=2")
+    run("train", *sides, tmp_path / "old", "--width", 3, "--set", *chosen)
+    run("publish", tmp_path / "old", tmp_path)
+    paths = (campaign / "ingest/by_label", tmp_path, tmp_path / "vectors", tmp_path / "new")
+    run("retrain", *paths, "--width", 3, "--set", "maxDepth=1")
+    assert (settings("old", "lr"), settings("old", "gbt")) == ([4, None], [2, 2])
+    assert (settings("new", "lr"), settings("new", "gbt")) == ([4, None], [2, 1])
+    with pytest.raises(SystemExit, match="No model has the setting lr.maxDepth"):
+        run("train", *sides, tmp_path / "old", "--set", "lr.maxDepth=2")
+
+
+@pytest.mark.parametrize("command", ["rescore", "score-delivery"])
+def test_a_delivery_of_signal_alone_gets_the_scores_of_its_events(campaign, tmp_path, command):
+    signal = [as_line(key, key % 2 or "", *x) for key, label, x in ROWS if label == 1]
+    (tmp_path / "signal.csv").write_text("".join(signal))
     run("publish", campaign / "train", tmp_path)
-    run("rescore", source, tmp_path, tmp_path / "run", "--width", 3, "--with-ids")
-    assert len(read_export(tmp_path / "run" / "export")) == len(ROWS)
+    run(command, tmp_path / "signal.csv", tmp_path, tmp_path / "out", "--width", 3, "--with-ids")
+    run("score-events", campaign / "ingest/by_label", tmp_path, tmp_path / "all", "--width", 3)
+    expected = pd.read_parquet(tmp_path / "all").query("label == 1")
+    columns = ["line_id", "prediction", "prob_class1"]
+    export = read_export(tmp_path / ("out/export" if command == "rescore" else "out"))
+    assert_same_rows(export[columns].to_numpy(), expected[columns].to_numpy())
 
 
 def test_raw_events_get_the_scores_that_the_run_exported(campaign, tmp_path):
@@ -90,6 +123,7 @@ def test_raw_events_get_the_scores_that_the_run_exported(campaign, tmp_path):
 def test_clean_records_pass_validation(source, tmp_path):
     run("validate", source, tmp_path, "--width", 3, "--with-ids")
     assert len(pd.read_parquet(tmp_path / "outcome=accepted")) == len(ROWS)
+    assert pd.read_parquet(tmp_path / "_verdicts").n_lines.sum() == len(ROWS)
 
 
 def test_columns_of_a_store_are_exported(campaign, tmp_path):
