@@ -1,6 +1,6 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-They share these rules. A null text is an empty text, and texts of any length are read whole.
-Operators that add columns keep every input row and column, except that a result column replaces
-an input column of its name. Nothing else in the library imports this package.
+They share these rules. Ids are integers. A null text is an empty text, and texts of any length are
+read whole. Operators that add columns keep every input row and column, except that a result column
+replaces an input column of its name. Nothing else in the library imports this package.
 """

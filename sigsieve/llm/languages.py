@@ -7,6 +7,7 @@ confidence and the cross-entropy beyond which a text is rejected as none of the
 
 import dataclasses
 import functools
+import json
 import math
 import unicodedata
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigsieve.errors import InvalidOptionError
@@ -37,6 +38,7 @@ from sigsieve.llm.support.kneser_ney import KneserNey
 from sigsieve.llm.support.tables import scratch_tables
 from sigsieve.llm.support.words import python_strings, split_words
 from sigsieve.operators.frames import fetch_small
+from sigsieve.sources import files
 
 UNDETERMINED = "und"
 
@@ -51,6 +53,7 @@ _CALIBRATION_ONE_IN = 10
 # The divisors of the log likelihoods among which the calibration chooses.
 _TEMPERATURES = 2.0 ** np.arange(0, 7, 0.5)
 
+_DESCRIPTION = "languages.json"
 _SLICE_BYTES = 8 * MEGABYTE
 _CHARACTERS_AT_ONCE = 1_000_000
 
@@ -104,6 +107,11 @@ class LanguageIdentifier:
     limits: np.ndarray
     temperature: float = 1.0
 
+    @property
+    def _slice_bytes(self) -> int:
+        """Every distinct word of a slice has a number per language, so many need smaller slices."""
+        return _SLICE_BYTES // (1 + len(self.languages) // 32)
+
     def _code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bits of each text by language, and its number of symbols (0 without a letter)."""
         words = split_words(texts)
@@ -141,10 +149,10 @@ class LanguageIdentifier:
         text if no language was learned, is ``und``, has score 0, and is rejected.
         """
         schema = "lang_pred string, score double, cross_entropy double, rejected boolean"
-        return annotate(docs, text_of(text), self._identify, schema, _SLICE_BYTES)
+        return annotate(docs, text_of(text), self._identify, schema, self._slice_bytes)
 
     def _measure(self, batches: Batches) -> Iterator[Columns]:
-        for batch in text_slices(batches, _SLICE_BYTES):
+        for batch in text_slices(batches, self._slice_bytes):
             bits, n_symbols = self._code_lengths(batch["text"])
             texts = np.flatnonzero(n_symbols)
             own = batch["number"].to_numpy()[texts]
@@ -218,7 +226,17 @@ def train_language_identifier(
         models = kneser_ney.estimate(
             blocks, _unpack, folder, [n_grams] * order, n_models, _CODE_POINT_BITS
         )
-    for table in models.tables:
-        table.publish(spark)
+    models.publish(spark)
     identifier = LanguageIdentifier(languages, models, np.full(n_models, math.inf))
-    return identifier._calibrated(numbered.where(set_aside), rejected_share)
+    identifier = identifier._calibrated(numbered.where(set_aside), rejected_share)
+    stored = vars(identifier) | {"models": models.describe(), "limits": list(identifier.limits)}
+    files.write_text(spark, files.join(folder, _DESCRIPTION), json.dumps(stored))
+    return identifier
+
+
+def load_language_identifier(spark: SparkSession, folder: str) -> LanguageIdentifier:
+    """Open the models that ``train_language_identifier`` has stored in the folder."""
+    stored = json.loads(files.read_text(spark, files.join(folder, _DESCRIPTION)))
+    models = KneserNey.from_description(files.qualified(spark, folder), **stored["models"])
+    models.publish(spark)
+    return LanguageIdentifier(**stored | {"models": models, "limits": np.array(stored["limits"])})

@@ -180,6 +180,6 @@ def load_word_model(spark: SparkSession, folder: str) -> WordModel:
     description = json.loads(files.read_text(spark, files.join(folder, _DESCRIPTION)))
     vocabulary = _vocabulary(folder, **description["vocabulary"])
     ngrams = KneserNey.from_description(folder, **description["ngrams"])
-    for table in (vocabulary, *ngrams.tables):
-        table.publish(spark)
+    vocabulary.publish(spark)
+    ngrams.publish(spark)
     return WordModel(vocabulary, ngrams, description["n_tokens"], description["n_distinct"])

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sigsieve.llm.support import counting
 from sigsieve.llm.support.arrays import hash_columns
@@ -78,6 +78,11 @@ class KneserNey:
     def from_description(cls, folder: str, run: str, n_shards: list[int], tallies: list) -> Self:
         return cls(run, _tables(folder, run, n_shards), np.array(tallies))
 
+    def publish(self, spark: SparkSession) -> None:
+        """Make the tables available to the workers of every machine."""
+        for table in self.tables:
+            table.publish(spark)
+
     def probabilities(self, grams: np.ndarray, n_symbols: int, model: int = 0) -> np.ndarray:
         """The probability of each n-gram's last symbol after its other symbols.
 

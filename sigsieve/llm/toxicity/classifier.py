@@ -5,6 +5,7 @@ come from the counts of the other folds. They would otherwise trust the lexicon
 """
 
 import functools
+import json
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,9 +16,10 @@ import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sigsieve.errors import MissingClassError
 from sigsieve.llm.support.arrays import matrix_as_lists, reduce_rows
 from sigsieve.llm.support.execution import (
     MEGABYTE,
@@ -34,10 +36,12 @@ from sigsieve.llm.support.tables import Scratch, broadcast_if_small, scratch_tab
 from sigsieve.llm.support.words import hash_strings, lower_words, ngram_hashes
 from sigsieve.llm.toxicity.features import FEATURES, feature_matrix
 from sigsieve.llm.toxicity.lexicon import Lexicon, learn_lexicon
+from sigsieve.models.saving import save_model
 from sigsieve.operators.frames import first_rows, small_table
+from sigsieve.sources import files
 from sigsieve.sources.workspace import enable_checkpoints
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 _N_FOLDS = 8
 _N_CALIBRATION_FOLDS = 2
@@ -85,6 +89,25 @@ class ToxicityModel:
         name = unused_name(docs, "toxicity")
         return self.score(docs, text, name).where(F.col(name) < threshold).drop(name)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store a model that has trees in the folder, replacing an older one."""
+        if self.trees is None:
+            raise MissingClassError("A model that was fitted without both labels cannot be saved")
+        save_model(self.trees, files.join(folder, "trees"))
+        save_model(self.calibration, files.join(folder, "calibration"))
+        counts = self.lexicon.terms.to_pylist(), self.lexicon.n_texts.tolist()
+        files.write_text(spark, files.join(folder, "lexicon.json"), json.dumps(counts))
+
+
+def load_toxicity(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model that ``ToxicityModel.save`` has stored in the folder."""
+    terms, n_texts = json.loads(files.read_text(spark, files.join(folder, "lexicon.json")))
+    return ToxicityModel(
+        Lexicon(pa.array(terms, pa.string()), np.array(n_texts, np.int32)),
+        GBTClassificationModel.load(files.join(folder, "trees")),
+        IsotonicRegressionModel.load(files.join(folder, "calibration")),
+    )
+
 
 def _families(texts: pa.Array) -> Columns:
     """A number that copies share, and most near copies too: the least hash of a run of words."""
@@ -140,7 +163,7 @@ def fit_toxicity(
         sample = _sample(texts, labels, max_labelled_rows, scratch)
         sizes = sample.groupBy("fold", "label").count().collect()
         if len({size.label for size in sizes}) < 2:
-            log.warning("The labels lack toxic or clean documents, so every text will score 0")
+            logger.warning("The labels lack toxic or clean documents, so every text will score 0")
             return ToxicityModel()
         can_spare = len({size.label for size in sizes if size.fold >= _N_CALIBRATION_FOLDS}) == 2
         calibrates = F.col("fold") < (_N_CALIBRATION_FOLDS if can_spare else 0)

@@ -5,7 +5,7 @@ from random import Random
 import pytest
 from pytest import approx
 
-from sigsieve.llm.languages import train_language_identifier
+from sigsieve.llm.languages import load_language_identifier, train_language_identifier
 from sigsieve.operators.frames import small_table
 from tests.llm.kneser_ney import PlainKneserNey, ngrams
 from tests.llm.texts import ODD_TEXTS, SYLLABLES, by_id, documents, with_clashes, words
@@ -24,7 +24,8 @@ def identifier(spark, tmp_path_factory):
     rows = [(name, text) for name, own in LANGUAGES.items() for text in _texts(0, 600, own)]
     rows += [(None, "zzz zzz"), ("aa", None), ("rare", "один два три")]
     folder = str(tmp_path_factory.mktemp("languages"))
-    return train_language_identifier(small_table(spark, rows, SCHEMA), folder)
+    train_language_identifier(small_table(spark, rows, SCHEMA), folder)
+    return load_language_identifier(spark, folder)
 
 
 def test_cross_entropies_follow_the_definition(spark, tmp_path):

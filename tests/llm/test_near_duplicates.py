@@ -11,6 +11,7 @@ from sigsieve.llm.near_duplicates import grouping, sketches
 from sigsieve.llm.near_duplicates.components import connected_components, with_roots
 from sigsieve.llm.near_duplicates.linking import link_groups
 from sigsieve.llm.near_duplicates.sketches import Similarity
+from sigsieve.llm.support import tables
 from sigsieve.llm.support.tables import scratch_tables
 from sigsieve.operators.frames import small_table
 from tests.llm.texts import DOC_SCHEMA, ODD_TEXTS, by_id, documents, with_clashes, words
@@ -84,6 +85,7 @@ def test_a_crowd_is_linked_by_about_one_edge_per_member(spark):
 def test_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, width, block_size):
     monkeypatch.setattr(grouping, "SKETCHES_PER_BLOCK", 4 * block_size)
     monkeypatch.setattr(grouping, "SETS_PER_BLOCK", block_size)
+    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", block_size**2)
     random = Random(width)
     base, long = words(random, 200), words(random, 60_000)
     crowd = [_edited(random, base, random.randint(0, 30 // width)) for _ in range(50)]

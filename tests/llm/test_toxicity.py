@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pytest import approx
 
-from sigsieve.llm.toxicity.classifier import fit_toxicity
+from sigsieve.llm.toxicity.classifier import fit_toxicity, load_toxicity
 from sigsieve.llm.toxicity.features import FEATURES, feature_matrix
 from sigsieve.llm.toxicity.lexicon import Lexicon
 from sigsieve.operators.frames import small_table
@@ -66,6 +66,12 @@ def test_new_texts_are_told_apart_by_listed_and_by_learned_words(spark, model):
     assert len(right) == 200 and sum(right) >= 196
 
 
+def test_a_saved_model_scores_alike(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    docs = documents(spark, _corpus(2, 12))
+    assert by_id(load_toxicity(spark, str(tmp_path)).score(docs)) == by_id(model.score(docs))
+
+
 def test_the_calibration_rises_from_zero_to_one(model):
     levels = list(model.calibration.predictions)
     assert levels == sorted(levels) and (levels[0], levels[-1]) == (0, 1)
