@@ -1,13 +1,12 @@
 """What all streaming jobs share: a folder for their checkpoint and table, and a way to start."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from sigsieve.operators.frames import session_settings
 from sigsieve.sources.files import join
 from sigsieve.streaming.ledger import Ledger
 
@@ -15,21 +14,6 @@ from sigsieve.streaming.ledger import Ledger
 STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-@contextmanager
-def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @dataclass(frozen=True)
 class StreamingJob(ABC):
     """A job whose whole state lies in ``folder``. Started again, it goes on where it stopped."""
@@ -42,7 +26,7 @@ class StreamingJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(arriving).trigger(**trigger)
         # A query copies the session's settings as it starts, so the caller's can be put back.
-        with _configured(self.spark, self.settings()):
+        with session_settings(self.spark, self.settings()):
             return writer.start(checkpointLocation=join(self.folder, "checkpoint"))
 
     @property
