@@ -69,7 +69,8 @@ def _distinct_sets(fingerprints: DataFrame) -> DataFrame:
     """One numbered node per shingle set. Its ``weight`` is what it takes up of a block."""
     sets = fingerprints.where("n_shingles > 0").groupBy("set_key")
     shared = [F.first(name).alias(name) for name in ("n_shingles", "bands", "sketch")]
-    weight = f"greatest({SHINGLES_PER_BLOCK // SETS_PER_BLOCK}, n_shingles) AS weight"
+    lightest = SHINGLES_PER_BLOCK // SETS_PER_BLOCK
+    weight = f"least(greatest({lightest}, n_shingles), {SHINGLES_PER_BLOCK}) AS weight"
     merged = sets.agg(F.expr(_LEADER).alias("row_key"), *shared)
     return merged.selectExpr("*", weight, "monotonically_increasing_id() AS node")
 

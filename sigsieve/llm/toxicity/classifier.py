@@ -19,6 +19,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sigsieve.defaults import SEED, VECTOR
 from sigsieve.errors import MissingClassError
 from sigsieve.llm.support.arrays import matrix_as_lists, reduce_rows
 from sigsieve.llm.support.execution import (
@@ -34,28 +35,23 @@ from sigsieve.llm.support.execution import (
 )
 from sigsieve.llm.support.tables import Scratch, broadcast_if_small, scratch_tables
 from sigsieve.llm.support.words import hash_strings, lower_words, ngram_hashes
-from sigsieve.llm.toxicity.features import FEATURES, feature_matrix
+from sigsieve.llm.toxicity.features import feature_matrix
 from sigsieve.llm.toxicity.lexicon import Lexicon, learn_lexicon
 from sigsieve.models.saving import save_model
+from sigsieve.models.training import training_set
 from sigsieve.operators.frames import first_rows, small_table
 from sigsieve.sources import files
-from sigsieve.sources.workspace import enable_checkpoints
 
 logger = logging.getLogger(__name__)
 
 _N_FOLDS = 8
 _N_CALIBRATION_FOLDS = 2
-_ROWS_PER_FITTING_TASK = 10_000
 _SLICE_BYTES = 3 * MEGABYTE
 
 
-def _as_vectors(rows: DataFrame) -> DataFrame:
-    width = {"ml_attr": {"num_attrs": len(FEATURES)}}
-    return rows.withColumn("features", array_to_vector("features")).withMetadata("features", width)
-
-
 def _with_tree_score(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
-    return trees.transform(rows).withColumn("tree_score", vector_to_array("probability")[1])
+    scored = trees.transform(rows.withColumn("features", array_to_vector("features")))
+    return scored.withColumn("tree_score", vector_to_array("probability")[1])
 
 
 @dataclass(frozen=True)
@@ -80,7 +76,7 @@ class ToxicityModel:
 
         rows = docs.select(F.struct("*").alias("doc"), text_of(text).alias("text"))
         rows = annotate(rows, F.col("text"), features, "features array<double>", _SLICE_BYTES)
-        scored = self.calibration.transform(_with_tree_score(self.trees, _as_vectors(rows)))
+        scored = self.calibration.transform(_with_tree_score(self.trees, rows))
         kept = [F.col("doc")[name].alias(name) for name in docs.drop(output).columns]
         return scored.select(*kept, F.col("calibrated").alias(output))
 
@@ -126,7 +122,7 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, scratch: Scratch)
     texts = annotate(texts, F.col("text"), _families, "family bigint")
     distinct = first_rows(texts, ["family", "label"], "id, text")
     fold = f"int(pmod(xxhash64(family), {_N_FOLDS})) AS fold"
-    return scratch.store(distinct.selectExpr("family", "text", "label", fold), "sample")
+    return scratch.store(distinct.selectExpr("text", "label", fold), "sample")
 
 
 def _cross_fitted_features(lexicon: Lexicon, batches: Batches) -> Iterator[Columns]:
@@ -134,7 +130,7 @@ def _cross_fitted_features(lexicon: Lexicon, batches: Batches) -> Iterator[Colum
         for fold in pc.unique(batch["fold"]).to_pylist():
             for rows in text_slices([batch.filter(pc.equal(batch["fold"], fold))], _SLICE_BYTES):
                 features = feature_matrix(rows["text"], lexicon.without_fold(fold))
-                yield rows["family"], rows["label"], rows["fold"], matrix_as_lists(features)
+                yield rows["label"], rows["fold"], matrix_as_lists(features)
 
 
 def fit_toxicity(
@@ -155,7 +151,6 @@ def fit_toxicity(
     from the trees to calibrate them, unless they would then lack a label.
     """
     spark = docs.sparkSession
-    enable_checkpoints(spark)
     texts = docs.select(column(key).alias("id"), text_of(text).alias("text"))
     labels = labels.select(column(key).alias("id"), column(label).cast("double").alias("label"))
 
@@ -169,18 +164,16 @@ def fit_toxicity(
         calibrates = F.col("fold") < (_N_CALIBRATION_FOLDS if can_spare else 0)
 
         lexicon = learn_lexicon(sample, _N_FOLDS, max_terms)
-        schema = "family bigint, label double, fold int, features array<double>"
+        schema = "label double, fold int, features array<double>"
         rows = map_batches(sample, functools.partial(_cross_fitted_features, lexicon), schema)
         rows = scratch.store(rows, "features")
 
-        # The layout decides MLlib's bins, so it follows from the rows alone.
-        n_tasks = 1 + sum(size["count"] for size in sizes) // _ROWS_PER_FITTING_TASK
-        train = rows.where(~calibrates).repartition(n_tasks, "family").coalesce(n_tasks)
-        booster = GBTClassifier(maxIter=n_trees, maxDepth=max_depth, maxBins=64, seed=42)
-        trees = booster.fit(_as_vectors(train.sortWithinPartitions("family", "label")))
+        training = training_set(rows.where(~calibrates).withColumnRenamed("features", VECTOR))
+        booster = GBTClassifier(maxIter=n_trees, maxDepth=max_depth, maxBins=64, seed=SEED)
+        trees = training.fit(booster)
 
         # The two ends keep the curve spanning 0 to 1, however few rows calibrate it.
         ends = small_table(spark, [(0.0, 0.0), (1.0, 1.0)], "tree_score double, label double")
-        points = _with_tree_score(trees, _as_vectors(rows.where(calibrates))).select(ends.columns)
+        points = _with_tree_score(trees, rows.where(calibrates)).select(ends.columns)
         isotonic = IsotonicRegression(featuresCol="tree_score", predictionCol="calibrated")
         return ToxicityModel(lexicon, trees, isotonic.fit(points.union(ends)))
