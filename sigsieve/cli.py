@@ -411,3 +411,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     except (SigsieveError, AnalysisException) as error:
         # Spark follows its message about a missing path or column with the whole plan.
         raise SystemExit(f"sigsieve: {str(error).splitlines()[0]}") from error
+    finally:
+        use_on_one_machine(None)

@@ -52,7 +52,7 @@ def test_each_event_is_scored_once(spark, inbox, odd_rows, odd_dir, tmp_path):
 
 
 def test_only_the_latest_predictions_remain(spark, inbox, odd_rows, odd_dir, tmp_path):
-    job = LatestPredictions(spark, str(tmp_path), n_buckets=4, ids_per_block=8)
+    job = LatestPredictions(spark, str(tmp_path), delta_share=100)
     inbox.deliver_with_crash(job, "model_scores", odd_rows["model_scores"])
     at_once = latest_predictions(read_table(spark, odd_dir, "model_scores"))
     assert_same_rows(job.table(), at_once.collect())
