@@ -113,7 +113,7 @@ def gather(
     n_shards: int,
     handle: Callable[[int, Iterator[bytes | None]], Iterable[Columns]],
 ) -> DataFrame:
-    """Shuffle the blocks, and turn those of each shard into new ones. No shard is passed over."""
+    """Give each shard, even an empty one, a task that turns its blocks into new ones."""
 
     def each_shard(batches: Batches) -> Iterator[Columns]:
         rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["block"]))
@@ -122,5 +122,5 @@ def gather(
 
     every_shard = blocks.sparkSession.range(n_shards, numPartitions=1)
     complete = blocks.union(every_shard.selectExpr("int(id)", "binary(NULL)"))
-    dealt = complete.repartition(n_shards, "shard").sortWithinPartitions("shard")
+    dealt = complete.repartitionById(n_shards, "shard").sortWithinPartitions("shard")
     return map_batches(dealt, each_shard, BLOCK_SCHEMA)

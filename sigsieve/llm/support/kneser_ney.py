@@ -35,6 +35,9 @@ _N_MEASURES = 5
 _TALLY_SHARD = -1
 _N_TALLIES = 6
 
+# A small table still hears from every shard of a large one, so it needs a share of as many tasks.
+_MAX_FAN_IN = 8
+
 # For counts of one, two and more, where the counts of counts allow no estimate.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -153,7 +156,8 @@ def estimate(
     many shards a table has. A symbol's bits above ``symbol_bits`` are the number of its model.
     """
     run = uuid.uuid4().hex
-    n_shards = [counting.shards_for(n_entries) for n_entries in max_entries]
+    fewest = counting.shards_for(max_entries[-1] // _MAX_FAN_IN)
+    n_shards = [max(counting.shards_for(n_entries), fewest) for n_entries in max_entries]
     tables = _tables(files.qualified(rows.sparkSession, folder), run, n_shards)
 
     def first_blocks(batches: Batches) -> Iterator[Columns]:
