@@ -34,6 +34,7 @@ from sigsieve.llm.support.hash_arrays import HashArrays
 from sigsieve.llm.support.kneser_ney import KneserNey
 from sigsieve.llm.support.tables import scratch_tables
 from sigsieve.llm.support.words import Words, hash_strings, lower_words
+from sigsieve.operators.frames import session_settings
 from sigsieve.sources import files
 
 _SLICE_BYTES = 4 * MEGABYTE
@@ -42,6 +43,9 @@ _DESCRIPTION = "model.json"
 # Token ids have 32 bits; the margin is for shards of unequal size.
 _MAX_VOCABULARY = 4_000_000_000
 
+# Shuffle files otherwise stay until a garbage collection, while the n-grams need their room.
+_RELEASE_SHUFFLE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _SCORES = """
     n_tokens bigint, n_known bigint, unigram_score double, score double, perplexity double"""
 
@@ -151,7 +155,8 @@ def train_word_model(docs: DataFrame, folder: str, order: int = 3, text: str = "
 
     with scratch_tables(spark, "vocabulary") as scratch:
         partial = map_batches(texts, _count_tokens, "token bigint, n bigint")
-        totals = scratch.store(partial.groupBy("token").agg(F.sum("n").alias("n")), "tokens")
+        with session_settings(spark, _RELEASE_SHUFFLE):
+            totals = scratch.store(partial.groupBy("token").agg(F.sum("n").alias("n")), "tokens")
         n_distinct, n_tokens = totals.selectExpr("count(*)", "coalesce(sum(n), 0)").first()
         if n_distinct > _MAX_VOCABULARY:
             raise TooLargeError(f"Cannot number more than {_MAX_VOCABULARY} different words")
