@@ -5,6 +5,8 @@ The filters return rows unchanged, extra columns included. In all stages a null
 one, a null id is judged like any other, and an empty table gives an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = write_and_read(stage(spark, docs, sf_dir), join(output, name))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter and encode the documents of a folder.")
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for the store of each stage")
+    args = parser.parse_args()
+    builder = SparkSession.builder.appName("corpus_pipeline").config("spark.ui.enabled", "false")
+    run(builder.getOrCreate(), args.data_dir, args.output)
+
+
+if __name__ == "__main__":
+    main()
