@@ -105,6 +105,8 @@ def _repeat_words(words: str) -> str:
     return f"if(size({words}) > {REPEAT_WINDOW}, {_let(hashes, 'hashes', screened)}, 0)"
 
 
+# What a rule can refer to, besides ``n_letters``. A line counts only if it holds a word, and
+# ``n_capital_words`` counts distinct words.
 SIGNALS = {
     "n_words": "size(words)",
     "word_chars": "length(array_join(words, ''))",

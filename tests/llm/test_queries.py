@@ -2,6 +2,7 @@
 
 import hashlib
 from contextlib import closing
+from random import Random
 
 import duckdb
 import pandas as pd
@@ -11,8 +12,9 @@ import sentencepiece
 import corpus_pipeline
 from sigsieve.llm import queries
 from sigsieve.models.training import side_by_side
+from sigsieve.operators.frames import small_table
 from sigsieve.sources.tables import table_path
-from tests.llm.texts import with_clashes
+from tests.llm.texts import DOC_SCHEMA, ODD_TEXTS, prose, with_clashes
 from tests.support.brute_force import pairwise_auc
 from tests.support.compare import assert_same_rows
 
@@ -129,6 +131,24 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, small_dir, tmp_path, to
     assert encoded.ids.map(list).to_dict() == before.text.map(tokenizer.encode).to_dict()
 
 
+def test_the_pipeline_bears_odd_rows_and_columns(spark, tmp_path, monkeypatch):
+    first, second, leaked, long = (prose(Random(n), size) for n, size in enumerate([8, 8, 8, 9000]))
+    rows = [(20, first), (20, first), (21, first), (None, second), (22, leaked), (23, long)]
+    docs = small_table(spark, [*enumerate(ODD_TEXTS), *rows, (None, None)], DOC_SCHEMA)
+    tables = {
+        "documents": with_clashes(docs, "toxicity", "kept", "n_tokens", "ids"),
+        "labels": small_table(spark, [(20, 0), (None, 1), (21, None)], "doc_id long, toxic int"),
+        "benchmark": small_table(spark, [(None, leaked), (1, None)], "item_id long, text string"),
+    }
+    for name, table in tables.items():
+        table.coalesce(1).write.parquet(table_path(str(tmp_path), name))
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline", str(tmp_path), str(tmp_path / "out")])
+    corpus_pipeline.main()
+    encoded = spark.read.parquet(str(tmp_path / "out" / "sentencepiece"))
+    found = encoded.selectExpr("doc_id", "toxicity", "lossless AND n_tokens = size(ids)")
+    assert_same_rows(found, [(doc_id, "kept", True) for doc_id in (None, 20, 23)])
+
+
 def test_every_stage_passes_an_empty_table_on(spark, tiny_dir):
     empty = with_clashes(queries.read_corpus_table(spark, tiny_dir, "documents").where("false"))
     stages = [stage for _, stage in corpus_pipeline.STAGES]
