@@ -9,7 +9,13 @@ from sigsieve.jobs.publish import publish
 from sigsieve.jobs.train import fit_and_save
 from sigsieve.models import estimators
 from sigsieve.models.bundles import fit_bundle
-from sigsieve.models.saving import load_classifier, load_model, parameters_of, save_model
+from sigsieve.models.saving import (
+    load_classifier,
+    load_model,
+    load_saved_model,
+    parameters_of,
+    save_model,
+)
 from sigsieve.models.scoring import score_with_each
 from sigsieve.models.training import training_set
 from sigsieve.operators.features import expand
@@ -68,6 +74,13 @@ def test_a_save_keeps_the_parameters_and_replaces_an_older_one(spark, folder, tm
     assert not (path / "treesMetadata").exists()
 
 
+def test_a_save_keeps_its_own_scaling_and_never_an_older_one(spark, folder, tmp_path):
+    model = load_model(spark, str(folder / "lr"))
+    for scaling in (Scaling((0.5, 0.0, 1.0), (2.0, 1.0, 0.0)), None):
+        save_model(model, str(tmp_path / "model"), scaling)
+        assert load_saved_model(spark, str(tmp_path), "model").scaling == scaling
+
+
 @pytest.mark.parametrize("family", ["lr", "gbt"])
 def test_an_unfinished_save_is_refused(spark, folder, tmp_path, family):
     path = tmp_path / family
