@@ -10,15 +10,16 @@ import io
 import itertools
 import json
 import posixpath
-import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigsieve.llm.archives.records import digest, parse_records
+from sigsieve.llm.archives.records import Record, digest, parse_records
+from sigsieve.llm.archives.salvage import GZIP_SIGNATURE, SIGNS_OF_DAMAGE, salvage_records
 from sigsieve.llm.archives.zip_directory import (
     STORED,
     CorruptArchiveError,
@@ -32,25 +33,29 @@ from sigsieve.llm.support.tables import checkpointed
 
 RANGE_SCHEMA = "package string, member string, method int, start bigint, length bigint"
 RECORD_SCHEMA = """
-    package string, member string, record_id string, record_type string, url string, date string,
-    page_id string, refers_to_id string, payload_bytes bigint, payload_digest string,
+    package string, member string, damage string, record_id string, record_type string, url string,
+    date string, page_id string, refers_to_id string, payload_bytes bigint, payload_digest string,
     payload binary"""
 
 _ARCHIVE_ENDINGS = (".warc", ".warc.gz")
 _INDEX_ENDINGS = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
-_GZIP_MAGIC = b"\x1f\x8b"
-_SIGNS_OF_DAMAGE = (CorruptArchiveError, gzip.BadGzipFile, zlib.error, EOFError, ValueError)
+_FIELDS = "record-id", "type", "target-uri", "date", "page-id", "refers-to"
+_NO_PAYLOAD = None, None, None
 
 _ROWS_PER_BATCH, _BYTES_PER_BATCH = 10_000, 8 * MEGABYTE
 
 
 def _plain(stream: io.BufferedReader) -> BinaryIO:
-    return gzip.GzipFile(fileobj=stream) if stream.peek(2)[:2] == _GZIP_MAGIC else stream
+    return gzip.GzipFile(fileobj=stream) if stream.peek().startswith(GZIP_SIGNATURE) else stream
+
+
+def _archives(members: Iterable[Member]) -> list[Member]:
+    return [member for member in members if member.name.endswith(_ARCHIVE_ENDINGS)]
 
 
 def _indexed(file: pa.NativeFile, members: list[Member]) -> Iterator[tuple[Member, int, int, str]]:
     """The member, offset, length and URL of each index entry that points into a stored archive."""
-    archives = [member for member in members if member.name.endswith(_ARCHIVE_ENDINGS)]
+    archives = _archives(members)
     names = [posixpath.basename(member.name) for member in archives]
     by_name = {name: member for name, member in zip(names, archives) if names.count(name) == 1}
     for index in (member for member in members if member.name.endswith(_INDEX_ENDINGS)):
@@ -59,7 +64,7 @@ def _indexed(file: pa.NativeFile, members: list[Member]) -> Iterator[tuple[Membe
             entry = json.loads(described) if described.startswith(b"{") else {}
             member = by_name.get(posixpath.basename(entry.get("filename", "")))
             if member and member.method == STORED:
-                offset, length = int(entry["offset"]), int(entry["length"])
+                offset, length = int(entry.get("offset", -1)), int(entry.get("length", -1))
                 if not 0 <= offset <= offset + length <= member.length:
                     raise CorruptArchiveError(f"The index points outside of {member.name}")
                 yield member, offset, length, entry.get("url")
@@ -72,7 +77,7 @@ def _index_rows(file: pa.NativeFile, _request: dict) -> Iterator[tuple]:
 
 def _split_rows(split_bytes: int, file: pa.NativeFile, _request: dict) -> Iterator[tuple]:
     members = list(list_members(file))
-    cuts = {member: {0: 0} for member in members if member.name.endswith(_ARCHIVE_ENDINGS)}
+    cuts = {member: {0: 0} for member in _archives(members)}
     for member, offset, _, _ in _indexed(file, members):
         stretch = offset // split_bytes
         cuts[member][stretch] = min(offset, cuts[member].get(stretch, offset))
@@ -81,13 +86,44 @@ def _split_rows(split_bytes: int, file: pa.NativeFile, _request: dict) -> Iterat
             yield member.name, member.method, member.start + start, stop - start
 
 
-def _record_rows(with_payload: bool, file: pa.NativeFile, request: dict) -> Iterator[tuple]:
+def _salvaged_split_rows(split_bytes: int, file: pa.NativeFile, request: dict) -> list[tuple]:
+    """With a damaged index, whole archives; with a damaged directory, one range of no member."""
+    with suppress(*SIGNS_OF_DAMAGE):
+        return list(_split_rows(split_bytes, file, request))
+    with suppress(*SIGNS_OF_DAMAGE):
+        return _archives(list_members(file))
+    return [(None, STORED, 0, file.size())]
+
+
+def _records(file: pa.NativeFile, request: dict) -> Iterator[Record]:
     stream = open_range(file, request["start"], request["length"], request["method"])
-    for record in parse_records(_plain(stream)):
-        names = "record-id", "type", "target-uri", "date", "page-id", "refers-to"
-        described = request["member"], *(record.fields.get(f"warc-{name}") for name in names)
+    return parse_records(_plain(stream))
+
+
+def _salvaged_records(file: pa.NativeFile, request: dict) -> Iterator[Record | str]:
+    name, start = request["member"], request["start"]
+    if name is None:
+        yield "The ZIP directory cannot be read"
+    try:
+        if name is None or (name.endswith(".gz") and request["method"] == STORED):
+            yield from salvage_records(file, start, start + request["length"])
+        else:
+            yield from _records(file, request)
+    except SIGNS_OF_DAMAGE as error:
+        yield f"The rest of the range at byte {start} is lost: {error}"
+
+
+def _record_rows(
+    read: Callable, with_payload: bool, file: pa.NativeFile, request: dict
+) -> Iterator[tuple]:
+    for record in read(file, request):
+        if isinstance(record, str):
+            yield request["member"], record, *[None] * len(_FIELDS), *_NO_PAYLOAD
+            continue
+        fields = (record.fields.get(f"warc-{name}") for name in _FIELDS)
+        described = request["member"], None, *fields
         if record.fields.get("warc-type") == "revisit":
-            yield *described, None, None, None
+            yield *described, *_NO_PAYLOAD
         else:
             payload = record.payload
             yield *described, len(payload), digest(payload), payload if with_payload else None
@@ -100,7 +136,7 @@ def _per_package(read: Callable[[pa.NativeFile, dict], Iterator[tuple]], batches
         with open_file(package) as file:
             try:
                 yield from ((package, *row) for request in group for row in read(file, request))
-            except _SIGNS_OF_DAMAGE as error:
+            except SIGNS_OF_DAMAGE as error:
                 raise CorruptArchiveError(f"Cannot read {package}: {error}") from error
 
 
@@ -130,32 +166,41 @@ def read_indexes(packages: DataFrame) -> DataFrame:
     return _from_packages(packages.select("package"), _index_rows, f"{RANGE_SCHEMA}, url string")
 
 
-def split_packages(packages: DataFrame, split_bytes: int = 32 * MEGABYTE) -> DataFrame:
+def split_packages(
+    packages: DataFrame, split_bytes: int = 32 * MEGABYTE, salvage: bool = False
+) -> DataFrame:
     """Ranges that cover every archive whole, and start at records that the indexes know.
 
     An archive without an index, or one that the package has compressed again, is a single range.
+    With ``salvage``, so is an archive with a damaged index, or a package with a damaged directory.
     """
-    read = functools.partial(_split_rows, split_bytes)
+    read = functools.partial(_salvaged_split_rows if salvage else _split_rows, split_bytes)
     return _from_packages(packages.select("package"), read, RANGE_SCHEMA)
 
 
-def read_ranges(ranges: DataFrame, with_payload: bool = True) -> DataFrame:
+def read_ranges(ranges: DataFrame, with_payload: bool = True, salvage: bool = False) -> DataFrame:
     """The records in the ranges, in ``RECORD_SCHEMA``. Size and digest are of the bytes read.
 
     A revisit has no payload, size or digest; see ``resolve_revisits``. A null path is skipped, a
     repeated range is read again, and a damaged package raises ``CorruptArchiveError``.
+
+    With ``salvage``, each damaged stretch gives a row that describes it in ``damage`` instead. A
+    stored archive with a gzip member per record then loses only the records that are hit, even if
+    the package is cut off. Any other archive loses the rest of its range.
     """
     n_tasks = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     neighbourhood = F.floor(F.col("start") / (8 * MEGABYTE))
     dealt = ranges.select("package", "member", "method", "start", "length")
     dealt = dealt.repartition(n_tasks, "package", neighbourhood)
-    read = functools.partial(_record_rows, with_payload)
+    read = functools.partial(_record_rows, _salvaged_records if salvage else _records, with_payload)
     return _from_packages(dealt.sortWithinPartitions("package", "start"), read, RECORD_SCHEMA)
 
 
-def read_packages(packages: DataFrame, with_payload: bool = True) -> DataFrame:
+def read_packages(
+    packages: DataFrame, with_payload: bool = True, salvage: bool = False
+) -> DataFrame:
     """All records of the packages, whether or not an index lists them; see ``read_ranges``."""
-    return read_ranges(split_packages(packages), with_payload)
+    return read_ranges(split_packages(packages, salvage=salvage), with_payload, salvage)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:

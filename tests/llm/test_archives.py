@@ -11,6 +11,7 @@ import pytest
 
 from sigsieve.llm.archives import reader
 from sigsieve.llm.archives.records import format_record, parse_records
+from sigsieve.llm.archives.salvage import salvage_records
 from sigsieve.llm.archives.writer import write_packages
 from sigsieve.llm.archives.zip_directory import CorruptArchiveError, list_members, open_range
 from sigsieve.llm.support.shared_files import mounted_path
@@ -115,6 +116,46 @@ def test_a_damaged_package_is_named(spark, tmp_path):
         reader.read_packages(reader.find_packages(spark, str(tmp_path))).collect()
 
 
+def _packed(blocks: list[bytes]) -> list[bytes]:
+    return [gzip.compress(format_record({}, block), mtime=0) for block in blocks]
+
+
+def test_any_flipped_byte_costs_its_own_record_at_most():
+    blocks = [Random(0).randbytes(50_000), b"the record that is hit", bytes(300_000), b""]
+    packed = _packed(blocks)
+    for place in range(len(packed[0]), len(packed[0]) + len(packed[1])):
+        # The damage is made up for the test.
+        content = bytearray(b"".join(packed))
+        content[place] ^= 0x55
+        found = list(salvage_records(pa.BufferReader(bytes(content)), 0, len(content)))
+        read = [None if isinstance(record, str) else record.block for record in found]
+        assert read in (blocks, [blocks[0], None, *blocks[2:]])
+
+
+def test_salvage_reports_damage_and_keeps_the_records_around_it(spark, tmp_path):
+    blocks = [b"body %d" % n for n in range(5)]
+    packed, plain = _packed(blocks), [format_record({}, block) for block in blocks]
+    archive = {"a.warc.gz": b"".join(packed)}
+    whole = _zip(archive)
+    holed = b"".join([packed[0][9:], *packed[1:3], packed[3][:20], packed[4]])
+    # Made-up packages, each with the blocks that survive and its number of reports.
+    cases = {
+        "whole": (whole, blocks, 0),
+        "holes": (_zip({"a.warc.gz": holed}), [*blocks[1:3], blocks[4]], 2),
+        "cut off": (whole[: whole.index(packed[4]) + 20], blocks[:4], 3),
+        "bad index": (_zip(archive | {"index.cdxj": b"key 2020 {no json"}), blocks, 0),
+        "plain": (_zip({"a.warc": b"".join(plain)[:-6]}), blocks[:4], 1),
+        "no zip": (b"something else", [], 2),
+    }
+    for name, (content, _, _) in cases.items():
+        (tmp_path / f"{name}.wacz").write_bytes(content)
+    rows = reader.read_packages(reader.find_packages(spark, str(tmp_path)), salvage=True).collect()
+    for name, (_, survivors, n_reports) in cases.items():
+        own = [row for row in rows if row.package.endswith(f"/{name}.wacz")]
+        assert sorted(row.payload for row in own if row.damage is None) == survivors, name
+        assert sum(row.damage is not None for row in own) == n_reports, name
+
+
 def test_no_pages_make_no_packages(spark, tmp_path):
     packages = write_packages(small_table(spark, [], PAGE_SCHEMA), str(tmp_path))
     assert reader.resolve_revisits(reader.read_packages(packages)).collect() == []
