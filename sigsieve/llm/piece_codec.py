@@ -95,6 +95,10 @@ class _Encoder:
         ids, offsets, compatible = array("i"), [0], self._compatible
         previous, states, last_tokens = "", [self.start], [""]
         for word in words:
+            if word in self.model.user_defined:
+                ids.append(self.ids[Kind.USER_DEFINED, word])
+                offsets.append(len(ids))
+                continue
             shared = 0
             for one, other in zip(previous, word):
                 if one != other:
@@ -133,7 +137,8 @@ class _Decoder:
             for text, _, kind in model.pieces
         ]
         added = b" " if model.adds_space or model.squeezes_spaces else b""
-        first = [s.removeprefix(added) if k == Kind.NORMAL else s for s, k in zip(inner, kinds)]
+        spelt = Kind.NORMAL, Kind.USER_DEFINED
+        first = [s.removeprefix(added) if k in spelt else s for s, k in zip(inner, kinds)]
         self.surfaces = pa.array(inner + first, pa.binary())
 
     def decode(self, lists: pa.ListArray) -> list[str]:
@@ -169,7 +174,8 @@ def encode(
 ) -> DataFrame:
     """Add ``ids``, without begin or end ids, and on request ``decoded``, as ``decode`` gives it.
 
-    A null or empty text has no ids. Repeated rows are each encoded.
+    A user-defined piece, such as a chat marker, keeps its own id and merges with nothing. A null or
+    empty text has no ids. Repeated rows are each encoded.
     """
     content = read_model_file(model_path)
     _encoder(content)

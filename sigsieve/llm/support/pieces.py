@@ -1,5 +1,6 @@
 """Read a SentencePiece model file, cut texts into pre-tokens, and match pieces in them."""
 
+import itertools
 import os
 import re
 import struct
@@ -96,8 +97,9 @@ class PieceModel:
 
         kinds = {piece.kind for piece in self.pieces}
         self.has_byte_pieces = Kind.BYTE in kinds
-        if kinds & {Kind.USER_DEFINED, Kind.UNUSED}:
-            raise InvalidOptionError("Models with user-defined or unused pieces are not supported")
+        self.user_defined = {text for text, _, kind in self.pieces if kind == Kind.USER_DEFINED}
+        if Kind.UNUSED in kinds:
+            raise InvalidOptionError("Models with unused pieces are not supported")
         if any(re.search("[^ ] ", text) for text in self.scores):
             raise InvalidOptionError("Models whose pieces span several words are not supported")
 
@@ -114,13 +116,27 @@ class PieceModel:
             texts = pc.if_else(is_empty, texts, pc.utf8_replace_slice(texts, 0, 0, " "))
         return pc.replace_substring(texts, SPACE_SIGN, " ")
 
+    def _user_defined_spans(self, data: bytes, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Where each text holds user-defined pieces. The leftmost wins, and then the longest."""
+        longest_first = sorted(self.user_defined, key=len, reverse=True)
+        pattern = re.compile(b"|".join(re.escape(piece.encode()) for piece in longest_first))
+        for start, stop in itertools.pairwise(offsets.tolist()):
+            yield from (found.span() for found in pattern.finditer(data, start, stop))
+
     def pre_tokens(self, texts: pa.Array) -> Words:
-        """The normalised texts, cut before every run of spaces. No piece spans such a cut."""
+        """The normalised texts, cut before every run of spaces and around user-defined pieces.
+
+        No piece spans such a cut.
+        """
         data, offsets = utf8_bytes(self._normalize(texts))
         is_space = data == ord(" ")
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
         is_cut[offsets] = True
+        if self.user_defined:
+            for start, stop in self._user_defined_spans(data.tobytes(), offsets):
+                is_cut[start + 1 : stop] = False
+                is_cut[start] = is_cut[stop] = True
         cuts = np.flatnonzero(is_cut)
         encoded = cut_strings(data, cuts).dictionary_encode()
         return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts, offsets))

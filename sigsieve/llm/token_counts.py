@@ -70,6 +70,9 @@ class _TokenCounter:
         """Insert the pre-tokens in one trie, and yield the score and the count at their ends."""
         root = 0.0, 0, False, self.start, {}
         for pre_token in pre_tokens:
+            if pre_token in self.model.user_defined:
+                yield 0.0, 1
+                continue
             node, path = root, [root]
             for character in pre_token[:_TRIE_DEPTH]:
                 children = node[-1]
@@ -103,7 +106,8 @@ def count_tokens(docs: DataFrame, model_path: str, text: str = "text") -> DataFr
 
     Of equally likely segmentations, the one with the longer last piece counts. An unknown
     character counts one token per byte if the model has byte pieces; else a run of them counts
-    once. A null or empty text has no tokens. Repeated rows are each counted.
+    once. A user-defined piece is always one token, of probability 1. A null or empty text has no
+    tokens. Repeated rows are each counted.
     """
     content = read_model_file(model_path)
     _counter(content)

@@ -1,6 +1,7 @@
 """Encoding, decoding and counting, against the sentencepiece library."""
 
 import struct
+from collections.abc import Iterable
 from random import Random
 
 import pyarrow as pa
@@ -28,10 +29,13 @@ def _field(number: int, content: bytes) -> bytes:
     return bytes([number << 3 | 2, len(content)]) + content
 
 
-def _model_file(scores: dict[str, float], model_type: int, with_bytes: bool = False) -> bytes:
+def _model_file(
+    scores: dict[str, float], model_type: int, with_bytes: bool = False, markers: Iterable[str] = ()
+) -> bytes:
     """A model file with the given pieces that changes nothing in a text but to add a space."""
     pieces = [("<unk>", 0, Kind.UNKNOWN), *((text, s, Kind.NORMAL) for text, s in scores.items())]
     pieces += [(f"<0x{byte:02X}>", 0, Kind.BYTE) for byte in range(256 * with_bytes)]
+    pieces += [(marker, 0, Kind.USER_DEFINED) for marker in markers]
     listed = b"".join(
         _field(1, _field(1, text.replace(" ", SPACE_SIGN).encode()) + struct.pack("<BfBB", *rest))
         for text, *rest in ((text, 0x15, score, 0x18, kind) for text, score, kind in pieces)
@@ -92,6 +96,29 @@ def test_vocabularies_with_ties_and_gaps_agree_with_the_library(scores, texts, w
     assert list(counts) == [len(each) for each in _library(unigram).encode(texts)]
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    scores=st.dictionaries(st.text("abc", min_size=1, max_size=4), st.integers(-5, -1), min_size=1),
+    markers=st.sets(st.text("abé* ", min_size=1, max_size=3), min_size=1, max_size=4),
+    texts=st.lists(st.text("abcé* ", max_size=14), min_size=1, max_size=8),
+    with_bytes=st.booleans(),
+)
+def test_user_defined_pieces_agree_with_the_library(scores, markers, texts, with_bytes):
+    scores = scores | {" ": -3}
+    model = _model_file(scores, MERGES, with_bytes, sorted(markers - scores.keys()))
+    ids = _library(model).encode(texts)
+    assert _encode(model, texts) == ids
+    decoded = piece_codec._decoder(model).decode(pa.array(ids, pa.list_(pa.int32())))
+    assert decoded == [_library(model).decode(each) for each in ids]
+
+
+def test_a_user_defined_piece_counts_as_one_token():
+    model = _model_file({" ": -2, "a": -3, " a": -1, "<": -3}, UNIGRAM, markers=["<a a>"])
+    texts = ["a<a a>a <a a><a a>", "<a", "a>", ""]
+    _, counts, _ = token_counts._counter(model).count(pa.array(texts))
+    assert list(counts) == [len(ids) for ids in _library(model).encode(texts)]
+
+
 def test_documents_are_encoded_and_decoded_without_a_shuffle(spark, library):
     docs = with_clashes(failing_once(documents(spark, TEXTS).coalesce(1)), "ids", "decoded")
     both = piece_codec.decode(piece_codec.encode(docs, piece_model_path()), piece_model_path())
