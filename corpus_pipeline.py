@@ -6,18 +6,23 @@ one, a null id is judged like any other, and an empty table gives an empty table
 """
 
 import argparse
+import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sigsieve.jobs.stages import Stage, run_stages
 from sigsieve.llm import piece_codec
 from sigsieve.llm.decontamination import drop_contaminated
 from sigsieve.llm.near_duplicates.grouping import drop_near_duplicates
 from sigsieve.llm.quality import drop_low_quality
 from sigsieve.llm.queries import piece_model_path, read_corpus_table
 from sigsieve.llm.toxicity.classifier import fit_toxicity
-from sigsieve.sources.files import join
-from sigsieve.sources.stores import write_and_read
+from sigsieve.operators.frames import small_table
+from sigsieve.sources.files import extent, join
+from sigsieve.sources.stores import read_store, write_store
+from sigsieve.sources.tables import table_path
 from sigsieve.sources.workspace import new_folder
 
 
@@ -58,25 +63,52 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def _stores(sf_dir: str, output: str) -> list[str]:
+    """The path of ``documents``, and then that of each stage's rows."""
+    return [table_path(sf_dir, "documents"), *(join(output, name) for name, _ in STAGES)]
+
+
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply the stages to ``documents``, storing each one's rows under its name in ``output``.
 
-    Without an output path, the stores go to a new folder in the shared one.
+    Without an output path, the stores go to a new folder in the shared one. With ``resume``, the
+    stages that an earlier run has finished are kept, unless an input table has changed in size.
     """
     output = output or new_folder(spark, "corpus")
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = write_and_read(stage(spark, docs, sf_dir), join(output, name))
-    return docs
+    stores = _stores(sf_dir, output)
+    tables = (table_path(sf_dir, name) for name in ("documents", "labels", "benchmark"))
+    inputs = tuple((path, extent(spark, path)) for path in tables)
+
+    def apply(stage: Callable, source: str, target: str) -> None:
+        write_store(stage(spark, read_store(spark, source), sf_dir), target)
+
+    steps = [
+        Stage(name, target, functools.partial(apply, stage, source, target), inputs)
+        for (name, stage), source, target in zip(STAGES, stores, stores[1:])
+    ]
+    run_stages(spark, steps, output, start_at=None if resume else steps[0].name)
+    return read_store(spark, stores[-1])
+
+
+def stage_counts(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """How many documents each stage of a finished run has read and kept."""
+    sizes = [read_store(spark, path).count() for path in _stores(sf_dir, output)]
+    rows = list(zip((name for name, _ in STAGES), sizes, sizes[1:]))
+    return small_table(spark, rows, "stage string, n_read bigint, n_kept bigint")
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Filter and encode the documents of a folder.")
     parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
     parser.add_argument("output", help="the folder for the store of each stage")
+    parser.add_argument("--resume", action="store_true", help="keep the finished stages")
     args = parser.parse_args()
     builder = SparkSession.builder.appName("corpus_pipeline").config("spark.ui.enabled", "false")
-    run(builder.getOrCreate(), args.data_dir, args.output)
+    spark = builder.getOrCreate()
+    run(spark, args.data_dir, args.output, args.resume)
+    stage_counts(spark, args.data_dir, args.output).show()
 
 
 if __name__ == "__main__":
