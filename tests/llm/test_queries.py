@@ -131,6 +131,27 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, small_dir, tmp_path, to
     assert encoded.ids.map(list).to_dict() == before.text.map(tokenizer.encode).to_dict()
 
 
+def test_a_stopped_pipeline_goes_on_at_its_unfinished_stage(spark, tiny_dir, tmp_path, monkeypatch):
+    calls = []
+
+    def halve(spark, docs, sf_dir):
+        calls.append(docs.count())
+        if len(calls) == 2:
+            raise InterruptedError
+        return docs.limit(calls[-1] // 2)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", halve), ("second", halve)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, tiny_dir, str(tmp_path))
+    n = calls[0]
+    assert corpus_pipeline.run(spark, tiny_dir, str(tmp_path), resume=True).count() == n // 4
+    assert calls == [n, n // 2, n // 2]
+    counts = corpus_pipeline.stage_counts(spark, tiny_dir, str(tmp_path))
+    assert counts.collect() == [("first", n, n // 2), ("second", n // 2, n // 4)]
+    corpus_pipeline.run(spark, tiny_dir, str(tmp_path))
+    assert calls[3:] == [n, n // 2]
+
+
 def test_the_pipeline_bears_odd_rows_and_columns(spark, tmp_path, monkeypatch):
     first, second, leaked, long = (prose(Random(n), size) for n, size in enumerate([8, 8, 8, 9000]))
     rows = [(20, first), (20, first), (21, first), (None, second), (22, leaked), (23, long)]
