@@ -1,31 +1,15 @@
 """Keep a reporting table of the latest prediction per model and event."""
 
-import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from sigsieve.operators.frames import small_table
 from sigsieve.operators.predictions import latest_predictions
-from sigsieve.sources.files import join
-from sigsieve.sources.stores import write_and_read
 from sigsieve.sources.tables import SCHEMAS
 from sigsieve.streaming.job import StreamingJob
-from sigsieve.streaming.ledger import Entry
-
-
-class _Layer(NamedTuple):
-    """A folder with at most one row per model and event. The first layer is the base."""
-
-    slot: int
-    n_rows: int
-
-
-def _layers(entry: Entry) -> list[_Layer]:
-    return [_Layer(*layer) for layer in entry.notes.get("layers", ())]
+from sigsieve.streaming.layers import Layer, LayeredTable, n_unmerged
 
 
 @dataclass(frozen=True)
@@ -33,55 +17,37 @@ class LatestPredictions(StreamingJob):
     """Upsert arriving rows of the prediction log into a Parquet table, at the cost of the batch.
 
     A batch appends its own latest rows as a delta, and a reader picks the latest of all layers.
-    Once the deltas reach ``delta_share`` of the base, all are compacted into a new base. Beyond
-    ``max_deltas``, the newest small deltas are merged with each other.
-
-    The ledger lists the live layers. A batch writes to a slot that is neither live nor was so
-    before the last batch, so neither a stop halfway nor a running reader sees a torn table.
+    Once the deltas reach ``delta_share`` of the first layer, the base, all are compacted into a new
+    base. Beyond ``max_deltas``, the newest small deltas are merged with each other.
     """
 
     delta_share: float = 0.25
     max_deltas: int = 16
 
+    @property
+    def _layers(self) -> LayeredTable:
+        return LayeredTable(self.ledger, self.table_path, SCHEMAS["model_scores"])
+
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
         return arriving.writeStream.foreachBatch(self.upsert)
 
-    def _n_kept(self, layers: Sequence[_Layer], n_arriving: int) -> int:
+    def _n_kept(self, layers: Sequence[Layer], n_arriving: int) -> int:
         """How many of the first layers stay as they are. The others are merged with the batch."""
-        sizes = [layer.n_rows for layer in layers]
-        if not sizes or sum(sizes[1:]) + n_arriving >= self.delta_share * sizes[0]:
+        n_delta_rows = sum(layer.n_rows for layer in layers[1:]) + n_arriving
+        if not layers or n_delta_rows >= self.delta_share * layers[0].n_rows:
             return 0
-        if len(sizes) <= self.max_deltas:
-            return len(sizes)
-        n_kept = len(sizes) - 1
-        while n_kept > 1 and sizes[n_kept - 1] <= 2 * (sum(sizes[n_kept:]) + n_arriving):
-            n_kept -= 1
-        return n_kept
+        return 1 + n_unmerged(layers[1:], n_arriving, self.max_deltas)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Merge a batch, unless it is merged already."""
-        last = self.ledger.last()
-        if last.batch_id >= batch_id:
+        if self.ledger.last().batch_id >= batch_id:
             return
-        layers = _layers(last)
+        layers = self._layers.live()
         n_kept = self._n_kept(layers, batch.count())
-        taken = {*(layer.slot for layer in layers), *last.notes.get("retired", ())}
-        slot = next(number for number in itertools.count() if number not in taken)
-
-        merged = latest_predictions(self._read(layers[n_kept:]).unionByName(batch))
-        written = _Layer(slot, write_and_read(merged, self._folder(slot)).count())
-        retired = [layer.slot for layer in layers[n_kept:]]
-        self.ledger.record(batch_id, layers=[*layers[:n_kept], written], retired=retired)
-
-    def _folder(self, slot: int) -> str:
-        return join(self.table_path, f"layer-{slot}")
-
-    def _read(self, layers: Sequence[_Layer]) -> DataFrame:
-        if not layers:
-            return small_table(self.spark, [], SCHEMAS["model_scores"])
-        folders = [self._folder(layer.slot) for layer in layers]
-        return self.spark.read.schema(SCHEMAS["model_scores"]).parquet(*folders)
+        merged = latest_predictions(self._layers.read(layers[n_kept:]).unionByName(batch))
+        self._layers.commit(merged, n_kept, batch_id)
 
     def table(self) -> DataFrame:
-        layers = _layers(self.ledger.last())
-        return latest_predictions(self._read(layers)) if len(layers) > 1 else self._read(layers)
+        layers = self._layers.live()
+        stored = self._layers.read(layers)
+        return latest_predictions(stored) if len(layers) > 1 else stored

@@ -9,10 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sigsieve.defaults import FEATURES, LABEL
 from sigsieve.models.catalog import SavedModel
-from sigsieve.operators.frames import aggregate, cached, small_table, with_expressions
-from sigsieve.sources.files import join
-from sigsieve.sources.stores import read_store, write_store
+from sigsieve.operators.frames import aggregate, cached, with_expressions
 from sigsieve.streaming.job import STATE_PARTITIONS, StreamingJob
+from sigsieve.streaming.layers import LayeredTable, n_unmerged
 
 logger = logging.getLogger(__name__)
 
@@ -29,10 +28,17 @@ class EventScoring(StreamingJob):
     Since a copy may come at any time, the state has one entry per event; it lies in RocksDB, off
     the heap. Copies are removed by an aggregate rather than by ``dropDuplicates``, because only
     an aggregate merges them before the shuffle, so that a flood of copies is no hot key.
+
+    Each batch adds a folder of scores. From ``max_layers`` folders on, small ones are merged.
     """
 
     model: SavedModel
     features: Sequence[str] = FEATURES
+    max_layers: int = 16
+
+    @property
+    def _layers(self) -> LayeredTable:
+        return LayeredTable(self.ledger, self.table_path, _SCHEMA)
 
     def settings(self) -> dict[str, str]:
         """Unless the session names a number of partitions, the state gets one per core."""
@@ -63,14 +69,20 @@ class EventScoring(StreamingJob):
         return events.writeStream.outputMode("update").foreachBatch(self._store)
 
     def _store(self, events: DataFrame, batch_id: int) -> None:
-        """Each batch has a folder of its own, which a replay replaces."""
+        """A replayed batch is evaluated, which restores its state, but is not stored again."""
+        is_new = "is_new AND event_id IS NOT NULL"
         with cached(events):
-            new = events.where("is_new AND event_id IS NOT NULL")
-            scores = with_expressions(new, self.model.classifier.outputs("raw_score"))
-            write_store(scores.select(*_COLUMNS), join(self.table_path, f"batch={batch_id}"))
-            unscorable = events.where("event_id IS NULL").collect()
-        n_unscorable = unscorable[0].n_arrivals if unscorable else self.n_unscorable()
-        self.ledger.record(batch_id, n_unscorable=n_unscorable)
+            counts = f"count_if({is_new})", "max(n_arrivals) FILTER (WHERE event_id IS NULL)"
+            n_new, n_unscorable = events.selectExpr(*counts).first()
+            if self.ledger.last().batch_id >= batch_id:
+                return
+            n_unscorable = n_unscorable or self.n_unscorable()
+            outputs = self.model.classifier.outputs("raw_score")
+            scores = with_expressions(events.where(is_new), outputs).select(*_COLUMNS)
+            layers = self._layers.live()
+            n_kept = n_unmerged(layers, n_new, self.max_layers)
+            merged = self._layers.read(layers[n_kept:]).unionByName(scores)
+            self._layers.commit(merged, n_kept, batch_id, n_unscorable=n_unscorable)
         logger.info("Up to batch %d, %d rows could not be scored", batch_id, n_unscorable)
 
     def n_unscorable(self) -> int:
@@ -78,8 +90,4 @@ class EventScoring(StreamingJob):
         return self.ledger.last().notes.get("n_unscorable", 0)
 
     def table(self) -> DataFrame:
-        last_batch = self.ledger.last().batch_id
-        if last_batch < 0:
-            return small_table(self.spark, [], _SCHEMA)
-        stored = read_store(self.spark, self.table_path, f"{_SCHEMA}, batch bigint")
-        return stored.where(f"batch <= {last_batch}").drop("batch")
+        return self._layers.read(self._layers.live())

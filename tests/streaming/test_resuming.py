@@ -41,14 +41,17 @@ def test_monitors_count_late_rows_once(spark, inbox, odd_rows, odd_dir, tmp_path
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
-def test_each_event_is_scored_once(spark, inbox, odd_rows, odd_dir, tmp_path):
-    job = EventScoring(spark, str(tmp_path), Catalog.open(spark, odd_dir).load("gbt_model"))
+@pytest.mark.parametrize("max_layers", [1, 16])
+def test_each_event_is_scored_once(spark, inbox, odd_rows, odd_dir, tmp_path, max_layers):
+    model = Catalog.open(spark, odd_dir).load("gbt_model")
+    job = EventScoring(spark, str(tmp_path), model, max_layers=max_layers)
     assert job.table().collect() == []
     inbox.deliver_with_crash(job, "collisions", odd_rows["collisions"])
     scores = f"FROM ({SCORE_RAW_EVENTS_SQL})"
     once = f"SELECT DISTINCT event_id, label, prediction, prob_class1 {scores} WHERE margin NOTNULL"
     assert_matches_sql(job.table(), once, odd_dir)
     assert [(job.n_unscorable(),)] == sql_rows(f"SELECT count(*) - count(margin) {scores}", odd_dir)
+    assert len(job.ledger.last().notes["layers"]) == min(max_layers, 2)
 
 
 def test_only_the_latest_predictions_remain(spark, inbox, odd_rows, odd_dir, tmp_path):
