@@ -1,7 +1,7 @@
 """Find the documents that hold a benchmark item, word for word or edited.
 
-1. A first pass over the corpus counts how often it holds each word n-gram of the benchmark.
-2. The rare n-grams of each item become its seeds.
+1. A first pass over the corpus finds out which word n-grams of the benchmark it holds.
+2. These become the seeds, however common they are, since a much copied excerpt has no rare ones.
 3. A second pass cuts out the passages around seeds, and a join brings them to their items.
 4. Smith-Waterman alignment scores each passage against its item.
 
@@ -67,22 +67,20 @@ class Criteria:
     Its alignment must reach ``min_similarity`` of the perfect score, but at least the score of
     ``min_words`` equal words (or of the whole item), and need not exceed that of ``enough_words``.
 
-    Two kinds of n-grams are no seeds: the ``common_share`` of an item's that the corpus holds most
-    often, and boilerplate in more than ``boilerplate_items`` different items, unless the item has
-    nothing rarer. A copy that keeps more than that share of the other n-grams is always aligned,
-    however many copies there are.
+    Boilerplate in more than ``boilerplate_items`` different items is no seed, unless the item has
+    nothing rarer. A copy that keeps any other n-gram is always aligned, however many copies there
+    are.
     """
 
     seed_words: int = 4
     min_similarity: float = 0.5
     min_words: int = 8
     enough_words: int = 13
-    common_share: float = 0.1
     boilerplate_items: int = 10
 
     def __post_init__(self):
-        if not (1 <= self.seed_words <= SEGMENT_WORDS // 2 and 0 <= self.common_share < 1):
-            raise InvalidOptionError("Seeds have 1 to 64 words, and the common share is below 1")
+        if not 1 <= self.seed_words <= SEGMENT_WORDS // 2:
+            raise InvalidOptionError("Seeds have 1 to 64 words")
 
 
 @dataclass(frozen=True)
@@ -128,11 +126,11 @@ def _cut_segments(seed_words: int, batches: Batches) -> Iterator[Columns]:
         yield batch["item_id"].take(items), segments, seed_lists
 
 
-def _count_seeds(bitmap: _Bitmap, seed_words: int, batches: Batches) -> Iterator[Columns]:
+def _held_seeds(bitmap: _Bitmap, seed_words: int, batches: Batches) -> Iterator[Columns]:
     for batch in text_slices(batches, _SLICE_BYTES):
         words = plain_words(batch["text"])
         seeds = ngram_hashes(words.hashes(), words.offsets, seed_words)[0].view(np.int64)
-        yield np.unique(seeds[bitmap.may_hold(seeds)], return_counts=True)
+        yield [np.unique(seeds[bitmap.may_hold(seeds)])]
 
 
 def _cut_passages(bitmap: _Bitmap, seed_words: int, batches: Batches) -> Iterator[Columns]:
@@ -190,18 +188,12 @@ def _align_pairs(batches: Batches) -> Iterator[Columns]:
             yield pairs["row_key"], pairs["segment"], n_words, scores, shift + starts, shift + ends
 
 
-def _rare_seeds(seeds: DataFrame, corpus_counts: DataFrame, criteria: Criteria) -> DataFrame:
+def _own_seeds(seeds: DataFrame, criteria: Criteria) -> DataFrame:
     of_segment = Window.partitionBy("segment")
     n_items = seeds.groupBy("seed").agg(F.count("*").alias("n_items"))
     allowed = F.greatest(F.min("n_items").over(of_segment), F.lit(criteria.boilerplate_items))
     own = seeds.join(n_items, "seed").withColumn("allowed", allowed).where("n_items <= allowed")
-    counted = own.join(corpus_counts.groupBy("seed").agg(F.sum("n").alias("n")), "seed", "left")
-
-    # The share of the segment's n-grams that are at least as frequent; ties stay together.
-    commonness = F.cume_dist().over(of_segment.orderBy(F.desc_nulls_last("n")))
-    ranked = counted.withColumn("commonness", commonness)
-    is_seed = (F.col("commonness") > criteria.common_share) & (F.col("n") > 0)
-    return ranked.where(is_seed).select("seed", "segment")
+    return own.select("seed", "segment")
 
 
 def _copies(
@@ -248,8 +240,8 @@ def find_contamination(
         seeds = cut.select("segment", F.explode("seeds").alias("seed")).distinct()
         seeds = scratch.store(seeds, "seeds")
 
-        counts = scan(seeds, _count_seeds, texts.select("text"), "seed bigint, n bigint")
-        seeds = scratch.store(_rare_seeds(seeds, counts, criteria), "rare-seeds")
+        held = scan(seeds, _held_seeds, texts.select("text"), "seed bigint").distinct()
+        seeds = scratch.store(_own_seeds(seeds, criteria).join(held, "seed"), "held-seeds")
         passages = scratch.store(scan(seeds, _cut_passages, texts, _PASSAGE_SCHEMA), "passages")
 
         copies = _copies(passages, seeds, segments, criteria)

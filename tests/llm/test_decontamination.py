@@ -85,6 +85,27 @@ def test_an_edited_copy_is_found_however_often_it_is_repeated(matches):
     assert [row.item_id for row in matches if row.doc_id >= len(CASES)] == [2] * 400
 
 
+def _scores(spark, items: list[list[str]], copies: list[list[str]]) -> dict[tuple[int, int], int]:
+    """The score by document and item, with each copy set among words that no item has."""
+    texts = [" ".join(["y"] * (i % 150) + copy + ["z"] * 30) for i, copy in enumerate(copies)]
+    table = small_table(spark, list(enumerate(map(" ".join, items))), ITEM_SCHEMA)
+    rows = find_contamination(documents(spark, texts), table).collect()
+    return {(row.doc_id, row.item_id): row.score for row in rows}
+
+
+@pytest.mark.parametrize(("n_copies", "with_whole"), [(1, False), (400, False), (400, True)])
+def test_a_copy_that_keeps_few_ngrams_is_found(spark, n_copies, with_whole):
+    # The items and their damaged copies are made up for the test.
+    random = Random(1)
+    long, short = words(random, 128), words(random, 50)
+    edited = ["x" if i >= 7 and i % 3 == 1 else word for i, word in enumerate(short)]
+    copies = [(long[40:53], 0, 26), (edited, 1, 56)] * n_copies
+    copies += [(long, 0, 256), (short, 1, 100)] * with_whole
+    texts = [copy for copy, *_ in copies] + [long[40:52]]
+    expected = {(doc_id, item): score for doc_id, (_, item, score) in enumerate(copies)}
+    assert _scores(spark, [long, short], texts) == expected
+
+
 def test_rows_go_by_their_own_text_whatever_their_id(spark, benchmark):
     leaked, clean = CASES["verbatim"][0], CASES["one phrase"][0]
     rows = list(product([1, 1, None], [leaked, clean, None]))
