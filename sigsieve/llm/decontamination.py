@@ -15,11 +15,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigsieve.errors import InvalidOptionError
-from sigsieve.llm.support.arrays import as_lists, from_lists, offsets_of, ranges, run_starts
+from sigsieve.llm.support.arrays import (
+    as_lists,
+    from_lists,
+    offsets_of,
+    ranges,
+    run_starts,
+    sum_rows,
+)
 from sigsieve.llm.support.execution import (
     MEGABYTE,
     Batches,
@@ -53,6 +60,7 @@ _SLICE_BYTES = 2 * MEGABYTE
 _START_BITS = 12
 _ALIGNMENTS_AT_ONCE = 256
 
+_SEGMENT_SCHEMA = "item_hash bigint, words array<bigint>, seeds array<bigint>"
 _PASSAGE_SCHEMA = f"""
     row_key {ROW_KEY_TYPE}, cell bigint, start bigint, passage array<bigint>, seeds array<bigint>"""
 _ALIGNMENT_SCHEMA = f"""
@@ -67,9 +75,11 @@ class Criteria:
     Its alignment must reach ``min_similarity`` of the perfect score, but at least the score of
     ``min_words`` equal words (or of the whole item), and need not exceed that of ``enough_words``.
 
-    Boilerplate in more than ``boilerplate_items`` different items is no seed, unless the item has
-    nothing rarer. A copy that keeps any other n-gram is always aligned, however many copies there
-    are.
+    Every n-gram is a seed, however many documents or items hold it. Text that more than
+    ``boilerplate_items`` different items share counts like any other if it has ``content_words``
+    words or makes up ``content_share`` of the item (or segment). Otherwise it is a prompt template,
+    and a copy must also show some of the item's own text: an n-gram, or scattered words that score
+    as much. With ``content_share=0``, a template alone counts too.
     """
 
     seed_words: int = 4
@@ -77,6 +87,8 @@ class Criteria:
     min_words: int = 8
     enough_words: int = 13
     boilerplate_items: int = 10
+    content_words: int = 50
+    content_share: float = 0.75
 
     def __post_init__(self):
         if not 1 <= self.seed_words <= SEGMENT_WORDS // 2:
@@ -119,11 +131,13 @@ def _cut_segments(seed_words: int, batches: Batches) -> Iterator[Columns]:
         items = np.repeat(np.arange(len(batch)), n_segments)
         starts = np.minimum(stride * ranges(np.zeros_like(n_segments), n_segments), excess[items])
         lengths = (words.lengths - excess)[items]
-        segments = _stretches(words.hashes(), words.offsets[items] + starts, lengths)
+        word_hashes = words.hashes()
+        item_hashes = sum_rows(word_hashes.view(np.int64), words.offsets)
+        segments = _stretches(word_hashes, words.offsets[items] + starts, lengths)
         hashes, offsets = from_lists(segments)
         seeds, _ = ngram_hashes(hashes.view(np.uint64), offsets, seed_words)
         seed_lists = as_lists(seeds.view(np.int64), offsets_of(lengths - seed_words + 1))
-        yield batch["item_id"].take(items), segments, seed_lists
+        yield batch["item_id"].take(items), item_hashes[items], segments, seed_lists
 
 
 def _held_seeds(bitmap: _Bitmap, seed_words: int, batches: Batches) -> Iterator[Columns]:
@@ -179,21 +193,50 @@ def align(items: pa.ListArray, passages: pa.ListArray) -> tuple[np.ndarray, ...]
     return winners >> _START_BITS, winners & (1 << _START_BITS) - 1, ends
 
 
-def _align_pairs(batches: Batches) -> Iterator[Columns]:
+def _align_pairs(seed_words: int, batches: Batches) -> Iterator[Columns]:
+    """The alignments of the pairs that have more in common than a template."""
     for batch in batches:
         for first in range(0, len(batch), _ALIGNMENTS_AT_ONCE):
             pairs = batch[first : first + _ALIGNMENTS_AT_ONCE]
+            has_own = np.array(pairs["has_own_seed"])
+            if len(unsure := pairs.filter(~has_own)):
+                own_scores, _, _ = align(unsure["own_words"], unsure["passage"])
+                has_own[~has_own] = own_scores >= MATCH * seed_words
+            if not len(pairs := pairs.filter(has_own)):
+                continue
             scores, starts, ends = align(pairs["words"], pairs["passage"])
             shift, n_words = pairs["start"].to_numpy(), pairs["words"].value_lengths()
             yield pairs["row_key"], pairs["segment"], n_words, scores, shift + starts, shift + ends
 
 
-def _own_seeds(seeds: DataFrame, criteria: Criteria) -> DataFrame:
-    of_segment = Window.partitionBy("segment")
-    n_items = seeds.groupBy("seed").agg(F.count("*").alias("n_items"))
-    allowed = F.greatest(F.min("n_items").over(of_segment), F.lit(criteria.boilerplate_items))
-    own = seeds.join(n_items, "seed").withColumn("allowed", allowed).where("n_items <= allowed")
-    return own.select("seed", "segment")
+def _with_templates(cut: DataFrame, criteria: Criteria) -> DataFrame:
+    """Each distinct segment; if it has a template, with its n-grams and the words outside it."""
+    placed = cut.select("segment", "item_hash", F.posexplode("seeds").alias("place", "seed"))
+    n_items = placed.groupBy("seed").agg(F.count_distinct("item_hash").alias("n_items"))
+    shared = placed.join(n_items.where(F.col("n_items") > criteria.boilerplate_items), "seed")
+    covered = F.explode(F.sequence("place", F.col("place") + criteria.seed_words - 1))
+    stretches = shared.withColumn("covered", covered).groupBy("segment")
+    stretches = stretches.agg(
+        F.collect_set("seed").alias("shared_seeds"), F.collect_set("covered").alias("covered")
+    )
+    content_size = f"least({criteria.content_words}, {criteria.content_share} * size(words))"
+    is_template = f"size(covered) < {content_size}"
+    own_words = "filter(words, (word, place) -> NOT array_contains(covered, place))"
+    segments = cut.select("segment", "words").distinct().join(stretches, "segment", "left")
+    return segments.selectExpr(
+        "segment",
+        "words",
+        f"if({is_template}, shared_seeds, NULL) AS template_seeds",
+        f"if({is_template}, {own_words}, NULL) AS own_words",
+    )
+
+
+def _seeds(cut: DataFrame, segments: DataFrame) -> DataFrame:
+    """Every n-gram of every segment, and whether it is the segment's own or its template's."""
+    marked = cut.join(segments.select("segment", "template_seeds"), "segment")
+    seeds = marked.withColumn("seed", F.explode("seeds"))
+    is_own = "array_contains(template_seeds, seed) IS NOT TRUE AS is_own"
+    return seeds.selectExpr("seed", "segment", is_own).distinct()
 
 
 def _copies(
@@ -201,11 +244,14 @@ def _copies(
 ) -> DataFrame:
     """The alignments that meet the criteria, of each passage with the segments that seed it."""
     hits = passages.select("row_key", "cell", F.explode("seeds").alias("seed"))
-    candidates = hits.join(seeds, "seed").drop("seed").distinct().join(segments, "segment")
+    seeded = hits.join(seeds, "seed").groupBy("row_key", "cell", "segment")
+    candidates = seeded.agg(F.bool_or("is_own").alias("has_own_seed"))
+    candidates = candidates.join(segments.drop("template_seeds"), "segment")
     pairs = candidates.join(passages.drop("seeds"), ["row_key", "cell"])
     by_similarity = f"{criteria.min_similarity} * n_words"
     needed = f"greatest(least(n_words, {criteria.min_words}), {by_similarity})"
-    aligned = map_batches(pairs, _align_pairs, _ALIGNMENT_SCHEMA)
+    align_pairs = functools.partial(_align_pairs, criteria.seed_words)
+    aligned = map_batches(pairs, align_pairs, _ALIGNMENT_SCHEMA)
     return aligned.where(f"score >= {MATCH} * least({needed}, {criteria.enough_words})")
 
 
@@ -233,15 +279,14 @@ def find_contamination(
         return map_batches(rows, bound, schema)
 
     with scratch_tables(docs.sparkSession, "decontamination") as scratch:
-        schema = f"item_id {items.dtypes[0][1]}, words array<bigint>, seeds array<bigint>"
+        schema = f"item_id {items.dtypes[0][1]}, {_SEGMENT_SCHEMA}"
         cut = map_batches(items, functools.partial(_cut_segments, criteria.seed_words), schema)
         cut = scratch.store(cut.distinct().withColumn("segment", F.xxhash64("words")), "items")
-        segments = scratch.store(cut.select("segment", "words").distinct(), "segments")
-        seeds = cut.select("segment", F.explode("seeds").alias("seed")).distinct()
-        seeds = scratch.store(seeds, "seeds")
+        segments = scratch.store(_with_templates(cut, criteria), "segments")
+        seeds = scratch.store(_seeds(cut, segments), "seeds")
 
         held = scan(seeds, _held_seeds, texts.select("text"), "seed bigint").distinct()
-        seeds = scratch.store(_own_seeds(seeds, criteria).join(held, "seed"), "held-seeds")
+        seeds = scratch.store(seeds.join(held, "seed"), "held-seeds")
         passages = scratch.store(scan(seeds, _cut_passages, texts, _PASSAGE_SCHEMA), "passages")
 
         copies = _copies(passages, seeds, segments, criteria)

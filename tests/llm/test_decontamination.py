@@ -106,6 +106,27 @@ def test_a_copy_that_keeps_few_ngrams_is_found(spark, n_copies, with_whole):
     assert _scores(spark, [long, short], texts) == expected
 
 
+@pytest.mark.parametrize("n_questions", [10, 11, 60])
+def test_a_passage_is_found_however_many_questions_share_it(spark, n_questions):
+    random = Random(2)
+    items, copies, expected = [], [], {}
+    for n_passage, n_question in [(100, 10), (40, 8), (60, 60), (300, 10)]:
+        passage = words(random, n_passage)
+        item_ids = range(len(items), len(items) + n_questions)
+        items += [passage + words(random, n_question) for _ in item_ids]
+        for copy in (passage, passage[-13:]):
+            expected |= {(len(copies), item): 2 * min(len(copy), 128) for item in item_ids}
+            copies.append(copy)
+    assert _scores(spark, items, copies) == expected
+
+
+def test_a_template_leads_to_the_item_whose_edited_question_follows_it(spark):
+    # The items and the damaged question are made up for the test.
+    items = [TEMPLATE + [f"q{item}w{i}" for i in range(15)] for item in range(12)]
+    edited = [word if i % 3 else "x" for i, word in enumerate(items[5][30:])]
+    assert _scores(spark, items, [TEMPLATE + edited, TEMPLATE]) == {(0, 5): 75}
+
+
 def test_rows_go_by_their_own_text_whatever_their_id(spark, benchmark):
     leaked, clean = CASES["verbatim"][0], CASES["one phrase"][0]
     rows = list(product([1, 1, None], [leaked, clean, None]))
