@@ -144,6 +144,7 @@ ARGUMENTS = {
     "--without": {"nargs": "*", "default": ["file_name"], "help": "columns never to export"},
     "--leading": {"nargs": "+", "default": ["label"], "help": "the columns to export first"},
     "--single-file": {**_FLAG, "help": "export one file rather than one per task"},
+    "--part-files": {**_FLAG, "help": "export one file per task rather than a single one"},
     "--start-at": {"help": "the stage to start at; if None, the first unfinished one"},
     "--every": {"help": "the time between batches, such as '1 minute'; if None, catch up and stop"},
     "--output": {"help": "a Parquet store for the whole result"},
@@ -299,11 +300,21 @@ def _score_events(spark: SparkSession, args: Options) -> None:
     score_events(spark, args.store, args.data_dir, args.output, args.model, names)
 
 
-@command("score-delivery", "source", "models", "output", "--width", "--with-ids", "--model")
+@command(
+    "score-delivery",
+    "source",
+    "models",
+    "output",
+    "--width",
+    "--with-ids",
+    "--model",
+    "--part-files",
+)
 def _score_delivery(spark: SparkSession, args: Options) -> None:
     """Score CSV files, labelled or not, and export them with their scores as one CSV file."""
     names = feature_names(args.width)
-    score_delivery(spark, args.source, args.models, args.output, args.model, names, args.with_ids)
+    paths = args.source, args.models, args.output
+    score_delivery(spark, *paths, args.model, names, args.with_ids, not args.part_files)
 
 
 @command("export", "store", "output", "--leading", "--prefix", "--without", "--single-file")

@@ -54,11 +54,13 @@ def score_delivery(
     model_name: str = "gbt_model",
     features: Sequence[str] = FEATURES,
     with_ids: bool = False,
+    single_file: bool = True,
 ) -> DeliveryReport:
     """Export every delivered record, with its unscaled features and its scores, as one CSV file.
 
     Labels play no part, so they may be missing. A record with a feature that is not finite gets
-    null scores. The text is read once, and nothing is shuffled.
+    null scores. The text is read once, and nothing is shuffled. Without ``single_file``, each task
+    writes a file of its own straight into the export, so that nothing has to be joined.
     """
     model = load_saved_model(spark, model_folder, model_name)
     records = parse_records(read_lines(spark, source, with_ids), [LABEL, *features])
@@ -70,7 +72,7 @@ def score_delivery(
         f"count(*) - count_if({is_binary(LABEL)}) AS n_unlabelled",
         "count(*) - count(prediction) AS n_unscorable",
     )
-    write_export(flat.observe(tally, *map(F.expr, counts)), export, single_file=True)
+    write_export(flat.observe(tally, *map(F.expr, counts)), export, single_file)
     logger.info(
         "Exported %(n_records)d records; %(n_unlabelled)d have no label of 0 or 1,"
         " and %(n_unscorable)d could not be scored",

@@ -1,5 +1,9 @@
 """CSV at both edges: headerless deliveries coming in, and exports with a header going out."""
 
+import logging
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -8,6 +12,8 @@ from sigsieve.sources import files
 from sigsieve.sources.outputs import claim, require_replaceable
 from sigsieve.sources.workspace import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 SINGLE_FILE = "part-00000.csv"
 
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -52,7 +58,8 @@ def write_export(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace the folder by CSV files that each have a header. Doubles keep every bit.
 
     A ``single_file`` may have any size. Its rows are computed and formatted in parallel, in the
-    shared folder, and then only their bytes are joined under one header.
+    shared folder, and then only their bytes are joined under one header: by the store itself if it
+    can do so and holds both folders, and otherwise by copying them in one stream.
     """
     spark = df.sparkSession
     if not single_file:
@@ -65,7 +72,18 @@ def write_export(df: DataFrame, path: str, single_file: bool = False) -> None:
         small_table(spark, [], df.schema).write.csv(header, header=True, **_KEEP_SPACES)
         df.write.csv(body, **_KEEP_SPACES)
         claim(df, path, "export")
-        files.concatenate(spark, _parts(spark, header) + _parts(spark, body), path, SINGLE_FILE)
+        parts = _parts(spark, header) + _parts(spark, body)
+        if files.can_splice(spark, body, path):
+            first, joined = files.join(body, "header"), files.join(body, "joined")
+            files.write_text(spark, first, files.read_text(spark, parts[0]))
+            try:
+                files.splice(spark, [first, *parts[1:]], joined)
+                parts = [joined]
+                files.rename(spark, joined, files.join(path, SINGLE_FILE))
+                return
+            except (OSError, Py4JJavaError, PySparkException) as error:
+                logger.warning("The store could not join %s, so it is copied: %s", path, error)
+        files.concatenate(spark, parts, path, SINGLE_FILE)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -84,6 +84,32 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     write_bytes(spark, path, text.encode())
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    file_system, location = locate(spark, source)
+    if not file_system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"Could not create {target}")
+
+
+def can_splice(spark: SparkSession, source: str, target: str) -> bool:
+    """Whether both paths are in one store that can join files by itself, as HDFS can."""
+    file_system, location = locate(spark, source)
+    same_store = file_system.getUri().equals(locate(spark, target)[0].getUri())
+    return same_store and file_system.hasPathCapability(location, "fs.capability.paths.concat")
+
+
+def splice(spark: SparkSession, sources: Iterable[str], target: str) -> None:
+    """Have the store turn files of one folder into a new one there, which takes their blocks."""
+    file_system, location = locate(spark, target)
+    parts = [locate(spark, source)[1] for source in sources]
+    filled = [part for part in parts if file_system.getFileStatus(part).getLen()]
+    path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    array = spark.sparkContext._gateway.new_array(path_class, len(filled))
+    for index, part in enumerate(filled):
+        array[index] = part
+    file_system.create(location, False).close()
+    file_system.concat(location, array)
+
+
 def concatenate(spark: SparkSession, sources: Iterable[str], folder: str, name: str) -> None:
     """Join the bytes of files into a new one, which gets its name only once it is complete."""
     file_system, unfinished = locate(spark, join(folder, f"_{name}"))

@@ -212,6 +212,21 @@ def test_a_delivery_is_scored_with_the_saved_scaling_into_one_file(spark, delive
             score(taken)
 
 
+def test_a_scored_delivery_can_stay_in_the_files_of_its_tasks(spark, tmp_path):
+    model = ("lr_model", "lr", "{}", [0.0] * 3, [1.0] * 3, 0.0, [1.0, 0.0, 0.0])
+    models = odd_tables.write(tmp_path, {"saved_models": [model]})
+    source, export = tmp_path / "lines", tmp_path / "export"
+    source.mkdir()
+    for line_id in (1, 2):
+        (source / f"{line_id}.csv").write_text(f"{line_id},1,{line_id},0,0\n")
+    paths = str(source), models, str(export)
+    report = score_delivery(spark, *paths, "lr_model", THREE_FEATURES, True, single_file=False)
+    assert (report.n_records, report.n_unlabelled, report.n_unscorable) == (2, 0, 0)
+    assert len(list(export.glob("*.csv"))) == 2
+    expected = [(i, 1.0, float(i), 0.0, 0.0, 1.0, brute_force.sigmoid(i)) for i in (1, 2)]
+    assert_same_rows(report.rows, expected)
+
+
 def test_a_whole_run_on_delivered_lines_reaches_its_floor(spark, small_dir, tmp_path):
     lines = sql_rows("SELECT line FROM raw_lines WHERE line IS NOT NULL", small_dir)
     (tmp_path / "lines.csv").write_text("".join(f"{line}\n" for (line,) in lines))

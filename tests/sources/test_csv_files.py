@@ -4,7 +4,7 @@ from math import inf, nan
 import pytest
 
 from sigsieve.operators.frames import small_table
-from sigsieve.sources import csv_files
+from sigsieve.sources import csv_files, files
 from tests.support.compare import assert_same_rows
 
 ROWS = [(0.1 + 0.2, 5e-324), (None, None), (nan, -inf), (inf, 1.7976931348623157e308)]
@@ -48,6 +48,31 @@ def test_a_single_file_joins_parallel_parts_in_their_order(spark, tmp_path):
         assert file.read_text().split() == ["id", *map(str, range(n_rows))]
 
 
+@pytest.fixture
+def joining_store(spark):
+    """Local paths go to Hadoop's file system without checksums, which can join files itself."""
+    settings = spark._jsc.hadoopConfiguration()
+    settings.set("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+    settings.set("fs.file.impl.disable.cache", "true")
+    yield
+    settings.unset("fs.file.impl")
+    settings.unset("fs.file.impl.disable.cache")
+
+
+@pytest.mark.usefixtures("joining_store")
+@pytest.mark.parametrize("refused", ["concatenate", "splice", "rename"])
+def test_parts_are_copied_only_if_the_store_fails_to_join(spark, tmp_path, monkeypatch, refused):
+    def refuse(*_):
+        raise OSError("refused")
+
+    monkeypatch.setattr(files, refused, refuse)
+    for first in (500, 1000):
+        rows = spark.range(1000, numPartitions=12).where(f"id >= {first}")
+        csv_files.write_export(rows, str(tmp_path), single_file=True)
+        (file,) = tmp_path.glob("*.csv")
+        assert file.read_text().split() == ["id", *map(str, range(first, 1000))]
+
+
 def test_a_single_file_that_fails_leaves_the_older_export(spark, tmp_path):
     csv_files.write_export(small_table(spark, ROWS, SCHEMA), str(tmp_path))
     failing = spark.range(3).selectExpr("if(id = 2, raise_error('bad row'), id) AS id")
