@@ -46,8 +46,9 @@ def fit_and_save(
         logger.info("Saved %s", join(model_folder, name))
         return from_mllib(model)
 
+    at_once = training.fits_at_once(parallelism)
     with training.shared() if sum(map(grows_trees, estimators.values())) > 1 else nullcontext():
-        models = side_by_side(training.rows.sparkSession, fit, estimators, parallelism)
+        models = side_by_side(training.rows.sparkSession, fit, estimators, at_once)
     return dict(zip(estimators, models))
 
 

@@ -187,7 +187,7 @@ def train_tuned(
         return grid.family, seconds
 
     with training.shared():
-        training_seconds = dict(side_by_side(spark, fit, paths, parallelism))
+        training_seconds = dict(side_by_side(spark, fit, paths, training.fits_at_once(parallelism)))
 
     test = usable_vectors(read_vectors(spark, test_store, spread=True), width)
     reloaded = {grid.family: load_classifier(spark, model_folder, _name_of(grid)) for grid in paths}
