@@ -48,7 +48,8 @@ def permutation_importances(
     mixed = array(f"if(shuffled = {i}, donor[{i}], {VECTOR}[{i}])" for i in range(len(features)))
     scored = model.score(variants.selectExpr("shuffled", LABEL, f"{mixed} AS {VECTOR}"))
     rounded = with_expressions(scored, {"raw_score": "round(raw_score, 9)"})
-    areas = dict(exact_auc(rounded, ["shuffled"]).select("shuffled", "roc_auc").collect())
+    measured = exact_auc(rounded, ["shuffled"], n_scores=n_rows * len(tested))
+    areas = dict(measured.select("shuffled", "roc_auc").collect())
 
     base, rows = areas.get(_NO_FEATURE), []
     for position, name in enumerate(features):

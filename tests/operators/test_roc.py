@@ -9,6 +9,7 @@ from sigsieve.operators import roc
 from sigsieve.operators.frames import small_table
 from tests.support.brute_force import pairwise_auc
 from tests.support.compare import assert_same_rows
+from tests.support.frames import plan_of, task_sizes
 
 N_ROWS = 3000
 
@@ -47,6 +48,19 @@ def test_exact_area_equals_a_count_of_all_pairs(scored, groups):
     assert_same_rows(roc.exact_auc(scored, ["model"]), _pairwise(groups), tolerance=1e-14)
 
 
+def test_scores_in_many_portions_give_the_same_area(scored, groups, monkeypatch):
+    monkeypatch.setattr(roc, "SCORES_PER_TASK", 1000)
+    areas = roc.exact_auc(scored, ["model"], n_scores=N_ROWS * len(groups))
+    assert "ENSURE_REQUIREMENTS" not in plan_of(areas)
+    assert_same_rows(areas, _pairwise(groups), tolerance=1e-14)
+
+
+def test_equal_scores_do_not_meet_in_one_portion(spark):
+    tied = spark.range(N_ROWS, numPartitions=16).selectExpr("0.5D AS raw_score")
+    dealt = roc.in_portions(tied, ["raw_score"], 30 * roc.SCORES_PER_TASK)
+    assert task_sizes(dealt)[0] < N_ROWS / 3
+
+
 def test_binned_area_is_within_a_thousandth(scored, groups):
     areas = roc.binned_auc(scored, ["model"]).collect()
     assert {row[:3] for row in areas} == {row[:3] for row in _pairwise(groups)}

@@ -4,11 +4,12 @@ from pytest import approx
 from sigsieve.models.importance import permutation_importances, with_donors
 from sigsieve.models.scoring import StoredTrees
 from sigsieve.models.trees import Tree
+from sigsieve.operators import roc
 from sigsieve.operators.correlation import correlations
 from sigsieve.plans import relevance, saved_models
 from tests.support.brute_force import pairwise_auc
 from tests.support.compare import sql_rows
-from tests.support.frames import THREE_FEATURES, learnable_rows, learnable_vectors
+from tests.support.frames import THREE_FEATURES, learnable_rows, learnable_vectors, widest_stage
 
 
 def _stump(feature: int, threshold: float, step: float) -> Tree:
@@ -49,6 +50,17 @@ def test_importances_agree_with_many_permutations_in_numpy(spark):
         assert row.base_auc == approx(shuffled_auc(2)) and (row.importance == 0) == (position == 2)
 
 
+def test_more_shuffled_scores_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(roc, "SCORES_PER_TASK", 100, raising=False)
+    model = StoredTrees("gbt", (_stump(0, 1.0, 2.0), _stump(1, -0.5, -1.0)))
+    test = learnable_vectors(spark, 1000)
+
+    def measure():
+        return permutation_importances(test, model, "row_id", THREE_FEATURES)
+
+    assert widest_stage(spark, measure) >= 3 * 1000 / 100
+
+
 def test_importances_start_from_the_saved_models_test_auc(spark, any_dir):
     ranked = f"FROM ({saved_models.EVALUATE_SAVED_MODELS_SQL}) WHERE model_name = 'gbt_model'"
     [expected] = sql_rows(f"SELECT tn + fp + fn + tp, roc_auc {ranked}", any_dir)

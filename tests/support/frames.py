@@ -1,6 +1,8 @@
 """Made-up rows for the tests, and ways to look at how Spark runs a DataFrame."""
 
 import io
+import uuid
+from collections.abc import Callable
 from contextlib import redirect_stdout
 
 import numpy as np
@@ -42,6 +44,20 @@ def task_sizes(df: DataFrame) -> list[int]:
     return sorted(tasks.value_counts().field("counts").to_pylist(), reverse=True)
 
 
+def widest_stage(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The most tasks that any stage of the work has."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    return max(stage.numTasks for stage in stages if stage)
+
+
 def failing_once(df: DataFrame) -> DataFrame:
     """The same rows, from tasks whose first attempt dies after it has handed them on."""
 
