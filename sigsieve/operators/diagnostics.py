@@ -18,16 +18,24 @@ from sigsieve.operators.frames import (
     with_places,
 )
 from sigsieve.operators.metrics import AUC_DECIMALS, decided
-from sigsieve.operators.roc import exact_auc, exact_auc_of_subsets
+from sigsieve.operators.roc import exact_auc, exact_auc_of_subsets, in_portions
 from sigsieve.operators.sampling import sample_bucket
 
 
 def rank_features(
     records: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL
 ) -> DataFrame:
-    """The exact AUC of each ``feature`` as a score, with its ``place`` by distance from 0.5."""
-    values = unpivot(labelled(records, label), array(quote_all(features)), [label])
-    areas = exact_auc(values, ["position"], "value", label)
+    """The exact AUC of each ``feature`` as a score, with its ``place`` by distance from 0.5.
+
+    Every record yields one score per feature, so the records are counted and dealt out first.
+    """
+    n_scores = records.count() * len(features)
+    rows = labelled(records, label).selectExpr(
+        quote(label), f"{array(quote_all(features))} AS _values"
+    )
+    dealt = in_portions(rows, ["_values"], n_scores)
+    values = unpivot(dealt, "_values", dealt.drop("_values").columns)
+    areas = exact_auc(values, ["position"], "value", label, n_scores)
     complete = with_every_position(areas, features, ["n_positive", "n_negative"], "feature")
     order = f"round(abs(roc_auc - 0.5D), {AUC_DECIMALS}) DESC NULLS LAST, position"
     return with_places(complete, order).drop("position")

@@ -52,7 +52,7 @@ MODEL_PAIR_COMPARISON_SQL = f"""
 
 def feature_auc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw features, ranked by how well each one alone separates signal from background."""
-    ranked = diagnostics.rank_features(read_table(spark, data_dir, "collisions", spread=True))
+    ranked = diagnostics.rank_features(read_table(spark, data_dir, "collisions"))
     return ranked.select("feature", "place", "n_positive", "n_negative", "roc_auc")
 
 
