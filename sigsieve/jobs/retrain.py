@@ -1,6 +1,7 @@
 """Rebuild the models of a catalog on new events, from nothing but their recorded settings."""
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from typing import Any
 from urllib.parse import quote
@@ -46,6 +47,12 @@ def _estimator(name: str, family: str, recorded: Mapping, overrides: Mapping) ->
     return configured(plain, settings | settings_for(family, overrides) | _STORE_COLUMNS)
 
 
+def _n_passes(estimator: Estimator) -> int:
+    """About how many passes a fit makes one after the other: one per iteration and tree level."""
+    limits = filter(estimator.hasParam, ("maxIter", "maxDepth"))
+    return math.prod(map(estimator.getOrDefault, limits))
+
+
 def _folder_name(model_name: str) -> str:
     """The name, escaped where it could lead out of the model folder or act as a wildcard."""
     escaped = quote(model_name, safe="")
@@ -98,8 +105,10 @@ def retrain(
     if not training.has_both_classes:
         logger.warning("No model was rebuilt, since the train side lacks a class")
         return small_table(spark, [], _SCHEMA)
+    # The longest fit starts first, so that the others fill the gaps between its passes.
+    recipes.sort(key=lambda recipe: _n_passes(recipe[-1]), reverse=True)
     with training.shared():
-        rows = side_by_side(spark, rebuild, recipes, parallelism)
+        rows = side_by_side(spark, rebuild, recipes, training.fits_at_once(parallelism))
     summary = small_table(spark, sorted(rows), _SCHEMA)
     log_table(logger, "Rebuilt models", summary)
     return summary
