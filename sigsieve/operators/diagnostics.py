@@ -1,6 +1,6 @@
 """Look behind a single metric: which features separate, where models err, what samples hide."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -13,29 +13,50 @@ from sigsieve.operators.frames import (
     aggregate,
     name_at_position,
     sums,
+    union_all,
     unpivot,
     with_every_position,
+    with_expressions,
     with_places,
 )
 from sigsieve.operators.metrics import AUC_DECIMALS, decided
-from sigsieve.operators.roc import exact_auc, exact_auc_of_subsets, in_portions
+from sigsieve.operators.roc import exact_auc, exact_auc_of_subsets, fits_one_task, in_portions
 from sigsieve.operators.sampling import sample_bucket
 
 
+def _feature_areas(
+    rows: DataFrame, columns: Mapping[int, str], label: str, n_scores: int | None
+) -> DataFrame:
+    """The exact AUC of the column at each ``position``. Given ``n_scores``, rows are dealt out."""
+    rows = rows.selectExpr(quote(label), f"{array(columns.values())} AS _values")
+    if n_scores is not None:
+        rows = in_portions(rows, ["_values"], n_scores)
+    values = unpivot(rows, "_values", rows.drop("_values").columns)
+    areas = exact_auc(values, ["position"], "value", label, n_scores)
+    return with_expressions(areas, {"position": f"{array(map(str, columns))}[position]"})
+
+
 def rank_features(
     records: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL
 ) -> DataFrame:
     """The exact AUC of each ``feature`` as a score, with its ``place`` by distance from 0.5.
 
-    Every record yields one score per feature, so the records are counted and dealt out first.
+    Every record yields one score per feature, which can be more than a reading task can count. A
+    first pass finds the discrete features, whose values repeat and fit one task all together. These
+    are counted where they are read; only the others are dealt out. Both ways are exact.
     """
-    n_scores = records.count() * len(features)
-    rows = labelled(records, label).selectExpr(
-        quote(label), f"{array(quote_all(features))} AS _values"
+    rows, columns = labelled(records, label), quote_all(features)
+    estimates = (f"approx_count_distinct({column}, 0.1)" for column in columns)
+    n_rows, *n_distinct = rows.selectExpr("count(*)", *estimates).first()
+    discrete, continuous = {}, {}
+    for position, n_values in enumerate(n_distinct):
+        is_discrete = n_values < n_rows / 2 and fits_one_task(n_values * len(features))
+        (discrete if is_discrete else continuous)[position] = columns[position]
+    areas = union_all(
+        _feature_areas(rows, chosen, label, n_scores)
+        for chosen, n_scores in [(discrete, None), (continuous, n_rows * len(features))]
+        if chosen
     )
-    dealt = in_portions(rows, ["_values"], n_scores)
-    values = unpivot(dealt, "_values", dealt.drop("_values").columns)
-    areas = exact_auc(values, ["position"], "value", label, n_scores)
     complete = with_every_position(areas, features, ["n_positive", "n_negative"], "feature")
     order = f"round(abs(roc_auc - 0.5D), {AUC_DECIMALS}) DESC NULLS LAST, position"
     return with_places(complete, order).drop("position")

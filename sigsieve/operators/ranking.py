@@ -25,6 +25,9 @@ LEVELS = ("score", "_fine", "_coarse")
 _FINE_CELL = f"if(score = 0, 0, bigint(signum(score)) * floor((ln(abs(score)) + 746) * {2**30}))"
 _COARSE_CELL = "shiftright(_fine, 20)"
 
+# How each cell follows from the level inside it.
+CELL_SQL = {"_fine": _FINE_CELL, "_coarse": _COARSE_CELL}
+
 # The rows of a score are joined in one more portion for every so many of them, up to a limit.
 CROWDED_ROWS = 1000
 MAX_PORTIONS = 100_000
@@ -43,9 +46,9 @@ def with_score(df: DataFrame, score: str) -> DataFrame:
     return df.where(f"{quote(score)} IS NOT NULL").selectExpr(*others, comparable)
 
 
-def with_cells(counts: DataFrame) -> DataFrame:
-    """Add the fine and the coarse cell to rows with a finite ``score``."""
-    return counts.selectExpr("*", f"{_FINE_CELL} AS _fine", f"{_COARSE_CELL} AS _coarse")
+def with_cells(counts: DataFrame, cells: Sequence[str] = LEVELS[1:]) -> DataFrame:
+    """Add the named cells, by default both, to rows with a finite ``score`` or a fine cell."""
+    return counts.selectExpr("*", *(f"{CELL_SQL[cell]} AS {cell}" for cell in cells))
 
 
 def running_totals(

@@ -9,6 +9,7 @@ import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sigsieve.defaults import LABEL
 from sigsieve.errors import MissingClassError
@@ -17,7 +18,7 @@ from sigsieve.functions.sql import array, over, quote, quote_all, struct
 from sigsieve.operators.features import labelled
 from sigsieve.operators.frames import aggregate, sums
 from sigsieve.operators.quantiles import quantile_points
-from sigsieve.operators.ranking import LEVELS, running_totals, with_cells, with_score
+from sigsieve.operators.ranking import CELL_SQL, LEVELS, running_totals, with_cells, with_score
 
 _CLASS_COUNTS = ("n_positive", "n_negative")
 
@@ -32,6 +33,11 @@ def _n_portions(rows: DataFrame, n_scores: int) -> int:
     return max(cores, math.ceil(n_scores / SCORES_PER_TASK))
 
 
+def fits_one_task(n_scores: int) -> bool:
+    """Whether one task can count so many distinct scores."""
+    return n_scores <= SCORES_PER_TASK
+
+
 def in_portions(rows: DataFrame, columns: Sequence[str], n_scores: int) -> DataFrame:
     """Deal rows that yield ``n_scores`` scores in all into tasks of about ``SCORES_PER_TASK``.
 
@@ -98,22 +104,25 @@ def exact_auc_of_subsets(
     by_suffix = {f"_{position}": subset for position, subset in enumerate(subsets)}
     counts = {name + s: count for s, subset in by_suffix.items() for name, count in subset.items()}
 
-    def by_cell(entries: DataFrame, cell: Sequence[str]) -> DataFrame:
-        if n_scores is None or not cell:
+    def by_cell(entries: DataFrame, levels: Sequence[str]) -> DataFrame:
+        """Gather each cell in one task. Its number costs less to compute again than to shuffle."""
+        if n_scores is None or not (levels or keys):
             return entries
-        return entries.repartition(_n_portions(scored, n_scores), *quote_all(cell))
+        cell = [*(F.expr(CELL_SQL[level]) for level in levels[:1]), *quote_all(keys)]
+        gathered = entries.drop(*levels).repartition(_n_portions(scored, n_scores), *cell)
+        return with_cells(gathered, levels)
 
     if n_scores is None:
         entries = with_cells(_count_by_score(scored, keys, score, label, counts))
     else:
         dealt = in_portions(scored, [*keys, score], n_scores)
-        partial = with_cells(_count_by_score(dealt, [_PORTION, *keys], score, label, counts))
-        gathered = by_cell(partial, [*LEVELS[1:], *keys])
+        partial = _count_by_score(dealt, [_PORTION, *keys], score, label, counts)
+        gathered = by_cell(partial, LEVELS[1:])
         entries = aggregate(gathered, [*LEVELS, *keys], **sums(list(counts)))
     entries = entries.selectExpr("*", *map(_tied_wins, by_suffix))
     for n_merged, level in enumerate(LEVELS, 1):
         cell = [*LEVELS[n_merged:], *keys]
-        gathered = entries if level == "score" else by_cell(entries, cell)
+        gathered = entries if level == "score" else by_cell(entries, LEVELS[n_merged:])
         entries = _merge_cell(gathered, cell, level, list(counts), list(by_suffix))
     results = array(
         struct({name: quote(name + s) for name in subset} | {"roc_auc": _area(s)})

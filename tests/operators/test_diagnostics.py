@@ -1,11 +1,16 @@
+import re
+
 import numpy as np
+import pytest
 from pytest import approx
 
 from sigsieve.operators import roc
 from sigsieve.operators.diagnostics import rank_features
 from sigsieve.operators.frames import small_table
 from tests.support.brute_force import pairwise_auc
-from tests.support.frames import THREE_FEATURES, learnable_rows, widest_stage
+from tests.support.compare import assert_same_rows
+from tests.support.frames import THREE_FEATURES, learnable_rows, plan_of, widest_stage
+from tests.support.odd_tables import ODD_LABELS, ODD_VALUES
 
 
 def test_more_feature_values_make_more_tasks_and_the_same_areas(spark, monkeypatch):
@@ -17,3 +22,36 @@ def test_more_feature_values_make_more_tasks_and_the_same_areas(spark, monkeypat
     labels, *columns = np.array(rows).T
     expected = {name: pairwise_auc(labels, column) for name, column in zip(THREE_FEATURES, columns)}
     assert dict(areas.collect()) == approx(expected, abs=1e-14)
+
+
+@pytest.mark.parametrize(
+    ("scores_per_task", "dealt_out"), [(3000, ["f2"]), (100, ["f2", "f3"]), (3, ["f1", "f2", "f3"])]
+)
+def test_only_features_with_many_values_are_dealt_out(
+    spark, monkeypatch, tmp_path, scores_per_task, dealt_out
+):
+    monkeypatch.setattr(roc, "SCORES_PER_TASK", scores_per_task)
+    columns = ["id % 2D AS label", "id % 5D AS f1", "id / 7 AS f2", "id % 200D AS f3"]
+    spark.range(1000).selectExpr(*columns).write.parquet(store := str(tmp_path / "records"))
+    plan = plan_of(rank_features(spark.read.parquet(store), THREE_FEATURES), "simple")
+    (read,) = re.findall(r"Exchange \S*\(_portion#.*?ReadSchema: (\S+)", plan, re.DOTALL)
+    assert re.findall(r"f\d", read) == dealt_out
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 600])
+def test_odd_and_repeated_rows_count_alike_in_features_of_few_and_many_values(spark, n_rows):
+    rows = [(label, round(a, 0), b, round(c, 1)) for _, label, (a, b, c) in learnable_rows(n_rows)]
+    rows += [(row[0], *[value] * 3) for row, value in zip(rows, ODD_VALUES * 4)]
+    rows += [(label, *row[1:]) for row, label in zip(rows, ODD_LABELS)]
+    rows += rows[:1] * (n_rows // 4)
+    records = small_table(spark, rows, "label double, f1 double, f2 double, f3 double")
+    ranked = rank_features(records.selectExpr("*", "double(NULL) AS f4"), [*THREE_FEATURES, "f4"])
+
+    expected = [("f4", 0, 0, None)]
+    for at, name in enumerate(THREE_FEATURES, 1):
+        counted = [row for row in rows if row[0] in (0, 1) and row[at] is not None]
+        labels = [row[0] for row in counted]
+        scores = np.nan_to_num([row[at] for row in counted], posinf=0, neginf=0)
+        expected.append((name, labels.count(1), labels.count(0), pairwise_auc(labels, scores)))
+    areas = ranked.select("feature", "n_positive", "n_negative", "roc_auc")
+    assert_same_rows(areas, expected, tolerance=1e-14)

@@ -7,9 +7,10 @@ from sigsieve.errors import MissingClassError
 from sigsieve.functions.confusion import class_counts
 from sigsieve.operators import roc
 from sigsieve.operators.frames import small_table
+from sigsieve.operators.ranking import LEVELS
 from tests.support.brute_force import pairwise_auc
 from tests.support.compare import assert_same_rows
-from tests.support.frames import plan_of, task_sizes
+from tests.support.frames import plan_of, shuffled_columns, task_sizes
 
 N_ROWS = 3000
 
@@ -55,6 +56,12 @@ def test_scores_in_many_portions_give_the_same_area(scored, groups, monkeypatch)
     assert_same_rows(areas, _pairwise(groups), tolerance=1e-14)
 
 
+def test_portions_shuffle_no_cell_that_follows_from_another_column(scored, groups):
+    areas = roc.exact_auc(scored, ["model"], n_scores=N_ROWS * len(groups))
+    levels = [columns & set(LEVELS) for columns in shuffled_columns(areas)]
+    assert levels == [set(), {"score"}, {"_fine"}, {"_coarse"}]
+
+
 def test_equal_scores_do_not_meet_in_one_portion(spark):
     tied = spark.range(N_ROWS, numPartitions=16).selectExpr("0.5D AS raw_score")
     dealt = roc.in_portions(tied, ["raw_score"], 30 * roc.SCORES_PER_TASK)

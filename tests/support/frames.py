@@ -1,6 +1,7 @@
 """Made-up rows for the tests, and ways to look at how Spark runs a DataFrame."""
 
 import io
+import re
 import uuid
 from collections.abc import Callable
 from contextlib import redirect_stdout
@@ -38,6 +39,12 @@ def plan_of(df: DataFrame, mode: str = "formatted") -> str:
     return text.getvalue()
 
 
+def shuffled_columns(df: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle of the plan carries, from the first to run."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput .*", plan_of(df), re.MULTILINE)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def task_sizes(df: DataFrame) -> list[int]:
     """The rows in each task that has any, largest first."""
     tasks = df.withColumn("task", F.spark_partition_id()).toArrow()["task"]
