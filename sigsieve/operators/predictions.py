model_pair_comparison: find an event's rivals in one shuffle

Symptom: Comparing the models of a 0.01 GB score log wrote and read 66 MB of shuffle.
Fix: Turn the label, which is 0 or 1 by then, into an integer before the first of these shuffles, so that it serves both windows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 270 -> 240 s, shuffle 0.63 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 649 -> 534 s, shuffle 3.54 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 269 -> 271 s, shuffle 0.53 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 178 -> 178 MB.

@@ -40,7 +40,9 @@ def _with_rivals(verdicts: DataFrame) -> DataFrame:
 
     Both are bit masks, with one bit for each model of the block.
     """
-    placed = verdicts.repartition("event_id", "label").selectExpr(
+    # Spark normalises a window key of type double, and would shuffle again for each window.
+    keyed = verdicts.withColumn("label", F.expr("int(label = 1)"))
+    placed = keyed.repartition("event_id", "label").selectExpr(
         "*",
         f"model DIV {RIVALS_PER_BLOCK} AS block",
         f"shiftleft(1, model % {RIVALS_PER_BLOCK}) AS bit",

@@ -1,9 +1,12 @@
+from math import nan
 from random import Random
 
-from sigsieve.operators.predictions import RIVALS_PER_BLOCK
+from sigsieve.operators.frames import small_table
+from sigsieve.operators.predictions import RIVALS_PER_BLOCK, compare_models
 from sigsieve.plans.diagnostics import MODEL_PAIR_COMPARISON_SQL, model_pair_comparison
 from tests.support import odd_tables
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.frames import shuffled_columns
 
 
 def test_models_are_compared_across_blocks_of_rivals(spark, tmp_path):
@@ -17,3 +20,39 @@ def test_models_are_compared_across_blocks_of_rivals(spark, tmp_path):
 
     data_dir = odd_tables.write(tmp_path, {"model_scores": list(map(logged, range(500)))})
     assert_matches_sql(model_pair_comparison(spark, data_dir), MODEL_PAIR_COMPARISON_SQL, data_dir)
+
+
+def test_verdicts_are_shuffled_once_to_meet_their_rivals(spark, tiny_dir):
+    shuffles = shuffled_columns(model_pair_comparison(spark, tiny_dir))
+    assert sum("is_right" in columns for columns in shuffles) == 1
+
+
+def test_odd_labels_null_events_and_copies_in_a_comparison(spark):
+    rows = [
+        # Both zeros are one label.
+        (1, "a", 1, 0, -0.0, 0.1, 0.0),
+        (2, "b", 1, 0, 0.0, 0.9, 1.0),
+        # Rows without an id are one event, and a copy counts once.
+        *[(3, "a", None, 0, 1.0, 0.8, 1.0)] * 2,
+        (4, "b", None, 0, 1.0, nan, 1.0),
+        (5, "a", 2, 0, 1.0, 0.1, 0.0),
+        (6, "b", 2, 0, 1.0, 1.0, 1.0),
+        # None of these is shared: a newer odd row, odd labels, two labels, a missing score.
+        (7, "a", 3, 0, 1.0, 0.7, 1.0),
+        (8, "a", 3, 1, nan, 0.7, 1.0),
+        (9, "b", 3, 0, 1.0, 0.7, 1.0),
+        (10, "a", 4, 0, 3e9, 0.7, 0.0),
+        (11, "b", 4, 0, 3e9, 0.7, 0.0),
+        (12, "a", 5, 0, 1.0, 0.7, 1.0),
+        (13, "b", 5, 0, 0.0, 0.7, 1.0),
+        (14, "a", 6, 0, 1.0, None, 1.0),
+        (15, "b", 6, 0, 1.0, 0.7, 1.0),
+        (16, "c", 1, 0, None, 0.7, 0.0),
+    ]
+    schema = """
+        score_id bigint, model_name string, event_id bigint, scored_at bigint,
+        label double, raw_score double, prediction double"""
+    log = small_table(spark, rows, schema)
+    assert_same_rows(compare_models(log), [("a", "b", 3, 1, 1, 1, 0.75, 0.5)])
+    assert_same_rows(compare_models(log.where("model_name = 'a'")), [])
+    assert_same_rows(compare_models(log.limit(0)), [])
